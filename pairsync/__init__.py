@@ -1,3 +1 @@
 """Keep retailers' product matches correct, current and published, on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -24,7 +24,8 @@ def price_index(matches: DataFrame, current: DataFrame, feed: DataFrame) -> Data
     """Per tenant, competitor and category: 100 times the geometric mean of their price over ours, on exact pairs."""
     group = ["company_code", "comp_source_store", "base_category"]
     pairs = matches.where(is_live() & is_exact() & F.col("active")).select(*group, "base_sku", "comp_sku").distinct()
-    own = current.where("effective_price > 0").groupBy("company_code", "sku").agg(F.min("effective_price").alias("ours"))
+    on_offer = current.where("effective_price > 0")
+    own = on_offer.groupBy("company_code", "sku").agg(F.min("effective_price").alias("ours"))
     priced = pricing.with_pricing_row(pairs, feed, price=positive_number("effective_price", PRICE))
     both = lookup(priced, own, {"company_code": "company_code", "sku": "base_sku"}, "inner")
     return (

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairsync.functions.barcodes import same_stem, significant_digits, too_short
+from pairsync.functions.barcodes import VERDICTS, compare_barcodes
 from pairsync.functions.columns import any_of, record
 from pairsync.functions.matches import is_auto_verified, is_exact, is_live, is_verified
 from pairsync.functions.text import MARKERS, all_filled, differs_ignoring_case, trim
@@ -67,9 +67,8 @@ def conflicts(matches: DataFrame) -> DataFrame:
     )
     rows = (
         matches.where(is_live() & all_filled("base_sku", "comp_source_store", "comp_sku"))
-        .select(
-            "match_id", "company_code", "base_source_store", F.lower("comp_source_store").alias("store"), F.inline(claims)
-        )
+        .withColumn("store", F.lower("comp_source_store"))
+        .select("match_id", "company_code", "base_source_store", "store", F.inline(claims))
         .dropna(subset="issue")
     )
     group = ["company_code", "base_source_store", "store", "issue", "product", "listing"]
@@ -91,7 +90,8 @@ def review_drift(matches: DataFrame, reviews: DataFrame) -> DataFrame:
     )
     outcome = F.when(F.isnull("queued"), "matches_only").when(F.isnull("stored"), "review_only")
     for drift, names in DRIFTS.items():
-        outcome = outcome.when(any_of(differs_ignoring_case(f"stored.{name}", f"queued.{name}") for name in names), drift)
+        differences = (differs_ignoring_case(f"stored.{name}", f"queued.{name}") for name in names)
+        outcome = outcome.when(any_of(differences), drift)
     return (
         stored.join(queued, key, "full")
         .groupBy("company_code", outcome.otherwise("agrees").alias("outcome"))
@@ -101,19 +101,12 @@ def review_drift(matches: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def barcode_agreement(matches: DataFrame) -> DataFrame:
     """Per tenant and model, what the barcodes say about its live exact matches."""
-    verdict = (
-        F.when(F.isnull("base") | F.isnull("comp"), "not_comparable")
-        .when(too_short("base", "comp"), "too_short")
-        .when(same_stem("base", "comp"), "agreeing")
-        .otherwise("disagreeing")
-    )
-    verdicts = ("not_comparable", "too_short", "agreeing", "disagreeing")
+    tallies = [F.count_if(F.col("verdict") == name).alias(name) for name in VERDICTS]
     return (
         matches.where(is_live() & is_exact())
-        .withColumns({side: significant_digits(f"{side}_upc") for side in ("base", "comp")})
-        .withColumn("verdict", verdict)
+        .withColumn("verdict", compare_barcodes("base_upc", "comp_upc"))
         .groupBy("company_code", "model_used")
-        .agg(F.count("*").alias("match_count"), *(F.count_if(F.col("verdict") == name).alias(name) for name in verdicts))
+        .agg(F.count("*").alias("match_count"), *tallies)
     )
 
 
@@ -142,15 +135,20 @@ def review_progress(reviews: DataFrame) -> DataFrame:
     depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
     micros = F.expr("unix_micros(customer_verified_date) - CAST(match_date AS decimal(19,0)) * 1000000")
     rows = reviews.where(F.isnull("deleted_date")).withColumn("wait", micros.cast("double") / 3_600_000_000)
-    counts = rows.rollup(levels).agg(
-        depth,
+    tallies = [
         F.count("*").alias("match_count"),
         F.count_if(is_verified()).alias("verified"),
         F.count_if(is_auto_verified()).alias("auto_verified"),
+    ]
+    sets = [levels[:size] for size in range(len(levels) + 1)]
+    # Spark's rollup has no overall row for an empty queue; a plain aggregate does.
+    overall = rows.agg(F.lit(0).alias("depth"), *tallies)
+    counts = rows.groupingSets(sets[1:], *levels).agg(depth, *tallies).unionByName(overall, allowMissingColumns=True)
+    waits = (
+        rows.where(is_verified() & F.isnotnull("wait"))
+        .groupingSets([[*names, "wait"] for names in sets], *levels, "wait")
+        .agg(depth, F.count("*").alias("count"))
     )
-    sets = [[*levels[:size], "wait"] for size in range(len(levels) + 1)]
-    waited = rows.where(is_verified() & F.isnotnull("wait"))
-    waits = waited.groupingSets(sets, *levels, "wait").agg(depth, F.count("*").alias("count"))
     group = ["depth", *levels]
     return lookup(counts, middle_values(waits, group, "wait"), group, nulls_equal=True).selectExpr(
         *group, "match_count", "verified", "auto_verified", "(lower_middle + upper_middle) / 2 AS median_wait_hours"

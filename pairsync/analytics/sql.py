@@ -109,7 +109,8 @@ FROM (SELECT m.*, {number("p.effective_price", "DECIMAL(30,10)")} AS theirs,
 WHERE theirs > 0 AND ours > 0 GROUP BY ALL"""
 
 _PRICE, _SIZE = (
-    f"({number(name, 'DECIMAL(26,10)')} * 10000000000)::HUGEINT" for name in ("comp_price", "normalized_comp_total_size")
+    f"({number(name, 'DECIMAL(26,10)')} * 10000000000)::HUGEINT"
+    for name in ("comp_price", "normalized_comp_total_size")
 )
 
 CHEAPEST_UNIT_OFFERS = f"""

@@ -1,6 +1,6 @@
 """Variant families: the trees that ``parent_sku`` forms in a catalog."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairsync.functions.text import all_filled, non_empty
@@ -46,7 +46,6 @@ def family_roots(current: DataFrame) -> DataFrame:
 
 
 def _store(walks: DataFrame) -> tuple[DataFrame, int]:
-    """Store a pass, counting its unfinished walks on the way."""
-    seen = Observation()
-    stored = materialize(walks.observe(seen, F.count_if(F.isnull("status")).alias("open")))
-    return stored, seen.get["open"]
+    """Store a pass and count its unfinished walks."""
+    stored = materialize(walks)
+    return stored, stored.where("status IS NULL").count()

@@ -63,7 +63,8 @@ def snapshot_delta(catalog: DataFrame) -> DataFrame:
 def validity_periods(catalog: DataFrame) -> DataFrame:
     """One row per product and unbroken run of captures in which its state stayed the same."""
     starts_run = (~F.equal_null("before", "state")).cast("int")
-    runs = _states(catalog).withColumn("run", F.sum(starts_run).over(Window.partitionBy(PRODUCT).orderBy("capture_date")))
+    in_time = Window.partitionBy(PRODUCT).orderBy("capture_date")
+    runs = _states(catalog).withColumn("run", F.sum(starts_run).over(in_time))
     periods = runs.groupBy(*PRODUCT, "run", "state").agg(
         F.min("capture_date").alias("valid_from"), F.max_by("next_capture", "capture_date").alias("valid_to")
     )

@@ -159,7 +159,8 @@ def catalog_sync_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tenant and target table, the columns that sync, how each is compared and whether it is overridden."""
     tenants, catalog = read_tables(spark, data_dir, "tenants", "catalog_snapshots")
     columns = {target.label: read_table(spark, data_dir, target.table).columns for target in TARGETS}
-    planned = tenant_rules(sync_tenants(tenants), catalog.schema, [name for names in columns.values() for name in names])
+    in_any_target = [name for names in columns.values() for name in names]
+    planned = tenant_rules(sync_tenants(tenants), catalog.schema, in_any_target)
     targets = F.array(*(F.when(F.col("column_name").isin(names), label) for label, names in columns.items()))
     return planned.select("company_code", F.inline("rules")).select(
         "company_code",

@@ -8,7 +8,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,6 +104,7 @@ class CatalogSync:
 
     def __init__(self, plan: SyncPlan, current: DataFrame, reused: bool = False):
         self.plan = plan
+        self._is_tenant = cache(lambda codes: F.col("company_code").isin(sorted(codes)))
         grouped = defaultdict(dict)
         for rule, codes in plan.rules.items():
             grouped[rule.column_name, rule.comparison][rule] = codes
@@ -128,14 +129,16 @@ class CatalogSync:
         )
         values = {column: F.nvl2(name, f"{name}.new_value", column) for column, name in names.items()}
         values["internal_notes"] = F.nvl2(F.coalesce(F.lit(None), *names.values()), F.lit(note), "internal_notes")
-        return judged.withColumns({**values, CHANGES: _as_array(list(names.values()))}).select(*rows.columns, CHANGES)
+        values[CHANGES] = _as_array(list(names.values()))
+        return judged.withColumns(values).drop(*judged.columns[len(rows.columns) :])
 
     def _for_tenants(self, codes: frozenset[str], value: Column) -> Column:
-        return value if codes == self.plan.tenants else F.when(_is_tenant(codes), value)
+        return value if codes == self.plan.tenants else F.when(self._is_tenant(codes), value)
 
     def _wanted_values(self, current: DataFrame) -> DataFrame:
         """One row per product. Where a sku has several rows, each column takes its smallest value."""
-        usable = _is_tenant(self.plan.tenants) & (F.col("is_active") | ~_is_tenant(self.plan.active_rows_only))
+        any_row_counts = ~self._is_tenant(self.plan.active_rows_only)
+        usable = self._is_tenant(self.plan.tenants) & (F.col("is_active") | any_row_counts)
         smallest, comparable = {}, {}
         for slot in self._slots:
             values = [self._for_tenants(codes, catalog_value(rule)) for rule, codes in slot.rules.items()]
@@ -167,7 +170,7 @@ class CatalogSync:
             differs = ~F.equal_null(_COMPARABLE_FORM[slot.comparison](slot.column), f"{slot.name}_form")
         if slot.column == "base_upc" and self.plan.resolve_barcode_lists:
             resolved = bind(choose_barcode(slot.name, "comp_upc", "model_used"), _barcode_change)
-            change = F.when(_is_tenant(self.plan.resolve_barcode_lists), resolved).otherwise(change)
+            change = F.when(self._is_tenant(self.plan.resolve_barcode_lists), resolved).otherwise(change)
         return F.when(differs, change)
 
 
@@ -177,10 +180,6 @@ def change_rows(synced: DataFrame, carry: Sequence[str], changes: Column | str =
     return listed.select("match_id", "_change.column_name", *carry, "_change.old_value", "_change.new_value")
 
 
-def _is_tenant(codes: frozenset[str]) -> Column:
-    return F.col("company_code").isin(sorted(codes))
-
-
 def _as_array(changes: Sequence[Column | str]) -> Column:
     return F.array(*changes).cast(f"array<{_CHANGE_TYPE}>")
 

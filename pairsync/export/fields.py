@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsync.functions import documents
-from pairsync.functions.columns import any_of, bind, map_of, record
+from pairsync.functions.columns import any_of, bind, map_of
 from pairsync.functions.matches import MANAGER_VERIFIED, WORKER_VERIFIED, is_verified, store_short_name
 from pairsync.functions.numbers import plain_text
 from pairsync.functions.text import capitalize_first, is_empty, non_empty, or_empty, spreadsheet_code, trim
@@ -148,14 +148,14 @@ def configured_cells(matches: DataFrame, settings: DataFrame) -> DataFrame:
     """One row per match and extra customer column that its tenant has defined."""
     read = field_reader(matches, settings)
     rows = matches.join(settings.where("size(external_columns) > 0"), "company_code")
-    cells = F.transform(
-        "external_columns",
-        lambda column, index: record(
-            heading=column["heading"], column_position=index + 1, cell_value=read(column["field"])
-        ),
+    listed = rows.withColumns(flattened_attributes()).select("*", F.posexplode("external_columns").alias("at", "cell"))
+    return listed.select(
+        "match_id",
+        "cell.heading",
+        "company_code",
+        (F.col("at") + 1).alias("column_position"),
+        read(F.col("cell.field")).alias("cell_value"),
     )
-    listed = rows.withColumns(flattened_attributes()).select("match_id", "company_code", F.inline_outer(cells))
-    return listed.select("match_id", "heading", "company_code", "column_position", "cell_value")
 
 
 def row_segments() -> Column:

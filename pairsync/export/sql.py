@@ -47,7 +47,8 @@ _MATCH_TIME = f"""coalesce({utc("manager_verified_date")}, {utc("customer_verifi
 EXPORT_INTERNAL_ROWS = f"""WITH {EXPORTED}
 SELECT match_id, company_code, base_source_store, base_sku, comp_source_store, comp_sku, match_type, segment,
        strftime({_MATCH_TIME}, '%Y/%m/%d %H:%M') AS match_date,
-       strftime({from_epoch("coalesce(client_sku_first_seen_date, 0)")}, '%Y/%m/%d %H:%M') AS client_sku_first_seen_date,
+       strftime({from_epoch("coalesce(client_sku_first_seen_date, 0)")}, '%Y/%m/%d %H:%M')
+           AS client_sku_first_seen_date,
        CASE WHEN coalesce(match_reason, '') = '' THEN ''
             WHEN equivalent_mappings IS NULL THEN match_reason
             ELSE lower(list_filter(equivalent_mappings, lambda e: e.reason_value = match_reason)[1].modified_key)

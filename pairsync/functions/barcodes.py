@@ -3,10 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pairsync.functions.columns import ColumnOrName
+from pairsync.functions.columns import ColumnOrName, bind
 from pairsync.functions.text import WHITE_SPACE, trim
 
 MIN_TELLING_DIGITS = 3
+VERDICTS = NOT_COMPARABLE, TOO_SHORT, AGREEING, DISAGREEING = "not_comparable", "too_short", "agreeing", "disagreeing"
 
 
 def barcode_list(value: ColumnOrName) -> Column:
@@ -19,21 +20,26 @@ def significant_digits(value: ColumnOrName) -> Column:
     return F.ltrim(F.regexp_substr(trim(value), F.lit(r"\A[0-9]++\z")), F.lit("0"))
 
 
-def too_short(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """Whether either run of significant digits is too short to tell products apart."""
-    return F.least(F.length(left), F.length(right)) < MIN_TELLING_DIGITS
+def compare_barcodes(left: ColumnOrName, right: ColumnOrName) -> Column:
+    """One of ``VERDICTS``. Barcodes agree if they are equal but for a check digit, which one of them may lack."""
 
+    def verdict(digits: Column) -> Column:
+        ours, theirs = digits[0], digits[1]
+        shorter = F.least(F.length(ours), F.length(theirs))
+        same_stem = F.left(ours, shorter - 1) == F.left(theirs, shorter - 1)
+        return (
+            F.when(ours.isNull() | theirs.isNull(), NOT_COMPARABLE)
+            .when(shorter < MIN_TELLING_DIGITS, TOO_SHORT)
+            .when((F.abs(F.length(ours) - F.length(theirs)) <= 1) & same_stem, AGREEING)
+            .otherwise(DISAGREEING)
+        )
 
-def same_stem(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """Whether two runs of significant digits are equal but for a check digit, which one of them may lack."""
-    stem = F.least(F.length(left), F.length(right)) - 1
-    return (F.abs(F.length(left) - F.length(right)) <= 1) & (F.left(left, stem) == F.left(right, stem))
+    return bind(F.array(significant_digits(left), significant_digits(right)), verdict)
 
 
 def barcodes_agree(left: ColumnOrName, right: ColumnOrName) -> Column:
     """Whether two numeric barcodes could name the same product. Very short ones get the benefit of the doubt."""
-    left, right = significant_digits(left), significant_digits(right)
-    return left.isNotNull() & right.isNotNull() & (too_short(left, right) | same_stem(left, right))
+    return compare_barcodes(left, right).isin(AGREEING, TOO_SHORT)
 
 
 def choose_barcode(listed: ColumnOrName, competitor_barcode: ColumnOrName, model: ColumnOrName) -> Column:

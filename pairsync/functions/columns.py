@@ -31,12 +31,17 @@ def record(**fields: ColumnOrName) -> Column:
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` uses it.
 
-    Spark does not share repeated subexpressions inside lambdas or conditional branches, which matters when the
-    value is a parsed document.
+    Spark does not share repeated subexpressions inside lambdas or conditional branches. It even moves a column's
+    definition into a lambda that names it once, where it is then computed for every element.
     """
     return F.get(F.transform(F.array(value), body), 0)
 
 
+def literal_texts(values: Iterable[str]) -> Column:
+    """A constant array of text, sent to the JVM in one piece where ``lit`` sends each entry by itself."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
 def literal_rows(rows: Iterable[Mapping], fields: str) -> Column:
     """A constant array of structs, with ``fields`` in DDL."""
     return F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{fields}>>")
@@ -48,5 +53,7 @@ def map_of(entries: Mapping[str, ColumnOrName]) -> Column:
 
 def overlay(base: ColumnOrName, changes: ColumnOrName) -> Column:
     """The map ``base`` with the entries of ``changes`` added or replaced."""
-    kept = F.map_filter(base, lambda key, _: ~F.array_contains(F.map_keys(changes), key))
-    return F.map_concat(kept, changes)
+    return bind(
+        as_column(changes),
+        lambda new: F.map_concat(F.map_filter(base, lambda key, _: ~F.array_contains(F.map_keys(new), key)), new),
+    )

@@ -25,7 +25,8 @@ open_banners AS (
 NEWEST_SNAPSHOTS = """
 newest_snapshots AS (
     SELECT *, count(*) OVER (PARTITION BY sku, source_store) AS snapshots FROM gpc_snapshots
-    QUALIFY row_number() OVER (PARTITION BY sku, source_store ORDER BY capture_date DESC NULLS LAST, gpc_id DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY sku, source_store
+                               ORDER BY capture_date DESC NULLS LAST, gpc_id DESC) = 1)"""
 
 _TIE_BREAKS = """crawled_at upc comp_custom_sku product_title product_description product_url brand category subcategory
     sub_subcategory size uom pack_size model_number dimension effective_price pricing_comp_product_total_size

@@ -32,8 +32,9 @@ def plan_upsert(suggestions: DataFrame, replies: DataFrame, matches: DataFrame)
         _PAIR,
         ["load_date", "score", F.bitwise_not("suggestion_id")],
     )
+    undeleted = matches.where(F.isnull("deleted_date"))
     existing = first_per_key(
-        _keyed(matches.where(F.isnull("deleted_date")), "active IS NOT TRUE AS dormant", "match_id", "match_type AS type"),
+        _keyed(undeleted, "active IS NOT TRUE AS dormant", "match_id", "match_type AS type"),
         _PAIR,
         ["dormant", "match_id"],
     )

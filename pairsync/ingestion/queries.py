@@ -31,5 +31,5 @@ def ingestion_result_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every submitted suggestion one result, write the results as CSV and return them."""
     submitted = _submitted(spark, data_dir).select(*RESULT_COLUMNS)
     results = materialize(suggestions.with_results(submitted, read_table(spark, data_dir, "ingest_replies")))
-    write_results(results, scratch_path(spark))
+    write_results(results.hint("rebalance", *DAY), scratch_path(spark))
     return results

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pairsync.functions.times import DAY_FOLDERS, day_folders
 from pairsync.ingestion import suggestions
 from pairsync.ingestion.suggestions import DAY
 from pairsync.operators.joins import lookup
-from pairsync.sources.csv_files import write_csv
+from pairsync.sources.csv_files import ROWS_PER_FILE, one_task_per_folder, write_csv
 from pairsync.sources.scratch import materialize
 from pairsync.sources.warehouse import Transaction
 
@@ -20,12 +21,11 @@ RESULT_COLUMNS = ("suggestion_id", *DAY, "base_sku", "comp_sku", "comp_source_st
 
 def write_results(results: DataFrame, path: str, subfolders: Sequence[str] = ()) -> None:
     """Write results as CSV in folders by tenant and the day of the suggestions."""
-    dated = results.hint("rebalance", *DAY, *subfolders).withColumns(day_folders("load_date"))
-    write_csv(dated, path, ["company_code", *DAY_FOLDERS, *subfolders])
+    write_csv(results.withColumns(day_folders("load_date")), path, ["company_code", *DAY_FOLDERS, *subfolders])
 
 
 def handle_requests(requests: DataFrame, transaction: Transaction) -> DataFrame:
-    """Submit the suggestions that ``requests`` ask for, write a report for each, and record and return their outcomes."""
+    """Submit the suggestions that ``requests`` ask for, write their reports, and log and return their outcomes."""
     warehouse = transaction.warehouse
     gated = materialize(suggestions.gate_requests(requests, warehouse.read("tenants")))
     requested = suggestions.requested_suggestions(gated, warehouse.read("match_suggestions"))
@@ -34,5 +34,7 @@ def handle_requests(requests: DataFrame, transaction: Transaction) -> DataFrame:
     results = materialize(suggestions.with_results(chunked, warehouse.read("ingest_replies")))
 
     per_request = lookup(results, gated.where("enabled").select(*DAY, "request_id"), DAY, "inner")
-    write_results(per_request, transaction.report_folder(RESULT_REPORT), ["request_id"])
+    parts = per_request.withColumn("part", F.ceil(F.col("chunk_no") / (ROWS_PER_FILE // suggestions.CHUNK_SIZE)))
+    spread = one_task_per_folder(parts, ["request_id", "part"]).drop("part")
+    write_results(spread, transaction.report_folder(RESULT_REPORT), ["request_id"])
     return transaction.append(OUTCOMES, suggestions.request_outcomes(gated, requested, results))

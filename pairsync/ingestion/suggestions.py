@@ -34,7 +34,7 @@ def submittable(suggestions: DataFrame) -> DataFrame:
 
 
 def with_groups(submitted: DataFrame) -> DataFrame:
-    """Add ``group_name``: the match type for a day's first suggestion of a product, store and type, else 'duplicate'."""
+    """Add ``group_name``: the type of a day's first suggestion per product, store and type, else 'duplicate'."""
     key = {name: name for name in (*DAY, "comp_source_store", "match_type")} | {"product": F.lower("base_sku")}
     repeated = (
         submitted.withColumn("product", key["product"])

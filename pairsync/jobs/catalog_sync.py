@@ -50,7 +50,8 @@ def _sync_tenants(job: JobRun, due: DataFrame, codes: Sequence[str]) -> None:
     warehouse, chosen = job.warehouse, F.col("company_code").isin(codes)
     current = current_catalog(warehouse.read("catalog_snapshots").where(chosen))
     columns = [name for target in TARGETS for name in warehouse.read(target.table).columns]
-    sync = CatalogSync(plan_sync(warehouse.read("tenants").where(chosen), current.schema, columns), current, reused=True)
+    plan = plan_sync(warehouse.read("tenants").where(chosen), current.schema, columns)
+    sync = CatalogSync(plan, current, reused=True)
     for target in TARGETS:
         _sync_table(job, codes, sync, current, target)
         job.step_done(target.table)

@@ -6,7 +6,6 @@ same requests only one can commit.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pairsync.concurrency import run_together
 from pairsync.jobs.run import JobRun

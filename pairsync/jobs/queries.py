@@ -90,7 +90,8 @@ def catalog_sync_restart(spark: SparkSession, data_dir: str, run_at: datetime =
 
     def compare(table: str, total: str, changed: str) -> DataFrame:
         base = F.struct(*(name for name in original.read(table).columns if name.startswith("base_")))
-        both = warehouse.read(table).join(original.read(table).select("match_id", base.alias("old")), "match_id", "left")
+        before = original.read(table).select("match_id", base.alias("old"))
+        both = warehouse.read(table).join(before, "match_id", "left")
         return _per_tenant(both, **{total: F.count("*"), changed: F.count_if(~F.equal_null(base, "old"))})
 
     reported = read_csv(

@@ -15,7 +15,12 @@ from pairsync.plans.tenants import collect_settings
 METRICS = "review_metrics"
 
 # What is added to the tenant's code to name each kind of report.
-REPORT_SUFFIXES = {"tpvr": "-external", "tpvr_manager": "-manager", "tpvr_upc": "-upc", "tpvr_equivalent": "-equivalent"}
+REPORT_SUFFIXES = {
+    "tpvr": "-external",
+    "tpvr_manager": "-manager",
+    "tpvr_upc": "-upc",
+    "tpvr_equivalent": "-equivalent",
+}
 
 
 def metric_rows(matches: DataFrame, tenants: DataFrame) -> DataFrame:

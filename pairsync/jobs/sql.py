@@ -15,7 +15,8 @@ EXPORT_SEGMENT_FILES = f"""WITH {EXPORTED}
 SELECT company_code, name AS segment, if(grouping(base_source_store) = 1, 'all', 'competitor') AS scope,
        base_source_store, comp_source_store, count(*) AS row_count
 FROM (SELECT company_code, base_source_store, comp_source_store, segment AS own_segment,
-             unnest(list_distinct(list_filter(base_segments, lambda e: e.banner = base_source_store)[1].segments)) AS name
+             unnest(list_distinct(list_filter(base_segments, lambda e: e.banner = base_source_store)[1].segments))
+                 AS name
       FROM exported JOIN exporters USING (company_code) WHERE segment_view)
 WHERE lower(name) = lower(own_segment)
 GROUP BY GROUPING SETS ((company_code, name), (company_code, name, base_source_store, comp_source_store))"""

@@ -18,7 +18,8 @@ GROUP BY ALL"""
 
 TITLE_MATCH_CANDIDATES = f"""WITH {CURRENT_CATALOG}, {OPEN_BANNERS}, {NEWEST_SNAPSHOTS},
 products AS (
-    SELECT company_code, sku AS base_sku, list_distinct(regexp_extract_all(lower(min(product_title)), '[a-z0-9]+')) AS ours
+    SELECT company_code, sku AS base_sku,
+           list_distinct(regexp_extract_all(lower(min(product_title)), '[a-z0-9]+')) AS ours
     FROM current_catalog WHERE sku IS NOT NULL GROUP BY company_code, sku),
 listings AS (
     SELECT source_store AS store_key, sku AS comp_sku,
@@ -33,8 +34,8 @@ WHERE 10 * shared >= 7 * together"""
 # ``reach`` has the fewest steps between any two connected products.
 _PATHS = f"""
 links AS (
-    SELECT match_id, company_code, lower(base_sku) AS sku, lower(comp_source_store) AS store, lower(comp_sku) AS listing,
-           dense_rank() OVER (ORDER BY company_code, lower(base_sku)) AS product
+    SELECT match_id, company_code, lower(base_sku) AS sku, lower(comp_source_store) AS store,
+           lower(comp_sku) AS listing, dense_rank() OVER (ORDER BY company_code, lower(base_sku)) AS product
     FROM product_matches
     WHERE {LIVE} AND match_type = 'exact' AND base_sku <> '' AND comp_source_store <> '' AND comp_sku <> ''),
 neighbours AS MATERIALIZED (

@@ -25,8 +25,9 @@ def word_votes(labelled: DataFrame) -> DataFrame:
 
     Whole weights add up to the same total in any order, so equal titles always get equal predictions.
     """
-    counts = labelled.select(F.explode("words").alias("word"), F.col("stated_category").alias("category"))
-    usual = last_per_key(counts.groupBy("word", "category").count(), ["word"], ["count", "category"], seen=F.sum("count"))
+    uses = labelled.select(F.explode("words").alias("word"), F.col("stated_category").alias("category"))
+    counts = uses.groupBy("word", "category").count()
+    usual = last_per_key(counts, ["word"], ["count", "category"], seen=F.sum("count"))
     return usual.selectExpr("word", "category", f"1000 * count div (seen - count + {DOUBT}) AS weight")
 
 
@@ -51,6 +52,7 @@ def predicted_categories(snapshots: DataFrame, fresh_from: date) -> DataFrame:
 
     shown = [*gpc.LISTING, "stated_category"]
     words = listings.where("in_question").select(*shown, F.explode_outer("words").alias("word"))
-    ballots = lookup(words, word_votes(labelled), ["word"]).groupBy(*shown, "category").agg(F.sum("weight").alias("votes"))
-    winners = last_per_key(ballots, shown, ["votes", "category"])
+    ballots = lookup(words, word_votes(labelled), ["word"])
+    tallies = ballots.groupBy(*shown, "category").agg(F.sum("weight").alias("votes"))
+    winners = last_per_key(tallies, shown, ["votes", "category"])
     return winners.select(*shown, F.coalesce("category", F.lit(commonest)).alias("predicted_category"))

@@ -1,21 +1,14 @@
-"""How the two sides of a match compare, as coarse categories, and a classifier over such evidence."""
+"""How the two sides of a match or suggestion compare, as coarse categories that are never null."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pairsync.functions.barcodes import same_stem, significant_digits, too_short
+from pairsync.functions.barcodes import compare_barcodes
+from pairsync.functions.columns import bind
 from pairsync.functions.numbers import first_numeral
 from pairsync.functions.text import fold, is_marker, word_set
-from pairsync.sources.scratch import materialize
-
-HASHED_FEATURES = 2**13
-MAX_ITERATIONS = 25
-REGULARIZATION = 0.003
 
 
 def _verdict(name: str, read: Callable[[str], Column]) -> Column:
@@ -32,30 +25,16 @@ def same_quantity(name: str) -> Column:
 
 
 def same_barcode() -> Column:
-    base, comp = significant_digits("base_upc"), significant_digits("comp_upc")
-    return F.coalesce(F.when(~too_short(base, comp), same_stem(base, comp).cast("string")), F.lit("unknown"))
+    return compare_barcodes("base_upc", "comp_upc")
 
 
 def title_overlap() -> Column:
     """The share of the shorter title's words that the other has too, in quarters."""
-    base, comp = word_set("base_title"), word_set("comp_title")
-    share = F.try_divide(F.array_size(F.array_intersect(base, comp)), F.least(F.array_size(base), F.array_size(comp)))
-    return F.coalesce(F.floor(share * 4).cast("string"), F.lit("unknown"))
-
-
-def with_probabilities(labelled: DataFrame, rows: DataFrame, evidence: Mapping[str, Column], classes: int) -> DataFrame:
-    """Fit a logistic regression to ``label`` (0 to ``classes`` - 1), and add each class's ``probabilities`` to ``rows``.
-
-    Evidence is coarse, so rows are first counted per combination of it. The optimiser then passes over those
-    weighted counts, not over the data. With fewer than two classes to learn from, all rows get the same answer.
-    """
-    features = {f"_{name}": value for name, value in evidence.items()}
-    examples = materialize(labelled.withColumns(features).groupBy(*features, "label").count())
-    seen = {row.label for row in examples.select("label").distinct().collect()}
-    if len(seen) < 2:
-        possible = seen or set(range(classes))
-        return rows.withColumn("probabilities", F.lit([(label in possible) / len(possible) for label in range(classes)]))
-    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(features), outputCol="features")
-    learner = LogisticRegression(weightCol="count", maxIter=MAX_ITERATIONS, regParam=REGULARIZATION, tol=1e-4)
-    scored = learner.fit(hasher.transform(examples)).transform(hasher.transform(rows.withColumns(features)))
-    return scored.select(*rows.columns, vector_to_array("probability").alias("probabilities"))
+
+    def share(words: Column) -> Column:
+        base, comp = words[0], words[1]
+        shorter = F.least(F.array_size(base), F.array_size(comp))
+        return F.try_divide(F.array_size(F.array_intersect(base, comp)), shorter)
+
+    quarters = F.floor(bind(F.array(word_set("base_title"), word_set("comp_title")), share) * 4)
+    return F.coalesce(quarters.cast("string"), F.lit("unknown"))

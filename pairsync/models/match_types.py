@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pairsync.functions.matches import PUBLISHED_TYPES, is_live, is_verified
 from pairsync.models import evidence
+from pairsync.models.classifier import Classifier
 
 
 def predicted_types(matches: DataFrame) -> DataFrame:
@@ -21,7 +22,8 @@ def predicted_types(matches: DataFrame) -> DataFrame:
     }
     unverified = typed.where(~is_verified().eqNullSafe(True))
     confidence = F.array_max("probabilities")
-    return evidence.with_probabilities(labelled, unverified, signs, len(PUBLISHED_TYPES)).select(
+    model = Classifier(signs, measures={}, classes=len(PUBLISHED_TYPES)).fit(labelled)
+    return model.with_probabilities(unverified).select(
         "match_id",
         "match_type",
         F.element_at(types, F.array_position("probabilities", confidence).cast("int")).alias("predicted_type"),

@@ -11,7 +11,9 @@ NEW_SUGGESTIONS_FROM = date(2025, 1, 5)
 FRESH_CAPTURES_FROM = date(2024, 12, 31)
 
 
-def suggestion_acceptance_model(spark: SparkSession, data_dir: str, first_day: date = NEW_SUGGESTIONS_FROM) -> DataFrame:
+def suggestion_acceptance_model(
+    spark: SparkSession, data_dir: str, first_day: date = NEW_SUGGESTIONS_FROM
+) -> DataFrame:
     """How likely the decision service is to accept each new suggestion."""
     tables = read_tables(spark, data_dir, "match_suggestions", "ingest_replies")
     return suggestions.acceptance_probabilities(*tables, first_day)

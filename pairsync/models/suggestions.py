@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pairsync.functions.text import or_empty
 from pairsync.ingestion.suggestions import verdicts
 from pairsync.models import evidence
+from pairsync.models.classifier import Classifier
 from pairsync.operators.isotonic import isotonic_rates
 
 
@@ -17,15 +18,15 @@ def acceptance_probabilities(suggestions: DataFrame, replies: DataFrame, first_d
     labelled = earlier.join(verdicts(replies), "suggestion_id").withColumn("label", F.col("accepted").cast("int"))
     score = F.when(F.col("score").between(0, 1), F.round("score", 2))
     signs = {
-        "score": F.coalesce(score, F.lit(0.5)),
-        "has_score": score.isNotNull(),
+        "has_score": score.isNotNull().cast("string"),
         "model": or_empty("model_used"),
         "type": or_empty("match_type"),
         "barcode": evidence.same_barcode(),
         "brand": evidence.same_text("brand"),
         "size": evidence.same_quantity("size"),
     }
-    scored = evidence.with_probabilities(labelled, suggestions.where(F.col("load_date") >= first_day), signs, classes=2)
+    model = Classifier(signs, measures={"score": F.coalesce(score, F.lit(0.5))}, classes=2).fit(labelled)
+    scored = model.with_probabilities(suggestions.where(F.col("load_date") >= first_day))
     return scored.select("suggestion_id", "company_code", F.get("probabilities", 1).alias("accept_probability"))
 
 

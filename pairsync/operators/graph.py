@@ -5,8 +5,8 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairsync.operators import kernels
 from pairsync.operators.joins import lookup
+from pairsync.operators.kernels import link_to_smallest, spread_labels
 from pairsync.sources.scratch import materialize, scratch_path
 
 # The most edges or labels that one task works on at a time.
@@ -20,10 +20,9 @@ def connected_components(edges: DataFrame, task_capacity: int = TASK_CAPACITY) -
     Beyond" (2014), which need a polylogarithmic number of passes and never add edges. After each pass every task
     also collapses the edges that it happens to hold, which saves most of the passes.
     """
-    contract = kernels.link_to_smallest
     edges = edges.toDF("node", "other")
     while True:
-        edges = materialize(edges.mapInPandas(lambda batches: contract(batches, task_capacity), edges.schema))
+        edges = materialize(edges.mapInPandas(lambda held: link_to_smallest(held, task_capacity), edges.schema))
         if _is_star_forest(edges):
             return edges.toDF("node", "component")
         edges = _small_star(_large_star(edges))
@@ -77,7 +76,7 @@ def nearest_seeds(
         for rows in (placed, seeds)
     ]
     schema = seeds.selectExpr("node", "label", "value", "0 AS steps").schema
-    found = by_task[0].cogroup(by_task[1]).applyInPandas(kernels.spread_labels, schema)
+    found = by_task[0].cogroup(by_task[1]).applyInPandas(spread_labels, schema)
     if largest <= task_capacity:
         return found
     remaining = (lookup(rows, large, ["component"], "left_semi").drop("component") for rows in (placed, seeds))

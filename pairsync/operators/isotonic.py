@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairsync.operators import kernels
 from pairsync.operators.joins import lookup
+from pairsync.operators.kernels import pool_violators
 from pairsync.sources.scratch import materialize
 
 MAX_POINTS_PER_TASK = 1_000_000
@@ -21,13 +21,12 @@ def isotonic_rates(points: DataFrame, max_points: int = MAX_POINTS_PER_TASK) ->
 
 
 def _fit(points: DataFrame, max_points: int, most_before: int | None) -> DataFrame:
-    pool = kernels.pool_violators
     schema = points.selectExpr("*", "position AS block", "0D AS rate").schema
     most = points.groupBy("key").count().agg(F.max("count")).first()[0] or 0
     if most <= max_points or most == most_before:
-        return points.groupBy("key").applyInPandas(pool, schema).drop("block")
+        return points.groupBy("key").applyInPandas(pool_violators, schema).drop("block")
     ordered = points.repartitionByRange("key", "position").sortWithinPartitions("key", "position")
-    pooled = materialize(ordered.mapInPandas(lambda batches: map(pool, batches), schema).drop("rate"))
+    pooled = materialize(ordered.mapInPandas(lambda batches: map(pool_violators, batches), schema).drop("rate"))
     pools = pooled.groupBy("key", F.col("block").alias("position")).agg(
         F.sum("hits").alias("hits"), F.sum("trials").alias("trials")
     )

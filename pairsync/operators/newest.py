@@ -17,7 +17,7 @@ MAX_LITERAL_OWNERS = 1_000
 MAX_LITERAL_PARTITIONS = 100
 
 
-def reduce_by_key(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+def reduce_by_key(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column) -> DataFrame:
     """``groupBy(keys).agg(...)`` for aggregates over text or structs.
 
     Spark computes those by sorting, and its sort is fast only while the first eight bytes of the first key tell
@@ -40,7 +40,7 @@ def _pick(
 
 
 def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **aggregates: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], /, **aggregates: Column
 ) -> DataFrame:
     """The lowest row of each key by ``order`` (nulls lowest), plus any ``aggregates`` over all its rows.
 
@@ -50,7 +50,7 @@ def first_per_key(
 
 
 def last_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **aggregates: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], /, **aggregates: Column
 ) -> DataFrame:
     """Like ``first_per_key``, but the highest row."""
     return _pick(F.max_by, rows, keys, order, aggregates)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsync.functions import documents
-from pairsync.functions.columns import bind, literal_rows, map_of, record
+from pairsync.functions.columns import bind, literal_rows, literal_texts, map_of, record
 from pairsync.functions.text import non_empty
 from pairsync.plans.tenants import true_flags
 
@@ -148,8 +148,8 @@ def internal_layout(match_columns: Sequence[str]) -> Column:
 
     Flattened custom attributes take the place of the JSON columns that they come from.
     """
-    standard = F.lit([name for name in match_columns if name not in OPT_IN_COLUMNS])
-    additional = F.array_intersect("additional_columns", F.lit(list(match_columns)))
+    standard = literal_texts(name for name in match_columns if name not in OPT_IN_COLUMNS)
+    additional = F.array_intersect("additional_columns", literal_texts(match_columns))
     flattened = F.when(F.size(attribute_names()) > 0, F.lit([f"{side}_custom_attributes" for side in SIDES]))
     names = F.array_except(F.concat(standard, additional, F.lit(["segment"])), F.coalesce(flattened, F.array()))
     stored = F.transform(names, lambda name: record(heading=name, field=name))

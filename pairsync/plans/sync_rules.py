@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from pairsync.functions.columns import literal_rows, record
+from pairsync.functions.columns import literal_rows, literal_texts, record
 from pairsync.plans.tenants import collect_settings, true_flags
 
 TEXT, NUMERIC, JSON = "text", "numeric", "json"
@@ -86,8 +86,8 @@ def tenant_rules(tenants: DataFrame, catalog_schema: StructType, target_columns:
     """
     readable = [field for field in catalog_schema if field.name != "sku"]
     names = [field.name for field in readable]
-    numeric = [field.name for field in readable if isinstance(field.dataType, NumericType)]
-    targets = sorted({name for name in target_columns if name.startswith("base_")})
+    numeric = literal_texts(field.name for field in readable if isinstance(field.dataType, NumericType))
+    targets = literal_texts(name for name in target_columns if name.startswith("base_"))
     computable = [
         asdict(entry)
         for entry in DEFAULT_MAPPING
@@ -101,15 +101,15 @@ def tenant_rules(tenants: DataFrame, catalog_schema: StructType, target_columns:
         column, transform = entry["target_column"], entry["transform_name"]
         overridden = index >= F.size("_defaults")
         later = F.slice("_entries.target_column", index + 2, F.size("_entries"))
-        sources = F.filter(entry["sources"], lambda source: source.isin(names))
+        sources = F.filter(entry["sources"], lambda source: F.array_contains(literal_texts(names), source))
         allowed = ~overridden | transform.isNull() | transform.isin(JSON_EXTRACT, FIRST_NUMBER)
-        plain_numbers = transform.isNull() & F.forall(sources, lambda source: source.isin(numeric))
+        plain_numbers = transform.isNull() & F.forall(sources, lambda source: F.array_contains(numeric, source))
         comparison = (
             F.when(transform == VALID_JSON, JSON)
             .when((transform == SIZE_TIMES_PACK) | plain_numbers, NUMERIC)
             .otherwise(TEXT)
         )
-        applies = column.isin(targets) & ~F.array_contains(later, column) & is_enabled(entry) & allowed
+        applies = F.array_contains(targets, column) & ~F.array_contains(later, column) & is_enabled(entry) & allowed
         rule = record(
             column_name=column,
             sources=sources,

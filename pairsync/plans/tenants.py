@@ -24,7 +24,8 @@ def collect_settings(per_tenant: DataFrame) -> list[Row]:
 def true_flags(tenants: DataFrame) -> Column:
     """The names of a tenant's boolean settings that are on."""
     flags = [name for name, data_type in tenants.dtypes if data_type == "boolean"]
-    return F.array_compact(F.array(*(F.expr(f"IF({flag}, '{flag}', NULL)") for flag in flags)))
+    entries = ", ".join(f"IF(`{flag}`, '{flag}', NULL)" for flag in flags)
+    return F.expr(f"array_compact(array({entries}))")
 
 
 def sync_tenants(tenants: DataFrame) -> DataFrame:

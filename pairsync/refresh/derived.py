@@ -45,7 +45,9 @@ def brand_types(brand_master: DataFrame) -> DataFrame:
     return brand_master.where(all_filled("brand_type")).groupBy(keys).agg(F.min("brand_type").alias("brand_type"))
 
 
-def with_brand_type(rows: DataFrame, types: DataFrame, store: ColumnOrName, brand: ColumnOrName, name: str) -> DataFrame:
+def with_brand_type(
+    rows: DataFrame, types: DataFrame, store: ColumnOrName, brand: ColumnOrName, name: str
+) -> DataFrame:
     """Add as ``name`` what ``brand_types`` lists for a brand at a store, if anything."""
     listed = types.withColumnRenamed("brand_type", name)
     return lookup(rows, listed, {"source_store": F.lower(store), "brand": F.lower(brand)})

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairsync.functions.columns import bind, record
+from pairsync.functions.columns import bind, literal_texts, record
 from pairsync.functions.text import first_word, is_empty
 from pairsync.operators.joins import lookup
 from pairsync.operators.merge import last_writes, update_cells
@@ -88,8 +88,8 @@ def _with_offers(listings: DataFrame, tables: RefreshTables, copies: Mapping[str
 
 def _named(values: str, names: Mapping[str, Mapping[str, str]]) -> Column:
     """Values travel as arrays, and get their source's names back only after the joins."""
-    keys = F.coalesce(*(F.when(F.col("process_type") == source, F.lit(list(found))) for source, found in names.items()))
-    return F.map_from_arrays(keys, values)
+    keys = (F.when(F.col("process_type") == source, literal_texts(found)) for source, found in names.items())
+    return F.map_from_arrays(F.coalesce(*keys), values)
 
 
 def refresh_steps(listings: DataFrame, tables: RefreshTables, sources: tuple[str, ...] = (GPC, PRICING)) -> DataFrame:
@@ -106,13 +106,13 @@ def refresh_steps(listings: DataFrame, tables: RefreshTables, sources: tuple[str
     readings = F.coalesce("offer.readings", pricing.pack_sizes("offer.details"))
     rows = rows.withColumns(
         {
-            "_stored": F.map_from_arrays(F.lit(kept), "_stored"),
             "_offered": _named("offer.copies", copies),
             "_readings": F.when(derived.uses_pack_readings(), bind(readings, _reading_map)),
         }
     )
-    types, store = derived.brand_types(tables.brand_master), "_stored.comp_source_store"
-    rows = derived.with_brand_type(rows, types, store, "_stored.comp_brand", "_stored_type")
+    types = derived.brand_types(tables.brand_master)
+    store, brand = (F.get("_stored", kept.index(name)) for name in ("comp_source_store", "comp_brand"))
+    rows = derived.with_brand_type(rows, types, store, brand, "_stored_type")
     rows = derived.with_brand_type(rows, types, store, "_offered.comp_brand", "_offered_type")
 
     obstacle = (
@@ -129,7 +129,7 @@ def refresh_steps(listings: DataFrame, tables: RefreshTables, sources: tuple[str
         offered_brand_type="_offered_type",
         copy_brand_type="copy_brand_type",
     )
-    stored = F.map_concat("_stored", F.create_map(F.lit(rules.LISTED_TYPE), "_stored_type"))
+    stored = F.map_from_arrays(literal_texts([*kept, rules.LISTED_TYPE]), F.concat("_stored", F.array("_stored_type")))
     return rows.select(*listings.columns, "active", stored.alias("stored"), step.alias("step"))
 
 

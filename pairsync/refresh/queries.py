@@ -98,10 +98,13 @@ def update_merged_matches(spark: SparkSession, data_dir: str, run_at: datetime =
     """Write the matches with all queued updates merged in; each row counts the processes that modified it."""
     warehouse = Warehouse.temporary(spark, data_dir)
     writes = outcomes.match_writes(Drain(warehouse).stored_outcomes, run_at)
+    merged = outcomes.merge_writes(warehouse.read("product_matches"), writes)
     with warehouse.transaction() as transaction:
-        merged = transaction.replace("product_matches", outcomes.merge_writes(warehouse.read("product_matches"), writes))
+        transaction.replace("product_matches", merged)
     counts = writes.groupBy("match_id").agg(F.count("*").alias("modifying_processes"))
-    shown = merged.select("match_id", "comp_title", "comp_brand", "comp_price", "comp_size", "comp_uom", "comp_pack_size")
+    shown = warehouse.read("product_matches").select(
+        "match_id", "comp_title", "comp_brand", "comp_price", "comp_size", "comp_uom", "comp_pack_size"
+    )
     return shown.join(counts, "match_id", "left").fillna(0, "modifying_processes")
 
 

@@ -7,10 +7,11 @@ from uuid import NAMESPACE_OID, uuid5
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairsync.functions import documents
 from pairsync.functions.identifiers import name_uuid
 from pairsync.functions.text import non_empty, unless_marker
 from pairsync.functions.times import DAY_FOLDERS, day_folders
-from pairsync.plans.refresh_columns import GPC
+from pairsync.plans.refresh_columns import CUSTOM_ATTRIBUTES, GPC
 from pairsync.refresh.outcomes import is_error
 from pairsync.refresh.requests import BATCH_SIZE
 from pairsync.sources.csv_files import ROWS_PER_FILE, write_ragged_csv
@@ -32,6 +33,15 @@ REPORT_IDS = (
 )
 
 
+def _as_document(cells: Column) -> Column:
+    """Cells as a JSON object, in which readable custom attributes are nested rather than quoted."""
+
+    def typed(name: Column, value: Column) -> Column:
+        return F.coalesce(F.when(name == CUSTOM_ATTRIBUTES, documents.parse(value)), value.cast("variant"))
+
+    return F.to_json(F.transform_values(cells, typed))
+
+
 def audit_rows(outcomes: DataFrame, now: datetime) -> DataFrame:
     """One ``match_audit`` row per modified listing. Its id follows from the request, the match and the time."""
     event = F.concat_ws("/", "request_id", F.col("match_id").cast("string"), F.lit(now.isoformat()))
@@ -44,8 +54,8 @@ def audit_rows(outcomes: DataFrame, now: datetime) -> DataFrame:
         F.lit(now).alias("updated_timestamp"),
         F.when(F.col("process_type") == GPC, "GPC_SYNC").otherwise("PRICING_PARQUET_SYNC").alias("updated_reason"),
         F.lit("update").alias("update_action"),
-        F.to_json(previous).alias("old_value"),
-        F.to_json("written").alias("new_value"),
+        _as_document(previous).alias("old_value"),
+        _as_document(F.col("written")).alias("new_value"),
         "base_sku",
         "comp_sku",
         "comp_source_store",

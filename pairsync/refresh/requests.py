@@ -114,7 +114,11 @@ def listings(found: DataFrame, pending: DataFrame, matches: DataFrame) -> DataFr
         "request_id",
         "wanted",
     )
-    stores = {"_tenant": "company_code", "_base_store": "base_source_store", "_competitor": F.lower("comp_source_store")}
+    stores = {
+        "_tenant": "company_code",
+        "_base_store": "base_source_store",
+        "_competitor": F.lower("comp_source_store"),
+    }
     dormant = ~F.col("active") & F.isnull("deleted_date") & is_found()
     right_state = F.when(F.col("wanted.active"), F.col("active")).otherwise(dormant | ~F.col("wanted.inactive_only"))
     right_time = ~F.col("wanted.dated") | epoch_date("match_date").between(

@@ -70,7 +70,7 @@ def writes(stored: Column, step: Column) -> Column:
         wanted = F.when(step["from_gpc"], gpc.should_write(old, new)).otherwise(pricing.should_write(old, new))
         return request["is_copy"] & wanted
 
-    copies = bind(F.filter(step["requests"], changed), lambda found: F.map_from_arrays(found["key"], found["candidate"]))
+    copies = bind(F.filter(step["requests"], changed), lambda due: F.map_from_arrays(due["key"], due["candidate"]))
     return bind(copies, lambda written: F.map_concat(written, _derived_writes(stored, written, step)))
 
 

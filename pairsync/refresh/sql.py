@@ -181,7 +181,8 @@ def _total(size: str) -> str:
 
 
 COMP_TOTAL_SIZES = f"""
-SELECT match_id, {_total("comp_size")} AS comp_total_size, {_total("normalized_comp_size")} AS normalized_comp_total_size
+SELECT match_id, {_total("comp_size")} AS comp_total_size,
+       {_total("normalized_comp_size")} AS normalized_comp_total_size
 FROM product_matches WHERE coalesce(comp_pack_size, '') = '' OR NOT {is_marker("comp_pack_size")}"""
 
 SOURCE_DISAGREEMENT = f"""WITH {NEWEST_SNAPSHOTS}, {PRICING_ROWS}

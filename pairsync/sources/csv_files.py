@@ -28,6 +28,15 @@ def write_csv(rows: DataFrame, path: str, folders: Sequence[str] = (), compressi
     writer.partitionBy(*folders).csv(path, compression=compression)
 
 
+def one_task_per_folder(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Spread folders of bounded size over all tasks.
+
+    Writing many small files costs time per file, not per byte, so the number of tasks is fixed to keep adaptive
+    execution from merging them into one.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *folders)
+
+
 def write_ragged_csv(rows: DataFrame, path: str, folders: Sequence[str], order: str) -> None:
     """Write one file per folder, each with its own columns.
 
@@ -40,7 +49,7 @@ def write_ragged_csv(rows: DataFrame, path: str, folders: Sequence[str], order:
     lines = F.when(F.col("_position") == 1, F.array("headings", "cells")).otherwise(F.array("cells"))
     for (width,) in rows.select("_width").distinct().collect():
         records = (
-            rows.where(F.col("_width") == width)
+            one_task_per_folder(rows.where(F.col("_width") == width), folders)
             .withColumn("_position", position)
             .select(*folders, "_position", F.posexplode(lines).alias("_line", "_record"))
             .sortWithinPartitions(*folders, "_position", "_line")
@@ -51,5 +60,5 @@ def write_ragged_csv(rows: DataFrame, path: str, folders: Sequence[str], order:
 
 def read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType | str, base_path: str) -> DataFrame:
     """Read files back; '' comes back as null. ``schema`` may also name folder columns below ``base_path``."""
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, basePath=base_path)
-    return reader.csv(list(paths))
+    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True)
+    return (reader.option("basePath", base_path) if paths else reader).csv(list(paths))

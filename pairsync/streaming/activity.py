@@ -71,9 +71,10 @@ def sessions(slots: DataFrame) -> DataFrame:
     """Join each worker's slots into sessions, which a pause of more than the gap ends."""
     in_order = Window.partitionBy(_WORKER).orderBy("slot")
     after_pause = F.col("first_review") > F.lag("last_review").over(in_order) + F.expr(f"INTERVAL {SESSION_GAP}")
-    numbered = slots.withColumn("after_pause", after_pause).withColumn("session", F.count_if("after_pause").over(in_order))
     return (
-        numbered.groupBy(*_WORKER, "session")
+        slots.withColumn("after_pause", after_pause)
+        .withColumn("session", F.count_if("after_pause").over(in_order))
+        .groupBy(*_WORKER, "session")
         .agg(
             F.min("first_review").alias("first_review"),
             F.max("last_review").alias("last_review"),

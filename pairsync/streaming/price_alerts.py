@@ -32,7 +32,8 @@ def start(runner: StreamRunner) -> StreamingQuery:
 
 def alerts(observations: DataFrame, share: Decimal = ALERT_SHARE) -> DataFrame:
     """The observations whose price differs from the one before by at least ``share`` of it."""
-    jumps = observations.where(F.abs(F.col("price") - F.col("previous.price")) >= F.col("previous.price") * F.lit(share))
+    earlier = F.col("previous.price")
+    jumps = observations.where(F.abs(F.col("price") - earlier) >= earlier * F.lit(share))
     return jumps.selectExpr(
         *_OBSERVATION,
         "previous.crawled_at AS previous_at",
