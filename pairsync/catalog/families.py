@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairsync.functions.text import all_filled, non_empty
-from pairsync.operators.joins import lookup
+from pairsync.operators.joins import lookup, sieve
 from pairsync.operators.newest import reduce_by_key
 from pairsync.sources.scratch import materialize
 
@@ -30,9 +30,11 @@ def family_roots(current: DataFrame) -> DataFrame:
     finished, open_before = walks.where("status IS NOT NULL"), None
     while open_walks and open_walks != open_before:
         unfinished, open_before = walks.where("status IS NULL"), open_walks
-        ancestors = finished.union(unfinished).selectExpr("company_code", "sku", "(root_sku, depth, status) AS up")
+        reached = {"company_code": "company_code", "sku": "root_sku"}
+        ancestors = sieve(unfinished)(finished.union(unfinished), reached)
+        ancestors = ancestors.selectExpr("company_code", "sku", "(root_sku, depth, status) AS up")
         walks, open_walks = _store(
-            lookup(unfinished, ancestors, {"company_code": "company_code", "sku": "root_sku"}).selectExpr(
+            lookup(unfinished, ancestors, reached).selectExpr(
                 "company_code",
                 "sku",
                 "coalesce(up.root_sku, root_sku) AS root_sku",

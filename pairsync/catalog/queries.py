@@ -126,7 +126,7 @@ def catalog_sync_merge(
     sync = CatalogSync(_default_plan(tenants, catalog, columns), current_catalog(catalog))
     with warehouse.transaction() as transaction:
         written = transaction.replace(MATCHES.table, sync.apply(matches, MATCHES, sync_note(run_at)), hidden=[CHANGES])
-    changed = F.size(F.array_compact(f"{CHANGES}.column_name")) > 0
+    changed = F.size(f"{CHANGES}.column_name") > 0
     return written.select("match_id", "company_code", *columns, "internal_notes", changed.alias("changed"))
 
 

@@ -129,7 +129,7 @@ class CatalogSync:
         )
         values = {column: F.nvl2(name, f"{name}.new_value", column) for column, name in names.items()}
         values["internal_notes"] = F.nvl2(F.coalesce(F.lit(None), *names.values()), F.lit(note), "internal_notes")
-        values[CHANGES] = _as_array(list(names.values()))
+        values[CHANGES] = F.array_compact(_as_array(list(names.values())))
         return judged.withColumns(values).drop(*judged.columns[len(rows.columns) :])
 
     def _for_tenants(self, codes: frozenset[str], value: Column) -> Column:

@@ -68,8 +68,9 @@ def stage(rows: DataFrame) -> DataFrame:
     spark, path = rows.sparkSession, scratch_path(rows.sparkSession)
     rows.hint("rebalance", *STORE_PAIR).write.partitionBy("company_code").parquet(path)
     session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
     session.conf.set("spark.sql.caseSensitive", True)
-    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     return session.read.schema(rows.schema).parquet(path)
 
 

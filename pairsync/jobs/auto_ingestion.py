@@ -2,14 +2,14 @@
 
 from pairsync.ingestion.submission import handle_requests
 from pairsync.jobs.run import JobRun
-from pairsync.queues import PENDING, in_status, set_statuses
+from pairsync.queues import PENDING, in_status, read_queue, set_statuses
 
 TIME_LIMIT_SECONDS = 3600
 
 
 def run(job: JobRun, max_requests: int | None = None) -> None:
     """Handle all pending requests, or the oldest ``max_requests``. Reports and statuses are committed together."""
-    queue = job.warehouse.read("ingestion_requests")
+    queue = read_queue(job.warehouse, "ingestion_requests")
     claimed = in_status(queue, PENDING)
     if max_requests is not None:
         claimed = claimed.orderBy("created_timestamp", "request_id").limit(max_requests)

@@ -20,7 +20,7 @@ from pairsync.concurrency import run_together
 from pairsync.jobs.run import JobRun
 from pairsync.operators.merge import upsert_rows
 from pairsync.plans.sync_rules import plan_sync
-from pairsync.plans.tenants import collect_settings
+from pairsync.plans.tenants import sync_tenants, tenant_codes
 from pairsync.sources.scratch import materialize
 from pairsync.sources.warehouse import Warehouse
 
@@ -39,23 +39,28 @@ def catalog_versions(warehouse: Warehouse) -> DataFrame:
 
 def run(job: JobRun, force: bool = False) -> None:
     """Sync the tenants whose catalog has moved on or, with ``force``, all that have the sync switched on."""
+    job.for_tenants(tenant_codes(sync_tenants(job.warehouse.read("tenants"))), partial(_sync_tenants, job, force))
+
+
+def _sync_tenants(job: JobRun, force: bool, enabled: Sequence[str]) -> None:
     warehouse = job.warehouse
-    tenants, catalog = warehouse.read("tenants"), warehouse.read("catalog_snapshots")
+    tenants, catalog = (
+        warehouse.read(name).where(F.col("company_code").isin(enabled)) for name in ("tenants", "catalog_snapshots")
+    )
     status = sync_status(tenants, catalog, catalog_versions(warehouse), force)
     due = materialize(status.where(F.col("status") == ELIGIBLE).select("company_code", "version_date"))
-    job.for_tenants(sorted(row.company_code for row in collect_settings(due)), partial(_sync_tenants, job, due))
-
-
-def _sync_tenants(job: JobRun, due: DataFrame, codes: Sequence[str]) -> None:
-    warehouse, chosen = job.warehouse, F.col("company_code").isin(codes)
-    current = current_catalog(warehouse.read("catalog_snapshots").where(chosen))
+    codes = tenant_codes(due)
+    if not codes:
+        return
+    chosen = F.col("company_code").isin(codes)
+    current = current_catalog(catalog.where(chosen))
     columns = [name for target in TARGETS for name in warehouse.read(target.table).columns]
-    plan = plan_sync(warehouse.read("tenants").where(chosen), current.schema, columns)
+    plan = plan_sync(tenants.where(chosen), current.schema, columns)
     sync = CatalogSync(plan, current, reused=True)
     for target in TARGETS:
         _sync_table(job, codes, sync, current, target)
         job.step_done(target.table)
-    _finish(job, codes, due.where(chosen))
+    _finish(job, codes, due)
 
 
 def _sync_table(job: JobRun, codes: Sequence[str], sync: CatalogSync, current: DataFrame, target: Target) -> None:

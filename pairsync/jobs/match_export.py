@@ -11,7 +11,7 @@ from pairsync.export import files
 from pairsync.export.selection import STORE_PAIR
 from pairsync.jobs.run import JobRun
 from pairsync.plans.export_layout import export_settings, external_layout, internal_layout
-from pairsync.plans.tenants import collect_settings
+from pairsync.plans.tenants import collect_settings, tenant_codes
 from pairsync.sources.scratch import materialize
 
 EXPORT_LOG = "export_log"
@@ -44,7 +44,7 @@ def _export_tenants(
     with warehouse.transaction() as transaction:
         root = transaction.new_folder(files.EXPORT)
         folders = {code: files.tenant_folder(code, job.day) for code in codes}
-        with_rows = {row.company_code for row in collect_settings(staged.select("company_code").distinct())}
+        with_rows = set(tenant_codes(staged))
         writes = [
             (code, write)
             for code in sorted(with_rows)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from pairsync.concurrency import run_together
 from pairsync.jobs.run import JobRun
-from pairsync.queues import set_statuses
+from pairsync.queues import read_queue, set_statuses
 from pairsync.refresh import outcomes, reports, requests
 from pairsync.refresh.drain import STATUSES, Drain
 from pairsync.sources.warehouse import Transaction
@@ -27,7 +27,7 @@ def run(job: JobRun, process_type: str | None = None, max_processes: int | None
     of the processes claimed before it.
     """
     warehouse, now = job.warehouse, job.run_at
-    queue, matches = warehouse.read("update_requests"), warehouse.read("product_matches")
+    queue, matches = read_queue(warehouse, "update_requests"), warehouse.read("product_matches")
     drain = Drain(warehouse, process_type, max_processes, serial)
     if drain.processes.isEmpty():
         return

@@ -85,12 +85,13 @@ def catalog_sync_restart(spark: SparkSession, data_dir: str, run_at: datetime =
     interrupted = run_job("catalog-sync", first, run_at, should_stop=lambda step: step == MATCHES.table)
     if interrupted.status != STOPPED:
         interrupted.raise_unless_succeeded()
-    warehouse, original = first.reopened(), Warehouse(spark, data_dir, first.root, version=0)
+    warehouse = first.reopened()
     run_job("catalog-sync", warehouse, run_at).raise_unless_succeeded()
 
     def compare(table: str, total: str, changed: str) -> DataFrame:
-        base = F.struct(*(name for name in original.read(table).columns if name.startswith("base_")))
-        before = original.read(table).select("match_id", base.alias("old"))
+        original = warehouse.read_input(table)
+        base = F.struct(*(name for name in original.columns if name.startswith("base_")))
+        before = original.select("match_id", base.alias("old"))
         both = warehouse.read(table).join(before, "match_id", "left")
         return _per_tenant(both, **{total: F.count("*"), changed: F.count_if(~F.equal_null(base, "old"))})
 

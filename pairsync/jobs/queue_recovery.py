@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pairsync.jobs import auto_ingestion, match_update
 from pairsync.jobs.run import JobRun
-from pairsync.queues import PENDING, idle_requests, set_statuses
+from pairsync.queues import PENDING, idle_requests, read_queue, set_statuses
 
 FINDINGS = "queue_recovery_findings"
 
@@ -30,15 +30,16 @@ _QUEUES = (
 def run(job: JobRun) -> None:
     """Make requests pending again once they have been idle for longer than their job may take."""
     warehouse = job.warehouse
+    contents = {queue: read_queue(warehouse, queue.table) for queue in _QUEUES}
     checked = [
-        idle_requests(
-            warehouse.read(queue.table), queue.enqueued, queue.claimed_by, job.run_at, queue.limit_seconds
-        ).select(F.lit(queue.name).alias("queue_name"), "*")
-        for queue in _QUEUES
+        idle_requests(rows, queue.enqueued, queue.claimed_by, job.run_at, queue.limit_seconds).select(
+            F.lit(queue.name).alias("queue_name"), "*"
+        )
+        for queue, rows in contents.items()
     ]
     with warehouse.transaction() as transaction:
         findings = transaction.replace(FINDINGS, reduce(DataFrame.union, checked))
         stuck = findings.where(F.col("new_status") == PENDING).withColumnRenamed("new_status", "ingestion_status")
-        for queue in _QUEUES:
+        for queue, rows in contents.items():
             own = stuck.where(F.col("queue_name") == queue.name)
-            transaction.replace(queue.table, set_statuses(warehouse.read(queue.table), own, job.run_at))
+            transaction.replace(queue.table, set_statuses(rows, own, job.run_at))

@@ -10,7 +10,7 @@ from pairsync.functions.columns import map_of
 from pairsync.functions.matches import is_auto_verified
 from pairsync.functions.times import utc_date
 from pairsync.jobs.run import JobRun
-from pairsync.plans.tenants import collect_settings
+from pairsync.plans.tenants import tenant_codes
 
 METRICS = "review_metrics"
 
@@ -50,8 +50,7 @@ def metric_rows(matches: DataFrame, tenants: DataFrame) -> DataFrame:
 def run(job: JobRun, all_days: bool = False) -> None:
     """Append the run day's rows or, with ``all_days``, those of every day. Rows that are there already are skipped."""
     tenants = job.warehouse.read("tenants").where("tpvr_level >= 1")
-    codes = sorted(row.company_code for row in collect_settings(tenants.select("company_code")))
-    job.for_tenants(codes, partial(_record, job, tenants, all_days))
+    job.for_tenants(tenant_codes(tenants), partial(_record, job, tenants, all_days))
 
 
 def _record(job: JobRun, tenants: DataFrame, all_days: bool, codes: Sequence[str]) -> None:

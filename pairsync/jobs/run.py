@@ -10,6 +10,7 @@ from pairsync.sources.warehouse import ConcurrentCommit, Warehouse
 log = logging.getLogger("pairsync")
 
 SUCCEEDED, FAILED, STOPPED = "succeeded", "failed", "stopped"
+MAX_FAILURES_IN_A_ROW = 3
 
 
 class JobStopped(Exception):
@@ -43,20 +44,26 @@ class JobRun:
         self.failed_tenants[company_code] = error
 
     def for_tenants(self, codes: Sequence[str], work: Callable[[Sequence[str]], None]) -> None:
-        """Do ``work`` for all tenants in one pass. If that fails, halve the set until the culprits stand alone."""
-        if not codes:
-            return
-        try:
-            work(codes)
-        except (JobStopped, ConcurrentCommit):
-            raise
-        except Exception as error:
-            if len(codes) == 1:
-                self.tenant_failed(codes[0], error)
-                return
-            log.warning("a pass over %d tenants failed and is split: %s", len(codes), type(error).__name__)
-            self.for_tenants(codes[: len(codes) // 2], work)
-            self.for_tenants(codes[len(codes) // 2 :], work)
+        """Do ``work`` for all tenants in one pass. If that fails, halve the set until the culprits stand alone.
+
+        When several have failed alone and none has succeeded, the cause is not theirs, and the job fails as a whole.
+        """
+        groups, any_succeeded = [codes] if codes else [], False
+        while groups:
+            group = groups.pop()
+            try:
+                work(group)
+                any_succeeded = True
+            except Exception as error:
+                if isinstance(error, JobStopped | ConcurrentCommit) or "SPARK_JOB_CANCELLED" in str(error):
+                    raise
+                if len(group) > 1:
+                    log.warning("a pass over %d tenants failed and is split: %s", len(group), type(error).__name__)
+                    groups += [group[len(group) // 2 :], group[: len(group) // 2]]
+                elif any_succeeded or len(self.failed_tenants) < MAX_FAILURES_IN_A_ROW:
+                    self.tenant_failed(group[0], error)
+                else:
+                    raise
 
 
 @dataclass(frozen=True)

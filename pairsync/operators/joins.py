@@ -1,36 +1,33 @@
 """Joins that tolerate hot keys."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairsync.functions.columns import ColumnOrName
+from pairsync.functions.columns import ColumnOrName, as_column
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 16 * 2**20
+MAX_BROADCAST_HASHES = 2_000_000
+
+# A table's key columns, optionally mapped to the expressions over the other side's rows that they must equal.
+Key = Sequence[str] | Mapping[str, ColumnOrName]
 
 _KEY = "_lookup_key"
 
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str] | Mapping[str, ColumnOrName],
-    how: str = "left",
-    nulls_equal: bool = False,
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: Key, how: str = "left", nulls_equal: bool = False) -> DataFrame:
     """Join ``rows`` to ``table`` in such a way that adaptive execution can split hot keys.
 
-    ``on`` names the key columns of ``table``, which the result omits, optionally mapped to the expressions over
-    ``rows`` that they must equal.
+    The result omits the key columns of ``table``.
 
     Spark splits a skewed join only if both sides come straight out of a shuffle. A table that was just aggregated
     by the join key does not, as its partitioning is reused, and one task would get all rows of a hot key. Joining
     on the key as one struct gives the table an exchange of its own, whose measured size also decides whether it
     is broadcast. The leading hash lets the sort compare numbers instead of codes that all begin alike.
     """
-    probes = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
+    probes = _probes(on)
     if not nulls_equal:
         table = table.dropna(subset=list(probes))
     table = table.withColumn(_KEY, F.struct(*probes)).drop(*probes)
@@ -48,3 +45,27 @@ def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
         return table
     return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
+
+
+def sieve(rows: DataFrame, max_rows: int = MAX_BROADCAST_HASHES) -> Callable[[DataFrame, Key], DataFrame]:
+    """A function that thins a large table out to the keys that the stored ``rows`` will look up in it.
+
+    While ``rows`` are few, the 64-bit hashes of their keys are broadcast, and the rest of the table is dropped as it
+    is read instead of being aggregated and shuffled for nothing. Otherwise tables pass unchanged. Either way, the
+    later lookup has the same result.
+    """
+    are_few = rows.count() <= max_rows
+
+    def thin_out(table: DataFrame, on: Key) -> DataFrame:
+        if not are_few:
+            return table
+        probes = _probes(on)
+        typed = (as_column(probe).cast(table.schema[name].dataType) for name, probe in probes.items())
+        hashes = F.broadcast(rows.select(F.xxhash64(*typed).alias(_KEY)))
+        return table.join(hashes, F.xxhash64(*probes) == F.col(_KEY), "left_semi")
+
+    return thin_out
+
+
+def _probes(on: Key) -> dict[str, ColumnOrName]:
+    return dict(on) if isinstance(on, Mapping) else {name: name for name in on}

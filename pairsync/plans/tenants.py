@@ -21,6 +21,11 @@ def collect_settings(per_tenant: DataFrame) -> list[Row]:
     return rows
 
 
+def tenant_codes(rows: DataFrame) -> list[str]:
+    """The distinct values of ``company_code``, sorted."""
+    return sorted(row.company_code for row in collect_settings(rows.select("company_code").distinct()))
+
+
 def true_flags(tenants: DataFrame) -> Column:
     """The names of a tenant's boolean settings that are on."""
     flags = [name for name, data_type in tenants.dtypes if data_type == "boolean"]

@@ -7,10 +7,19 @@ from pyspark.sql import functions as F
 
 from pairsync.operators.joins import lookup
 from pairsync.operators.merge import update_rows
+from pairsync.sources.warehouse import Warehouse
 
 PENDING, PROCESSING, COMPLETED, FAILED, SKIPPED = "pending", "processing", "completed", "failed", "skipped"
 
 
+def read_queue(warehouse: Warehouse, name: str) -> DataFrame:
+    """A queue as the jobs left it, plus the requests that have arrived in the input folder since."""
+    queue = warehouse.read(name)
+    if not warehouse.has(name):
+        return queue
+    return queue.unionByName(warehouse.read_input(name).join(queue, "request_id", "left_anti"))
+
+
 def in_status(queue: DataFrame, status: str) -> DataFrame:
     return queue.where(F.col("ingestion_status") == status)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairsync.plans.refresh_columns import GPC, PRICING
+from pairsync.queues import read_queue
 from pairsync.refresh import outcomes, requests
 from pairsync.refresh.outcomes import RefreshTables
 from pairsync.refresh.serial import in_claim_order
@@ -36,7 +37,9 @@ class Drain:
         self._process_type = process_type
         self._max_processes = max_processes
         self._serial = serial
-        self.pending = requests.pending_requests(warehouse.read("update_requests")) if pending is None else pending
+        if pending is None:
+            pending = requests.pending_requests(read_queue(warehouse, "update_requests"))
+        self.pending = pending
 
     @cached_property
     def processes(self) -> DataFrame:
@@ -55,7 +58,7 @@ class Drain:
         """Every listing, judged. Those of unknown process types find no source and are never modified."""
         tables = RefreshTables(*map(self._warehouse.read, RefreshTables.NAMES))
         sources = (self._process_type,) if self._process_type else (GPC, PRICING)
-        steps = outcomes.refresh_steps(self.listings(), tables, sources)
+        steps = outcomes.refresh_steps(materialize(self.listings()), tables, sources)
         return outcomes.judge(in_claim_order(materialize(steps)) if self._serial else steps)
 
     @cached_property

@@ -1,6 +1,6 @@
 """Judging requested listings against their source, and applying the result to the matches and the queue."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pairsync.functions.columns import bind, literal_texts, record
 from pairsync.functions.text import first_word, is_empty
-from pairsync.operators.joins import lookup
+from pairsync.operators.joins import Key, lookup, sieve
 from pairsync.operators.merge import last_writes, update_cells
 from pairsync.plans.refresh_columns import (
     GPC,
@@ -55,12 +55,17 @@ def _by_source(for_gpc: Column | str, for_feed: Column | str) -> Column:
     return F.when(_from_gpc(), for_gpc).otherwise(for_feed)
 
 
-def _with_offers(listings: DataFrame, tables: RefreshTables, copies: Mapping[str, Mapping[str, str]]) -> DataFrame:
+def _with_offers(
+    listings: DataFrame,
+    tables: RefreshTables,
+    copies: Mapping[str, Mapping[str, str]],
+    thin_out: Callable[[DataFrame, Key], DataFrame],
+) -> DataFrame:
     """Add ``offer``, the listing's row in its process's source. Both sources take one shape, so one join does."""
     offers = []
     if GPC in copies:
         snapshots = gpc.newest_snapshots(
-            tables.snapshots,
+            thin_out(tables.snapshots, gpc.listing_key()),
             copies=F.array(*copies[GPC].values()),
             members=F.array(*GPC_MEMBERS.values()),
             readings="extra_details.all_pack_sizes",
@@ -74,7 +79,7 @@ def _with_offers(listings: DataFrame, tables: RefreshTables, copies: Mapping[str
             readings=F.lit(None).cast(PACK_SIZES),
             details="extradetails",
         )
-        crawls = pricing.latest_crawls(pricing.newest_deliveries(tables.feed))
+        crawls = pricing.latest_crawls(thin_out(pricing.newest_deliveries(tables.feed), pricing.MATCH_KEY))
         offers.append(crawls.select(F.lit(PRICING), *pricing.MATCH_KEY, offer))
     key = {
         "source": "process_type",
@@ -93,15 +98,20 @@ def _named(values: str, names: Mapping[str, Mapping[str, str]]) -> Column:
 
 
 def refresh_steps(listings: DataFrame, tables: RefreshTables, sources: tuple[str, ...] = (GPC, PRICING)) -> DataFrame:
-    """Give each listing the ``stored`` and ``step`` that ``rules`` work on, and its match's ``active`` flag."""
+    """Give each listing the ``stored`` and ``step`` that ``rules`` work on, and its match's ``active`` flag.
+
+    ``listings`` are read several times. A queue is usually tiny beside the tables, which are then only scanned.
+    """
+    thin_out = sieve(listings)
     copies = {
         GPC: usable_copies(GPC_COPIES, tables.matches, tables.snapshots),
         PRICING: usable_copies(PRICING_COPIES, tables.matches, tables.feed),
     }
     kept = [*writable_columns(tables.matches), *rules.CONTEXT_COLUMNS]
     identity = ["match_id", "company_code", "base_source_store"]
-    matches = tables.matches.select(*identity, "active", F.array(*kept).alias("_stored"))
-    rows = lookup(_with_offers(listings, tables, {source: copies[source] for source in sources}), matches, identity)
+    matches = thin_out(tables.matches, ["match_id"]).select(*identity, "active", F.array(*kept).alias("_stored"))
+    rows = _with_offers(listings, tables, {source: copies[source] for source in sources}, thin_out)
+    rows = lookup(rows, matches, identity)
 
     readings = F.coalesce("offer.readings", pricing.pack_sizes("offer.details"))
     rows = rows.withColumns(

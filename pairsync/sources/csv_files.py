@@ -20,11 +20,17 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
 }
+_WRITING = _DIALECT | {
+    "emptyValue": "",
+    # On mounted disks, do not put a hidden checksum file beside each of the files that people receive.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 
 
 def write_csv(rows: DataFrame, path: str, folders: Sequence[str] = (), compression: str = "none") -> None:
     """Write files with headers to a new path, in a folder per value of ``folders``; empty sets get no folder."""
-    writer = rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE)
+    writer = rows.write.options(**_WRITING, maxRecordsPerFile=ROWS_PER_FILE)
     writer.partitionBy(*folders).csv(path, compression=compression)
 
 
@@ -55,7 +61,7 @@ def write_ragged_csv(rows: DataFrame, path: str, folders: Sequence[str], order:
             .sortWithinPartitions(*folders, "_position", "_line")
             .selectExpr(*folders, *(f"_record[{index}] AS _{index}" for index in range(width)))
         )
-        records.write.options(**_DIALECT, emptyValue="").partitionBy(*folders).csv(path, mode="append", header=False)
+        records.write.options(**_WRITING).partitionBy(*folders).csv(path, mode="append", header=False)
 
 
 def read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType | str, base_path: str) -> DataFrame:

@@ -43,7 +43,11 @@ class Storage:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        return not self._files.exists(target) and self._files.rename(draft, target)
+        if not self._files.exists(target) and self._files.rename(draft, target):
+            return True
+        if not self._files.exists(target):
+            raise OSError(f"could not create {path}")
+        return False
 
     def folder_for_application(self) -> str:
         """Make a new, uniquely named folder under the root that goes away when this application ends."""

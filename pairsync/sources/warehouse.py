@@ -28,7 +28,7 @@ MAX_UPSERTS = 16
 
 
 class ConcurrentCommit(RuntimeError):
-    """Another run committed first. Nothing of this run is visible; it can simply be started again."""
+    """Another run changed the same table first. Nothing of this step is visible; it can simply be run again."""
 
 
 class Warehouse:
@@ -39,10 +39,8 @@ class Warehouse:
         self.data_dir = data_dir
         self.storage = Storage(spark, root)
         self.root = self.storage.root
-        self.version = self._newest_version() if version is None else version
-        self.state = {"tables": {}, "folders": {}, "marks": {}}
-        if self.version:
-            self.state = json.loads(self.storage.read_text(self._commit_file(self.version)))
+        self.version = self._newest_version(0) if version is None else version
+        self.state = self._state_at(self.version)
         self._inputs: dict[str, DataFrame] = {}
 
     @classmethod
@@ -54,15 +52,29 @@ class Warehouse:
         """The warehouse as a newly started job would find it."""
         return Warehouse(self.spark, self.data_dir, self.root)
 
+    def refresh(self) -> None:
+        """Move on to what other runs have committed, and to the input files that have arrived, since."""
+        self.version = self._newest_version(self.version)
+        self.state = self._state_at(self.version)
+        self._inputs.clear()
+
     def has(self, name: str) -> bool:
         """Whether a job has written this table."""
         return name in self.state["tables"]
 
     def read(self, name: str) -> DataFrame:
         if not self.has(name):
-            return self._input(name)
+            return self.read_input(name)
         written = self.read_since(name, 0)
-        return self._input(name).unionByName(written) if self.state["tables"][name]["extends_input"] else written
+        if self.state["tables"][name]["extends_input"]:
+            return self.read_input(name).unionByName(written, allowMissingColumns=True)
+        return written
+
+    def read_input(self, name: str) -> DataFrame:
+        """A table as the input folder has it, whatever jobs have written."""
+        if name not in self._inputs:
+            self._inputs[name] = read_table(self.spark, self.data_dir, name)
+        return self._inputs[name]
 
     def read_or_empty(self, name: str, columns: str) -> DataFrame:
         """Some ``columns``, given in DDL, of a table that exists only once its job has had something to do."""
@@ -70,7 +82,7 @@ class Warehouse:
         return self.read(name).select(schema.names) if self.has(name) else empty_table(self.spark, schema)
 
     def read_since(self, name: str, version: int) -> DataFrame:
-        """The rows of a written table that were committed after ``version``."""
+        """The rows that transactions begun at ``version`` or later have written to a table."""
         table = self.state["tables"][name]
         schema, key = StructType.fromJson(table["schema"]), table["key"]
         paths = [self.path(name, part) for part in table["parts"].values() if _version_of(part) > version]
@@ -93,24 +105,26 @@ class Warehouse:
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
-        """Publish everything written in the block, unless it raises."""
+        """Publish everything written in the block, unless it raises. Other runs may change other tables meanwhile."""
         pending = Transaction(self)
         yield pending
-        if not self.storage.create_text(self._commit_file(self.version + 1), json.dumps(pending.state)):
-            raise ConcurrentCommit(f"version {self.version + 1} of {self.root} was committed by another run")
-        self.version, self.state = self.version + 1, pending.state
+        version, state = self.version, pending.state
+        while not self.storage.create_text(self._commit_file(version + 1), json.dumps(state)):
+            version = self._newest_version(version)
+            state = _rebased(self.state, pending.state, self._state_at(version))
+        self.version, self.state = version + 1, state
 
-    def _input(self, name: str) -> DataFrame:
-        if name not in self._inputs:
-            self._inputs[name] = read_table(self.spark, self.data_dir, name)
-        return self._inputs[name]
+    def _state_at(self, version: int) -> dict:
+        if version == 0:
+            return {"tables": {}, "folders": {}, "marks": {}}
+        return json.loads(self.storage.read_text(self._commit_file(version)))
 
     def _commit_file(self, version: int) -> str:
         return self.path("_commits", f"{version:010d}.json")
 
-    def _newest_version(self) -> int:
+    def _newest_version(self, known: int) -> int:
         """Versions have no gaps, so growing and shrinking steps find the last without listing them all."""
-        version, step = 0, 1
+        version, step = known, 1
         while step:
             if self.storage.exists(self._commit_file(version + step)):
                 version, step = version + step, step * 2
@@ -205,5 +219,16 @@ class Transaction:
         }
 
 
+def _rebased(base: dict, ours: dict, theirs: dict) -> dict:
+    """Their state with our changes to ``base``, provided that they have not changed the same things."""
+    for kind, entries in ours.items():
+        for name, entry in entries.items():
+            if entry != base[kind].get(name):
+                if theirs[kind].get(name) != base[kind].get(name):
+                    raise ConcurrentCommit(f"{name} was changed by another run")
+                theirs[kind][name] = entry
+    return theirs
+
+
 def _version_of(part: str) -> int:
     return int(part.removeprefix(f"{WRITE}=").partition("-")[0])

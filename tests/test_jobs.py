@@ -14,11 +14,13 @@ from pairsync.jobs.match_export import EXPORT_LOG
 from pairsync.jobs.registry import run_job
 from pairsync.jobs.review_metrics import METRICS
 from pairsync.jobs.run import JobRun
+from pairsync.queues import read_queue
 from pairsync.sources.schemas import SchemaError
 from pairsync.sources.warehouse import Warehouse
 from tests.support import (
     NOW,
     TODAY,
+    add_file,
     crawl,
     csv_files,
     ingestion_request,
@@ -70,6 +72,16 @@ def test_ingestion_takes_the_oldest_request_first_and_submits_nothing_twice(spar
     ]
 
 
+def test_requests_that_arrive_after_a_run_join_the_queue(spark, tmp_path):
+    warehouse = new_warehouse(spark, tmp_path, ingestion_requests=[ingestion_request(1)])
+    handled = table(spark, "ingestion_requests", [ingestion_request(1, ingestion_status="completed")])
+    with warehouse.transaction() as transaction:
+        transaction.replace("ingestion_requests", handled)
+    add_file(warehouse.data_dir, "ingestion_requests", [ingestion_request(2)])
+    queue = read_queue(warehouse.reopened(), "ingestion_requests")
+    assert rows_of(queue, "request_id", "ingestion_status") == [("i1", "completed"), ("i2", "pending")]
+
+
 def test_duplicates_go_singly_and_in_the_order_of_their_types(spark):
     repeats = [suggestion(number, base_sku="same", match_type="similar") for number in (1, 2)]
     repeats += [suggestion(number, base_sku="same") for number in (3, 4)]
@@ -199,6 +211,18 @@ def test_failing_tenants_are_singled_out():
     assert (done, list(job.failed_tenants)) == (list("abdeg"), ["c", "f"])
 
 
+def test_a_failure_common_to_all_tenants_is_not_tried_for_each():
+    attempts = []
+
+    def work(codes):
+        attempts.append(codes)
+        raise OSError
+
+    with pytest.raises(OSError):
+        JobRun(None, NOW).for_tenants([str(number) for number in range(1000)], work)
+    assert len(attempts) < 20
+
+
 def test_the_command_line_reports_success_and_failure(spark, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     data = write_tables(

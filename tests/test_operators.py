@@ -14,7 +14,7 @@ from pairsync.operators import merge, ordered
 from pairsync.operators.asof import as_of_day
 from pairsync.operators.graph import connected_components, nearest_seeds
 from pairsync.operators.isotonic import isotonic_rates
-from pairsync.operators.joins import broadcast_if_small, lookup
+from pairsync.operators.joins import broadcast_if_small, lookup, sieve
 from pairsync.operators.newest import first_per_key, last_per_key, newest_partitions
 from pairsync.operators.similarity import set_id, similar_sets
 from tests.support import rows_of
@@ -51,6 +51,13 @@ def test_only_small_tables_are_broadcast(spark):
     assert rows_of(broadcast_if_small(table, max_rows=10)) == rows_of(table)
 
 
+def test_a_sieve_thins_a_table_only_for_few_rows(spark):
+    rows, table = spark.range(3).selectExpr("int(id) AS half"), spark.range(10)
+    on = {"id": F.col("half") * 2}
+    assert rows_of(sieve(rows, max_rows=3)(table, on)) == [(0,), (2,), (4,)]
+    assert sieve(rows, max_rows=2)(table, on) is table
+
+
 def test_first_and_last_per_key_take_whole_rows(spark, skewed_rows):
     rows = spark.createDataFrame(skewed_rows, "key string, id int, value int")
     assert set(rows_of(first_per_key(rows, ["key"], ["id"]))) == {group[0] for group in groups_of(skewed_rows)}

@@ -12,7 +12,7 @@ from pairsync.operators.ordered import row_numbers
 from pairsync.refresh.pricing import newest_deliveries
 from pairsync.refresh.queries import gpc_latest_snapshots
 from pairsync.sources.tables import read_table
-from tests.support import crawl, table
+from tests.support import crawl, new_warehouse, table
 
 
 @pytest.fixture
@@ -74,6 +74,15 @@ def test_older_deliveries_are_not_opened(spark, tmp_path, final_plan):
     assert sorted(row.sku for row in newest.collect()) == ["l1", "l3"]
 
 
+def test_a_few_keys_are_picked_out_of_an_upserted_table_before_its_parts_are_merged(spark, tmp_path, final_plan):
+    warehouse = new_warehouse(spark, tmp_path)
+    for value in range(2):
+        with warehouse.transaction() as transaction:
+            transaction.upsert("state", spark.range(100).withColumn("value", F.lit(value)), ["id"])
+    plan = final_plan(lookup(warehouse.read("state"), spark.range(3), ["id"], "left_semi"))
+    assert plan.index("partial_max_by") < plan.index("BroadcastHashJoin")
+
+
 def test_rows_are_reduced_before_they_are_shuffled(spark, samples, final_plan):
     assert "partial_max_by" in final_plan(gpc_latest_snapshots(spark, f"{samples}/sf0.001"))
     assert re.search(r"WindowGroupLimit.*Partial", final_plan(cheapest_unit_offers(spark, f"{samples}/sf0.001")))

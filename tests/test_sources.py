@@ -119,6 +119,18 @@ def test_only_one_of_two_racing_runs_commits(spark, warehouse):
     assert rows_of(warehouse.reopened().read("brand_master"), "brand") == [("fast",)]
 
 
+def test_runs_that_write_different_tables_both_commit(spark, warehouse):
+    other = warehouse.reopened()
+    with warehouse.transaction() as slow:
+        slow.replace("brand_master", brands(spark, "slow"))
+        for name in ("one", "two"):
+            with other.transaction() as fast:
+                fast.append("log", brands(spark, name))
+    other.refresh()
+    assert other.version == warehouse.version == 3
+    assert rows_of(other.read("brand_master").union(other.read("log")), "brand") == [("one",), ("slow",), ("two",)]
+
+
 def test_appending_keeps_the_input_rows(spark, warehouse):
     for name in ("one", "two"):
         with warehouse.transaction() as transaction:
