@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from pairsync.export import fields
 from pairsync.export.selection import STORE_PAIR, exported_matches
 from pairsync.functions.columns import record
-from pairsync.functions.text import or_empty, spreadsheet_code
+from pairsync.functions.text import spreadsheet_code
 from pairsync.plans.export_layout import attribute_names
 from pairsync.sources.csv_files import read_csv, write_csv
 from pairsync.sources.scratch import scratch_path
 from pairsync.sources.storage import folder_name
+from pairsync.sources.tables import restore_empty_folders
 from pairsync.sources.warehouse import Warehouse
 
 EXPORT = "match_export"
@@ -71,7 +72,7 @@ def stage(rows: DataFrame) -> DataFrame:
     for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
         session.conf.set(name, value)
     session.conf.set("spark.sql.caseSensitive", True)
-    return session.read.schema(rows.schema).parquet(path)
+    return restore_empty_folders(session.read.schema(rows.schema).parquet(path), ["company_code"])
 
 
 def tenant_writes(staged: DataFrame, tenant: Row, folder: str) -> list[Callable[[], None]]:
@@ -92,22 +93,21 @@ def published_folders(warehouse: Warehouse, day: date) -> list[str]:
     return [path for key, path in warehouse.folders(EXPORT).items() if key.endswith(day_folder(day))]
 
 
-def read_export(warehouse: Warehouse, day: date, scope: str, schema: str, audiences: Sequence[str]) -> DataFrame:
-    """Read a day's published files. ``schema`` names their leading columns; the folder columns are added."""
+def read_export(warehouse: Warehouse, day: date, scope: str, columns: str, audiences: Sequence[str]) -> DataFrame:
+    """Read the leading ``columns`` of a day's published files, and the folders that they are in."""
     folders = ["company_code", "audience", "subset", *(_STORE_FOLDERS if scope == PER_COMPETITOR else ())]
     paths = [
         f"{folder}/audience={audience}/scope={scope}"
         for folder in published_folders(warehouse, day)
         for audience in audiences
     ]
-    schema += "".join(f", {name} string" for name in folders)
-    return read_csv(warehouse.spark, paths, schema, warehouse.path(EXPORT))
+    return read_csv(warehouse.spark, paths, columns, warehouse.path(EXPORT), folders)
 
 
 def written_counts(warehouse: Warehouse, day: date, scope: str) -> DataFrame:
     """Count the records in a day's files: ``internal_rows`` and ``external_rows`` per tenant, subset and stores."""
     stores = [
-        (or_empty(folder) if scope == PER_COMPETITOR else F.lit(None).cast("string")).alias(column)
+        (F.col(folder) if scope == PER_COMPETITOR else F.lit(None).cast("string")).alias(column)
         for folder, column in _STORE_FOLDERS.items()
     ]
     records = read_export(warehouse, day, scope, "first_cell string", AUDIENCES)
@@ -120,4 +120,5 @@ def customer_csv_copy(matches: DataFrame, path: str, codes: Sequence[str]) -> Da
     """Write matches as customers get them, with ``codes`` made safe for spreadsheets, and read the files back."""
     guarded = matches.withColumns({name: spreadsheet_code(name) for name in codes})
     write_csv(guarded, path, ["company_code"])
-    return read_csv(matches.sparkSession, [path], guarded.schema, path).select(*matches.columns)
+    in_files = guarded.drop("company_code").schema.toDDL()
+    return read_csv(matches.sparkSession, [path], in_files, path, ["company_code"]).select(matches.columns)

@@ -169,7 +169,7 @@ SELECT match_id, company_code, coalesce(refusal, if(kept_match_id IS NULL, 'not_
 FROM checked LEFT JOIN kept USING (match_id) WHERE kept_match_id IS DISTINCT FROM match_id"""
 
 EXPORT_CSV_ROUND_TRIP = """
-SELECT match_id, nullif(company_code, '') AS company_code, active, chr(9) || coalesce(base_sku, 'null') AS base_sku,
+SELECT match_id, company_code, active, chr(9) || coalesce(base_sku, 'null') AS base_sku,
        chr(9) || coalesce(base_upc, 'null') AS base_upc, chr(9) || coalesce(comp_upc, 'null') AS comp_upc,
        nullif(base_title, '') AS base_title, nullif(base_description, '') AS base_description,
        nullif(tpvr_rejection_comment, '') AS tpvr_rejection_comment

@@ -7,7 +7,7 @@ delivery that is sent again leaves nothing of its first version in either.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairsync.functions.text import all_filled, or_empty
+from pairsync.functions.text import all_filled
 from pairsync.refresh.pricing import DELIVERY
 from pairsync.sources.schemas import PRICING_FEED, check_schema
 from pairsync.sources.warehouse import Transaction, Warehouse
@@ -50,9 +50,7 @@ def load_summary(landed: DataFrame) -> DataFrame:
     def total(outcome: str, amount: str) -> Column:
         return F.sum(F.when(F.col("outcome") == outcome, F.expr(amount)).otherwise(0))
 
-    # An empty folder name reads back as null.
-    named = landed.withColumns({name: or_empty(name) for name in _FOLDERS})
-    return named.groupBy(*_FOLDERS).agg(
+    return landed.groupBy(*_FOLDERS).agg(
         delivery_date().alias("delivery_date"),
         F.sum("copies").alias("input_rows"),
         total(BAD_DATE, "copies").alias(BAD_DATE),

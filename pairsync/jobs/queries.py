@@ -95,12 +95,8 @@ def catalog_sync_restart(spark: SparkSession, data_dir: str, run_at: datetime =
         both = warehouse.read(table).join(before, "match_id", "left")
         return _per_tenant(both, **{total: F.count("*"), changed: F.count_if(~F.equal_null(base, "old"))})
 
-    reported = read_csv(
-        spark,
-        list(warehouse.folders(CHANGE_REPORT).values()),
-        "match_id bigint, company_code string",
-        warehouse.path(CHANGE_REPORT),
-    )
+    reports = list(warehouse.folders(CHANGE_REPORT).values())
+    reported = read_csv(spark, reports, "match_id bigint", warehouse.path(CHANGE_REPORT), ["company_code"])
     counts = _side_by_side(
         sync_tenants(warehouse.read("tenants")).select("company_code"),
         catalog_sync.catalog_versions(warehouse).withColumnRenamed("version_date", "synced_capture_date"),
@@ -124,9 +120,10 @@ def sync_then_export(spark: SparkSession, data_dir: str, run_at: datetime = RUN_
     warehouse = _after(spark, data_dir, "catalog-sync", run_at)
     run_job("match-export", warehouse, run_at).raise_unless_succeeded()
     leading = [name for name in warehouse.read(MATCHES.table).columns if name not in OPT_IN_COLUMNS]
-    # The files have company_code as a column and as a folder; Spark reads it from the folder.
-    schema = ", ".join(f"{'_' * (name == 'company_code')}{name} string" for name in leading)
-    exported = files.read_export(warehouse, run_at.date(), files.CONSOLIDATED, schema, ["internal"])
+    # The tenant is both a column and a folder, and the two cannot be read under one name.
+    leading[leading.index("company_code")] = "company_code_in_file"
+    columns = ", ".join(f"{name} string" for name in leading)
+    exported = files.read_export(warehouse, run_at.date(), files.CONSOLIDATED, columns, ["internal"])
     refreshed = (
         _catalog_changes(warehouse)
         .where((F.col("target_table") == MATCHES.label) & F.col("column_name").isin(*CUSTOMER_BASE_COLUMNS))

@@ -54,12 +54,13 @@ def current_pricing_rows(matches: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def gpc_attribute_replacements(matches: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The matches whose custom attributes are out of date, with a column per member of the replacement."""
+    """The matches whose custom attributes are out of date, with the replacement as JSON and member by member."""
     joined = gpc.with_snapshot(gpc.refreshable(matches), snapshots, **GPC_MEMBERS)
     offered = map_of({name: f"snapshot.{name}" for name in GPC_MEMBERS})
     outdated = joined.where(derived.attributes_differ(CUSTOM_ATTRIBUTES, offered))
     rebuilt = outdated.select("match_id", gpc.rebuilt_attributes(offered).alias("rebuilt"))
-    return rebuilt.select("match_id", *(f"rebuilt.{name}" for name in GPC_MEMBERS))
+    members = (f"rebuilt.{name}" for name in GPC_MEMBERS)
+    return rebuilt.select("match_id", F.to_json("rebuilt").alias(CUSTOM_ATTRIBUTES), *members)
 
 
 def pricing_attribute_merges(matches: DataFrame, feed: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsync.operators.newest import reduce_by_key
-from pairsync.plans.refresh_columns import GPC_COPIES, usable_copies
+from pairsync.plans.refresh_columns import CUSTOM_ATTRIBUTES, GPC_COPIES, usable_copies
 from pairsync.refresh import attributes, gpc, outcomes, pricing, reports, requests, rules
 from pairsync.refresh.drain import Drain
 from pairsync.sources.scratch import materialize
@@ -32,7 +32,8 @@ def gpc_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gpc_custom_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rebuilt custom attributes of the matches for which the global product catalog has news."""
-    return attributes.gpc_attribute_replacements(*read_tables(spark, data_dir, "product_matches", "gpc_snapshots"))
+    matches, snapshots = read_tables(spark, data_dir, "product_matches", "gpc_snapshots")
+    return attributes.gpc_attribute_replacements(matches, snapshots).drop(CUSTOM_ATTRIBUTES)
 
 
 def pricing_current_rows(spark: SparkSession, data_dir: str) -> DataFrame:

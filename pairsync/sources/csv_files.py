@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pairsync.sources.scratch import materialize
+from pairsync.sources.tables import restore_empty_folders
 
 # Keeps every file within the 1,048,576 rows of a spreadsheet.
 ROWS_PER_FILE = 1_000_000
@@ -64,7 +64,10 @@ def write_ragged_csv(rows: DataFrame, path: str, folders: Sequence[str], order:
         records.write.options(**_WRITING).partitionBy(*folders).csv(path, mode="append", header=False)
 
 
-def read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType | str, base_path: str) -> DataFrame:
-    """Read files back; '' comes back as null. ``schema`` may also name folder columns below ``base_path``."""
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True)
-    return (reader.option("basePath", base_path) if paths else reader).csv(list(paths))
+def read_csv(
+    spark: SparkSession, paths: Sequence[str], columns: str, base_path: str, folders: Sequence[str] = ()
+) -> DataFrame:
+    """Read the leading ``columns`` (DDL) of files, in which '' is null, and their ``folders`` below ``base_path``."""
+    reader = spark.read.schema(", ".join([columns, *(f"{name} string" for name in folders)]))
+    reader = reader.options(**_DIALECT, multiLine=True, **({"basePath": base_path} if paths else {}))
+    return restore_empty_folders(reader.csv(list(paths)), folders)

@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 def folder_name(column: str, value: str) -> str:
     """A folder that Spark reads back as this value of a column, and that no slash in the value can lead out of."""
-    return f"{column}=" + "".join(quote(letter, safe="") if letter.isascii() else letter for letter in value)
+    escaped = "".join(quote(letter, safe="") if letter.isascii() else letter for letter in value)
+    return f"{column}={escaped or '__HIVE_DEFAULT_PARTITION__'}"
 
 
 class Storage:

@@ -1,11 +1,12 @@
 """The input tables: one Parquet file or folder per table, named ``<table>.parquet``."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pairsync.functions.text import or_empty
 from pairsync.sources.schemas import INPUT_TABLES
 
 # Bounds the work of one micro-batch, and with it the rows that a hot key can send to one task.
@@ -29,6 +30,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def restore_empty_folders(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Spark files '' under the same folder as null. For text columns that hold no nulls, bring the '' back."""
+    return rows.withColumns({name: or_empty(name) for name in folders}) if folders else rows
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
 

@@ -19,7 +19,7 @@ from pairsync.operators.newest import last_per_key
 from pairsync.sources.schemas import INPUT_TABLES
 from pairsync.sources.scratch import scratch_path
 from pairsync.sources.storage import Storage
-from pairsync.sources.tables import empty_table, read_table
+from pairsync.sources.tables import empty_table, read_table, restore_empty_folders
 
 WRITE = "write"
 
@@ -90,7 +90,7 @@ class Warehouse:
         rows = reader.option("basePath", self.path(name)).parquet(*paths)
         if key and len(paths) > 1:
             rows = last_per_key(rows, key, [WRITE])
-        return rows.select(*schema.names)
+        return restore_empty_folders(rows.select(schema.names), table["folders"])
 
     def folders(self, name: str) -> dict[str, str]:
         """The published folders of a report, by the key they were published under."""
@@ -147,10 +147,11 @@ class Transaction:
         return written
 
     def append(self, name: str, rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
-        """Add rows; the earlier ones are not rewritten."""
+        """Add rows; the earlier ones are not rewritten. ``folders`` are text columns without nulls."""
         part, written = self._write(name, rows, folders)
         before = self.state["tables"].get(name, {"parts": {}, "extends_input": name in INPUT_TABLES})
-        self._register(name, rows.schema, {**before["parts"], part: part}, extends_input=before["extends_input"])
+        parts = {**before["parts"], part: part}
+        self._register(name, rows.schema, parts, folders, extends_input=before["extends_input"])
         return written
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
@@ -171,7 +172,7 @@ class Transaction:
         top = self.warehouse.path(name, part)
         leaves = self.warehouse.storage.glob("/".join([top, *(f"{column}=*" for column in partition)]))
         fresh = {leaf.removeprefix(f"{top}/"): part + leaf.removeprefix(top) for leaf in leaves}
-        self._register(name, rows.schema, {**self._parts(name), **fresh})
+        self._register(name, rows.schema, {**self._parts(name), **fresh}, [*partition, *subfolders])
         return written
 
     def new_folder(self, name: str) -> str:
@@ -206,14 +207,21 @@ class Transaction:
         part = self._new_part()
         path = self.warehouse.path(name, part)
         rows.write.partitionBy(*folders).parquet(path)
-        return part, self.warehouse.spark.read.schema(rows.schema).parquet(path)
+        return part, restore_empty_folders(self.warehouse.spark.read.schema(rows.schema).parquet(path), folders)
 
     def _register(
-        self, name: str, schema: StructType, parts: dict[str, str], key: Sequence[str] = (), extends_input: bool = False
+        self,
+        name: str,
+        schema: StructType,
+        parts: dict[str, str],
+        folders: Sequence[str] = (),
+        key: Sequence[str] = (),
+        extends_input: bool = False,
     ) -> None:
         self.state["tables"][name] = {
             "schema": schema.jsonValue(),
             "parts": parts,
+            "folders": list(folders),
             "key": list(key),
             "extends_input": extends_input,
         }

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pairsync.concurrency import run_together
+from pairsync.operators.joins import lookup
 from pairsync.sources.warehouse import Transaction
 from pairsync.streaming.runner import StreamRunner
 
@@ -23,7 +24,7 @@ REPLY_OUTCOMES = "reply_outcomes"
 def reply_outcomes(suggestions: DataFrame, replies: DataFrame) -> DataFrame:
     """Each suggestion's ``outcome`` by the replies within the limit: 'accepted', 'rejected' or 'timed_out'."""
     timely = (
-        replies.join(suggestions, "suggestion_id")
+        lookup(replies, suggestions, ["suggestion_id"], "inner")
         .where(f"replied_at BETWEEN suggested_at AND suggested_at + {REPLY_LIMIT}")
         .groupBy("suggestion_id")
         .agg(F.expr("bool_or(success IS TRUE) AS accepted"), F.min("replied_at").alias("first_reply_at"))

@@ -26,7 +26,7 @@ SIZES = {
     "match_audit": 400,
 }
 
-TENANTS = ["aa", "bb", "c c/é", "dd", "AA"]
+TENANTS = ["aa", "bb", "c c/é'*", "dd", "AA", ""]
 STORES = ["x_one"] * 3 + ["mart_two_b"] * 3 + ["X_One", "solo", "a/b c=d", "", None]
 SKUS = ["s1", "s1", "S1", "s2", "s3", "s4", "s5", "s6", " s1", "", None]
 LISTINGS = ["L1", "", None, *(f"l{number}" for number in range(14))]

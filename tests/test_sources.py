@@ -41,7 +41,8 @@ def test_any_text_survives_csv(spark, tmp_path_factory, pairs):
     rows = [(left, number, right) for number, (left, right) in enumerate([*pairs, ("x" * 100_000, None)])]
     frame, path = spark.createDataFrame(rows, "a string, id int, b string"), f"{tmp_path_factory.mktemp('csv')}/out"
     write_csv(frame, path)
-    assert set(rows_of(read_csv(spark, [path], frame.schema, path))) == {(a or None, n, b or None) for a, n, b in rows}
+    read_back = read_csv(spark, [path], frame.schema.toDDL(), path)
+    assert set(rows_of(read_back)) == {(a or None, n, b or None) for a, n, b in rows}
     assert sorted(csv_files(path)["."][1:]) == sorted([a, str(n), b or ""] for a, n, b in rows)
 
 
