@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pairsync.functions import documents
 from pairsync.functions.barcodes import choose_barcode
-from pairsync.functions.columns import bind
+from pairsync.functions.columns import bind, record
 from pairsync.functions.matches import is_home_store, is_live
 from pairsync.functions.numbers import amount, first_numeral, first_numeral_or_word, plain_text
 from pairsync.functions.text import differs_ignoring_case, non_empty, trim
@@ -122,15 +122,15 @@ class CatalogSync:
         """The whole table after the sync, with each row's changes in the extra column ``CHANGES``."""
         changes = self._changes_for(rows)
         names = {column: f"_change_{column}" for column in changes}
-        judged = (
+        compared = (
             self._with_wanted(rows, "left")
             .withColumn("_synced", F.col("_in_catalog") & target.scope())
-            .withColumns({names[column]: F.when(F.expr("_synced"), change) for column, change in changes.items()})
+            .withColumns({names[column]: F.when(F.col("_synced"), change) for column, change in changes.items()})
         )
         values = {column: F.nvl2(name, f"{name}.new_value", column) for column, name in names.items()}
         values["internal_notes"] = F.nvl2(F.coalesce(F.lit(None), *names.values()), F.lit(note), "internal_notes")
         values[CHANGES] = F.array_compact(_as_array(list(names.values())))
-        return judged.withColumns(values).drop(*judged.columns[len(rows.columns) :])
+        return compared.withColumns(values).select(*rows.columns, CHANGES)
 
     def _for_tenants(self, codes: frozenset[str], value: Column) -> Column:
         return value if codes == self.plan.tenants else F.when(self._is_tenant(codes), value)
@@ -185,7 +185,7 @@ def _as_array(changes: Sequence[Column | str]) -> Column:
 
 
 def _change_to(column: str, value: Column | str) -> Column:
-    return F.struct(F.lit(column), column, value).cast(_CHANGE_TYPE)
+    return record(column_name=F.lit(column), old_value=column, new_value=value)
 
 
 def _barcode_change(chosen: Column) -> Column:

@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairsync.functions.columns import record
 from pairsync.functions.times import utc_date
 from pairsync.operators.joins import broadcast_if_small, lookup
 from pairsync.operators.newest import first_per_key
 from pairsync.operators.ordered import row_numbers
-from pairsync.queues import COMPLETED, FAILED, SKIPPED
+from pairsync.queues import COMPLETED, FAILED, SKIPPED, ends
 
 # The match types that the service decides on, in the order in which they are submitted.
 SUBMITTED_TYPES = ("exact", "equivalent", "undetermined", "similar")
@@ -106,10 +105,6 @@ def request_outcomes(gated: DataFrame, requested: DataFrame, results: DataFrame)
     decided = results.groupBy(DAY).agg(
         F.count_if("success").alias("success_count"), F.count_if(~F.col("success")).alias("failed_count")
     )
-
-    def ends(status: str, comment: str | Column) -> Column:
-        return record(ingestion_status=F.lit(status), status_comments=F.lit(comment))
-
     ending = (
         F.when(F.isnull("enabled"), ends(FAILED, F.concat(F.lit("Unknown company_code "), "company_code")))
         .when(~F.col("enabled"), ends(SKIPPED, "mlDrivenUpcApproval not enabled"))

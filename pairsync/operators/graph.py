@@ -2,14 +2,14 @@
 
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pairsync.operators.joins import lookup
 from pairsync.operators.kernels import link_to_smallest, spread_labels
 from pairsync.sources.scratch import materialize, scratch_path
 
-# The most edges or labels that one task works on at a time.
+# The most edges that one task works on at a time.
 TASK_CAPACITY = 1_000_000
 
 
@@ -59,28 +59,33 @@ def nearest_seeds(
     never listed. ``seeds`` is unique by (node, label), and ``components`` is as from ``connected_components``.
 
     A search across the cluster costs a pass per step, and chains can be hundreds of steps long. So components that
-    fit into a task are searched there, many to a task, and only the others across the cluster.
+    fit into a task are searched there, and only the others across the cluster. Small ones share a task; larger ones
+    are copied to several, which divide the labels among them.
     """
     placed = lookup(memberships, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
     placed = materialize(placed)
     seeds = materialize(lookup(seeds, placed.select("node", "component").distinct(), ["node"], "inner"))
     labels = seeds.groupBy("component").agg(F.count_distinct("label").alias("labels"))
-    sizes = placed.groupBy("component").count().join(labels, "component")
-    sizes = materialize(sizes.selectExpr("component", "count * labels AS load"))
-    total, largest = sizes.selectExpr("coalesce(sum(load), 0)", "coalesce(max(load), 0)").first()
-
-    tasks = max(ceil(total / task_capacity), memberships.sparkSession.sparkContext.defaultParallelism)
-    large = sizes.where(F.col("load") > task_capacity)
-    by_task = [
-        lookup(rows, large, ["component"], "left_anti").groupBy(F.pmod(F.xxhash64("component"), tasks))
-        for rows in (placed, seeds)
-    ]
+    sizes = materialize(placed.groupBy("component").count().join(labels, "component"))
+    fits, load = F.col("count") <= task_capacity, F.expr("count * labels")
+    total, too_large = sizes.agg(F.sum(F.when(fits, load)), F.count_if(~fits)).first()
+
+    tasks = max(ceil((total or 0) / task_capacity), memberships.sparkSession.sparkContext.defaultParallelism)
+    copies = F.least("labels", F.ceil(load * tasks / (total or 1))).alias("copies")
+    fitting = sizes.where(fits).select("component", copies)
+
+    def by_task(rows: DataFrame, copy: Column) -> GroupedData:
+        copied = lookup(rows, fitting, ["component"], "inner").withColumn("copy", copy)
+        task = (F.pmod(F.xxhash64("component"), tasks) + F.col("copy")) % tasks
+        return copied.select(task.alias("task"), *rows.drop("component").columns).groupBy("task")
+
+    every_copy, one_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)), F.pmod(F.xxhash64("label"), "copies")
     schema = seeds.selectExpr("node", "label", "value", "0 AS steps").schema
-    found = by_task[0].cogroup(by_task[1]).applyInPandas(spread_labels, schema)
-    if largest <= task_capacity:
+    found = by_task(placed, every_copy).cogroup(by_task(seeds, one_copy)).applyInPandas(spread_labels, schema)
+    if not too_large:
         return found
-    remaining = (lookup(rows, large, ["component"], "left_semi").drop("component") for rows in (placed, seeds))
-    return found.unionByName(_search_in_waves(*map(materialize, remaining)))
+    remaining = (lookup(rows, sizes.where(~fits), ["component"], "left_semi") for rows in (placed, seeds))
+    return found.unionByName(_search_in_waves(*(materialize(rows.drop("component")) for rows in remaining)))
 
 
 def _search_in_waves(memberships: DataFrame, seeds: DataFrame) -> DataFrame:

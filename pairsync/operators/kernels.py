@@ -37,17 +37,23 @@ def _stars(edges: pd.DataFrame) -> pd.DataFrame:
 
 
 def spread_labels(memberships: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
-    """Breadth-first search from all seeds at once, over whole components."""
-    ranks, values = pd.factorize(seeds.value, sort=True)
-    codes, labels = pd.factorize(seeds.label)
-    waves = [pd.DataFrame({"node": seeds.node, "label": codes, "value": ranks, "steps": 0})]
+    """Breadth-first search from all seeds at once. Waves stay ordered by value, so the first to arrive wins."""
+    by_node, by_group = memberships.sort_values("node"), memberships.sort_values("group")
+    waves = [seeds.sort_values("value")[["node", "label", "value"]].assign(steps=0)]
     while len(waves[-1]):
-        offered = waves[-1].merge(memberships, on="node").groupby(["group", "label"], as_index=False).value.min()
-        reached = offered.merge(memberships, on="group").groupby(["node", "label"], as_index=False).value.min()
+        in_groups = _follow(waves[-1], by_node.node.to_numpy(), by_node.group.to_numpy())
+        reached = _follow(in_groups, by_group.group.to_numpy(), by_group.node.to_numpy())
         merged = pd.concat([*waves[-2:], reached.assign(steps=len(waves))]).drop_duplicates(["node", "label"])
         waves.append(merged[merged.steps == len(waves)])
-    found = pd.concat(waves).query("steps > 0")
-    return found.assign(label=labels[found.label], value=values[found.value])
+    return pd.concat(waves).query("steps > 0")
+
+
+def _follow(wave: pd.DataFrame, starts: np.ndarray, ends: np.ndarray) -> pd.DataFrame:
+    """Move a wave along the edges from ``starts``, which are sorted, to ``ends``."""
+    first, last = (np.searchsorted(starts, wave.node, side) for side in ("left", "right"))
+    rows = np.repeat(np.arange(len(wave)), last - first)
+    edges = np.arange(len(rows)) + (last - np.cumsum(last - first))[rows]
+    return wave.iloc[rows].assign(node=ends[edges]).drop_duplicates(["node", "label"])
 
 
 def pool_violators(points: pd.DataFrame) -> pd.DataFrame:

@@ -2,9 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairsync.functions.columns import record
 from pairsync.operators.joins import lookup
 from pairsync.operators.merge import update_rows
 from pairsync.sources.warehouse import Warehouse
@@ -24,6 +25,11 @@ def in_status(queue: DataFrame, status: str) -> DataFrame:
     return queue.where(F.col("ingestion_status") == status)
 
 
+def ends(status: str | Column, comment: str | Column) -> Column:
+    """How a request ends, as a struct of its two status columns."""
+    return record(ingestion_status=F.lit(status), status_comments=F.lit(comment))
+
+
 def set_statuses(queue: DataFrame, outcomes: DataFrame, now: datetime) -> DataFrame:
     """The queue with each request's ``ingestion_status``, and any ``status_comments``, from ``outcomes``."""
     columns = [name for name in ("ingestion_status", "status_comments") if name in outcomes.columns]

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pairsync.plans.refresh_columns import GPC, PRICING
 from pairsync.queues import read_queue
 from pairsync.refresh import outcomes, requests
-from pairsync.refresh.outcomes import RefreshTables
 from pairsync.refresh.serial import in_claim_order
+from pairsync.refresh.steps import RefreshTables, refresh_steps
 from pairsync.sources.scratch import materialize
 from pairsync.sources.warehouse import Warehouse
 
@@ -56,10 +56,9 @@ class Drain:
 
     def outcomes(self) -> DataFrame:
         """Every listing, judged. Those of unknown process types find no source and are never modified."""
-        tables = RefreshTables(*map(self._warehouse.read, RefreshTables.NAMES))
         sources = (self._process_type,) if self._process_type else (GPC, PRICING)
-        steps = outcomes.refresh_steps(materialize(self.listings()), tables, sources)
-        return outcomes.judge(in_claim_order(materialize(steps)) if self._serial else steps)
+        steps = refresh_steps(materialize(self.listings()), RefreshTables.of(self._warehouse), sources)
+        return outcomes.listing_outcomes(in_claim_order(materialize(steps)) if self._serial else steps)
 
     @cached_property
     def stored_outcomes(self) -> DataFrame:

@@ -1,165 +1,24 @@
-"""Judging requested listings against their source, and applying the result to the matches and the queue."""
+"""The outcome of each requested listing, and what follows from it for the matches and the queue."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairsync.functions.columns import bind, literal_texts, record
-from pairsync.functions.text import first_word, is_empty
-from pairsync.operators.joins import Key, lookup, sieve
+from pairsync.functions.columns import bind
+from pairsync.operators.joins import lookup
 from pairsync.operators.merge import last_writes, update_cells
-from pairsync.plans.refresh_columns import (
-    GPC,
-    GPC_COPIES,
-    GPC_MEMBERS,
-    PRICING,
-    PRICING_COPIES,
-    PRICING_MEMBERS,
-    usable_copies,
-)
-from pairsync.queues import COMPLETED, FAILED, PROCESSING
-from pairsync.refresh import derived, gpc, pricing, requests, rules
+from pairsync.queues import COMPLETED, FAILED, PROCESSING, ends
+from pairsync.refresh import requests, rules
 from pairsync.refresh.requests import CLAIM_ORDER, LISTING, WORK
-from pairsync.sources.schemas import PACK_SIZES
-
-
-@dataclass(frozen=True)
-class RefreshTables:
-    """The tables that a refresh reads."""
-
-    matches: DataFrame
-    snapshots: DataFrame
-    feed: DataFrame
-    brand_master: DataFrame
-
-    NAMES = ("product_matches", "gpc_snapshots", "pricing_feed", "brand_master")
-
-
-def writable_columns(matches: DataFrame) -> list[str]:
-    return [name for name in (*GPC_COPIES, *rules.DERIVED_COLUMNS) if name in matches.columns]
+from pairsync.refresh.steps import writable_columns
 
 
 def is_error() -> Column:
     return F.col("status").startswith("Error")
 
 
-def _from_gpc() -> Column:
-    return F.col("process_type") == GPC
-
-
-def _by_source(for_gpc: Column | str, for_feed: Column | str) -> Column:
-    return F.when(_from_gpc(), for_gpc).otherwise(for_feed)
-
-
-def _with_offers(
-    listings: DataFrame,
-    tables: RefreshTables,
-    copies: Mapping[str, Mapping[str, str]],
-    thin_out: Callable[[DataFrame, Key], DataFrame],
-) -> DataFrame:
-    """Add ``offer``, the listing's row in its process's source. Both sources take one shape, so one join does."""
-    offers = []
-    if GPC in copies:
-        snapshots = gpc.newest_snapshots(
-            thin_out(tables.snapshots, gpc.listing_key()),
-            copies=F.array(*copies[GPC].values()),
-            members=F.array(*GPC_MEMBERS.values()),
-            readings="extra_details.all_pack_sizes",
-            details=F.lit(None).cast("string"),
-        )
-        offers.append(snapshots.select(F.lit(GPC), F.lit(""), F.lit(""), "source_store", "sku", "snapshot"))
-    if PRICING in copies:
-        offer = record(
-            copies=F.array(*copies[PRICING].values()),
-            members=F.array(*PRICING_MEMBERS.values()),
-            readings=F.lit(None).cast(PACK_SIZES),
-            details="extradetails",
-        )
-        crawls = pricing.latest_crawls(thin_out(pricing.newest_deliveries(tables.feed), pricing.MATCH_KEY))
-        offers.append(crawls.select(F.lit(PRICING), *pricing.MATCH_KEY, offer))
-    key = {
-        "source": "process_type",
-        "client": _by_source("", F.col("company_code")),
-        "product": _by_source("", F.col("base_sku")),
-        "source_store": "comp_source_store",
-        "sku": _by_source(F.lower("comp_sku"), F.col("comp_sku")),
-    }
-    return lookup(listings, reduce(DataFrame.union, offers).toDF(*key, "offer"), key)
-
-
-def _named(values: str, names: Mapping[str, Mapping[str, str]]) -> Column:
-    """Values travel as arrays, and get their source's names back only after the joins."""
-    keys = (F.when(F.col("process_type") == source, literal_texts(found)) for source, found in names.items())
-    return F.map_from_arrays(F.coalesce(*keys), values)
-
-
-def refresh_steps(listings: DataFrame, tables: RefreshTables, sources: tuple[str, ...] = (GPC, PRICING)) -> DataFrame:
-    """Give each listing the ``stored`` and ``step`` that ``rules`` work on, and its match's ``active`` flag.
-
-    ``listings`` are read several times. A queue is usually tiny beside the tables, which are then only scanned.
-    """
-    thin_out = sieve(listings)
-    copies = {
-        GPC: usable_copies(GPC_COPIES, tables.matches, tables.snapshots),
-        PRICING: usable_copies(PRICING_COPIES, tables.matches, tables.feed),
-    }
-    kept = [*writable_columns(tables.matches), *rules.CONTEXT_COLUMNS]
-    identity = ["match_id", "company_code", "base_source_store"]
-    matches = thin_out(tables.matches, ["match_id"]).select(*identity, "active", F.array(*kept).alias("_stored"))
-    rows = _with_offers(listings, tables, {source: copies[source] for source in sources}, thin_out)
-    rows = lookup(rows, matches, identity)
-
-    readings = F.coalesce("offer.readings", pricing.pack_sizes("offer.details"))
-    rows = rows.withColumns(
-        {
-            "_offered": _named("offer.copies", copies),
-            "_readings": F.when(derived.uses_pack_readings(), bind(readings, _reading_map)),
-        }
-    )
-    types = derived.brand_types(tables.brand_master)
-    store, brand = (F.get("_stored", kept.index(name)) for name in ("comp_source_store", "comp_brand"))
-    rows = derived.with_brand_type(rows, types, store, brand, "_stored_type")
-    rows = derived.with_brand_type(rows, types, store, "_offered.comp_brand", "_offered_type")
-
-    obstacle = (
-        F.when(is_empty("comp_sku"), rules.SKU_MISSING)
-        .when(_from_gpc() & F.isnull("offer"), rules.GPC_MISSING)
-        .when(F.isnull("_stored"), rules.MATCH_MISSING)
-        .when(F.isnull("offer"), rules.PRICING_MISSING)
-    )
-    step = record(
-        obstacle=obstacle,
-        from_gpc=_from_gpc(),
-        requests=F.transform("keys", _request),
-        members=_named("offer.members", {GPC: GPC_MEMBERS, PRICING: PRICING_MEMBERS}),
-        offered_brand_type="_offered_type",
-        copy_brand_type="copy_brand_type",
-    )
-    stored = F.map_from_arrays(literal_texts([*kept, rules.LISTED_TYPE]), F.concat("_stored", F.array("_stored_type")))
-    return rows.select(*listings.columns, "active", stored.alias("stored"), step.alias("step"))
-
-
-def _reading_map(pack_sizes: Column) -> Column:
-    size, uom = (derived.pack_reading(pack_sizes, field) for field in ("size", "uom"))
-    return F.create_map(F.lit("comp_size"), size, F.lit("comp_uom"), uom)
-
-
-def _request(key: Column) -> Column:
-    offered, reading = F.col("_offered")[key], F.col("_readings")[key]
-    return record(
-        key=key,
-        is_copy=F.array_contains(F.map_keys("_offered"), key).eqNullSafe(True),
-        is_reading=reading.isNotNull(),
-        offered=offered,
-        candidate=F.coalesce(reading, F.when(key == "comp_pack_size", first_word(offered)).otherwise(offered)),
-    )
-
-
-def judge(steps: DataFrame) -> DataFrame:
+def listing_outcomes(steps: DataFrame) -> DataFrame:
     """Each listing's ``status`` and ``modified``; if modified, the columns ``written`` and their values ``before``.
 
     ``before`` also has the requested columns that were left alone.
@@ -219,10 +78,6 @@ def request_statuses(pending: DataFrame, found: DataFrame, outcomes: DataFrame)
     results = named.unionByName(swept, allowMissingColumns=True)
     rows = lookup(pending, found.select(WORK, "verdict", "whole_competitor"), [WORK], "inner")
     rows = lookup(rows, results, {WORK: WORK, "subject": subject}, nulls_equal=True)
-
-    def ends(status: str | Column, comment: str | Column) -> Column:
-        return record(ingestion_status=F.lit(status), status_comments=F.lit(comment))
-
     verdict = F.col("verdict")
     ending = (
         F.when(verdict == requests.UNKNOWN_TENANT, ends(FAILED, "Unknown company_code"))

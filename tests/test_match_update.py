@@ -10,10 +10,10 @@ from pairsync.jobs.match_update import BATCH_SUMMARY, OUTCOMES
 from pairsync.jobs.registry import run_job
 from pairsync.refresh import outcomes, reports, requests, rules
 from pairsync.refresh.drain import Drain
-from pairsync.refresh.outcomes import RefreshTables
 from pairsync.refresh.queries import update_audit_append
 from pairsync.refresh.serial import in_claim_order
 from pairsync.refresh.sql import APPENDED_AUDIT_FIELDS
+from pairsync.refresh.steps import RefreshTables, refresh_steps
 from pairsync.sources.scratch import materialize
 from tests.support import (
     NOW,
@@ -224,7 +224,6 @@ def test_replaying_in_runs_equals_applying_one_request_at_a_time(spark, tmp_path
         pricing_feed=[crawl(number, product_title="Tea", product_url="from feed", uom="g") for number in (1, 2)],
         update_requests=[update_request(number, of, keys, source) for number, (of, source, keys) in enumerate(asked)],
     )
-    tables = RefreshTables(*map(warehouse.read, RefreshTables.NAMES))
-    steps = materialize(outcomes.refresh_steps(Drain(warehouse).listings(), tables))
-    judged = by_key(outcomes.judge(in_claim_order(steps, steps_per_run)), "process_id")
+    steps = materialize(refresh_steps(Drain(warehouse).listings(), RefreshTables.of(warehouse)))
+    judged = by_key(outcomes.listing_outcomes(in_claim_order(steps, steps_per_run)), "process_id")
     assert {process_id: dict(row["written"] or []) for process_id, row in judged.items()} == wanted
