@@ -1,6 +1,7 @@
 """The three loops that run inside tasks, each on a bounded piece of data that Spark hands it."""
 
 import sys
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,23 +38,22 @@ def _stars(edges: pd.DataFrame) -> pd.DataFrame:
 
 
 def spread_labels(memberships: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
-    """Breadth-first search from all seeds at once. Waves stay ordered by value, so the first to arrive wins."""
-    by_node, by_group = memberships.sort_values("node"), memberships.sort_values("group")
-    waves = [seeds.sort_values("value")[["node", "label", "value"]].assign(steps=0)]
-    while len(waves[-1]):
-        in_groups = _follow(waves[-1], by_node.node.to_numpy(), by_node.group.to_numpy())
-        reached = _follow(in_groups, by_group.group.to_numpy(), by_group.node.to_numpy())
-        merged = pd.concat([*waves[-2:], reached.assign(steps=len(waves))]).drop_duplicates(["node", "label"])
-        waves.append(merged[merged.steps == len(waves)])
-    return pd.concat(waves).query("steps > 0")
-
-
-def _follow(wave: pd.DataFrame, starts: np.ndarray, ends: np.ndarray) -> pd.DataFrame:
-    """Move a wave along the edges from ``starts``, which are sorted, to ``ends``."""
-    first, last = (np.searchsorted(starts, wave.node, side) for side in ("left", "right"))
-    rows = np.repeat(np.arange(len(wave)), last - first)
-    edges = np.arange(len(rows)) + (last - np.cumsum(last - first))[rows]
-    return wave.iloc[rows].assign(node=ends[edges]).drop_duplicates(["node", "label"])
+    """Breadth-first search per label. Seeds start in the order of their values, so the first to arrive wins."""
+    groups, members = defaultdict(set), defaultdict(set)
+    for node, group in zip(memberships.node, memberships.group):
+        groups[node].add(group)
+        members[group].add(node)
+    found = []
+    for label, starts in seeds.sort_values("value").groupby("label"):
+        queue = [(node, label, value, 0) for node, value in zip(starts.node, starts.value)]
+        reached, entered = set(starts.node), set()
+        for node, _, value, steps in queue:
+            for group in groups[node] - entered:
+                queue.extend((other, label, value, steps + 1) for other in members[group] - reached)
+                reached |= members[group]
+                entered.add(group)
+        found += queue[len(starts) :]
+    return pd.DataFrame(found, columns=["node", "label", "value", "steps"])
 
 
 def pool_violators(points: pd.DataFrame) -> pd.DataFrame:

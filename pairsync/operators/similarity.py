@@ -44,16 +44,23 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction) -> Data
     ranked = lookup(words, words.groupBy("word").count(), ["word"], "inner").groupBy("set_id", "sides")
     ranked = materialize(ranked.agg(rarest_first.alias("ranked")))
 
-    def keys_of(side: str, bit: int) -> DataFrame:
-        keyed = ranked.where(f"sides & {bit} > 0").select("set_id", F.size("ranked"), F.inline(_join_keys(threshold)))
-        return keyed.toDF(f"{side}_id", f"{side}_size", "key", f"{side}_reach")
-
     def passes(shared: Column, sizes: Column) -> Column:
         return shared * threshold.denominator >= (sizes - shared) * threshold.numerator
 
+    def keys_of(side: str, bit: int) -> DataFrame:
+        keyed = ranked.where(f"sides & {bit} > 0").select("set_id", F.size("ranked"), F.inline(_join_keys(threshold)))
+        early = passes(F.col(f"{side}_reach"), F.col(f"{side}_size") * 2)
+        return keyed.toDF(f"{side}_id", f"{side}_size", "key", f"{side}_reach").withColumn(f"{side}_early", early)
+
+    # In the smaller of two similar sets the key lies early enough to allow a match with a set of its own size. So
+    # two late keys, which are the ones made of common words, need not meet: they join on different channels.
     candidates = (
         keys_of("left", 1)
-        .join(keys_of("right", 2), "key")
+        .withColumn("channel", F.expr("IF(left_early, 0, 1)"))
+        .join(
+            keys_of("right", 2).withColumn("channel", F.expr("explode(IF(right_early, array(0, 1), array(0)))")),
+            ["key", "channel"],
+        )
         .where(passes(F.least("left_reach", "right_reach"), F.expr("left_size + right_size")))
         .select("left_id", "right_id")
         .distinct()
