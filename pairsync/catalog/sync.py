@@ -119,18 +119,21 @@ class CatalogSync:
         return change_rows(joined, carry, _as_array(list(changes.values())))
 
     def apply(self, rows: DataFrame, target: Target, note: str) -> DataFrame:
-        """The whole table after the sync, with each row's changes in the extra column ``CHANGES``."""
+        """The whole table after the sync, with each row's changes in the extra column ``CHANGES``.
+
+        On most days few tenants are due. The rows that cannot change are copied without being shuffled.
+        """
         changes = self._changes_for(rows)
         names = {column: f"_change_{column}" for column in changes}
-        compared = (
-            self._with_wanted(rows, "left")
-            .withColumn("_synced", F.col("_in_catalog") & target.scope())
-            .withColumns({names[column]: F.when(F.col("_synced"), change) for column, change in changes.items()})
+        in_scope, in_catalog = target.scope() & self._is_tenant(self.plan.tenants), F.col("_in_catalog")
+        compared = self._with_wanted(rows.where(in_scope), "left").withColumns(
+            {names[column]: F.when(in_catalog, change) for column, change in changes.items()}
         )
         values = {column: F.nvl2(name, f"{name}.new_value", column) for column, name in names.items()}
         values["internal_notes"] = F.nvl2(F.coalesce(F.lit(None), *names.values()), F.lit(note), "internal_notes")
         values[CHANGES] = F.array_compact(_as_array(list(names.values())))
-        return compared.withColumns(values).select(*rows.columns, CHANGES)
+        untouched = rows.where(~in_scope.eqNullSafe(True)).withColumn(CHANGES, _as_array([]))
+        return compared.withColumns(values).select(untouched.columns).union(untouched)
 
     def _for_tenants(self, codes: frozenset[str], value: Column) -> Column:
         return value if codes == self.plan.tenants else F.when(self._is_tenant(codes), value)

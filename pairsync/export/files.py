@@ -29,7 +29,7 @@ from pairsync.sources.storage import folder_name
 from pairsync.sources.tables import restore_empty_folders
 from pairsync.sources.warehouse import Warehouse
 
-EXPORT = "match_export"
+EXPORT, SEGMENT_EXPORT = "match_export", "match_segment_export"
 AUDIENCES = ("internal", "external")
 PER_COMPETITOR, CONSOLIDATED = "competitor", "all"
 EVERY_SEGMENT, SEGMENT_PREFIX = "all", "segment-"
@@ -89,28 +89,27 @@ def tenant_writes(staged: DataFrame, tenant: Row, folder: str) -> list[Callable[
     return [partial(write, audience, *file_set) for audience in AUDIENCES for file_set in sets]
 
 
-def published_folders(warehouse: Warehouse, day: date) -> list[str]:
-    return [path for key, path in warehouse.folders(EXPORT).items() if key.endswith(day_folder(day))]
-
-
-def read_export(warehouse: Warehouse, day: date, scope: str, columns: str, audiences: Sequence[str]) -> DataFrame:
+def read_export(
+    warehouse: Warehouse, day: date, scope: str, columns: str, audiences: Sequence[str], report: str = EXPORT
+) -> DataFrame:
     """Read the leading ``columns`` of a day's published files, and the folders that they are in."""
     folders = ["company_code", "audience", "subset", *(_STORE_FOLDERS if scope == PER_COMPETITOR else ())]
     paths = [
         f"{folder}/audience={audience}/scope={scope}"
-        for folder in published_folders(warehouse, day)
+        for key, folder in warehouse.folders(report).items()
+        if key.endswith(day_folder(day))
         for audience in audiences
     ]
-    return read_csv(warehouse.spark, paths, columns, warehouse.path(EXPORT), folders)
+    return read_csv(warehouse.spark, paths, columns, warehouse.path(report), folders)
 
 
-def written_counts(warehouse: Warehouse, day: date, scope: str) -> DataFrame:
+def written_counts(warehouse: Warehouse, day: date, scope: str, report: str = EXPORT) -> DataFrame:
     """Count the records in a day's files: ``internal_rows`` and ``external_rows`` per tenant, subset and stores."""
     stores = [
         (F.col(folder) if scope == PER_COMPETITOR else F.lit(None).cast("string")).alias(column)
         for folder, column in _STORE_FOLDERS.items()
     ]
-    records = read_export(warehouse, day, scope, "first_cell string", AUDIENCES)
+    records = read_export(warehouse, day, scope, "first_cell string", AUDIENCES, report)
     return records.groupBy("company_code", "subset", *stores).agg(
         *(F.count_if(F.col("audience") == audience).alias(f"{audience}_rows") for audience in AUDIENCES)
     )

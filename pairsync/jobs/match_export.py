@@ -20,7 +20,8 @@ EXPORT_LOG = "export_log"
 def run(job: JobRun, segments_only: bool = False) -> None:
     """Publish a folder per tenant, in place of any that an earlier run published for that day.
 
-    A tenant whose files cannot be written keeps its earlier ones and does not hold up the others.
+    A tenant whose files cannot be written keeps its earlier ones and does not hold up the others. With
+    ``segments_only``, just the segment sets are written, as a report of their own beside the full export.
     """
     settings = materialize(export_settings(job.warehouse.read("tenants")))
     layouts = settings.select(
@@ -38,11 +39,12 @@ def _export_tenants(
     warehouse, chosen = job.warehouse, F.col("company_code").isin(codes)
     matches, catalog = (warehouse.read(name).where(chosen) for name in ("product_matches", "catalog_snapshots"))
     staged = files.stage(files.export_rows(matches, settings, catalog, segments_only))
-    counts = staged.groupBy(F.lit(job.run_at).alias("exported_at"), *STORE_PAIR).agg(
+    report = files.SEGMENT_EXPORT if segments_only else files.EXPORT
+    counts = staged.groupBy(F.lit(report).alias("report"), F.lit(job.run_at).alias("exported_at"), *STORE_PAIR).agg(
         F.sum("scanned_rows").alias("scanned_rows"), F.count("*").alias("exported_rows")
     )
     with warehouse.transaction() as transaction:
-        root = transaction.new_folder(files.EXPORT)
+        root = transaction.new_folder(report)
         folders = {code: files.tenant_folder(code, job.day) for code in codes}
         with_rows = set(tenant_codes(staged))
         writes = [
@@ -58,7 +60,7 @@ def _export_tenants(
         finished = [code for code in codes if code not in job.failed_tenants]
         for code in finished:
             if code in with_rows:
-                transaction.publish(files.EXPORT, f"{root}/{folders[code]}", key=folders[code])
+                transaction.publish(report, f"{root}/{folders[code]}", key=folders[code])
             else:
-                transaction.withdraw(files.EXPORT, folders[code])
+                transaction.withdraw(report, folders[code])
         transaction.append(EXPORT_LOG, counts.where(F.col("company_code").isin(finished)))

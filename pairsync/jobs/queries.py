@@ -53,7 +53,7 @@ def export_segment_files(spark: SparkSession, data_dir: str, run_at: datetime =
     """Write the export's segment sets, and count the records of each, per competitor and consolidated."""
     warehouse = _after(spark, data_dir, "match-export", run_at, segments_only=True)
     per_competitor, consolidated = (
-        files.written_counts(warehouse, run_at.date(), scope).withColumn("scope", F.lit(scope))
+        files.written_counts(warehouse, run_at.date(), scope, files.SEGMENT_EXPORT).withColumn("scope", F.lit(scope))
         for scope in (files.PER_COMPETITOR, files.CONSOLIDATED)
     )
     mismatch = F.raise_error(F.lit("the internal and the external set differ in length"))

@@ -99,4 +99,4 @@ def _search_in_waves(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
         fresh = reached.agg(F.min("value").alias("value")).join(earlier.unionByName(wave), ["node", "label"], "anti")
         fresh.write.parquet(f"{folder}/steps={steps}")
         earlier, wave = wave, spark.read.schema(fresh.schema).parquet(f"{folder}/steps={steps}")
-    return spark.read.parquet(folder)
+    return spark.read.schema(wave.withColumn("steps", F.lit(0)).schema).parquet(folder)

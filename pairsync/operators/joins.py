@@ -9,7 +9,7 @@ from pairsync.functions.columns import ColumnOrName, as_column
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 16 * 2**20
-MAX_BROADCAST_HASHES = 2_000_000
+MAX_BROADCAST_HASHES = 1_000_000
 
 # A table's key columns, optionally mapped to the expressions over the other side's rows that they must equal.
 Key = Sequence[str] | Mapping[str, ColumnOrName]

@@ -136,7 +136,7 @@ def update_report_rows(spark: SparkSession, data_dir: str, run_at: datetime = RE
     warehouse = Warehouse.temporary(spark, data_dir)
     handled = Drain.handled(Drain(warehouse).stored_outcomes)
     with warehouse.transaction() as transaction:
-        reports.write_process_reports(transaction, requests.with_batches(handled), run_at.date())
+        reports.write_process_reports(transaction, materialize(requests.with_batches(handled)), run_at.date())
     copies = usable_copies(GPC_COPIES, warehouse.read("product_matches"), warehouse.read("gpc_snapshots"))
     return reports.report_cells(handled, list(copies))
 

@@ -64,7 +64,7 @@ def audit_rows(outcomes: DataFrame, now: datetime) -> DataFrame:
 
 
 def append_audit(transaction: Transaction, outcomes: DataFrame, now: datetime) -> DataFrame:
-    """Append and return the audit rows that the trail does not have yet. Only rows of the same instant are read."""
+    """Append and return the audit rows that the trail does not have yet. Only rows of ``now`` can be repeats."""
     recorded = transaction.warehouse.read("match_audit").where(F.col("updated_timestamp") == now).select("audit_id")
     return transaction.append("match_audit", audit_rows(outcomes, now).join(recorded, "audit_id", "left_anti"))
 

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pairsync.sources.scratch import materialize
 from pairsync.sources.tables import restore_empty_folders
 
 # Keeps every file within the 1,048,576 rows of a spreadsheet.
@@ -47,10 +46,10 @@ def write_ragged_csv(rows: DataFrame, path: str, folders: Sequence[str], order:
     """Write one file per folder, each with its own columns.
 
     Every row brings its ``cells`` and its file's ``headings`` as arrays. The heading line is written as a record,
-    so one Spark job serves all files of the same width, however many different headings they have. A file is
-    written by one task: ``folders`` must cut large sets into parts.
+    so one Spark job serves all files of the same width, however many different headings they have. Each job
+    reads ``rows`` anew. A file is written by one task: ``folders`` must cut large sets into parts.
     """
-    rows = materialize(rows.withColumn("_width", F.size("headings")))
+    rows = rows.withColumn("_width", F.size("headings"))
     position = F.row_number().over(Window.partitionBy(*folders).orderBy(order))
     lines = F.when(F.col("_position") == 1, F.array("headings", "cells")).otherwise(F.array("cells"))
     for (width,) in rows.select("_width").distinct().collect():

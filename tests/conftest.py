@@ -13,10 +13,6 @@ def spark():
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        # On tables this small, optimising the JVM's code and describing plans cost more than the queries do.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.ui.explainMode": "simple",
-        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

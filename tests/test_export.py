@@ -4,7 +4,7 @@ from datetime import timedelta
 
 import pytest
 
-from pairsync.export.files import AUDIENCES, EXPORT
+from pairsync.export.files import AUDIENCES, EXPORT, SEGMENT_EXPORT
 from pairsync.jobs.registry import run_job
 from pairsync.plans.tenants import confirmed_competitors
 from tests.support import NOW, csv_files, match, new_warehouse, product, rows_of, table, tenant
@@ -97,6 +97,16 @@ def test_a_rerun_replaces_its_own_day_only(spark, exported):
     assert len(tenant_files(warehouse, "plain", "year=2025/month=01/day=05")) == 4
 
 
+def test_exporting_only_segments_leaves_the_full_export_published(exported):
+    warehouse = exported.reopened()
+    published = warehouse.folders(EXPORT)
+    with warehouse.transaction() as transaction:
+        transaction.replace("product_matches", warehouse.read_input("product_matches"))
+    run_job("match-export", warehouse, NOW, segments_only=True).raise_unless_succeeded()
+    assert warehouse.folders(EXPORT) == published
+    assert [len(lines) for lines in csv_files(*warehouse.folders(SEGMENT_EXPORT).values()).values()] == [2, 2, 2, 2]
+
+
 def test_bad_settings_fail_only_their_tenant(spark, tmp_path):
     clashing = tenant("clash", export_config={"external_columns": {"subset": "base_brand"}})
     garbled = tenant("garbled", export_config={"external_columns": ["x"], "additional_columns": 5})
