@@ -50,6 +50,14 @@ class Storage:
             raise OSError(f"could not create {path}")
         return False
 
+    def change_suffixes(self, old: str, new: str) -> None:
+        """Give the files that Spark has just written to the root another ending than their format's own."""
+        for found in self._files.listStatus(self._path(self.root)):
+            path = found.getPath()
+            renamed = self._path(path.getParent(), path.getName().removesuffix(old) + new)
+            if path.getName().endswith(old) and not self._files.rename(path, renamed):
+                raise OSError(f"could not rename {path.toString()}")
+
     def folder_for_application(self) -> str:
         """Make a new, uniquely named folder under the root that goes away when this application ends."""
         folder = self._new_folder()
