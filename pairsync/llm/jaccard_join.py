@@ -17,14 +17,17 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairsync.functions.columns import bind
 from pairsync.llm.corpus import attach, keyed_rows, store, store_outcome
 from pairsync.llm.shingles import SEGMENT_BYTES, ordered_shingle_sets
-from pairsync.operators.graph import connected_components
+from pairsync.operators.graph import TASK_CAPACITY, connected_components
 from pairsync.operators.joins import lookup
 
 WIDTH = 5
 THRESHOLD = 0.8
 
+_LEADERS_PER_TOKEN = 3
+
 
 def near_duplicate_classes(
     documents: DataFrame, width: int = WIDTH, threshold: float = THRESHOLD, segment_bytes: int = SEGMENT_BYTES
@@ -67,57 +70,64 @@ def _classify(documents: DataFrame, width: int, threshold: float, segment_bytes:
         raise ValueError("shingles have at least one word, and the threshold is above 0 and at most 1")
     similarity = Fraction(threshold).limit_denominator(10**6)
     profiles = ordered_shingle_sets(documents, width, similarity, segment_bytes)
-
-    # Equal sets take part in the join once, under the number of their first row.
     viable = profiles.where(F.col("content").isNotNull())
-    distinct = store(viable.groupBy("content").agg(F.min("row").alias("node")))
-    sets = viable.join(distinct.select(F.col("node").alias("row")).hint("shuffle_hash"), "row", "left_semi")
-    components = _join(sets.select(F.col("row").alias("node"), "size", "shared"), similarity)
+    sets = store(_distinct_sets(viable, similarity))
+    placed = _with_components(sets.drop("shared"), _join(sets, similarity))
+    classes = placed.groupBy("component").agg(F.min("first").alias("first"), F.sum("copies").alias("component_size"))
+    classes = lookup(placed.select("content", "component"), classes, ["component"])
+    linked = lookup(viable, classes, ["content"]).selectExpr("key", "size", "first.key AS first", "component_size")
+    return linked.union(profiles.where(F.col("content").isNull()).selectExpr("key", "size", "key", "1L"))
+
+
+def _distinct_sets(profiles: DataFrame, similarity: Fraction) -> DataFrame:
+    """Equal sets take part in the join once, as a ``node`` with the number of their first row."""
+    sets = profiles.groupBy("content", "size").agg(
+        F.min("row").alias("node"),
+        F.first("shared").alias("shared"),
+        F.count("*").alias("copies"),
+        F.min(F.struct(F.col("key.doc_id").isNull().alias("lacks_id"), "key")).alias("first"),
+    )
+    # Should two groups hash alike, their members only become candidates for each other's partners.
+    return sets.withColumn("group", F.xxhash64("size", _prefix(similarity)))
+
 
-    classes = _with_components(distinct, components).select("content", "component")
-    linked = store(lookup(viable.select("key", "size", "content"), classes, ["content"]).drop("content"))
-    first = F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"]
-    summary = linked.groupBy("component").agg(first.alias("first"), F.count("*").alias("component_size"))
-    alone = profiles.where(F.col("content").isNull()).selectExpr("key", "size", "key AS first", "1L AS component_size")
-    return lookup(linked, summary, ["component"]).drop("component").unionByName(alone)
+def _prefix(similarity: Fraction) -> Column:
+    """A set's own shingles are the rarest. They fill the start of its prefix and meet nothing, so they are left out."""
+    least_overlap = f"(size * {similarity.numerator} + {similarity.denominator - 1}) DIV {similarity.denominator}"
+    return F.expr(f"slice(shared, 1, int(size(shared) - {least_overlap} + 1))")
 
 
-def _with_components(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+def _with_components(sets: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each set's ``component``, and its ``part``: the members of its group that are in that component."""
+    placed = sets.join(components.hint("shuffle_hash"), "node", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "node"))
+    return placed.withColumn("part", F.struct("group", "component"))
 
 
 def _join(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """The connected components of distinct sets (``node``, ``size``, ``shared``)."""
-    # A set's own shingles are the rarest. They fill the start of its prefix and meet nothing, so they are left out.
-    least_overlap = f"(size * {similarity.numerator} + {similarity.denominator - 1}) DIV {similarity.denominator}"
-    prefix = F.expr(f"slice(shared, 1, int(size(shared) - {least_overlap} + 1))")
-    # Should two groups hash alike, their members only become candidates for each other's partners.
-    sets = store(sets.withColumns({"group": F.xxhash64("size", prefix), "n_shared": F.size("shared")}))
-    groups = sets.groupBy("group", "size", "n_shared", prefix.alias("prefix")).count()
+    """The connected components of distinct sets."""
+    groups = sets.groupBy("group", "size", F.size("shared").alias("n_shared"), _prefix(similarity).alias("prefix"))
+    groups = groups.agg(F.count("*").alias("members"), F.min("node").alias("node"))
     entries = groups.select("*", F.posexplode("prefix").alias("position", "token"))
-    entries = store(entries.selectExpr("token", "group", "size", "n_shared - position AS reach", "count"))
-    lists = entries.groupBy("token").agg(F.count("*").alias("groups"), F.sum("count").alias("holders"))
-    entries = store(lookup(entries, lists.where("groups > 1").drop("groups"), ["token"], "inner"))
-
-    may_link = _may_link(similarity, F.col("size"), F.col("size"), F.col("n_shared"))
-    within_groups = sets.where(may_link).groupBy("group").count().where("count > 1")
-    within_groups = within_groups.select("group", F.col("group").alias("other_group"))
-
-    members = sets.select("node", "group")
-    led = _leader_pairs(entries, similarity).union(within_groups)
-    components = connected_components(_verify(_expand_from_first(led, members), sets, similarity))
-
-    members = store(_with_components(members, components))
-    remaining = _pairs_across_components(entries, members, similarity).union(within_groups)
-    candidates = store(_expand_across_components(remaining, members))
-    if candidates.isEmpty():
+    entries = store(entries.selectExpr("token", "group", "node", "members", "size", "n_shared - position AS reach"))
+    # There are a few links per set, and the fewer tasks hold them, the fewer passes their components take.
+    tasks = _LEADERS_PER_TOKEN * sets.count() // TASK_CAPACITY + 1
+
+    led = _verify(_leader_pairs(entries, similarity), sets, "group", "node", similarity)
+    components = connected_components(led.repartition(tasks))
+
+    placed = _with_components(sets, components)
+    remaining = store(_pairs_across_components(entries, placed, similarity))
+    if remaining.isEmpty():
         return components
-    return connected_components(components.union(_verify(candidates, sets, similarity)))
+    links = components.union(_verify(remaining, placed, "part", "part", similarity))
+    return connected_components(links.repartition(tasks))
 
 
-def _may_link(similarity: Fraction, size: Column, other_size: Column, overlap: Column) -> Column:
-    """Whether sets of these sizes link if they have ``overlap`` shingles in common."""
-    return overlap.cast("long") * similarity.denominator >= (size + other_size - overlap) * similarity.numerator
+def _may_link(similarity: Fraction, overlap: Column) -> Column:
+    """Whether sets of ``size`` and ``other_size`` link if they have ``overlap`` shingles in common."""
+    union = F.col("size") + F.col("other_size") - overlap
+    return overlap.cast("long") * similarity.denominator >= union * similarity.numerator
 
 
 def _passes_filters(similarity: Fraction) -> Column:
@@ -126,7 +136,7 @@ def _passes_filters(similarity: Fraction) -> Column:
     ``reach`` counts a set's shingles from that token on. If it is the first that they share, the overlap is at most
     the smaller reach, which is also at most the smaller size.
     """
-    return _may_link(similarity, F.col("size"), F.col("other_size"), F.least("reach", "other_reach"))
+    return _may_link(similarity, F.least("reach", "other_reach"))
 
 
 def _as_other(rows: DataFrame, *kept: str) -> DataFrame:
@@ -134,47 +144,39 @@ def _as_other(rows: DataFrame, *kept: str) -> DataFrame:
 
 
 def _leader_pairs(entries: DataFrame, similarity: Fraction) -> DataFrame:
-    """Pair each group with up to three leaders per token: the most central group, the largest and an arbitrary one."""
-    weighed = entries.join(entries.groupBy("group").agg(F.sum("holders").alias("centrality")), "group")
-    choices = (F.max_by("group", F.struct(merit, "group")) for merit in ("centrality", "count"))
-    leaders = weighed.groupBy("token").agg(F.array_distinct(F.array(*choices, F.max("group"))).alias("leaders"))
-    leaders = entries.join(leaders.select("token", F.explode("leaders").alias("group")), ["token", "group"])
-    met = lookup(entries, _as_other(leaders.select("token", "group", "size", "reach"), "token"), ["token"], "inner")
-    return met.where(_passes_filters(similarity) & F.expr("group != other_group")).select("group", "other_group")
-
+    """Pair each ``group`` with its own first member and those of its tokens' leaders, as ``other_node``.
 
-def _expand_from_first(group_pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Pair every member of each group with the first member of the other group."""
-    firsts = _as_other(members.groupBy("group").agg(F.min("node").alias("node")))
-    led = lookup(group_pairs.distinct(), firsts, ["other_group"], "inner")
-    return lookup(members, led, ["group"], "inner").where("node != other_node").select("node", "other_node")
+    A token's leaders are the group in which it comes earliest, which is the original if the others are edited copies,
+    the largest group and an arbitrary one.
+    """
+    merits, leader = (F.expr("reach / size"), F.col("members"), F.col("group")), F.struct("node", "size", "reach")
+    choices = (F.max_by(leader, F.struct(merit, "members", "group")) for merit in merits)
+    lists = entries.groupBy("token").agg(F.array(*choices).alias("leaders"), F.count("*").alias("groups"))
+    leaders = _as_other(lists.where("groups > 1").select("token", F.inline(F.array_distinct("leaders"))), "token")
+    own = entries.withColumns({f"other_{name}": F.col(name) for name in ("node", "size", "reach")})
+    met = lookup(entries, leaders, ["token"], "inner").unionByName(own).where("members > 1 OR node != other_node")
+    return met.where(_passes_filters(similarity)).select("group", "other_node").distinct()
 
 
-def _pairs_across_components(entries: DataFrame, members: DataFrame, similarity: Fraction) -> DataFrame:
-    """All pairs of groups that pass the filters, but for those that lie wholly in the same component.
+def _pairs_across_components(entries: DataFrame, placed: DataFrame, similarity: Fraction) -> DataFrame:
+    """All pairs of a ``part`` and an ``other_part`` that lie in different components and pass the filters.
 
-    A token's groups are first summed up per component, so that those of one component do not even meet.
+    A token's parts are first summed up per component, so that those of one component do not even meet.
     """
-    side = F.when(F.min("component") == F.max("component"), F.min("component")).otherwise(-1 - F.min("node"))
-    entries = entries.join(members.groupBy("group").agg(side.alias("side")), "group").drop("count", "holders")
-    sides = entries.groupBy("token", "side").agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
-    facing = lookup(entries, _as_other(sides, "token"), ["token"], "inner")
-    facing = facing.where(F.expr("side < other_side") & _passes_filters(similarity)).drop("other_size", "other_reach")
-    met = lookup(facing, _as_other(entries, "token"), ["token", "other_side"], "inner")
-    return met.where(_passes_filters(similarity)).select("group", "other_group")
-
-
-def _expand_across_components(group_pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Pair the members of each pair of groups, a component at a time so that none is paired with its own."""
-    parts = _as_other(members.select("group", "component").distinct())
-    facing = lookup(members, lookup(group_pairs.distinct(), parts, ["other_group"], "inner"), ["group"], "inner")
-    facing = facing.where("IF(group = other_group, component < other_component, component != other_component)")
-    return lookup(facing, _as_other(members), ["other_group", "other_component"], "inner").select("node", "other_node")
-
-
-def _verify(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """The pairs whose whole sets reach the similarity."""
-    sets = sets.select("node", "size", "shared")
-    both = lookup(lookup(pairs, sets, ["node"], "inner"), _as_other(sets), ["other_node"], "inner")
+    parts = lookup(entries, placed.select("group", "component", "part").distinct(), ["group"], "inner")
+    parts = store(parts.select("token", "part", "component", "size", "reach"))
+    sides = parts.groupBy("token", "component").agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
+    facing = lookup(parts, _as_other(sides, "token"), ["token"], "inner").where("component < other_component")
+    facing = facing.where(_passes_filters(similarity)).drop("other_size", "other_reach")
+    met = lookup(facing, _as_other(parts, "token"), ["token", "other_component"], "inner")
+    return met.where(_passes_filters(similarity)).select("part", "other_part").distinct()
+
+
+def _verify(pairs: DataFrame, sets: DataFrame, unit: str, other_unit: str, similarity: Fraction) -> DataFrame:
+    """Expand pairs of a ``unit`` and an ``other_unit`` into pairs of sets, and keep those that reach the similarity."""
+    members, others = (sets.select(*dict.fromkeys([name, "node", "size", "shared"])) for name in (unit, other_unit))
+    expanded = lookup(members, pairs.withColumnRenamed(f"other_{other_unit}", "partner"), [unit], "inner")
+    others = _as_other(others).withColumn("name", F.col(f"other_{other_unit}"))
+    both = lookup(expanded, others, {"name": "partner"}, "inner")
     overlap = F.size(F.array_intersect("shared", "other_shared"))
-    return both.where(_may_link(similarity, F.col("size"), F.col("other_size"), overlap)).select("node", "other_node")
+    return both.where(bind(overlap, lambda found: _may_link(similarity, found))).select("node", "other_node")

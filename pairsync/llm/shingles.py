@@ -69,10 +69,12 @@ def ordered_shingle_sets(
 
     key = type_of(texts, "key")
     listing = f"array<struct<key: {key}, size: long>>"
-    message = f"segment long, bucket long, entries binary, levels binary, documents {listing}"
+    message = f"segment long, bucket int, entries binary, levels binary, documents {listing}"
     # The sort makes a task that runs again cut the same segments, in whatever order its input arrives.
     sent = texts.sortWithinPartitions(F.xxhash64("key"), "key").mapInArrow(send, message)
-    returned = sent.groupBy("bucket").applyInArrow(_return_shared, message).groupBy("segment")
+    # Buckets are of equal size, so dealing them out in turn fills the tasks more evenly than hashing would.
+    dealt = sent.repartitionById(int(sent.sparkSession.conf.get("spark.sql.shuffle.partitions")), "bucket")
+    returned = dealt.groupBy("bucket").applyInArrow(_return_shared, message).groupBy("segment")
     return store(returned.applyInArrow(assemble, f"key {key}, row long, size long, shared array<long>, content binary"))
 
 
@@ -109,12 +111,13 @@ def _send_entries(segment: int, batch: pa.RecordBatch, width: int, bucket_bits:
     runs = run_offsets(tokens)
     holders, tokens = np.diff(runs), tokens[runs[:-1]]
     entries = tokens << _TAG_BITS | np.where(holders > 1, _SEVERAL | holders, slots[runs[:-1]]).astype(np.uint64)
-    buckets = (tokens >> (_token_bits(bucket_bits) - bucket_bits)).astype(np.int64)
+    buckets = (tokens >> (_token_bits(bucket_bits) - bucket_bits)).astype(np.int32)
     bounds = run_offsets(buckets)
 
     sizes = np.bincount(slots, minlength=len(batch))
     listing = list_array(pa.StructArray.from_arrays([batch["key"], sizes], ["key", "size"]))
-    to_itself = [-1 - segment], pa.array([slots[np.repeat(holders > 1, holders)].tobytes()]), listing
+    own_bucket = np.array([-1 - segment % (2**31 - 1)], np.int32)
+    to_itself = own_bucket, pa.array([slots[np.repeat(holders > 1, holders)].tobytes()]), listing
     to_buckets = buckets[bounds[:-1]], _packed(entries, bounds), pa.nulls(len(bounds) - 1, listing.type)
     for bucket, packed, documents in (to_itself, to_buckets):
         columns = np.full(len(bucket), segment), pa.array(bucket), packed, pa.nulls(len(bucket), pa.binary()), documents

@@ -1,4 +1,5 @@
 import random
+from fractions import Fraction
 
 import pytest
 
@@ -41,9 +42,9 @@ def test_tangled_classes_in_many_segments_equal_brute_force(spark, width, percen
 def test_a_large_class_takes_a_linear_number_of_verifications(spark, monkeypatch):
     verified, verify = [], jaccard_join._verify
 
-    def counting(pairs, *arguments):
-        verified.append(pairs.count())
-        return verify(pairs, *arguments)
+    def counting(pairs, sets, unit, other_unit, similarity):
+        verified.append(verify(pairs, sets, unit, other_unit, Fraction(0)).count())
+        return verify(pairs, sets, unit, other_unit, similarity)
 
     monkeypatch.setattr(jaccard_join, "_verify", counting)
     chance, original = random.Random(8), prose(120)
