@@ -1,19 +1,18 @@
 """Logistic regression over coarse evidence."""
 
-import json
 from collections.abc import Mapping
 from typing import Self
 
-import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsync.sources.scratch import materialize
 
-# The number of sign values that get a coefficient. Should there be more, the rarest count as neutral.
-MAX_LEVELS = 512
+# Every value of every sign is hashed to one of this many coefficients, so none is left out however many there are.
+HASHED_FEATURES = 2**16
 MAX_ITERATIONS = 25
 REGULARIZATION = 0.003
 
@@ -22,53 +21,33 @@ class Classifier:
     """Predicts a label from 0 to ``classes`` - 1 from text-valued ``signs`` and rounded numeric ``measures``.
 
     Training rows are first counted per combination of evidence, so the optimiser passes over weighted counts and
-    not over the data. Prediction is a plain expression of the coefficients.
+    not over the data.
     """
 
     def __init__(self, signs: Mapping[str, Column], measures: Mapping[str, Column], classes: int):
-        self._signs = {f"_{name}": value for name, value in signs.items()}
-        self._measures = {f"_{name}": value for name, value in measures.items()}
+        self._evidence = {f"_{name}": value for name, value in {**signs, **measures}.items()}
+        self._hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(self._evidence), outputCol="features")
         self._labels = self._possible = range(classes)
-        self._levels: list[tuple[str, str]] = []
-        self._intercepts = [0.0] * classes
-        # One row per measure and then per level, one column per class.
-        self._weights = np.zeros((len(measures), classes)).tolist()
+        self._model: LogisticRegressionModel | None = None
 
     def fit(self, labelled: DataFrame) -> Self:
         """Learn from ``label``. A class without examples is never predicted, unless there are none at all."""
-        evidence = self._signs | self._measures
-        examples = materialize(labelled.withColumns(evidence).groupBy(*evidence, "label").count())
+        examples = materialize(labelled.withColumns(self._evidence).groupBy(*self._evidence, "label").count())
         seen = [row.label for row in examples.select("label").distinct().collect()]
         self._possible = seen or self._labels
-        if len(seen) < 2:
-            return self
-        support = examples.unpivot("count", list(self._signs), "sign", "value").groupBy("sign", "value").sum("count")
-        commonest = support.orderBy(F.desc("sum(count)"), "sign", "value").take(MAX_LEVELS)
-        self._levels = [(row.sign, row.value) for row in commonest]
-        present = [(F.col(sign) == value).cast("double") for sign, value in self._levels]
-        learner = LogisticRegression(
-            family="multinomial", weightCol="count", maxIter=MAX_ITERATIONS, regParam=REGULARIZATION, tol=1e-4
-        )
-        model = learner.fit(examples.withColumn("features", array_to_vector(F.array(*self._measures, *present))))
-        self._intercepts = model.interceptVector.toArray().tolist()
-        self._weights = model.coefficientMatrix.toArray().T.tolist()
+        if len(seen) > 1:
+            learner = LogisticRegression(
+                family="multinomial", weightCol="count", maxIter=MAX_ITERATIONS, regParam=REGULARIZATION, tol=1e-4
+            )
+            self._model = learner.fit(self._hasher.transform(examples))
         return self
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         """Add ``probabilities``, an array with one entry per class."""
-        by_value = {sign: {} for sign in self._signs}
-        for (sign, value), weights in zip(self._levels, self._weights[len(self._measures) :]):
-            by_value[sign][value] = weights
-        effects = {
-            sign: F.from_json(F.lit(json.dumps(by_value[sign])), "map<string,array<double>>")[value]
-            for sign, value in self._signs.items()
-        }
-        for (name, measure), weights in zip(self._measures.items(), self._weights):
-            effects[name] = F.array(*(measure * weight for weight in weights))
-
-        odds = dict.fromkeys((f"_odds_{label}" for label in self._labels), F.lit(0.0))
-        for label in self._possible:
-            margin = F.expr(" + ".join(f"zeroifnull({name}[{label}])" for name in effects))
-            odds[f"_odds_{label}"] = F.exp(margin + self._intercepts[label])
-        shares = F.array(*(F.col(name) / F.expr(" + ".join(odds)) for name in odds))
-        return rows.withColumns(effects).withColumns(odds).withColumn("probabilities", shares).drop(*effects, *odds)
+        if self._model is None:
+            scored = rows.withColumn("_odds", F.array_repeat(F.lit(1.0), len(self._labels)))
+        else:
+            scored = self._model.transform(self._hasher.transform(rows.withColumns(self._evidence)))
+            scored = scored.withColumn("_odds", vector_to_array(F.col("probability")))
+        odds = [F.get("_odds", label) if label in self._possible else F.lit(0.0) for label in self._labels]
+        return scored.select(*rows.columns, F.array(*(part / sum(odds) for part in odds)).alias("probabilities"))

@@ -76,6 +76,16 @@ def test_replies_to_new_suggestions_are_not_learnt_from(spark):
     assert 0 <= without[0] < 0.5 < without[1] <= 1 and 0 <= without[2] <= 1
 
 
+def test_the_rarest_of_many_models_is_learnt_too(spark):
+    names = [f"model {number}" for number in range(600) for _ in range(3)]
+    earlier = [suggestion(at, TODAY - timedelta(1), model_used=name) for at, name in enumerate(names)]
+    asked = [suggestion(5000 + number, model_used=f"model {number}") for number in range(600)]
+    replies = [{"suggestion_id": at, "success": at // 3 % 2 == 0} for at in range(len(names))]
+    tables = table(spark, "match_suggestions", earlier + asked), table(spark, "ingest_replies", replies)
+    found = rows_of(acceptance_probabilities(*tables, TODAY))
+    assert sum((chance > 0.7) if at % 2 == 0 else (chance < 0.3) for at, _, chance in found) >= 590
+
+
 def test_match_types_are_predicted_better_than_by_the_commonest(spark, data_dir):
     rows = models.match_type_model(spark, data_dir).toArrow().to_pandas()
     assert (rows.predicted_type == rows.match_type).mean() >= rows.match_type.value_counts(normalize=True).max() + 0.12
