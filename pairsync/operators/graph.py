@@ -2,16 +2,19 @@
 
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairsync.functions.columns import record
 from pairsync.operators.joins import lookup
-from pairsync.operators.kernels import link_to_smallest, spread_labels
-from pairsync.sources.scratch import materialize, scratch_path
+from pairsync.operators.kernels import link_to_smallest, spread_labels, stretches
+from pairsync.sources.scratch import materialize
 
 # The most edges that one task works on at a time.
 TASK_CAPACITY = 1_000_000
 
+_VERTEX = ["is_group", "id"]
+
 
 def connected_components(edges: DataFrame, task_capacity: int = TASK_CAPACITY) -> DataFrame:
     """Map each ``node`` to ``component``, the smallest node connected to it. Those smallest nodes are left out.
@@ -22,7 +25,8 @@ def connected_components(edges: DataFrame, task_capacity: int = TASK_CAPACITY) -
     """
     edges = edges.toDF("node", "other")
     while True:
-        edges = materialize(edges.mapInPandas(lambda held: link_to_smallest(held, task_capacity), edges.schema))
+        stars = edges.mapInPandas(lambda held: map(link_to_smallest, stretches(held, task_capacity)), edges.schema)
+        edges = materialize(stars)
         if _is_star_forest(edges):
             return edges.toDF("node", "component")
         edges = _small_star(_large_star(edges))
@@ -58,45 +62,52 @@ def nearest_seeds(
     Nodes are one step apart if ``memberships`` (node, group) puts them in the same group; the pairs in a group are
     never listed. ``seeds`` is unique by (node, label), and ``components`` is as from ``connected_components``.
 
-    A search across the cluster costs a pass per step, and chains can be hundreds of steps long. So components that
-    fit into a task are searched there, and only the others across the cluster. Small ones share a task; larger ones
-    are copied to several, which divide the labels among them.
+    The memberships are dealt into blocks of about ``task_capacity``, a component into as few as will hold it. Each
+    pass searches all blocks to their ends, and hands what it found at their borders to the next. So the number of
+    passes is how often a shortest path changes blocks, however long it is.
     """
+    blocks = _in_blocks(memberships, components, task_capacity)
+    ends = F.inline(F.array(record(is_group=F.lit(False), id="node"), record(is_group=F.lit(True), id="group")))
+    homes = materialize(blocks.select(ends, "block").distinct())
+    borders = materialize(homes.groupBy(_VERTEX).count().where("count > 1").drop("count"))
+    seeds = materialize(seeds.selectExpr("false AS is_group", "node AS id", "label", "value", "0L AS hops"))
+
+    # A block is copied to several tasks, which divide the labels among them.
+    labels = seeds.select("label").distinct().count()
+    share = ceil(labels * min(blocks.count() / task_capacity, 1))
+    copies = max(min(labels, max(share, memberships.sparkSession.sparkContext.defaultParallelism)), 1)
+    copied = blocks.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))).groupBy("block", "copy")
+
+    def search(starts: DataFrame) -> DataFrame:
+        placed = lookup(homes, starts, _VERTEX, "inner").withColumn("copy", F.pmod(F.hash("label"), F.lit(copies)))
+        return copied.cogroup(placed.groupBy("block", "copy")).applyInPandas(spread_labels, seeds.schema)
+
+    known = seeds
+    while not borders.isEmpty():
+        improved = materialize(_nearest(lookup(search(known), borders, _VERTEX, "left_semi").unionByName(seeds)))
+        if improved.subtract(known).isEmpty():
+            break
+        known = improved
+    found = _nearest(search(known).where("NOT is_group")).where("hops > 0")
+    return found.selectExpr("id AS node", "label", "value", "int(hops DIV 2) AS steps")
+
+
+def _in_blocks(memberships: DataFrame, components: DataFrame, capacity: int) -> DataFrame:
+    """The memberships with their ``block``. Those of a group stay together unless it would fill much of a block."""
     placed = lookup(memberships, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
     placed = materialize(placed)
-    seeds = materialize(lookup(seeds, placed.select("node", "component").distinct(), ["node"], "inner"))
-    labels = seeds.groupBy("component").agg(F.count_distinct("label").alias("labels"))
-    sizes = materialize(placed.groupBy("component").count().join(labels, "component"))
-    fits, load = F.col("count") <= task_capacity, F.expr("count * labels")
-    total, too_large = sizes.agg(F.sum(F.when(fits, load)), F.count_if(~fits)).first()
-
-    tasks = max(ceil((total or 0) / task_capacity), memberships.sparkSession.sparkContext.defaultParallelism)
-    copies = F.least("labels", F.ceil(load * tasks / (total or 1))).alias("copies")
-    fitting = sizes.where(fits).select("component", copies)
-
-    def by_task(rows: DataFrame, copy: Column) -> GroupedData:
-        copied = lookup(rows, fitting, ["component"], "inner").withColumn("copy", copy)
-        task = (F.pmod(F.xxhash64("component"), tasks) + F.col("copy")) % tasks
-        return copied.select(task.alias("task"), *rows.drop("component").columns).groupBy("task")
-
-    every_copy, one_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)), F.pmod(F.xxhash64("label"), "copies")
-    schema = seeds.selectExpr("node", "label", "value", "0 AS steps").schema
-    found = by_task(placed, every_copy).cogroup(by_task(seeds, one_copy)).applyInPandas(spread_labels, schema)
-    if not too_large:
-        return found
-    remaining = (lookup(rows, sizes.where(~fits), ["component"], "left_semi") for rows in (placed, seeds))
-    return found.unionByName(_search_in_waves(*(materialize(rows.drop("component")) for rows in remaining)))
-
-
-def _search_in_waves(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Breadth-first search with a pass per wave. A wave can only run back into the two before it."""
-    spark, folder = seeds.sparkSession, scratch_path(seeds.sparkSession)
-    earlier, wave, steps = seeds, seeds, 0
-    while not wave.isEmpty():
-        steps += 1
-        offered = wave.join(memberships, "node").groupBy("group", "label").agg(F.min("value").alias("value"))
-        reached = lookup(memberships, offered, ["group"], "inner").groupBy("node", "label")
-        fresh = reached.agg(F.min("value").alias("value")).join(earlier.unionByName(wave), ["node", "label"], "anti")
-        fresh.write.parquet(f"{folder}/steps={steps}")
-        earlier, wave = wave, spark.read.schema(fresh.schema).parquet(f"{folder}/steps={steps}")
-    return spark.read.schema(wave.withColumn("steps", F.lit(0)).schema).parquet(folder)
+
+    def with_parts(rows: DataFrame, unit: str, limit: int) -> DataFrame:
+        parts = placed.groupBy(unit).agg(F.ceil(F.count("*") / limit).alias(f"{unit}_parts"))
+        return lookup(rows, parts.where(f"{unit}_parts > 1"), [unit]).fillna(1, f"{unit}_parts")
+
+    sized = with_parts(with_parts(placed, "component", capacity), "group", ceil(capacity / 10))
+    part = F.pmod(F.xxhash64("group", F.pmod(F.xxhash64("node"), "group_parts")), "component_parts")
+    n_blocks = F.lit(max(ceil(placed.count() / capacity), 1))
+    block = (F.pmod(F.xxhash64("component"), n_blocks) + part) % n_blocks
+    return materialize(sized.select("node", "group", block.alias("block")))
+
+
+def _nearest(paths: DataFrame) -> DataFrame:
+    best = paths.groupBy(*_VERTEX, "label").agg(F.min(F.struct("hops", "value")).alias("best"))
+    return best.select(*_VERTEX, "label", "best.value", "best.hops")

@@ -4,31 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairsync.operators.joins import lookup
-from pairsync.operators.kernels import pool_violators
+from pairsync.operators.kernels import pool_violators, stretches
 from pairsync.sources.scratch import materialize
 
-MAX_POINTS_PER_TASK = 1_000_000
+POINTS_PER_STRETCH = 1_000_000
 
 
-def isotonic_rates(points: DataFrame, max_points: int = MAX_POINTS_PER_TASK) -> DataFrame:
+def isotonic_rates(points: DataFrame, stretch: int = POINTS_PER_STRETCH) -> DataFrame:
     """Add ``rate``: per ``key``, the least-squares fit to ``hits`` / ``trials`` that never falls as ``position`` rises.
 
-    Adjacent violators may be pooled in any order. While some key has too many points for one task, ordered
-    stretches are pooled in parallel and their pools become the points of the next level. Should a level pool
-    nothing, the rates already rise strictly, and n trials allow only about n ** (2/3) such points.
+    Adjacent violators may be pooled in any order. So ordered stretches of points are pooled in parallel, and only a
+    key's pools meet in one task. Their rates rise strictly within a stretch, which leaves it a few hundred of them as
+    a rule, and at most about n ** (2/3) for n trials.
     """
-    return _fit(materialize(points.select("key", "position", "hits", "trials")), max_points, None)
-
-
-def _fit(points: DataFrame, max_points: int, most_before: int | None) -> DataFrame:
+    points = materialize(points.select("key", "position", "hits", "trials"))
     schema = points.selectExpr("*", "position AS block", "0D AS rate").schema
-    most = points.groupBy("key").count().agg(F.max("count")).first()[0] or 0
-    if most <= max_points or most == most_before:
-        return points.groupBy("key").applyInPandas(pool_violators, schema).drop("block")
     ordered = points.repartitionByRange("key", "position").sortWithinPartitions("key", "position")
-    pooled = materialize(ordered.mapInPandas(lambda batches: map(pool_violators, batches), schema).drop("rate"))
+    pooled = ordered.mapInPandas(lambda batches: map(pool_violators, stretches(batches, stretch)), schema)
+    pooled = materialize(pooled.drop("rate"))
     pools = pooled.groupBy("key", F.col("block").alias("position")).agg(
         F.sum("hits").alias("hits"), F.sum("trials").alias("trials")
     )
-    rates = _fit(materialize(pools), max_points, most).select("key", "position", "rate")
+    rates = pools.groupBy("key").applyInPandas(pool_violators, schema).select("key", "position", "rate")
     return lookup(pooled, rates, {"key": "key", "position": "block"}).drop("block")

@@ -1,7 +1,6 @@
-"""The three loops that run inside tasks, each on a bounded piece of data that Spark hands it."""
+"""The array code that runs inside tasks, each time on a bounded piece of data that Spark hands it."""
 
 import sys
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,21 +10,26 @@ from pyspark import cloudpickle
 # Ship these functions with the tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A path's cost is its hops in the upper half of an integer and the rank of its seed's value in the lower.
+_HOP = 2**32
+_UNREACHED = np.iinfo(np.int64).max
 
-def link_to_smallest(batches: Iterator[pd.DataFrame], max_edges: int) -> Iterator[pd.DataFrame]:
-    """Replace each stretch of edges by edges from every ``node`` to the smallest one it is connected to there."""
+
+def stretches(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
+    """Join consecutive batches until they have at least this many rows."""
     held, size = [], 0
     for batch in batches:
         held.append(batch)
         size += len(batch)
-        if size >= max_edges:
-            yield _stars(pd.concat(held))
+        if size >= rows:
+            yield pd.concat(held)
             held, size = [], 0
     if held:
-        yield _stars(pd.concat(held))
+        yield pd.concat(held)
 
 
-def _stars(edges: pd.DataFrame) -> pd.DataFrame:
+def link_to_smallest(edges: pd.DataFrame) -> pd.DataFrame:
+    """Edges from every ``node`` to the smallest one that ``edges`` connect it to."""
     nodes, ends = np.unique(edges.to_numpy().ravel(), return_inverse=True)
     ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
     while len(ends := ends[ends[:, 0] != ends[:, 1]]):
@@ -37,35 +41,55 @@ def _stars(edges: pd.DataFrame) -> pd.DataFrame:
     return stars[stars.node != stars.other]
 
 
-def spread_labels(memberships: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
-    """Breadth-first search per label. Seeds start in the order of their values, so the first to arrive wins."""
-    groups, members = defaultdict(set), defaultdict(set)
-    for node, group in zip(memberships.node, memberships.group):
-        groups[node].add(group)
-        members[group].add(node)
-    found = []
-    for label, starts in seeds.sort_values("value").groupby("label"):
-        queue = [(node, label, value, 0) for node, value in zip(starts.node, starts.value)]
-        reached, entered = set(starts.node), set()
-        for node, _, value, steps in queue:
-            for group in groups[node] - entered:
-                queue.extend((other, label, value, steps + 1) for other in members[group] - reached)
-                reached |= members[group]
-                entered.add(group)
-        found += queue[len(starts) :]
-    return pd.DataFrame(found, columns=["node", "label", "value", "steps"])
+def spread_labels(edges: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
+    """Each vertex's fewest ``hops`` per ``label``, and the smallest ``value`` that near, from ``starts`` of that form.
+
+    A vertex (``is_group``, ``id``) is one end of an edge (``node``, ``group``). All labels spread at once, a hop at
+    a time, from the vertices that the last hop improved.
+    """
+    nodes, node_at = np.unique(edges.node, return_inverse=True)
+    groups, group_at = np.unique(edges.group, return_inverse=True)
+    ids, tails = np.concatenate([nodes, groups]), np.concatenate([node_at, group_at + len(nodes)])
+    neighbours = np.roll(tails, len(edges))[np.argsort(tails, kind="stable")]
+    degrees = np.bincount(tails)
+    first_neighbour = np.cumsum(degrees) - degrees
+
+    label_at, labels = pd.factorize(starts.label)
+    value_at, values = pd.factorize(starts.value, sort=True)
+    vertex_at = np.where(starts.is_group, len(nodes) + groups.searchsorted(starts.id), nodes.searchsorted(starts.id))
+    costs, front = np.full(len(labels) * len(ids), _UNREACHED), label_at * len(ids) + vertex_at
+    np.minimum.at(costs, front, starts.hops.to_numpy(np.int64) * _HOP + value_at)
+    while len(front):
+        vertices = front % len(ids)
+        fan = degrees[vertices]
+        slots = np.arange(fan.sum()) + np.repeat(first_neighbour[vertices] - (np.cumsum(fan) - fan), fan)
+        targets, offers = np.repeat(front - vertices, fan) + neighbours[slots], np.repeat(costs[front] + _HOP, fan)
+        better = offers < costs[targets]
+        np.minimum.at(costs, targets[better], offers[better])
+        front = np.unique(targets[better])
+
+    reached = np.flatnonzero(costs != _UNREACHED)
+    (label_at, vertex_at), (hops, value_at) = np.divmod(reached, len(ids)), np.divmod(costs[reached], _HOP)
+    vertex = {"is_group": vertex_at >= len(nodes), "id": ids[vertex_at]}
+    return pd.DataFrame({**vertex, "label": labels[label_at], "value": values[value_at], "hops": hops})
 
 
 def pool_violators(points: pd.DataFrame) -> pd.DataFrame:
-    """Pool neighbouring points of each ``key`` until the ``rate`` rises; ``block`` is a pool's first ``position``."""
+    """Pool neighbouring points of each ``key`` until the ``rate`` rises; ``block`` is a pool's first ``position``.
+
+    The pools are the edges of the lower convex hull of the running totals. Starting from one pool per key, all pools
+    are split at once where the totals sag most, which ends after a logarithmic number of rounds.
+    """
     points = points.sort_values(["key", "position"], ignore_index=True)
-    pools = []
-    for start, (key, hits, trials) in enumerate(zip(points.key, points.hits.tolist(), points.trials.tolist())):
-        while pools and pools[-1][0] == key and pools[-1][2] * trials >= hits * pools[-1][3]:
-            _, start, earlier_hits, earlier_trials = pools.pop()
-            hits, trials = hits + earlier_hits, trials + earlier_trials
-        pools.append((key, start, hits, trials))
-    starts = np.array([start for _, start, _, _ in pools], dtype=int)
-    lengths = np.diff(starts, append=len(points))
-    rates = [hits / trials for _, _, hits, trials in pools]
-    return points.assign(block=np.repeat(points.position.to_numpy()[starts], lengths), rate=np.repeat(rates, lengths))
+    hits, trials = (np.append(0, points[name].cumsum()).astype(float) for name in ("hits", "trials"))
+    begins = (points.key != points.key.shift()).to_numpy(copy=True)
+    while True:
+        starts = np.flatnonzero(begins)
+        pool = np.cumsum(begins) - 1
+        first, stop = starts[pool], np.append(starts[1:], len(points))[pool]
+        pool_hits, pool_trials = hits[stop] - hits[first], trials[stop] - trials[first]
+        sag = (trials[:-1] - trials[first]) * pool_hits - (hits[:-1] - hits[first]) * pool_trials
+        splits = (sag > 0) & (sag == np.maximum.reduceat(sag, starts)[pool])
+        if not splits.any():
+            return points.assign(block=points.position.to_numpy()[first], rate=pool_hits / pool_trials)
+        begins |= splits
