@@ -76,9 +76,11 @@ def by_title(
 
     skus = current.withColumnRenamed("sku", "base_sku").dropna(subset="base_sku")
     products = with_words(reduce_by_key(skus, PAIR[:2], product_title=F.min("product_title")))
-    listings = with_words(_listings(snapshots, "product_title"))
+    competitors = competitor_stores(tenants).withColumnRenamed("comp_source_store", "scope")
+    contested = lookup(snapshots, competitors, {"scope": "source_store"}, "left_semi")
+    listings = with_words(_listings(contested, "product_title")).withColumnRenamed("comp_source_store", "scope")
+    products = products.join(competitors, "company_code")
     similar = similar_sets(products, listings, threshold)
-    wanted = lookup(products, similar, {"left_id": "set_id"}, "inner").join(competitor_stores(tenants), "company_code")
-    wanted = wanted.select(*PAIR[:3], "right_id", "similarity")
-    found = lookup(listings, wanted, {"right_id": "set_id", "comp_source_store": "comp_source_store"}, "inner")
-    return found.select(*PAIR, "similarity")
+    wanted = lookup(products, similar, {"left_id": "set_id", "scope": "scope"}, "inner").drop("words", "set_id")
+    found = lookup(listings, wanted, {"right_id": "set_id", "scope": "scope"}, "inner")
+    return found.withColumnRenamed("scope", "comp_source_store").select(*PAIR, "similarity")

@@ -18,7 +18,7 @@ from pairsync.functions.columns import ColumnOrName, literal_rows, record
 from pairsync.operators.joins import lookup
 from pairsync.sources.scratch import materialize
 
-# Keys of three rare words almost never meet by chance. Long sets would have too many of them, and use single words.
+# Keys of three rare words almost never meet by chance. Long sets would have too many of them, and use pairs.
 KEY_WORDS = 3
 LONG_SET = 20
 
@@ -29,40 +29,40 @@ def set_id(words: ColumnOrName) -> Column:
 
 
 def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``left_id``, ``right_id`` and ``similarity`` of all pairs of sets that reach ``threshold``.
+    """The ``left_id``, ``right_id``, ``scope`` and ``similarity`` of all pairs in a scope that reach ``threshold``.
 
-    Both sides have ``words``, with at least ``KEY_WORDS`` of them, and their ``set_id``. However many rows repeat a
-    set, it takes part once.
+    Both sides have ``words``, with at least ``KEY_WORDS`` of them, their ``set_id`` and a ``scope``, which is part of
+    every join key. However many rows repeat a set, it takes part once per scope.
     """
     if not Fraction(KEY_WORDS - 1, KEY_WORDS) < threshold <= 1:
         raise ValueError(f"similar sets must share {KEY_WORDS} words, which a threshold of {threshold} does not ensure")
-    sides = left.selectExpr("set_id", "words", "1 AS side").union(right.selectExpr("set_id", "words", "2"))
-    sets = materialize(sides.groupBy("set_id", "words").agg(F.bit_or("side").alias("sides")))
+    sets = materialize(left.select("set_id", "words").union(right.select("set_id", "words")).distinct())
 
-    words = sets.select("set_id", "sides", F.explode("words").alias("word")).withColumn("word", F.xxhash64("word"))
+    words = sets.select("set_id", F.explode("words").alias("word")).withColumn("word", F.xxhash64("word"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
-    ranked = lookup(words, words.groupBy("word").count(), ["word"], "inner").groupBy("set_id", "sides")
+    ranked = lookup(words, words.groupBy("word").count(), ["word"], "inner").groupBy("set_id")
     ranked = materialize(ranked.agg(rarest_first.alias("ranked")))
 
     def passes(shared: Column, sizes: Column) -> Column:
         return shared * threshold.denominator >= (sizes - shared) * threshold.numerator
 
-    def keys_of(side: str, bit: int) -> DataFrame:
-        keyed = ranked.where(f"sides & {bit} > 0").select("set_id", F.size("ranked"), F.inline(_join_keys(threshold)))
-        early = passes(F.col(f"{side}_reach"), F.col(f"{side}_size") * 2)
-        return keyed.toDF(f"{side}_id", f"{side}_size", "key", f"{side}_reach").withColumn(f"{side}_early", early)
+    def keys_of(side: str, rows: DataFrame) -> DataFrame:
+        scoped = rows.select("set_id", "scope").distinct().join(ranked, "set_id")
+        keyed = scoped.select("scope", "set_id", F.size("ranked"), F.inline(_join_keys(threshold)))
+        keyed = keyed.toDF("scope", f"{side}_id", f"{side}_size", "key", f"{side}_reach")
+        return keyed.withColumn(f"{side}_early", passes(F.col(f"{side}_reach"), F.col(f"{side}_size") * 2))
 
     # In the smaller of two similar sets the key lies early enough to allow a match with a set of its own size. So
     # two late keys, which are the ones made of common words, need not meet: they join on different channels.
     candidates = (
-        keys_of("left", 1)
+        keys_of("left", left)
         .withColumn("channel", F.expr("IF(left_early, 0, 1)"))
         .join(
-            keys_of("right", 2).withColumn("channel", F.expr("explode(IF(right_early, array(0, 1), array(0)))")),
-            ["key", "channel"],
+            keys_of("right", right).withColumn("channel", F.expr("explode(IF(right_early, array(0, 1), array(0)))")),
+            ["key", "scope", "channel"],
         )
         .where(passes(F.least("left_reach", "right_reach"), F.expr("left_size + right_size")))
-        .select("left_id", "right_id")
+        .select("left_id", "right_id", "scope")
         .distinct()
     )
     for side in ("left", "right"):
@@ -70,7 +70,7 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction) -> Data
         candidates = lookup(candidates, named, {"set_id": f"{side}_id"}, "inner")
     shared, sizes = F.size(F.array_intersect("left_words", "right_words")), F.size("left_words") + F.size("right_words")
     similarity = (shared / (sizes - shared)).alias("similarity")
-    return candidates.where(passes(shared, sizes)).select("left_id", "right_id", similarity)
+    return candidates.where(passes(shared, sizes)).select("left_id", "right_id", "scope", similarity)
 
 
 def _join_keys(threshold: Fraction) -> Column:
@@ -94,9 +94,29 @@ def _join_keys(threshold: Fraction) -> Column:
             reach=size - places[KEY_WORDS - 1] + (KEY_WORDS - 1),
         ),
     )
-    needed = F.ceil(size * threshold.numerator / threshold.denominator).cast("int")
-    long_keys = F.transform(
-        F.slice("ranked", 1, size - needed + 1), lambda word, place: record(key=word, reach=size - place)
+    # A pair of sets uses the tier of the larger one, and tier t has the sizes up to LONG_SET * 2 ** t.
+    largest_partner = F.floor(size * threshold.denominator / threshold.numerator)
+    tiers = (F.ceil(F.log2(F.ceil(bound / LONG_SET) - 0.25)).cast("int") for bound in (size, largest_partner))
+    keys = F.transform(
+        F.sequence(*tiers),
+        lambda tier: F.when(tier > 0, _pair_keys(threshold, F.pow(2, tier - 1).cast("int"))).otherwise(short_keys),
     )
-    may_meet_long_set = size >= ceil(threshold * (LONG_SET + 1))
-    return F.flatten(F.array_compact(F.array(short_keys, F.when(may_meet_long_set, long_keys))))
+    return F.flatten(keys)
+
+
+def _pair_keys(threshold: Fraction, classes: Column) -> Column:
+    """Two-word keys for long sets, from the words that fall into the same of several ``classes`` by their hash.
+
+    Of the first ``classes + 1`` words that two sets share, some two do. With classes in proportion to a set's size,
+    so is its number of keys.
+    """
+    size = F.size("ranked")
+    last = size - F.ceil(size * threshold.numerator / threshold.denominator).cast("int") + classes
+
+    def keys_ending_at(place: Column) -> Column:
+        word, earlier = F.get("ranked", place), F.slice("ranked", 1, place)
+        partners = F.filter(earlier, lambda other: F.pmod(other, classes) == F.pmod(word, classes))
+        reach = F.least(size - place + classes, size)
+        return F.transform(partners, lambda other: record(key=F.xxhash64(other, word), reach=reach))
+
+    return F.flatten(F.transform(F.sequence(F.lit(1), last), keys_ending_at))

@@ -1,4 +1,4 @@
-"""The general operators against brute force, with limits so low that their large-data paths are taken."""
+"""The general operators against brute force, also with limits so low that the data is cut into many pieces."""
 
 import itertools
 import random
@@ -16,7 +16,7 @@ from pairsync.operators.graph import connected_components, nearest_seeds
 from pairsync.operators.isotonic import isotonic_rates
 from pairsync.operators.joins import broadcast_if_small, lookup, sieve
 from pairsync.operators.newest import first_per_key, last_per_key, newest_partitions
-from pairsync.operators.similarity import set_id, similar_sets
+from pairsync.operators.similarity import _join_keys, set_id, similar_sets
 from tests.support import rows_of
 
 
@@ -208,7 +208,7 @@ def test_isotonic_rates_equal_the_min_max_formula(spark, configured, max_points)
 def test_similar_sets_finds_exactly_the_pairs_of_brute_force(spark, threshold):
     draw = random.Random(4)
     vocabulary = [f"w{number}" for number in range(150)]
-    originals = [draw.sample(vocabulary, size) for size in (3, 4, 5, 7, 10, 13, 15, 17, 20, 21, 24, 29, 60) * 2]
+    originals = [draw.sample(vocabulary, size) for size in (3, 4, 5, 7, 10, 13, 15, 17, 20, 21, 24, 29, 40, 60, 95) * 2]
 
     def variant(words):
         kept = draw.sample(words, max(3, len(words) - draw.randint(0, len(words) // 3)))
@@ -216,18 +216,25 @@ def test_similar_sets_finds_exactly_the_pairs_of_brute_force(spark, threshold):
 
     left, right = ({variant(words) for words in originals for _ in range(14)} for _ in range(2))
     frames = [
-        spark.createDataFrame([(sorted(words),) for words in side] * 2, "words array<string>").withColumn(
-            "set_id", set_id("words")
+        spark.createDataFrame([(sorted(words),) for words in side] * 2, "words array<string>").select(
+            "words", set_id("words").alias("set_id"), F.explode(F.lit(["shared", own_scope])).alias("scope")
         )
-        for side in (left, right)
+        for side, own_scope in ((left, "left"), (right, "right"))
     ]
-    names = {key: frozenset(words) for frame in frames for words, key in rows_of(frame)}
-    found = [(names[a], names[b], value) for a, b, value in rows_of(similar_sets(*frames, threshold))]
+    names = {key: frozenset(words) for frame in frames for words, key, _ in rows_of(frame)}
+    found = [(names[a], names[b], value) for a, b, _, value in rows_of(similar_sets(*frames, threshold))]
     pairs = [(a, b, Fraction(len(a & b), len(a | b))) for a in left for b in right]
     wanted = [(a, b, float(value)) for a, b, value in pairs if value >= threshold]
     assert Counter(found) == Counter(wanted) and len(wanted) > 50
 
 
+def test_long_sets_with_only_one_word_in_common_have_no_key_in_common(spark):
+    sets = spark.range(1, 51).selectExpr("concat(array(0L), sequence(1000 * id, 1000 * id + 14 + 10 * id)) AS ranked")
+    keys = sets.select(F.size("ranked").alias("size"), F.inline(_join_keys(Fraction(7, 10))))
+    assert keys.groupBy("key").agg(F.count_distinct("size").alias("sets")).where("sets > 1").isEmpty()
+    assert keys.groupBy("size").count().where("count > 5 * size").isEmpty()
+
+
 def test_similar_sets_refuses_a_threshold_that_it_cannot_guarantee(spark):
     with pytest.raises(ValueError):
         similar_sets(spark.range(0), spark.range(0), Fraction(1, 2))
