@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pairsync.functions.columns import record
 from pairsync.functions.matches import is_exact, is_live
-from pairsync.functions.numbers import PRICE, positive_number
+from pairsync.functions.numbers import exactly, positive_number, price
 from pairsync.functions.text import all_filled
 from pairsync.functions.times import epoch_date, utc_date
 from pairsync.operators.asof import as_of_day
@@ -26,15 +26,15 @@ def price_index(matches: DataFrame, current: DataFrame, feed: DataFrame) -> Data
     pairs = matches.where(is_live() & is_exact() & F.col("active")).select(*group, "base_sku", "comp_sku").distinct()
     on_offer = current.where("effective_price > 0")
     own = on_offer.groupBy("company_code", "sku").agg(F.min("effective_price").alias("ours"))
-    priced = pricing.with_pricing_row(pairs, feed, price=positive_number("effective_price", PRICE))
+    priced = pricing.with_pricing_row(pairs, feed, price=price("effective_price"))
     both = lookup(priced, own, {"company_code": "company_code", "sku": "base_sku"}, "inner")
     return (
         both.where("pricing.price IS NOT NULL")
         .groupBy(group)
         .agg(
             F.count("*").alias("pairs"),
-            F.expr("count_if(pricing.price < ours) AS cheaper_pairs"),
-            F.expr("100 * exp(avg(ln(double(pricing.price) / double(ours)))) AS price_index"),
+            F.expr("count_if(coalesce(pricing.price.exact < ours, pricing.price.value < ours)) AS cheaper_pairs"),
+            F.expr("100 * exp(avg(ln(pricing.price.value / double(ours)))) AS price_index"),
         )
     )
 
@@ -46,10 +46,11 @@ def cheapest_offers(matches: DataFrame, offers: int = OFFERS_PER_PRODUCT) -> Dat
     """
     product, listing = ["company_code", "base_sku", "normalized_comp_uom"], ["comp_source_store", "comp_sku"]
     comparable = is_live() & F.col("active") & F.col("match_type").isin("exact", "equivalent")
-    # Dividing decimals of this width rounds the exact quotient half up to six places.
-    price, size = (positive_number(name, "decimal(38,18)") for name in ("comp_price", "normalized_comp_total_size"))
+    # Dividing decimals as wide as a price's rounds the exact quotient half up to six places.
+    cost, size = price("comp_price"), price("normalized_comp_total_size")
+    unit_price = exactly(lambda *values: F.round(F.try_divide(*values), 6).cast("double"), cost, size)
     priced = matches.where(comparable & all_filled(*product[1:], *listing)).select(
-        *product, *listing, "match_id", F.try_divide(price, size).alias("unit_price")
+        *product, *listing, "match_id", unit_price.alias("unit_price")
     )
     order = ["unit_price", "match_id"]
     rank = F.row_number().over(Window.partitionBy(product).orderBy(order))
@@ -57,7 +58,7 @@ def cheapest_offers(matches: DataFrame, offers: int = OFFERS_PER_PRODUCT) -> Dat
         first_per_key(priced.dropna(subset="unit_price"), [*product, *listing], order)
         .withColumn("offer_rank", rank)
         .where(F.col("offer_rank") <= offers)
-        .select(*product, "offer_rank", "match_id", *listing, F.col("unit_price").cast("double"))
+        .select(*product, "offer_rank", "match_id", *listing, "unit_price")
     )
 
 
@@ -80,37 +81,31 @@ def price_drift(matches: DataFrame, snapshots: DataFrame) -> DataFrame:
 def price_outliers(matches: DataFrame) -> DataFrame:
     """The live exact matches priced several times above or below the exact median of their product's offers."""
     product = ["company_code", "base_sku"]
-    offers = matches.where(is_live() & is_exact()).select(
-        "match_id", *product, positive_number("comp_price", PRICE).alias("price")
-    )
-    offers = offers.dropna()
-    medians = (
-        middle_values(offers.groupBy(*product, "price").count(), product, "price")
-        .where(F.col("group_size") >= MIN_OFFERS_FOR_MEDIAN)
-        .selectExpr(*product, "lower_middle + upper_middle AS twice_median", "group_size AS offers")
-    )
-    twice_price, twice_median = F.col("price") + F.col("price"), F.col("twice_median")
-    direction = F.when(twice_price > twice_median * SUSPECT_FACTOR, "high")
-    direction = direction.when(twice_price * SUSPECT_FACTOR < twice_median, "low")
+    exact_matches = matches.where(is_live() & is_exact())
+    offers = exact_matches.select("match_id", *product, price("comp_price").alias("price")).dropna()
+    medians = middle_values(offers.groupBy(*product, "price").count(), product, "price")
+    compared = ("price", "lower_middle", "upper_middle")
+    high = exactly(lambda offer, lower, upper: offer + offer > (lower + upper) * SUSPECT_FACTOR, *compared)
+    low = exactly(lambda offer, lower, upper: (offer + offer) * SUSPECT_FACTOR < lower + upper, *compared)
     return (
-        lookup(offers, medians, product, "inner")
-        .where(direction.isNotNull())
+        lookup(offers, medians.where(F.col("group_size") >= MIN_OFFERS_FOR_MEDIAN), product, "inner")
+        .where(high | low)
         .select(
             "match_id",
             *product,
-            F.col("price").cast("double"),
-            (twice_median.cast("double") / 2).alias("median_price"),
-            "offers",
-            direction.alias("direction"),
+            F.col("price.value").alias("price"),
+            exactly(lambda lower, upper: (lower + upper).cast("double") / 2, *compared[1:]).alias("median_price"),
+            F.col("group_size").alias("offers"),
+            F.when(high, "high").otherwise("low").alias("direction"),
         )
     )
 
 
-def crawled_prices(feed: DataFrame, data_type: str = "double") -> DataFrame:
+def crawled_prices(feed: DataFrame) -> DataFrame:
     """The crawls that have a time, a listing and a positive ``price``."""
     crawls = feed.where(F.isnotnull("crawled_at") & all_filled("source_store", "sku"))
-    price = positive_number("effective_price", data_type).alias("price")
-    return crawls.select("client", "source_store", "sku", "crawled_at", price).dropna(subset="price")
+    priced = crawls.select("client", "source_store", "sku", "crawled_at", price("effective_price").alias("price"))
+    return priced.dropna(subset="price")
 
 
 def daily_prices(feed: DataFrame) -> DataFrame:
@@ -119,7 +114,8 @@ def daily_prices(feed: DataFrame) -> DataFrame:
     Crawls are reduced to one per listing and day first, so no window is longer than the calendar.
     """
     listing = ["source_store", "sku"]
-    crawls = crawled_prices(feed).select(*listing, utc_date("crawled_at").alias("observed"), "crawled_at", "price")
+    crawls = crawled_prices(feed).withColumns({"observed": utc_date("crawled_at"), "price": F.col("price.value")})
+    crawls = crawls.drop("client")
     daily = last_per_key(crawls, [*listing, "observed"], ["crawled_at", F.negate("price")])
     valid_until = F.coalesce(F.lead("observed").over(Window.partitionBy(listing).orderBy("observed")) - 1, "observed")
     week = Window.partitionBy(listing).orderBy("price_date").rowsBetween(1 - TRAILING_DAYS, Window.currentRow)

@@ -28,8 +28,7 @@ def store_listing_sketches(transaction: Transaction, deliveries: DataFrame) -> N
         .groupBy(*delivery, F.lower("source_store").alias("store"))
         .agg(F.count("*").alias("row_count"), F.hll_sketch_agg(listing, SKETCH_BITS).alias("sketch"))
     )
-    stores = F.collect_list(F.struct("store", "row_count", "sketch")).alias("stores")
-    transaction.upsert(LISTING_SKETCHES, per_store.groupBy(delivery).agg(stores), delivery)
+    transaction.replace_partitions(LISTING_SKETCHES, per_store.hint("rebalance", *delivery), delivery)
 
 
 def listing_counts(sketches: DataFrame) -> DataFrame:
@@ -37,8 +36,7 @@ def listing_counts(sketches: DataFrame) -> DataFrame:
     scopes = {"client": F.col("client"), "store": F.col("store"), "all": F.lit("all")}
     scoped = F.array(*(record(scope=F.lit(scope), scope_value=value) for scope, value in scopes.items()))
     return (
-        sketches.select("client", F.inline("stores"))
-        .select(F.inline(scoped), "row_count", "sketch")
+        sketches.select(F.inline(scoped), "row_count", "sketch")
         .groupBy("scope", "scope_value")
         .agg(F.sum("row_count").alias("row_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("listings"))
     )

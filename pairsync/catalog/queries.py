@@ -18,6 +18,7 @@ from pairsync.catalog.current import ELIGIBLE, current_catalog, initial_versions
 from pairsync.catalog.families import family_roots
 from pairsync.catalog.sync import CHANGES, MATCHES, REVIEWS, TARGETS, CatalogSync, sync_note
 from pairsync.concurrency import run_together
+from pairsync.match_tables import MatchTable
 from pairsync.operators.joins import broadcast_if_small
 from pairsync.operators.merge import update_rows
 from pairsync.plans.sync_rules import DEFAULT_MAPPING, SyncPlan, plan_sync, tenant_rules, without_overrides
@@ -113,7 +114,7 @@ def multi_upc_resolution(spark: SparkSession, data_dir: str, run_at: datetime =
     note = F.lit(sync_note(run_at)).alias("internal_notes")
     with warehouse.transaction() as transaction:
         updates = changes.select("match_id", F.col("new_value").alias("base_upc"), note)
-        transaction.replace(MATCHES.table, update_rows(matches, updates, "match_id"))
+        MatchTable(warehouse).update(transaction, changes, lambda rows: update_rows(rows, updates, "match_id"))
     return changes
 
 
@@ -136,10 +137,11 @@ def catalog_active_flag_sync(spark: SparkSession, data_dir: str, run_at: datetim
     tenants, catalog, reviews = map(warehouse.read, ("tenants", "catalog_snapshots", REVIEWS.table))
     synced = reviews.join(sync_tenants(tenants), "company_code", "left_semi")
     changes = materialize(flag_changes(synced, current_catalog(catalog)))
+    stored = MatchTable(warehouse, REVIEWS.table)
     with warehouse.transaction() as transaction:
         run_together(
             spark,
-            lambda: transaction.replace(REVIEWS.table, apply_flag_changes(reviews, changes)),
+            lambda: stored.update(transaction, changes, lambda rows: apply_flag_changes(rows, changes)),
             lambda: reports.write_report(transaction, reports.FLAG_REPORT, changes, run_at.date()),
         )
     return changes

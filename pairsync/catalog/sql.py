@@ -56,7 +56,7 @@ _PLAIN_TEXT = {
     "base_uom": "coalesce(nullif(uom, ''), nullif(product_weight_uom, ''))",
     "base_mfr_part_number": "coalesce(nullif(manufacturer_part_number, ''), nullif(model_number, ''))",
 }
-_TOTAL = f"({_amount('size', 'DECIMAL(20,6)')} * TRY_CAST({_numeral('pack_size')} AS DECIMAL(18,6)))::VARCHAR"
+_TOTAL = f"({_amount('size', 'DECIMAL(20,10)')} * TRY_CAST({_numeral('pack_size')} AS DECIMAL(18,6)))::VARCHAR"
 _FIFTH_LEVEL = member("additional_attributes", "'sub_sub_sub_subcategory'")
 _DEFAULTS = _PLAIN_TEXT | {
     "base_price": "coalesce(effective_price, reg_price, list_price)::VARCHAR",

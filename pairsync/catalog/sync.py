@@ -17,7 +17,7 @@ from pairsync.functions import documents
 from pairsync.functions.barcodes import choose_barcode
 from pairsync.functions.columns import bind, record
 from pairsync.functions.matches import is_home_store, is_live
-from pairsync.functions.numbers import amount, first_numeral, first_numeral_or_word, plain_text
+from pairsync.functions.numbers import amount, exact_product, first_numeral, first_numeral_or_word, smallest_amount
 from pairsync.functions.text import differs_ignoring_case, non_empty, trim
 from pairsync.operators.joins import lookup
 from pairsync.operators.newest import reduce_by_key
@@ -55,11 +55,10 @@ def sync_note(run_at: datetime) -> str:
 
 
 def catalog_value(rule: Rule) -> Column:
-    """What one catalog row says the rule's column should be: a decimal for numeric rules, else text."""
+    """What one catalog row says the rule's column should be: a decimal if its sources are, else text."""
     if rule.transform == sync_rules.SIZE_TIMES_PACK:
         size, pack = rule.sources
-        # These precisions add up to the 38 digits within which Spark multiplies exactly.
-        return amount(size, "decimal(22,8)") * first_numeral(pack).try_cast("decimal(15,5)")
+        return exact_product(amount(size), amount(first_numeral(pack)))
     if rule.comparison == NUMERIC:
         return F.coalesce(*rule.sources)
     texts = [F.col(source).cast("string") for source in rule.sources]
@@ -70,11 +69,12 @@ def catalog_value(rule: Rule) -> Column:
         case sync_rules.NON_EMPTY:
             return non_empty(value)
         case sync_rules.VALID_JSON:
-            return F.when(documents.parse(value).isNotNull(), value)
+            return F.when(documents.parse_unambiguous(value).isNotNull(), value)
         case sync_rules.JSON_EXTRACT:
             return documents.members(value)[F.lit(rule.json_key).cast("string")]
         case sync_rules.OBJECT_MEMBER:
-            return F.when(value.startswith("{"), documents.members(value)[rule.json_key])
+            is_object = value.startswith("{") & documents.parse_unambiguous(value).isNotNull()
+            return F.when(is_object, documents.members(value)[rule.json_key])
     return value
 
 
@@ -94,10 +94,6 @@ class _Slot:
     def tenants(self) -> frozenset[str]:
         return frozenset().union(*self.rules.values())
 
-    def as_text(self, value: Column) -> Column:
-        computed = any(rule.transform == sync_rules.SIZE_TIMES_PACK for rule in self.rules)
-        return plain_text(value) if computed else value.cast("string")
-
 
 class CatalogSync:
     """A sync plan bound to the current catalog. Pass ``reused`` if it will be applied to several tables."""
@@ -119,9 +115,9 @@ class CatalogSync:
         return change_rows(joined, carry, _as_array(list(changes.values())))
 
     def apply(self, rows: DataFrame, target: Target, note: str) -> DataFrame:
-        """The whole table after the sync, with each row's changes in the extra column ``CHANGES``.
+        """All of ``rows`` after the sync, with each row's changes in the extra column ``CHANGES``.
 
-        On most days few tenants are due. The rows that cannot change are copied without being shuffled.
+        The rows that cannot change bypass the join.
         """
         changes = self._changes_for(rows)
         names = {column: f"_change_{column}" for column in changes}
@@ -144,13 +140,20 @@ class CatalogSync:
         usable = self._is_tenant(self.plan.tenants) & (F.col("is_active") | any_row_counts)
         smallest, comparable = {}, {}
         for slot in self._slots:
-            values = [self._for_tenants(codes, catalog_value(rule)) for rule, codes in slot.rules.items()]
-            smallest[slot.name] = slot.as_text(F.min(F.coalesce(*values)))
+            smallest[slot.name] = self._smallest(slot)
             if slot.comparison != TEXT:
                 comparable[f"{slot.name}_form"] = _COMPARABLE_FORM[slot.comparison](slot.name)
         products = reduce_by_key(current.where(usable), ["company_code", "sku"], _in_catalog=F.lit(True), **smallest)
         return products.withColumns(comparable)
 
+    def _smallest(self, slot: _Slot) -> Column:
+        """An aggregate: a product's smallest value as text. Only its own tenant's rule gives any."""
+        values = defaultdict(list)
+        for rule, codes in slot.rules.items():
+            least = smallest_amount if rule.transform == sync_rules.SIZE_TIMES_PACK else F.min
+            values[least].append(self._for_tenants(codes, catalog_value(rule)))
+        return F.coalesce(*(least(F.coalesce(*options)).cast("string") for least, options in values.items()))
+
     def _with_wanted(self, rows: DataFrame, how: str) -> DataFrame:
         return lookup(rows, self._wanted, {"company_code": "company_code", "sku": "base_sku"}, how)
 

@@ -1,7 +1,7 @@
 """Submitting independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -10,13 +10,9 @@ from pyspark.sql import SparkSession
 MAX_CONCURRENT_ACTIONS = 8
 
 
-def attempt_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list[Future]:
-    """Run all actions to their end, in the caller's job group and context, and return their finished futures."""
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run all actions to their end, in the caller's job group and context; return their results or raise a failure."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        return [pool.submit(copy_context().run, inherit(action)) for action in actions]
-
-
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run all actions, and return their results or raise the first failure."""
-    return [attempt.result() for attempt in attempt_together(spark, actions)]
+        attempts = [pool.submit(copy_context().run, inherit(action)) for action in actions]
+    return [attempt.result() for attempt in attempts]

@@ -7,26 +7,25 @@ Below ``company_code=/year=/month=/day=/audience=internal|external`` a tenant's
     scope=all/subset=all/*.csv.gz
     scope=all/subset=segment-<name>/*.csv.gz
 
-The rows of all tenants are computed together and staged. Only the last step, which shuffles nothing, runs per
-tenant, because each has its own headings.
+Each row is turned into a line of text under its own tenant's layout, and headings are only ever data. So all tenants
+share two writes, one plain and one compressed, and any text can be a heading.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsync.export import fields
 from pairsync.export.selection import STORE_PAIR, exported_matches
-from pairsync.functions.columns import record
+from pairsync.functions.columns import map_of, record
 from pairsync.functions.text import spreadsheet_code
-from pairsync.plans.export_layout import attribute_names
-from pairsync.sources.csv_files import read_csv, write_csv
-from pairsync.sources.scratch import scratch_path
+from pairsync.functions.times import DAY_FOLDERS, day_folders
+from pairsync.plans.export_layout import attribute_names, cell_positions, external_layout, internal_layout
+from pairsync.sources.csv_files import csv_cell, csv_line, read_csv, write_csv, write_csv_lines
+from pairsync.sources.scratch import materialize
 from pairsync.sources.storage import folder_name
-from pairsync.sources.tables import restore_empty_folders
 from pairsync.sources.warehouse import Warehouse
 
 EXPORT, SEGMENT_EXPORT = "match_export", "match_segment_export"
@@ -45,48 +44,53 @@ def tenant_folder(company_code: str, day: date) -> str:
     return f"{folder_name('company_code', company_code)}/{day_folder(day)}"
 
 
-def export_rows(matches: DataFrame, settings: DataFrame, catalog: DataFrame, segments_only: bool = False) -> DataFrame:
-    """Each exported match with every field that a layout can name, and the ``subsets`` it is written to."""
+def with_layouts(settings: DataFrame, match_columns: Sequence[str]) -> DataFrame:
+    """Add each tenant's ``headings`` by audience, and for each audience the positions of its cells among a row's."""
+    layouts = {"internal": internal_layout(match_columns), "external": external_layout(settings)}
+    shared = [*match_columns, "segment", *(f"shown.{name}" for name in _shown_fields())]
+    positions = {audience: cell_positions(F.col(audience), shared) for audience in AUDIENCES}
+    headings = map_of({audience: csv_line(F.col(audience)["heading"]) for audience in AUDIENCES})
+    return settings.withColumns(layouts).withColumns({**positions, "headings": headings})
+
+
+def export_lines(matches: DataFrame, settings: DataFrame, catalog: DataFrame, segments_only: bool = False) -> DataFrame:
+    """Each exported match's ``lines`` by audience and the ``subsets`` that they go to. ``settings`` have layouts."""
     read = fields.field_reader(matches, settings)
-    segments = F.transform(fields.row_segments(), lambda name: F.concat(F.lit(SEGMENT_PREFIX), name))
-    added = {
-        "shown": record(**fields.customer_fields(), **fields.review_fields()),
-        "attribute_cells": F.transform(attribute_names(), read),
-        "configured_cells": F.transform("external_columns.field", read),
-        "subsets": segments if segments_only else F.array_prepend(segments, EVERY_SEGMENT),
-    }
     rows = exported_matches(matches, settings, catalog).withColumns(fields.flattened_attributes())
-    rows = rows.withColumns({**fields.internal_fields(), **added})
-    rows = rows.select(*matches.columns, "segment", "scanned_rows", *added)
-    return rows.where("size(subsets) > 0") if segments_only else rows
+    own_cells = F.transform(F.concat(attribute_names(), "external_columns.field"), read)
+    rows = rows.withColumns({**fields.internal_fields(), "shown": record(**_shown_fields()), "own_cells": own_cells})
+    stored = [csv_cell(F.col(name), rows.schema[name].dataType) for name in (*matches.columns, "segment")]
+    cells = F.concat(F.array(*stored, "shown.*"), "own_cells")
 
+    def line(audience: str) -> Column:
+        return csv_line(F.transform(audience, lambda position: F.element_at("cells", position)))
+
+    segments = F.transform(fields.row_segments(), lambda name: F.concat(F.lit(SEGMENT_PREFIX), name))
+    rows = rows.withColumn("subsets", segments if segments_only else F.array_prepend(segments, EVERY_SEGMENT))
+    rows = rows.where("size(subsets) > 0") if segments_only else rows
+    lines = map_of({audience: line(audience) for audience in AUDIENCES}).alias("lines")
+    return rows.withColumn("cells", cells).select("match_id", *STORE_PAIR, "scanned_rows", "subsets", lines)
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Store export rows by tenant, in files of even size that each hold few competitors.
 
-    They are read back in a case-sensitive session, so that a tenant may have both 'segment' and 'Segment'.
-    """
-    spark, path = rows.sparkSession, scratch_path(rows.sparkSession)
-    rows.hint("rebalance", *STORE_PAIR).write.partitionBy("company_code").parquet(path)
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
-    session.conf.set("spark.sql.caseSensitive", True)
-    return restore_empty_folders(session.read.schema(rows.schema).parquet(path), ["company_code"])
+def write_files(staged: DataFrame, settings: DataFrame, root: str, day: date) -> None:
+    """Write the stored result of ``export_lines`` to each tenant's ``tenant_folder`` below ``root``."""
 
+    def in_folders(rows: DataFrame, by_audience: str, text: str, scope: str) -> DataFrame:
+        placed = rows.select("*", F.explode(by_audience).alias("audience", text)).drop(by_audience)
+        return placed.withColumns({**day_folders(day), "scope": F.lit(scope)})
 
-def tenant_writes(staged: DataFrame, tenant: Row, folder: str) -> list[Callable[[], None]]:
-    """The independent writes that make up a tenant's export. ``tenant`` has a layout per audience."""
+    rows = staged.withColumnsRenamed({column: folder for folder, column in _STORE_FOLDERS.items()})
+    rows = rows.withColumn("subset", F.explode("subsets"))
+    for scope, stores, compression in ((PER_COMPETITOR, _STORE_FOLDERS, "none"), (CONSOLIDATED, (), "gzip")):
+        sizes = rows.groupBy("company_code", "subset", *stores).agg(F.count("*").alias("rows"))
+        headed = sizes.join(settings.select("company_code", "headings"), "company_code")
+        sets = materialize(in_folders(headed, "headings", "heading", scope))
+        folders = ["company_code", *DAY_FOLDERS, "audience", "scope", "subset", *stores]
+        write_csv_lines(in_folders(rows, "lines", "line", scope), sets, root, folders, "match_id", compression)
 
-    def write(audience: str, scope: str, folders: Mapping[str, str], compression: str) -> None:
-        layout = tenant[audience]
-        rows = staged.where(F.col("company_code") == tenant.company_code)
-        cells = rows.selectExpr(*(cell.field for cell in layout), "explode(subsets)", *folders.values())
-        headed = cells.toDF(*(cell.heading for cell in layout), "subset", *folders)
-        write_csv(headed, f"{folder}/audience={audience}/scope={scope}", ["subset", *folders], compression)
 
-    sets = ((PER_COMPETITOR, _STORE_FOLDERS, "none"), (CONSOLIDATED, {}, "gzip"))
-    return [partial(write, audience, *file_set) for audience in AUDIENCES for file_set in sets]
+def _shown_fields() -> dict[str, Column]:
+    return fields.customer_fields() | fields.review_fields()
 
 
 def read_export(

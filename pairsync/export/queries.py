@@ -1,14 +1,28 @@
 """Export queries over a folder of input tables: what the files hold, without writing them."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsync.export import fields, files, selection
 from pairsync.plans.export_layout import export_settings, external_layout
-from pairsync.plans.tenants import competitor_match_counts
+from pairsync.plans.tenants import competitor_match_counts, look_up_competitors
 from pairsync.sources.scratch import scratch_path
 from pairsync.sources.tables import read_table, read_tables
 
+# The ``filters`` and ``keys`` of the lookups that are run unless others are given.
+DEFAULT_LOOKUPS = {
+    "names": {},
+    "by_store": {"filters": {"store_key": "zolquimart_zolquimart"}, "keys": ["display", "client_specific_store_name"]},
+    "by_names": {
+        "filters": {"display": "Abrivo", "client_specific_store_name": "Rival 2"},
+        "keys": ["store_key", "region"],
+    },
+    "by_region": {"filters": {"region": "north"}},
+}
+
 
 def _settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_settings(read_table(spark, data_dir, "tenants"))
@@ -88,3 +102,13 @@ def export_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def tenant_competitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tenant's competitors, with their names and the number of live matches at each."""
     return competitor_match_counts(*read_tables(spark, data_dir, "tenants", "product_matches"))
+
+
+def competitor_lookup(spark: SparkSession, data_dir: str, lookups: Mapping[str, dict] = DEFAULT_LOOKUPS) -> DataFrame:
+    """The fields that each named lookup asks for, of every tenant's confirmed competitors that pass its filters."""
+    tenants = read_table(spark, data_dir, "tenants")
+    found = (
+        look_up_competitors(tenants, **lookup).select(F.lit(name).alias("lookup_name"), "*")
+        for name, lookup in lookups.items()
+    )
+    return reduce(DataFrame.union, found)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pairsync.catalog.current import latest_captures
 from pairsync.functions.columns import all_of
 from pairsync.functions.matches import PUBLISHED_TYPES, is_found, is_home_store
-from pairsync.operators.joins import broadcast_if_small, lookup
+from pairsync.operators.joins import broadcast_if_small, lookup, on_days_of
 from pairsync.operators.newest import reduce_by_key
 from pairsync.plans.tenants import competitor_keys
 
@@ -50,7 +50,7 @@ def _candidate_pairs(matches: DataFrame, settings: DataFrame, catalog: DataFrame
     )
     latest = broadcast_if_small(latest_captures(catalog))
     relevant = lookup(
-        catalog.where(is_home_store("source_store")),
+        on_days_of(catalog, "capture_date", latest.select("latest_capture_date")).where(is_home_store("source_store")),
         latest.drop("source_store"),
         {"company_code": "company_code", "latest_capture_date": "capture_date"},
         "left_semi",

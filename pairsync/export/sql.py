@@ -182,3 +182,14 @@ SELECT company_code, position::INTEGER AS banner_position, store_key AS source_s
        (SELECT count(*) FROM product_matches m
         WHERE {LIVE} AND m.company_code = b.company_code AND m.comp_source_store = b.store_key) AS live_matches
 FROM open_banners b"""
+
+COMPETITOR_LOOKUP = f"""WITH {OPEN_BANNERS},
+confirmed AS (SELECT *, position AS banner_position FROM open_banners WHERE NOT is_banner_inactive),
+by_store AS (SELECT * FROM confirmed WHERE store_key = 'zolquimart_zolquimart')
+SELECT 'names' AS lookup_name, company_code, banner_position, 'display' AS field_name, display AS field_value
+FROM confirmed
+UNION ALL SELECT 'by_store', company_code, banner_position, 'display', display FROM by_store
+UNION ALL SELECT 'by_store', company_code, banner_position, 'client_specific_store_name', client_specific_store_name
+FROM by_store
+UNION ALL SELECT 'by_names', company_code, banner_position, 'store_key', store_key FROM confirmed
+WHERE display = 'Abrivo' AND client_specific_store_name = 'Rival 2'"""

@@ -1,4 +1,4 @@
-"""JSON held in text columns. A document that is broken or repeats a member name counts as absent.
+"""JSON held in text columns. A broken document counts as absent. Of members with the same name the last counts.
 
 Spark's parsers stop after the first value and so accept trailing rubbish. Each text is therefore parsed as the
 first of two array entries, and is valid only if the second entry is reached.
@@ -17,27 +17,53 @@ def _framed(text: ColumnOrName, last_entry: str) -> Column:
     return F.concat(F.lit("["), text, F.lit(f",{last_entry}]"))
 
 
-def parse(text: ColumnOrName) -> Column:
-    """The document as a variant, or null."""
+def parse_unambiguous(text: ColumnOrName) -> Column:
+    """The document as a variant; null if it is broken or repeats a member name."""
     framed = F.try_parse_json(_framed(text, f'"{_END}"')).cast("array<variant>")
     return bind(framed, lambda pair: F.when(F.get(pair, 1).cast("string") == _END, F.get(pair, 0)))
 
 
+def parse(text: ColumnOrName, depth: int = 1) -> Column:
+    """The document as a variant, or null.
+
+    Spark's variant parser refuses repeated names, so such an object is put together from its ``members``, through
+    ``depth`` levels of objects. A value that still repeats names below that is kept as its JSON text.
+    """
+
+    def typed(values: Column, marked: Column) -> Column:
+        def member(name: Column, value: Column) -> Column:
+            nested = parse(value, depth - 1) if depth > 1 else F.try_parse_json(value)
+            parsed = F.when(~marked[F.concat(F.lit("'"), name)].startswith("'"), nested)
+            return F.coalesce(parsed, value.cast("variant"))
+
+        return F.to_variant_object(F.transform_values(values, member))
+
+    # Members come unquoted, so a second reading with a mark in every string tells the string '0' from the number.
+    readings = F.array(text, F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+")', "\"'$1"))
+    rebuilt = bind(F.transform(readings, members), lambda both: typed(F.get(both, 0), F.get(both, 1)))
+    return F.coalesce(parse_unambiguous(text), rebuilt)
+
+
 def canonical(text: ColumnOrName) -> Column:
-    """A spelling that is equal for documents differing only in member order, spacing or 1 versus 1.0."""
+    """A spelling that is equal for documents differing only in member order, spacing or 1 versus 1.0.
+
+    A document that repeats a member name has none.
+    """
     # Numbers written with an exponent come back as '100.0'; strings are matched first to be left alone.
-    return F.regexp_replace(F.to_json(parse(text)), r'("(?:[^"\\]++|\\.)*+")|\.0(?![0-9E])', "$1")
+    return F.regexp_replace(F.to_json(parse_unambiguous(text)), r'("(?:[^"\\]++|\\.)*+")|\.0(?![0-9E])', "$1")
 
 
 def members(text: ColumnOrName) -> Column:
-    """An object's members as text, in written order: strings unquoted, the rest as compact JSON."""
+    """An object's members as text, in the order of first mention: strings unquoted, the rest as compact JSON."""
 
-    def checked(pair: Column) -> Column:
-        names = F.map_keys(F.get(pair, 0))
-        complete = F.map_contains_key(F.get(pair, 1), _END)
-        return F.when(complete & (F.size(F.array_distinct(names)) == F.size(names)), F.get(pair, 0))
+    def last_of_each(found: Column) -> Column:
+        names, values = F.reverse(F.map_keys(found)), F.reverse(F.map_values(found))
+        distinct = F.array_distinct(F.map_keys(found))
+        last = F.transform(distinct, lambda name: F.element_at(values, F.array_position(names, name).cast("int")))
+        return F.when(F.size(distinct) < F.size(found), F.map_from_arrays(distinct, last)).otherwise(found)
 
-    return bind(F.from_json(_framed(text, f'{{"{_END}":null}}'), "array<map<string,string>>", _STRICT), checked)
+    pairs = F.from_json(_framed(text, f'{{"{_END}":null}}'), "array<map<string,string>>", _STRICT)
+    return bind(pairs, lambda pair: F.when(F.map_contains_key(F.get(pair, 1), _END), last_of_each(F.get(pair, 0))))
 
 
 def typed_members(text: ColumnOrName) -> Column:

@@ -1,16 +1,19 @@
 """Reading numbers out of free text and writing them back."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pairsync.functions.columns import ColumnOrName
+from pairsync.functions.columns import ColumnOrName, as_column, bind, record
 from pairsync.functions.text import WHITE_SPACE, first_word, trim
 
 _DIGITS = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _PADDING = f"[{WHITE_SPACE}]*+"
 
 # Leaves spare digits, so that sums and small multiples of prices stay exact.
-PRICE = "decimal(34,16)"
+_PRICE = "decimal(34,16)"
+_PRICE_DIGITS = r"\+?[0-9]*+(?:\.[0-9]{0,16}+0*+)?"
 
 
 def _read(value: ColumnOrName, pattern: str, data_type: str) -> Column:
@@ -27,9 +30,64 @@ def positive_number(value: ColumnOrName, data_type: str = "double") -> Column:
     return _read(value, rf"\+?(?=[0.]*+[1-9]){_DIGITS}", data_type)
 
 
-def amount(value: ColumnOrName, data_type: str = "decimal(38,18)") -> Column:
-    """Read only the digits and dots, so '$4.50' and '-4.5 USD' are both 4.5; null if they form no decimal."""
-    return F.regexp_replace(value, "[^0-9.]+", "").try_cast(data_type)
+def price(text: ColumnOrName) -> Column:
+    """A positive number of any length, else null: its ``value`` as a double and, if a decimal holds it, ``exact``."""
+    value = positive_number(text)
+    return F.when(value.isNotNull(), record(value=value, exact=_read(text, _PRICE_DIGITS, _PRICE)))
+
+
+def exactly(formula: Callable[..., Column], *prices: ColumnOrName) -> Column:
+    """A formula over results of ``price``: in decimals, or in doubles if one of them has too many digits for that."""
+    return F.coalesce(*(formula(*(as_column(one)[form] for one in prices)) for form in ("exact", "value")))
+
+
+def amount(value: ColumnOrName) -> Column:
+    """Read only the digits and dots, so '$4.50' and '-04.5 USD' are both '4.5'; null if they form no decimal.
+
+    The result is text without spare zeros, so that equal amounts are equal texts however long they are.
+    """
+    digits = F.regexp_substr(F.regexp_replace(value, "[^0-9.]+", ""), F.lit(rf"\A{_DIGITS}\z"))
+    without_leading = F.regexp_replace(F.concat(F.lit("0"), digits), r"\A0+(?=[0-9])", "")
+    return F.regexp_replace(without_leading, r"\.0*+\z|(\.[0-9]*[1-9])0*+\z", "$1")
+
+
+def smallest_amount(value: Column) -> Column:
+    """An aggregate over results of ``amount``. They sort as text once the length of the whole part leads them."""
+    whole_digits = F.length(F.substring_index(value, ".", 1)).cast("string")
+    return F.substr(F.min(F.concat(F.lpad(whole_digits, 10, "0"), value)), F.lit(11))
+
+
+def exact_product(left: Column, right: Column) -> Column:
+    """The product of two results of ``amount``: their digits multiplied as integers, with the point placed after."""
+
+    def multiply(factors: Column) -> Column:
+        digits = [F.replace(factors[side], F.lit(".")) for side in (0, 1)]
+        decimals = sum(F.length(F.regexp_extract(factors[side], r"\.(.*)", 1)) for side in (0, 1))
+        short = F.try_multiply(*(factor.try_cast("decimal(38,0)") for factor in digits)).cast("string")
+        padded = F.concat(F.repeat(F.lit("0"), decimals), F.coalesce(short, _long_product(*digits)))
+        return bind(padded, lambda product: F.overlay(product, F.lit("."), F.length(product) - decimals + 1, 0))
+
+    return amount(bind(F.array(left, right), multiply))
+
+
+def _long_product(left: Column, right: Column) -> Column:
+    """Long multiplication, a column of digits at a time, for products beyond the 38 digits of a decimal."""
+
+    def digit(digits: Column, place: Column) -> Column:
+        return F.substr(digits, -1 - place, F.lit(1)).try_cast("long")
+
+    def add_column(state: Column, place: Column) -> Column:
+        total = F.aggregate(
+            F.sequence(F.lit(0), place),
+            state["carry"],
+            lambda so_far, at: so_far + F.coalesce(digit(left, at) * digit(right, place - at), F.lit(0)),
+        )
+        return bind(
+            total, lambda it: record(carry=F.floor(it / 10), text=F.concat((it % 10).cast("string"), state["text"]))
+        )
+
+    places = F.sequence(F.lit(0), F.length(left) + F.length(right))
+    return F.aggregate(places, record(carry=F.lit(0).cast("long"), text=F.lit("")), add_column)["text"]
 
 
 def first_numeral(value: ColumnOrName) -> Column:

@@ -47,12 +47,11 @@ def plan_upsert(suggestions: DataFrame, replies: DataFrame, matches: DataFrame)
     )
 
 
-def apply_upsert(matches: DataFrame, suggestions: DataFrame, actions: DataFrame, now: datetime) -> DataFrame:
-    """The matches table after ``actions``. New matches are numbered on from the greatest id in use."""
-    revived = actions.where("action = 'reactivate'").selectExpr("existing_match_id AS match_id", "true AS active")
+def new_matches(matches: DataFrame, suggestions: DataFrame, actions: DataFrame, now: datetime) -> DataFrame:
+    """The matches that ``actions`` insert, numbered on from the greatest id in use."""
     last_id = matches.agg(F.max("match_id")).first()[0] or 0
     numbered = row_numbers(actions.where("action = 'insert'").select("suggestion_id"), [], ["suggestion_id"])
-    inserted = suggestions.join(numbered, "suggestion_id").select(
+    return suggestions.join(numbered, "suggestion_id").select(
         (F.col("row_number") + last_id).alias("match_id"),
         *(name for name in suggestions.columns if name in matches.columns),
         F.lit(PRODUCT_FOUND).alias("match_status"),
@@ -60,4 +59,9 @@ def apply_upsert(matches: DataFrame, suggestions: DataFrame, actions: DataFrame,
         F.unix_seconds(F.lit(now)).alias("match_date"),
         F.lit("unverified").alias("customer_review_state"),
     )
+
+
+def apply_upsert(matches: DataFrame, actions: DataFrame, inserted: DataFrame) -> DataFrame:
+    """``matches`` with the reactivations among ``actions``, and the ``inserted`` ones."""
+    revived = actions.where("action = 'reactivate'").selectExpr("existing_match_id AS match_id", "true AS active")
     return update_rows(matches, revived, "match_id").unionByName(inserted, allowMissingColumns=True)

@@ -40,6 +40,17 @@ def loaded_rows(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(DELIVERIES).where(F.col("outcome") == LOADED).select(PRICING_FEED.names)
 
 
+def newest_landed(warehouse: Warehouse) -> DataFrame:
+    """Each tenant's newest landed delivery, with no file of an older one opened.
+
+    Folder names compare as text, as in the raw feed. So a delivery with a bad date can be the newest, and its
+    quarantined rows then count.
+    """
+    newest = {client: (client, *delivery) for client, *delivery in sorted(warehouse.partitions(DELIVERIES))}
+    wanted = F.concat_ws("\0", *_FOLDERS).isin(["\0".join(folder) for folder in newest.values()])
+    return warehouse.read_or_empty(DELIVERIES, PRICING_FEED.toDDL()).where(wanted)
+
+
 def quarantined_rows(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(DELIVERIES).where(F.col("outcome") != LOADED).withColumnRenamed("outcome", "reason")
 

@@ -1,18 +1,22 @@
 """Handling a set of ingestion requests from start to finish, for the batch job and the stream alike."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairsync.concurrency import run_together
 from pairsync.functions.times import DAY_FOLDERS, day_folders
 from pairsync.ingestion import suggestions
 from pairsync.ingestion.suggestions import DAY
 from pairsync.operators.joins import lookup
+from pairsync.queues import record_statuses
 from pairsync.sources.csv_files import ROWS_PER_FILE, one_task_per_folder, write_csv
 from pairsync.sources.scratch import materialize
 from pairsync.sources.warehouse import Transaction
 
+QUEUE = "ingestion_requests"
 OUTCOMES = "ingestion_outcomes"
 RESULT_REPORT = "ingestion_results"
 
@@ -24,17 +28,23 @@ def write_results(results: DataFrame, path: str, subfolders: Sequence[str] = ())
     write_csv(results.withColumns(day_folders("load_date")), path, ["company_code", *DAY_FOLDERS, *subfolders])
 
 
-def handle_requests(requests: DataFrame, transaction: Transaction) -> DataFrame:
-    """Submit the suggestions that ``requests`` ask for, write their reports, and log and return their outcomes."""
+def handle_requests(requests: DataFrame, transaction: Transaction, now: datetime) -> None:
+    """Submit the suggestions that ``requests`` ask for, write their reports, log their outcomes and close them."""
     warehouse = transaction.warehouse
     gated = materialize(suggestions.gate_requests(requests, warehouse.read("tenants")))
     requested = suggestions.requested_suggestions(gated, warehouse.read("match_suggestions"))
-    submitted = suggestions.submittable(requested).select(*RESULT_COLUMNS, "match_type")
-    chunked = suggestions.with_chunks(suggestions.with_groups(submitted))
+    requested = materialize(requested.select(*RESULT_COLUMNS, "match_type", "model_used"))
+    chunked = suggestions.with_chunks(suggestions.with_groups(suggestions.submittable(requested).drop("model_used")))
     results = materialize(suggestions.with_results(chunked, warehouse.read("ingest_replies")))
 
-    per_request = lookup(results, gated.where("enabled").select(*DAY, "request_id"), DAY, "inner")
-    parts = per_request.withColumn("part", F.ceil(F.col("chunk_no") / (ROWS_PER_FILE // suggestions.CHUNK_SIZE)))
-    spread = one_task_per_folder(parts, ["request_id", "part"]).drop("part")
-    write_results(spread, transaction.report_folder(RESULT_REPORT), ["request_id"])
-    return transaction.append(OUTCOMES, suggestions.request_outcomes(gated, requested, results))
+    def write_reports() -> None:
+        per_request = lookup(results, gated.where("enabled").select(*DAY, "request_id"), DAY, "inner")
+        parts = per_request.withColumn("part", F.ceil(F.col("chunk_no") / (ROWS_PER_FILE // suggestions.CHUNK_SIZE)))
+        spread = one_task_per_folder(parts, ["request_id", "part"]).drop("part")
+        write_results(spread, transaction.report_folder(RESULT_REPORT), ["request_id"])
+
+    def close_requests() -> None:
+        outcomes = transaction.append(OUTCOMES, suggestions.request_outcomes(gated, requested, results))
+        record_statuses(transaction, QUEUE, requests, outcomes, now)
+
+    run_together(warehouse.spark, write_reports, close_requests)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsync.functions.times import utc_date
-from pairsync.operators.joins import broadcast_if_small, lookup
+from pairsync.operators.joins import broadcast_if_small, lookup, on_days_of
 from pairsync.operators.newest import first_per_key
 from pairsync.operators.ordered import row_numbers
 from pairsync.queues import COMPLETED, FAILED, SKIPPED, ends
@@ -95,6 +95,7 @@ def gate_requests(requests: DataFrame, tenants: DataFrame) -> DataFrame:
 def requested_suggestions(gated: DataFrame, suggestions: DataFrame) -> DataFrame:
     """The suggestions of the tenants and days that some admitted request asks for."""
     days = broadcast_if_small(gated.where("enabled").select(DAY).distinct())
+    suggestions = on_days_of(suggestions, "load_date", days.select("load_date"))
     return lookup(suggestions.where(_is_considered()), days, DAY, "left_semi")
 
 

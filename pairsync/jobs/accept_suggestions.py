@@ -1,14 +1,21 @@
 """Turn the suggestions that the decision service accepted into active matches."""
 
-from pairsync.ingestion.acceptance import apply_upsert, plan_upsert
+from pairsync.ingestion.acceptance import apply_upsert, new_matches, plan_upsert
 from pairsync.jobs.run import JobRun
+from pairsync.match_tables import MatchTable
+from pairsync.sources.scratch import materialize
 
 ACTIONS = "suggestion_actions"
 
 
 def run(job: JobRun) -> None:
     """Insert new pairs and reactivate dormant ones. What was done for each pair is kept in ``ACTIONS``."""
+    table = MatchTable(job.warehouse)
+    table.take_in_arrivals()
     suggestions, replies, matches = map(job.warehouse.read, ("match_suggestions", "ingest_replies", "product_matches"))
     with job.warehouse.transaction() as transaction:
         actions = transaction.replace(ACTIONS, plan_upsert(suggestions, replies, matches))
-        transaction.replace("product_matches", apply_upsert(matches, suggestions, actions, job.run_at))
+        inserted = materialize(new_matches(matches, suggestions, actions, job.run_at))
+        revived = actions.where("action = 'reactivate'").select("company_code", "existing_match_id")
+        touched = inserted.select("company_code", "match_id").union(revived)
+        table.update(transaction, touched, lambda rows: apply_upsert(rows, actions, inserted))

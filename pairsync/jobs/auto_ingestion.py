@@ -1,20 +1,18 @@
 """Drain the ingestion queue: submit each requested day's suggestions for decision and record the outcome."""
 
-from pairsync.ingestion.submission import handle_requests
+from pairsync.ingestion.submission import QUEUE, handle_requests
 from pairsync.jobs.run import JobRun
-from pairsync.queues import PENDING, in_status, read_queue, set_statuses
+from pairsync.queues import PENDING, in_status
 
 TIME_LIMIT_SECONDS = 3600
 
 
 def run(job: JobRun, max_requests: int | None = None) -> None:
     """Handle all pending requests, or the oldest ``max_requests``. Reports and statuses are committed together."""
-    queue = read_queue(job.warehouse, "ingestion_requests")
-    claimed = in_status(queue, PENDING)
+    claimed = in_status(job.warehouse.read(QUEUE), PENDING)
     if max_requests is not None:
         claimed = claimed.orderBy("created_timestamp", "request_id").limit(max_requests)
     if claimed.isEmpty():
         return
     with job.warehouse.transaction() as transaction:
-        outcomes = handle_requests(claimed, transaction)
-        transaction.replace("ingestion_requests", set_statuses(queue, outcomes, job.run_at))
+        handle_requests(claimed, transaction, job.run_at)

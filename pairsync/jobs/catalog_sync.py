@@ -1,5 +1,7 @@
 """Bring the matches and the review queue in step with each tenant's latest catalog.
 
+Only the folders of the tenants that are due are rewritten.
+
 The job commits three times: the matches, the review queue, and last the reports with the new catalog versions.
 Each table is committed together with its entries in the change log. A run that stops in between leaves its tenants
 due; the next run finds nothing more to change in the finished table, and reports from the log.
@@ -18,9 +20,10 @@ from pairsync.catalog.current import ELIGIBLE, current_catalog, initial_versions
 from pairsync.catalog.sync import CHANGES, REVIEWS, TARGETS, CatalogSync, Target, change_rows, sync_note
 from pairsync.concurrency import run_together
 from pairsync.jobs.run import JobRun
+from pairsync.match_tables import MatchTable
 from pairsync.operators.merge import upsert_rows
 from pairsync.plans.sync_rules import plan_sync
-from pairsync.plans.tenants import sync_tenants, tenant_codes
+from pairsync.plans.tenants import sync_tenants, tenant_codes, tenant_groups
 from pairsync.sources.scratch import materialize
 from pairsync.sources.warehouse import Warehouse
 
@@ -39,7 +42,11 @@ def catalog_versions(warehouse: Warehouse) -> DataFrame:
 
 def run(job: JobRun, force: bool = False) -> None:
     """Sync the tenants whose catalog has moved on or, with ``force``, all that have the sync switched on."""
-    job.for_tenants(tenant_codes(sync_tenants(job.warehouse.read("tenants"))), partial(_sync_tenants, job, force))
+    tables = [target.table for target in TARGETS]
+    for table in tables:
+        MatchTable(job.warehouse, table).take_in_arrivals()
+    enabled = tenant_groups(sync_tenants(job.warehouse.read("tenants")))
+    job.for_tenants(enabled, partial(_sync_tenants, job, force), shared=["catalog_snapshots", *tables])
 
 
 def _sync_tenants(job: JobRun, force: bool, enabled: Sequence[str]) -> None:
@@ -68,10 +75,11 @@ def _sync_table(job: JobRun, codes: Sequence[str], sync: CatalogSync, current: D
     with warehouse.transaction() as transaction:
         began = dict.fromkeys(codes, warehouse.version) | warehouse.mark(_UNREPORTED_SINCE, {})
         transaction.set_mark(_UNREPORTED_SINCE, began)
-        rows = warehouse.read(target.table)
+        rows = warehouse.read(target.table).where(F.col("company_code").isin(codes))
         if target is REVIEWS:
             rows = apply_flag_changes(rows, transaction.append(FLAG_LOG, flag_changes(rows, current)))
-        synced = transaction.replace(target.table, sync.apply(rows, target, sync_note(job.run_at)), hidden=[CHANGES])
+        rows = sync.apply(rows, target, sync_note(job.run_at))
+        synced = MatchTable(warehouse, target.table).replace_tenants(transaction, codes, rows, hidden=[CHANGES])
         changes = change_rows(synced, reports.REPORTED_COLUMNS)
         transaction.append(CHANGE_LOG, changes.select(F.lit(target.label).alias("target_table"), "*"))
 

@@ -1,17 +1,18 @@
 """Export each enabled tenant's matches as the day's internal and customer files."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairsync.concurrency import attempt_together
+from pairsync.concurrency import run_together
 from pairsync.export import files
 from pairsync.export.selection import STORE_PAIR
 from pairsync.jobs.run import JobRun
-from pairsync.plans.export_layout import export_settings, external_layout, internal_layout
-from pairsync.plans.tenants import collect_settings, tenant_codes
+from pairsync.match_tables import MatchTable
+from pairsync.plans.export_layout import export_settings
+from pairsync.plans.tenants import tenant_codes, tenant_groups
 from pairsync.sources.scratch import materialize
 
 EXPORT_LOG = "export_log"
@@ -23,44 +24,32 @@ def run(job: JobRun, segments_only: bool = False) -> None:
     A tenant whose files cannot be written keeps its earlier ones and does not hold up the others. With
     ``segments_only``, just the segment sets are written, as a report of their own beside the full export.
     """
-    settings = materialize(export_settings(job.warehouse.read("tenants")))
-    layouts = settings.select(
-        "company_code",
-        internal_layout(job.warehouse.read("product_matches").columns).alias("internal"),
-        external_layout(settings).alias("external"),
-    )
-    tenants = {tenant.company_code: tenant for tenant in collect_settings(layouts)}
-    job.for_tenants(sorted(tenants), partial(_export_tenants, job, settings, tenants, segments_only))
+    warehouse = job.warehouse
+    MatchTable(warehouse).take_in_arrivals()
+    settings = export_settings(warehouse.read("tenants"))
+    settings = materialize(files.with_layouts(settings, warehouse.read("product_matches").columns))
+    work = partial(_export_tenants, job, settings, segments_only)
+    job.for_tenants(tenant_groups(settings), work, shared=["catalog_snapshots"])
 
 
-def _export_tenants(
-    job: JobRun, settings: DataFrame, tenants: Mapping[str, Row], segments_only: bool, codes: Sequence[str]
-) -> None:
+def _export_tenants(job: JobRun, settings: DataFrame, segments_only: bool, codes: Sequence[str]) -> None:
     warehouse, chosen = job.warehouse, F.col("company_code").isin(codes)
     matches, catalog = (warehouse.read(name).where(chosen) for name in ("product_matches", "catalog_snapshots"))
-    staged = files.stage(files.export_rows(matches, settings, catalog, segments_only))
+    staged = materialize(files.export_lines(matches, settings, catalog, segments_only))
     report = files.SEGMENT_EXPORT if segments_only else files.EXPORT
     counts = staged.groupBy(F.lit(report).alias("report"), F.lit(job.run_at).alias("exported_at"), *STORE_PAIR).agg(
         F.sum("scanned_rows").alias("scanned_rows"), F.count("*").alias("exported_rows")
     )
     with warehouse.transaction() as transaction:
         root = transaction.new_folder(report)
-        folders = {code: files.tenant_folder(code, job.day) for code in codes}
-        with_rows = set(tenant_codes(staged))
-        writes = [
-            (code, write)
-            for code in sorted(with_rows)
-            for write in files.tenant_writes(staged, tenants[code], f"{root}/{folders[code]}")
-        ]
-        attempts = attempt_together(staged.sparkSession, (write for _, write in writes))
-        for (code, _), attempt in zip(writes, attempts):
-            if attempt.exception():
-                job.tenant_failed(code, attempt.exception())
-
-        finished = [code for code in codes if code not in job.failed_tenants]
-        for code in finished:
+        _, with_rows = run_together(
+            warehouse.spark,
+            lambda: files.write_files(staged, settings, root, job.day),
+            lambda: set(tenant_codes(transaction.append(EXPORT_LOG, counts))),
+        )
+        for code in codes:
+            folder = files.tenant_folder(code, job.day)
             if code in with_rows:
-                transaction.publish(report, f"{root}/{folders[code]}", key=folders[code])
+                transaction.publish(report, f"{root}/{folder}", key=folder)
             else:
-                transaction.withdraw(report, folders[code])
-        transaction.append(EXPORT_LOG, counts.where(F.col("company_code").isin(finished)))
+                transaction.withdraw(report, folder)

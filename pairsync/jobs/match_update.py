@@ -8,10 +8,12 @@ same requests only one can commit.
 from pyspark.sql import DataFrame
 
 from pairsync.concurrency import run_together
+from pairsync.ingestion.feed import newest_landed
 from pairsync.jobs.run import JobRun
-from pairsync.queues import read_queue, set_statuses
+from pairsync.match_tables import MatchTable
 from pairsync.refresh import outcomes, reports, requests
-from pairsync.refresh.drain import STATUSES, Drain
+from pairsync.refresh.drain import Drain
+from pairsync.refresh.steps import RefreshTables
 from pairsync.sources.warehouse import Transaction
 
 TIME_LIMIT_SECONDS = 1800
@@ -20,15 +22,22 @@ OUTCOMES = "update_outcomes"
 BATCH_SUMMARY = "update_batch_summary"
 
 
-def run(job: JobRun, process_type: str | None = None, max_processes: int | None = None, serial: bool = False) -> None:
+def run(
+    job: JobRun,
+    process_type: str | None = None,
+    max_processes: int | None = None,
+    serial: bool = False,
+    landed_feed: bool = False,
+) -> None:
     """Handle the pending processes: all, or those of one ``process_type``, or the oldest ``max_processes``.
 
     Each process is judged against the matches as the job found them, unless ``serial`` asks that it see the changes
-    of the processes claimed before it.
+    of the processes claimed before it. With ``landed_feed``, prices come from what ``feed-load`` has stored.
     """
     warehouse, now = job.warehouse, job.run_at
-    queue, matches = read_queue(warehouse, "update_requests"), warehouse.read("product_matches")
-    drain = Drain(warehouse, process_type, max_processes, serial)
+    MatchTable(warehouse).take_in_arrivals()
+    tables = RefreshTables.of(warehouse, feed=newest_landed(warehouse)) if landed_feed else None
+    drain = Drain(warehouse, process_type, max_processes, serial, tables=tables)
     if drain.processes.isEmpty():
         return
     judged = drain.stored_outcomes
@@ -37,13 +46,9 @@ def run(job: JobRun, process_type: str | None = None, max_processes: int | None
         run_together(
             warehouse.spark,
             lambda: _write_reports(job, transaction, drain.handled(judged)),
-            lambda: transaction.replace(
-                "product_matches", outcomes.merge_writes(matches, outcomes.match_writes(judged, now))
-            ),
+            lambda: outcomes.store_writes(transaction, outcomes.match_writes(judged, now)),
             lambda: reports.append_audit(transaction, judged, now),
-            lambda: transaction.replace(
-                "update_requests", set_statuses(queue, transaction.append(STATUSES, drain.statuses()), now)
-            ),
+            lambda: drain.close_requests(transaction, now),
         )
 
 

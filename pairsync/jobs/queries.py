@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 from pairsync.catalog.reports import CHANGE_REPORT
 from pairsync.catalog.sync import MATCHES, REVIEWS
 from pairsync.export import files
+from pairsync.export.changes import exported_values
 from pairsync.export.selection import STORE_PAIR
+from pairsync.functions.numbers import number
 from pairsync.ingestion import submission
 from pairsync.jobs import accept_suggestions, catalog_sync, feed_load, match_export, match_update, review_metrics
 from pairsync.jobs.queue_recovery import FINDINGS
 from pairsync.jobs.registry import run_job
 from pairsync.jobs.run import STOPPED
-from pairsync.plans.export_layout import OPT_IN_COLUMNS
 from pairsync.plans.refresh_columns import GPC, PRICING
 from pairsync.plans.tenants import sync_tenants
 from pairsync.queues import COMPLETED
+from pairsync.refresh.drain import STATUSES
+from pairsync.refresh.rules import TOTALS
 from pairsync.sources.csv_files import read_csv
 from pairsync.sources.warehouse import Warehouse
 
@@ -119,29 +122,20 @@ def sync_then_export(spark: SparkSession, data_dir: str, run_at: datetime = RUN_
     """Sync, then export; the catalog values found in the internal files, and whether the sync ``refreshed`` any."""
     warehouse = _after(spark, data_dir, "catalog-sync", run_at)
     run_job("match-export", warehouse, run_at).raise_unless_succeeded()
-    leading = [name for name in warehouse.read(MATCHES.table).columns if name not in OPT_IN_COLUMNS]
-    # The tenant is both a column and a folder, and the two cannot be read under one name.
-    leading[leading.index("company_code")] = "company_code_in_file"
-    columns = ", ".join(f"{name} string" for name in leading)
-    exported = files.read_export(warehouse, run_at.date(), files.CONSOLIDATED, columns, ["internal"])
     refreshed = (
         _catalog_changes(warehouse)
         .where((F.col("target_table") == MATCHES.label) & F.col("column_name").isin(*CUSTOMER_BASE_COLUMNS))
         .selectExpr("match_id", "true AS refreshed")
         .distinct()
     )
-    return (
-        exported.where(F.col("subset") == files.EVERY_SEGMENT)
-        .select(F.col("match_id").cast("bigint"), "company_code", *CUSTOMER_BASE_COLUMNS)
-        .join(refreshed, "match_id", "left")
-        .fillna(False)
-    )
+    exported = exported_values(warehouse, run_at.date(), CUSTOMER_BASE_COLUMNS)
+    return exported.join(refreshed, "match_id", "left").fillna(False)
 
 
 def match_update_job(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Drain the update queue and return the final status of every request that was pending."""
     return _after(spark, data_dir, "match-update", run_at).read_or_empty(
-        match_update.STATUSES, "request_id string, process_id bigint, ingestion_status string, status_comments string"
+        STATUSES, "request_id string, process_id bigint, ingestion_status string, status_comments string"
     )
 
 
@@ -188,6 +182,23 @@ def pricing_feed_load(spark: SparkSession, data_dir: str, run_at: datetime = RUN
     return _after(spark, data_dir, "feed-load", run_at).read(feed_load.LOAD_LOG)
 
 
+def landed_feed_refresh(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """Land the pricing feed and refresh every match from it; each match's main values, and if it was ``modified``."""
+    warehouse = _after(spark, data_dir, "feed-load", run_at)
+    run_job("feed-refresh", warehouse, run_at).raise_unless_succeeded()
+    audited = warehouse.read_since("match_audit", 0).select("match_id", "audit_id")
+    return (
+        warehouse.read(MATCHES.table)
+        .join(audited, "match_id", "left")
+        .select(
+            "match_id",
+            F.isnotnull("audit_id").alias("modified"),
+            *(f"comp_{name}" for name in ("title", "price", "brand", "size", "uom", "pack_size", "brandtype")),
+            *(number(name).alias(name) for name in TOTALS),
+        )
+    )
+
+
 def _review_metrics(warehouse: Warehouse) -> DataFrame:
     return warehouse.read_or_empty(
         review_metrics.METRICS,

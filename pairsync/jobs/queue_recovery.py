@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pairsync.jobs import auto_ingestion, match_update
 from pairsync.jobs.run import JobRun
-from pairsync.queues import PENDING, idle_requests, read_queue, set_statuses
+from pairsync.queues import PENDING, idle_requests, record_statuses
 
 FINDINGS = "queue_recovery_findings"
 
@@ -30,7 +30,7 @@ _QUEUES = (
 def run(job: JobRun) -> None:
     """Make requests pending again once they have been idle for longer than their job may take."""
     warehouse = job.warehouse
-    contents = {queue: read_queue(warehouse, queue.table) for queue in _QUEUES}
+    contents = {queue: warehouse.read(queue.table) for queue in _QUEUES}
     checked = [
         idle_requests(rows, queue.enqueued, queue.claimed_by, job.run_at, queue.limit_seconds).select(
             F.lit(queue.name).alias("queue_name"), "*"
@@ -42,4 +42,4 @@ def run(job: JobRun) -> None:
         stuck = findings.where(F.col("new_status") == PENDING).withColumnRenamed("new_status", "ingestion_status")
         for queue, rows in contents.items():
             own = stuck.where(F.col("queue_name") == queue.name)
-            transaction.replace(queue.table, set_statuses(rows, own, job.run_at))
+            record_statuses(transaction, queue.table, rows, own, job.run_at)

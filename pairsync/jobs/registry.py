@@ -11,6 +11,7 @@ from pairsync.jobs import (
     catalog_sync,
     daily_cycle,
     feed_load,
+    feed_refresh,
     match_export,
     match_update,
     queue_recovery,
@@ -28,6 +29,7 @@ JOBS: dict[str, Callable[..., None]] = {
     "review-metrics": review_metrics.run,
     "accept-suggestions": accept_suggestions.run,
     "feed-load": feed_load.run,
+    "feed-refresh": feed_refresh.run,
     "queue-recovery": queue_recovery.run,
     "daily-cycle": daily_cycle.run,
 }

@@ -10,7 +10,8 @@ from pairsync.functions.columns import map_of
 from pairsync.functions.matches import is_auto_verified
 from pairsync.functions.times import utc_date
 from pairsync.jobs.run import JobRun
-from pairsync.plans.tenants import tenant_codes
+from pairsync.match_tables import MatchTable
+from pairsync.plans.tenants import tenant_groups
 
 METRICS = "review_metrics"
 
@@ -50,7 +51,8 @@ def metric_rows(matches: DataFrame, tenants: DataFrame) -> DataFrame:
 def run(job: JobRun, all_days: bool = False) -> None:
     """Append the run day's rows or, with ``all_days``, those of every day. Rows that are there already are skipped."""
     tenants = job.warehouse.read("tenants").where("tpvr_level >= 1")
-    job.for_tenants(tenant_codes(tenants), partial(_record, job, tenants, all_days))
+    MatchTable(job.warehouse).take_in_arrivals()
+    job.for_tenants(tenant_groups(tenants), partial(_record, job, tenants, all_days), shared=["product_matches"])
 
 
 def _record(job: JobRun, tenants: DataFrame, all_days: bool, codes: Sequence[str]) -> None:

@@ -1,7 +1,7 @@
 """What a job is given, and what it reports."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 
@@ -10,7 +10,6 @@ from pairsync.sources.warehouse import ConcurrentCommit, Warehouse
 log = logging.getLogger("pairsync")
 
 SUCCEEDED, FAILED, STOPPED = "succeeded", "failed", "stopped"
-MAX_FAILURES_IN_A_ROW = 3
 
 
 class JobStopped(Exception):
@@ -43,27 +42,26 @@ class JobRun:
         log.error("tenant %s failed: %s", company_code, error)
         self.failed_tenants[company_code] = error
 
-    def for_tenants(self, codes: Sequence[str], work: Callable[[Sequence[str]], None]) -> None:
-        """Do ``work`` for all tenants in one pass. If that fails, halve the set until the culprits stand alone.
+    def for_tenants(
+        self, groups: Iterable[Sequence[str]], work: Callable[[Sequence[str]], None], shared: Sequence[str] = ()
+    ) -> None:
+        """Do ``work`` for each group of tenants in one pass. If that fails, halve it until the culprits stand alone.
 
-        When several have failed alone and none has succeeded, the cause is not theirs, and the job fails as a whole.
+        The ``shared`` tables are opened first, so that a missing one fails the job once and not for every tenant.
         """
-        groups, any_succeeded = [codes] if codes else [], False
-        while groups:
-            group = groups.pop()
+        for name in shared:
+            self.warehouse.read(name)
+        for group in groups:
             try:
                 work(group)
-                any_succeeded = True
             except Exception as error:
                 if isinstance(error, JobStopped | ConcurrentCommit) or "SPARK_JOB_CANCELLED" in str(error):
                     raise
-                if len(group) > 1:
-                    log.warning("a pass over %d tenants failed and is split: %s", len(group), type(error).__name__)
-                    groups += [group[len(group) // 2 :], group[: len(group) // 2]]
-                elif any_succeeded or len(self.failed_tenants) < MAX_FAILURES_IN_A_ROW:
+                if len(group) == 1:
                     self.tenant_failed(group[0], error)
-                else:
-                    raise
+                    continue
+                log.warning("a pass over %d tenants failed and is split: %s", len(group), type(error).__name__)
+                self.for_tenants([group[: len(group) // 2], group[len(group) // 2 :]], work)
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@
 from pairsync.catalog.sql import SYNC_CHANGES
 from pairsync.export.sql import EXPORTED
 from pairsync.functions.sql import VERIFIED, utc
-from pairsync.refresh.sql import judged_listings
+from pairsync.refresh.sql import MATCHES_REFRESHED_FROM_FEED, judged_listings
 
 MATCH_EXPORT_JOB = f"""WITH {EXPORTED}
 SELECT company_code, base_source_store, comp_source_store, scanned_rows, internal_rows, internal_rows AS external_rows
@@ -128,3 +128,5 @@ FROM (SELECT 'update' AS queue_name, request_id, process_id, company_code, 1800
       UNION ALL
       SELECT 'ingestion', request_id, process_id, company_code, 3600, coalesce(updated_timestamp, created_timestamp)
       FROM ingestion_requests WHERE ingestion_status = 'processing')"""
+
+LANDED_FEED_REFRESH = MATCHES_REFRESHED_FROM_FEED

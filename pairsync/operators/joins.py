@@ -67,5 +67,13 @@ def sieve(rows: DataFrame, max_rows: int = MAX_BROADCAST_HASHES) -> Callable[[Da
     return thin_out
 
 
+def on_days_of(rows: DataFrame, column: str, days: DataFrame) -> DataFrame:
+    """The rows whose date ``column`` is among the one column of ``days``.
+
+    The calendar bounds their number, so they become a literal filter, with which a scan skips all other days.
+    """
+    return rows.where(F.col(column).isin([day for (day,) in days.dropna().distinct().collect()]))
+
+
 def _probes(on: Key) -> dict[str, ColumnOrName]:
     return dict(on) if isinstance(on, Mapping) else {name: name for name in on}

@@ -32,10 +32,19 @@ def update_cells(table: DataFrame, updates: DataFrame, key: str, columns: Sequen
     return joined.withColumns(values).drop("_key", "written")
 
 
-def last_writes(updates: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Combine several ``written`` maps per key into one, in which the last writer of each column wins."""
-    cells = updates.select(key, *order, F.explode("written").alias("_column", "_value"))
-    winners = last_per_key(cells, [key, "_column"], order)
+def last_writes(updates: DataFrame, key: str, order: Sequence[str], applied: DataFrame | None = None) -> DataFrame:
+    """Combine several ``written`` maps per key into one, in which the last writer of each column wins.
+
+    A column is left out if its last writer is among the updates that were ``applied`` before.
+    """
+
+    def cells(rows: DataFrame, are_new: bool) -> DataFrame:
+        return rows.select(key, *order, F.lit(are_new).alias("_new"), F.explode("written").alias("_column", "_value"))
+
+    rivals = cells(updates, True)
+    if applied is not None:
+        rivals = rivals.union(cells(applied.join(updates, key, "left_semi"), False))
+    winners = last_per_key(rivals, [key, "_column"], order).where("_new")
     return winners.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("_column", "_value"))).alias("written"))
 
 

@@ -37,7 +37,7 @@ OPT_IN_COLUMNS = (
 
 
 class _Cell(NamedTuple):
-    """A column of a file: ``field`` is its expression over an export row, and ``level`` completes the heading."""
+    """A column of a file: ``field`` names its value in an export row, and ``level`` completes the heading."""
 
     heading: str
     field: str
@@ -110,7 +110,7 @@ def export_settings(tenants: DataFrame) -> DataFrame:
     return (
         tenants.withColumn("_feature", F.try_element_at(F.filter("features", is_export), F.lit(-1)))
         .dropna(subset="_feature")
-        .withColumn("_config", documents.child(documents.parse("_feature.feature_config"), "export_config"))
+        .withColumn("_config", documents.child(documents.parse("_feature.feature_config", depth=3), "export_config"))
         .withColumns(parsed)
         .withColumn("verified_dates_shown", F.expr("verification_queue_enabled AND NOT reference_review_state_enabled"))
         .drop("_feature", "_config")
@@ -156,8 +156,18 @@ def internal_layout(match_columns: Sequence[str]) -> Column:
     return _without_repeats(F.concat(stored, _positional(attribute_names(), "attribute_cells")))
 
 
+def cell_positions(layout: Column, shared_fields: Sequence[str]) -> Column:
+    """Where, from 1, a layout's cells are among ``shared_fields``, the attributes and the configured columns."""
+    attributes = _positional(attribute_names(), "attribute_cells")["field"]
+    configured = _positional(F.col("external_columns.heading"), "configured_cells")["field"]
+    return bind(
+        F.concat(literal_texts(shared_fields), attributes, configured),
+        lambda known: F.transform(layout["field"], lambda field: F.array_position(known, field).cast("int")),
+    )
+
+
 def _positional(headings: Column, array_column: str) -> Column:
-    """Address tenant-defined columns by position, so that no text from the settings ends up in an expression."""
+    """Address tenant-defined columns by position, so that no name of theirs is taken for a shared field."""
     return F.transform(
         headings, lambda heading, index: record(heading=heading, field=F.format_string(f"{array_column}[%d]", index))
     )

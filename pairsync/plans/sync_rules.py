@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from pairsync.functions.columns import literal_rows, literal_texts, record
-from pairsync.plans.tenants import collect_settings, true_flags
+from pairsync.plans.tenants import true_flags
 
 TEXT, NUMERIC, JSON = "text", "numeric", "json"
 
@@ -159,12 +159,13 @@ class SyncPlan:
 
 
 def plan_sync(tenants: DataFrame, catalog_schema: StructType, target_columns: Sequence[str]) -> SyncPlan:
-    """Plan the sync of the given tenants. Knowing the rules up front lets the scans skip all other columns."""
-    settings = collect_settings(
-        tenant_rules(tenants, catalog_schema, target_columns).select(
-            "company_code", "rules", "catalog_active_only_sync", "multi_upc_resolution_enabled"
-        )
-    )
+    """Plan the sync of the given tenants. Knowing the rules up front lets the scans skip all other columns.
+
+    The plan holds a row of settings per tenant, so jobs plan for one of ``tenant_groups`` at a time.
+    """
+    planned = tenant_rules(tenants, catalog_schema, target_columns)
+    flags = ("catalog_active_only_sync", "multi_upc_resolution_enabled")
+    settings = planned.select("company_code", "rules", *flags).collect()
     users = defaultdict(set)
     for tenant in settings:
         for rule in tenant.rules:

@@ -1,29 +1,31 @@
 """Views of the ``tenants`` table, which holds one settings document per tenant."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairsync.functions.columns import all_of
+from pairsync.functions.columns import all_of, map_of
 from pairsync.functions.matches import is_live
 from pairsync.functions.text import non_empty
 
-MAX_TENANTS = 50_000
+TENANTS_PER_PASS = 5_000
 
 
-def collect_settings(per_tenant: DataFrame) -> list[Row]:
-    """Fetch one row of settings per tenant, for the steps whose very columns depend on them."""
-    rows = per_tenant.limit(MAX_TENANTS + 1).collect()
-    if len(rows) > MAX_TENANTS:
-        raise ValueError(f"more than {MAX_TENANTS} tenants in one run; run the job over groups of tenants")
-    return rows
+def tenant_groups(rows: DataFrame) -> Iterator[list[str]]:
+    """The distinct values of ``company_code`` in order, in groups small enough to be planned for in one pass."""
+    codes = remaining = rows.select("company_code").dropna().distinct()
+    while group := [code for (code,) in remaining.orderBy("company_code").take(TENANTS_PER_PASS)]:
+        yield group
+        if len(group) < TENANTS_PER_PASS:
+            return
+        remaining = codes.where(F.col("company_code") > group[-1])
 
 
 def tenant_codes(rows: DataFrame) -> list[str]:
-    """The distinct values of ``company_code``, sorted."""
-    return sorted(row.company_code for row in collect_settings(rows.select("company_code").distinct()))
+    """The distinct values of ``company_code``, sorted, in rows that belong to one of ``tenant_groups``."""
+    return [code for group in tenant_groups(rows) for code in group]
 
 
 def true_flags(tenants: DataFrame) -> Column:
@@ -68,12 +70,22 @@ def competitors(tenants: DataFrame) -> DataFrame:
     )
 
 
-def confirmed_competitors(
-    tenants: DataFrame, having: Mapping[str, Any] | None = None, columns: Sequence[str] = ("display",)
+def look_up_competitors(
+    tenants: DataFrame, filters: Mapping[str, Any] | None = None, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """The chosen ``columns`` of the confirmed competitors whose other columns have the given values."""
-    wanted = all_of(F.col(name) == value for name, value in (having or {}).items())
-    return competitors(tenants).where(F.col("confirmed_active") & wanted).select("company_code", *columns)
+    """The fields ``keys``, or else the display name, of the confirmed active banners whose fields equal ``filters``.
+
+    There is a row per banner and field. A field that is null or unknown equals nothing, and unknown keys are skipped.
+    """
+    banners = tenants.select("company_code", F.posexplode("competitor_banners").alias("index", "banner"))
+    known, banner = banners.schema["banner"].dataType.names, F.col("banner")
+    wanted = all_of(banner[name] == value if name in known else F.lit(False) for name, value in (filters or {}).items())
+    fields = map_of({name: banner[name].cast("string") for name in keys or ["display"] if name in known})
+    return banners.where(~banner["is_banner_inactive"] & wanted).select(
+        "company_code",
+        F.expr("index + 1 AS banner_position"),
+        F.explode(fields.cast("map<string,string>")).alias("field_name", "field_value"),
+    )
 
 
 def competitor_match_counts(tenants: DataFrame, matches: DataFrame) -> DataFrame:

@@ -7,20 +7,11 @@ from pyspark.sql import functions as F
 
 from pairsync.functions.columns import record
 from pairsync.operators.joins import lookup
-from pairsync.operators.merge import update_rows
-from pairsync.sources.warehouse import Warehouse
+from pairsync.sources.warehouse import Transaction, Warehouse
 
 PENDING, PROCESSING, COMPLETED, FAILED, SKIPPED = "pending", "processing", "completed", "failed", "skipped"
 
 
-def read_queue(warehouse: Warehouse, name: str) -> DataFrame:
-    """A queue as the jobs left it, plus the requests that have arrived in the input folder since."""
-    queue = warehouse.read(name)
-    if not warehouse.has(name):
-        return queue
-    return queue.unionByName(warehouse.read_input(name).join(queue, "request_id", "left_anti"))
-
-
 def in_status(queue: DataFrame, status: str) -> DataFrame:
     return queue.where(F.col("ingestion_status") == status)
 
@@ -30,11 +21,23 @@ def ends(status: str | Column, comment: str | Column) -> Column:
     return record(ingestion_status=F.lit(status), status_comments=F.lit(comment))
 
 
-def set_statuses(queue: DataFrame, outcomes: DataFrame, now: datetime) -> DataFrame:
-    """The queue with each request's ``ingestion_status``, and any ``status_comments``, from ``outcomes``."""
-    columns = [name for name in ("ingestion_status", "status_comments") if name in outcomes.columns]
-    updates = outcomes.select("request_id", *columns, F.lit(now).alias("updated_timestamp"))
-    return update_rows(queue, updates, "request_id")
+def record_statuses(transaction: Transaction, name: str, requests: DataFrame, found: DataFrame, now: datetime) -> None:
+    """Write to a queue those of ``requests`` for which ``found`` has an ``ingestion_status``, with any new comments.
+
+    Only these rows are written. The others, and those that arrive later, are still read from the input folder.
+    """
+    columns = [column for column in ("ingestion_status", "status_comments") if column in found.columns]
+    changes = found.select("request_id", *columns, F.lit(now).alias("updated_timestamp"))
+    changed = requests.drop(*columns, "updated_timestamp").join(changes, "request_id")
+    transaction.upsert(name, changed.select(requests.columns), ["request_id"])
+
+
+def not_yet_handled(warehouse: Warehouse, name: str, requests: DataFrame) -> DataFrame:
+    """Those of ``requests``, fresh from the input folder, to which no job has given another status than pending."""
+    if not warehouse.has(name):
+        return requests
+    handled = warehouse.read_since(name, 0).where(F.col("ingestion_status") != PENDING)
+    return requests.join(handled, "request_id", "left_anti")
 
 
 def idle_requests(queue: DataFrame, enqueued: str, unit: str, now: datetime, limit_seconds: int) -> DataFrame:

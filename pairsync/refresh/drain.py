@@ -1,26 +1,28 @@
 """The stages of working through a set of update requests, each computed at most once."""
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairsync.plans.refresh_columns import GPC, PRICING
-from pairsync.queues import read_queue
+from pairsync.queues import record_statuses
 from pairsync.refresh import outcomes, requests
 from pairsync.refresh.serial import in_claim_order
 from pairsync.refresh.steps import RefreshTables, refresh_steps
 from pairsync.sources.scratch import materialize
-from pairsync.sources.warehouse import Warehouse
+from pairsync.sources.warehouse import Transaction, Warehouse
 
+QUEUE = "update_requests"
 # The table in which the final status of every handled request is logged.
 STATUSES = "update_statuses"
 
 
 class Drain:
-    """The work that pending requests call for. Nothing is written to the warehouse.
+    """The work that pending requests call for.
 
-    ``pending`` defaults to the warehouse's queue. ``process_type`` and ``max_processes`` limit what is claimed.
+    ``pending`` and ``tables`` default to the warehouse's. ``process_type`` and ``max_processes`` limit the claim.
     """
 
     def __init__(
@@ -30,6 +32,7 @@ class Drain:
         max_processes: int | None = None,
         serial: bool = False,
         pending: DataFrame | None = None,
+        tables: RefreshTables | None = None,
     ):
         if process_type not in (None, GPC, PRICING):
             raise ValueError(f"process_type must be {GPC!r} or {PRICING!r}, not {process_type!r}")
@@ -37,8 +40,9 @@ class Drain:
         self._process_type = process_type
         self._max_processes = max_processes
         self._serial = serial
+        self._tables = tables
         if pending is None:
-            pending = requests.pending_requests(read_queue(warehouse, "update_requests"))
+            pending = requests.pending_requests(warehouse.read(QUEUE))
         self.pending = pending
 
     @cached_property
@@ -52,12 +56,13 @@ class Drain:
         return materialize(found)
 
     def listings(self) -> DataFrame:
-        return requests.listings(self.processes, self.pending, self._warehouse.read("product_matches"))
+        matches = self._tables.matches if self._tables else self._warehouse.read("product_matches")
+        return requests.listings(self.processes, self.pending, matches)
 
     def outcomes(self) -> DataFrame:
         """Every listing, judged. Those of unknown process types find no source and are never modified."""
         sources = (self._process_type,) if self._process_type else (GPC, PRICING)
-        steps = refresh_steps(materialize(self.listings()), RefreshTables.of(self._warehouse), sources)
+        steps = refresh_steps(materialize(self.listings()), self._tables or RefreshTables.of(self._warehouse), sources)
         return outcomes.listing_outcomes(in_claim_order(materialize(steps)) if self._serial else steps)
 
     @cached_property
@@ -65,8 +70,11 @@ class Drain:
         """``outcomes``, for callers that derive several things from them."""
         return materialize(self.outcomes())
 
-    def statuses(self) -> DataFrame:
-        return outcomes.request_statuses(self.pending, self.processes, self.stored_outcomes)
+    def close_requests(self, transaction: Transaction, now: datetime) -> None:
+        """Log the final status of each claimed request, and write it to the queue."""
+        statuses = outcomes.request_statuses(self.pending, self.processes, self.stored_outcomes)
+        logged = transaction.append(STATUSES, statuses)
+        record_statuses(transaction, QUEUE, self.pending.drop(requests.WORK), logged, now)
 
     @staticmethod
     def handled(judged: DataFrame) -> DataFrame:

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsync.functions.columns import bind
+from pairsync.match_tables import MatchTable
 from pairsync.operators.joins import lookup
 from pairsync.operators.merge import last_writes, update_cells
 from pairsync.queues import COMPLETED, FAILED, PROCESSING, ends
 from pairsync.refresh import requests, rules
 from pairsync.refresh.requests import CLAIM_ORDER, LISTING, WORK
 from pairsync.refresh.steps import writable_columns
+from pairsync.sources.warehouse import Transaction
 
 
 def is_error() -> Column:
@@ -55,15 +57,24 @@ def match_writes(outcomes: DataFrame, now: datetime) -> DataFrame:
     """What each modified listing writes. An active match also records that it was verified again ``now``."""
     stamp = F.create_map(F.lit("updated_manager_verified_date"), F.lit(now.isoformat()))
     written = F.when(F.col("active"), F.map_concat("written", stamp)).otherwise(F.col("written"))
-    return outcomes.where("modified").select("match_id", *CLAIM_ORDER, "request_id", written.alias("written"))
+    modified = outcomes.where("modified")
+    return modified.select("company_code", "match_id", *CLAIM_ORDER, "request_id", written.alias("written"))
 
 
-def merge_writes(matches: DataFrame, writes: DataFrame) -> DataFrame:
-    """The whole table after ``match_writes``. Where processes write the same cell, the one claimed last wins."""
-    latest = last_writes(writes, "match_id", [*CLAIM_ORDER, "request_id"])
+def merge_writes(matches: DataFrame, writes: DataFrame, applied: DataFrame | None = None) -> DataFrame:
+    """``matches`` after ``match_writes``. Where processes write the same cell, the one claimed last wins.
+
+    That holds against the writes that were ``applied`` before too, so a request that comes late undoes no newer one.
+    """
+    latest = last_writes(writes, "match_id", [*CLAIM_ORDER, "request_id"], applied)
     return update_cells(matches, latest, "match_id", [*writable_columns(matches), "updated_manager_verified_date"])
 
 
+def store_writes(transaction: Transaction, writes: DataFrame, applied: DataFrame | None = None) -> None:
+    """Merge writes into the folders of the matches table that they touch."""
+    MatchTable(transaction.warehouse).update(transaction, writes, lambda rows: merge_writes(rows, writes, applied))
+
+
 def request_statuses(pending: DataFrame, found: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The final status and comment of each request of the processes in ``found``, and its ``modified_matches``.
 

@@ -5,11 +5,14 @@ from which source and in which columns (``keys``). A process either names its ma
 level, asks for all matches between two stores.
 """
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsync.functions import documents
-from pairsync.functions.columns import record
+from pairsync.functions.columns import literal_texts, record
 from pairsync.functions.matches import is_found
 from pairsync.functions.text import non_empty, trim
 from pairsync.functions.times import epoch_date
@@ -128,6 +131,21 @@ def listings(found: DataFrame, pending: DataFrame, matches: DataFrame) -> DataFr
     return one_by_one.select(columns).union(swept.select(columns))
 
 
+def every_match(matches: DataFrame, tenants: DataFrame, source: str, keys: Sequence[str], now: datetime) -> DataFrame:
+    """``listings`` for a run that refreshes all matches of known tenants unasked. Its time serves as its id."""
+    process = {
+        WORK: F.unix_seconds(F.lit(now)),
+        "process_id": F.unix_seconds(F.lit(now)),
+        "request_id": F.lit(f"every-match-from-{source}"),
+        "oldest_timestamp": F.lit(now),
+        "process_type": F.lit(source),
+        "whole_competitor": F.lit(True),
+        "keys": literal_texts(keys),
+    }
+    known = matches.join(tenants, "company_code").withColumns(process)
+    return known.select(*_INHERITED, "request_id", "match_id", *LISTING)
+
+
 def with_batches(rows: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Cut each process's listings into batches by ``match_id``, adding ``batch_no`` and ``total_batches``."""
     return row_numbers(rows, ["process_id"], ["match_id"]).select(

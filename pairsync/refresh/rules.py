@@ -18,6 +18,7 @@ SKU_MISSING = "Sku Missing"
 MATCH_MISSING = "Aurora Data Missing"
 GPC_MISSING = "GPC Data Missing"
 GPC_ERROR = "Error in Processing Updation of GPC Data"
+GPC_INVALID_KEY = "Error: Cannot read properties of undefined (reading 'val')"
 PRICING_MISSING = "Pricing Parquet Data Missing"
 PRICING_ERROR = "Error in Processing Pricing Parquet Data"
 PRICING_INVALID_KEY = "Invalid Pricing Parquet Key"
@@ -48,9 +49,10 @@ def status(stored: Column, step: Column) -> Column:
         return F.coalesce(differs.cast("int"), F.lit(_UNKNOWN))
 
     def conclude(findings: Column) -> Column:
+        comes_first = F.get(findings, 0) == _UNKNOWN
         bad_key = (
-            F.when(step["from_gpc"], GPC_ERROR)
-            .when(F.get(findings, 0) == _UNKNOWN, PRICING_ERROR)
+            F.when(step["from_gpc"], F.when(comes_first, GPC_ERROR).otherwise(GPC_INVALID_KEY))
+            .when(comes_first, PRICING_ERROR)
             .otherwise(PRICING_INVALID_KEY)
         )
         return (
@@ -78,7 +80,9 @@ def _derived_writes(stored: Column, copies: Column, step: Column) -> Column:
     keys = step["requests"]["key"]
 
     def refreshed(name: str) -> Column:
-        return F.when(F.map_contains_key(copies, name), copies[name]).otherwise(stored[name])
+        """A written '' says nothing new, so the stored value still counts. A written null is a placeholder."""
+        written = F.when(F.map_contains_key(copies, name), F.coalesce(copies[name], F.lit("null")))
+        return F.when(written != "", written).otherwise(stored[name])
 
     def entry(name: str, value: Column) -> Column:
         return record(key=F.lit(name), value=value)

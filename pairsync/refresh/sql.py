@@ -197,6 +197,45 @@ FROM (SELECT comp_source_store, column_name, {fold(_stored("m"))} AS stored, {fo
       JOIN {ITS_SNAPSHOT} JOIN {ITS_PRICING_ROW})
 WHERE NOT {is_marker("in_gpc")} AND NOT {is_marker("in_feed")} GROUP BY ALL"""
 
+_FED = ("comp_title", "comp_price", "comp_brand", "comp_size", "comp_uom", "comp_pack_size")
+_AS_WRITTEN = ", ".join(f"if(map_contains(new, '{name}'), new['{name}'], m.{name}) AS {name}" for name in _FED)
+_FOR_DERIVING = ", ".join(
+    f"if(map_contains(new, '{name}'), coalesce(nullif(coalesce(new['{name}'], 'null'), ''), {name}), {name}) AS {name}"
+    for name in ("comp_brand", "comp_size", "comp_pack_size")
+)
+
+# Every match after a refresh of all its copies from the pricing feed.
+MATCHES_REFRESHED_FROM_FEED = f"""WITH {PRICING_ROWS},
+offers AS MATERIALIZED (
+    SELECT match_id, column_name, {_stored("m")} AS stored, {_named("p", _FROM_FEED)} AS offered,
+           CASE WHEN pack_size_store_family <> '' AND contains(comp_source_store, pack_size_store_family)
+                THEN CASE column_name WHEN 'comp_size' THEN {_feed_reading("size")}
+                                      WHEN 'comp_uom' THEN {_feed_reading("uom")} END END AS reading,
+           {_members_differ("m", _FEED_MEMBERS)} AS members_differ
+    FROM (SELECT *, unnest({_COPIES}) AS column_name FROM product_matches JOIN tenants USING (company_code)) m
+    JOIN {ITS_PRICING_ROW}),
+modified AS (
+    SELECT match_id,
+           map_from_entries(list((column_name, candidate)) FILTER ({_feed_writes("stored", "candidate")})) AS new
+    FROM (SELECT *, coalesce(reading, {_CANDIDATE}) AS candidate FROM offers) GROUP BY match_id
+    HAVING bool_or(members_differ
+                   OR if(reading IS NULL, {_feed_writes("stored", "offered")}, {text_differs("stored", "reading")}))),
+derived AS (
+    SELECT match_id, new, coalesce(comp_pack_size, '') = '' OR NOT {is_marker("comp_pack_size")} AS has_pack,
+           {_total("comp_size")} AS total, {_total("normalized_comp_size")} AS normalized_total,
+           CASE WHEN {is_marker("comp_brand")} THEN if(copy_brand_type, base_brandtype, comp_brandtype)
+                WHEN coalesce(comp_source_store, '') = '' THEN comp_brandtype
+                ELSE (SELECT coalesce(min(brand_type), 'NB') FROM brand_master b
+                      WHERE lower(b.source_store) = lower(comp_source_store) AND lower(b.brand) = lower(comp_brand)
+                        AND brand_type <> '') END AS brand_type
+    FROM (SELECT m.* REPLACE ({_FOR_DERIVING}), new, copy_brand_type
+          FROM product_matches m JOIN modified USING (match_id) JOIN tenants USING (company_code)))
+SELECT m.match_id, d.match_id IS NOT NULL AS modified, {_AS_WRITTEN},
+       if(modified, brand_type, comp_brandtype) AS comp_brandtype,
+       if(has_pack, total, {number("comp_total_size")}) AS comp_total_size,
+       if(has_pack, normalized_total, {number("normalized_comp_total_size")}) AS normalized_comp_total_size
+FROM product_matches m LEFT JOIN derived d ON d.match_id = m.match_id"""
+
 
 def _processes(unit: str) -> str:
     return f"""
@@ -268,6 +307,8 @@ outcomes AS (
                    WHEN from_gpc AND NOT has_source THEN 'GPC Data Missing'
                    WHEN NOT has_match THEN 'Aurora Data Missing'
                    WHEN NOT has_source THEN 'Pricing Parquet Data Missing'
+                   WHEN from_gpc AND first_differing < first_unknown
+                   THEN 'Error: Cannot read properties of undefined (reading ''val'')'
                    WHEN from_gpc AND first_unknown IS NOT NULL THEN 'Error in Processing Updation of GPC Data'
                    WHEN first_differing < first_unknown THEN 'Invalid Pricing Parquet Key'
                    WHEN first_unknown IS NOT NULL THEN 'Error in Processing Pricing Parquet Data'

@@ -24,6 +24,13 @@ from pairsync.refresh import derived, gpc, pricing, rules
 from pairsync.sources.schemas import PACK_SIZES
 from pairsync.sources.warehouse import Warehouse
 
+_TABLES = {
+    "matches": "product_matches",
+    "snapshots": "gpc_snapshots",
+    "feed": "pricing_feed",
+    "brand_master": "brand_master",
+}
+
 
 @dataclass(frozen=True)
 class RefreshTables:
@@ -35,8 +42,9 @@ class RefreshTables:
     brand_master: DataFrame
 
     @classmethod
-    def of(cls, warehouse: Warehouse) -> Self:
-        return cls(*map(warehouse.read, ("product_matches", "gpc_snapshots", "pricing_feed", "brand_master")))
+    def of(cls, warehouse: Warehouse, **given: DataFrame) -> Self:
+        """The warehouse's tables, but for those that are ``given``."""
+        return cls(**given, **{role: warehouse.read(name) for role, name in _TABLES.items() if role not in given})
 
 
 def writable_columns(matches: DataFrame) -> list[str]:

@@ -1,6 +1,8 @@
 """The Spark session that the command line runs jobs in."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -11,16 +13,33 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams remember a value per key for ever, which belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_changing_settings = Lock()
+# For each session and setting that blocks have changed, the earlier value once for each such block.
+_earlier_values: dict[tuple[SparkSession, str], list[str]] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("pairsync").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the caller's session for a block. Of blocks that run side by side, the last restores it."""
+    with _changing_settings:
+        earlier = _earlier_values.setdefault((spark, name), [])
+        earlier.append(earlier[0] if earlier else spark.conf.get(name))
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _changing_settings:
+            original = earlier.pop()
+            if not earlier:
+                del _earlier_values[spark, name]
+                spark.conf.set(name, original)

@@ -2,9 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
 
+from pairsync.functions.columns import ColumnOrName, any_of
+from pairsync.operators.joins import lookup
+from pairsync.sources.scratch import materialize
+from pairsync.sources.storage import Storage
 from pairsync.sources.tables import restore_empty_folders
 
 # Keeps every file within the 1,048,576 rows of a spreadsheet.
@@ -42,25 +47,51 @@ def one_task_per_folder(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *folders)
 
 
-def write_ragged_csv(rows: DataFrame, path: str, folders: Sequence[str], order: str) -> None:
-    """Write one file per folder, each with its own columns.
+def csv_cell(value: Column, data_type: DataType) -> Column:
+    """A value as the text that ``write_csv`` gives it."""
+    is_time = isinstance(data_type, TimestampType | TimestampNTZType)
+    return F.to_csv(F.struct(value), {"timeZone": "UTC"}) if is_time else value.cast("string")
+
+
+def csv_line(cells: ColumnOrName) -> Column:
+    """An array of texts as one record."""
+
+    def quoted(cell: Column) -> Column:
+        escaped = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(any_of(cell.contains(special) for special in '",\r\n'), escaped).otherwise(cell)
+
+    return F.array_join(F.transform(cells, quoted), ",", "")
 
-    Every row brings its ``cells`` and its file's ``headings`` as arrays. The heading line is written as a record,
-    so one Spark job serves all files of the same width, however many different headings they have. Each job
-    reads ``rows`` anew. A file is written by one task: ``folders`` must cut large sets into parts.
+
+def write_csv_lines(
+    lines: DataFrame, sets: DataFrame, path: str, folders: Sequence[str], order: str, compression: str = "none"
+) -> None:
+    """Add CSV files with a heading of their own per folder to ``path``, in one write however many headings there are.
+
+    ``lines`` has each record's ``folders``, ``order`` and ``line``. ``sets`` is a stored table with each folder's
+    ``heading`` and number of ``rows``. A large set is dealt out to several tasks, each of which writes one file.
     """
-    rows = rows.withColumn("_width", F.size("headings"))
-    position = F.row_number().over(Window.partitionBy(*folders).orderBy(order))
-    lines = F.when(F.col("_position") == 1, F.array("headings", "cells")).otherwise(F.array("cells"))
-    for (width,) in rows.select("_width").distinct().collect():
-        records = (
-            one_task_per_folder(rows.where(F.col("_width") == width), folders)
-            .withColumn("_position", position)
-            .select(*folders, "_position", F.posexplode(lines).alias("_line", "_record"))
-            .sortWithinPartitions(*folders, "_position", "_line")
-            .selectExpr(*folders, *(f"_record[{index}] AS _{index}" for index in range(width)))
-        )
-        records.write.options(**_WRITING).partitionBy(*folders).csv(path, mode="append", header=False)
+    spark = lines.sparkSession
+    # Files are filled by chance, so they aim at half of what they may hold.
+    sets = sets.withColumn("_files", F.ceil(2 * F.col("rows") / ROWS_PER_FILE).cast("int"))
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), sets.agg(F.max("_files")).first()[0] or 0)
+    each_file = F.explode(F.sequence(F.lit(0), F.col("_files") - 1)).alias("_file")
+    headings = sets.select(*folders, each_file, F.lit(False).alias("_is_row"), F.col("heading").alias("line"))
+    rows = lookup(lines, sets.where("_files > 1").select(*folders, "_files"), folders, nulls_equal=True).withColumns(
+        {"_file": F.coalesce(F.pmod(F.hash(order), "_files"), F.lit(0)), "_is_row": F.lit(True)}
+    )
+    task = ((F.pmod(F.xxhash64(*folders), F.lit(tasks)) + F.col("_file")) % tasks).cast("int")
+    placed = rows.unionByName(headings, allowMissingColumns=True).repartitionById(tasks, task)
+    ordered = placed.sortWithinPartitions(*folders, "_is_row", order).select(*folders, "line")
+    ordered.write.options(**_WRITING).mode("append").partitionBy(*folders).text(path, compression=compression)
+    Storage(spark, path).change_suffixes(".txt", ".csv", depth=len(folders))
+
+
+def write_ragged_csv(rows: DataFrame, path: str, folders: Sequence[str], order: str) -> None:
+    """Write stored rows that each bring their ``cells`` and their folder's ``headings`` as arrays."""
+    sets = rows.groupBy(*folders, csv_line("headings").alias("heading")).agg(F.count("*").alias("rows"))
+    lines = rows.select(*folders, order, csv_line("cells").alias("line"))
+    write_csv_lines(lines, materialize(sets), path, folders, order)
 
 
 def read_csv(

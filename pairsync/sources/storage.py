@@ -1,17 +1,28 @@
 """Small file operations on any file system that the Spark session can reach."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# How Spark names the folder of an empty value, and the characters that it escapes in others.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
 
 def folder_name(column: str, value: str) -> str:
-    """A folder that Spark reads back as this value of a column, and that no slash in the value can lead out of."""
-    escaped = "".join(quote(letter, safe="") if letter.isascii() else letter for letter in value)
-    return f"{column}={escaped or '__HIVE_DEFAULT_PARTITION__'}"
+    """The folder that Spark writes this value of a column to. No slash in the value can lead out of it."""
+    escaped = _ESCAPED.sub(lambda letter: f"%{ord(letter[0]):02X}", value)
+    return f"{column}={escaped or _NO_VALUE}"
+
+
+def folder_value(name: str) -> str:
+    """The value in a ``folder_name``."""
+    escaped = name.partition("=")[2]
+    return "" if escaped == _NO_VALUE else unquote(escaped)
 
 
 class Storage:
@@ -25,6 +36,13 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def modified_at(self) -> int:
+        """When the root was last written, in epoch milliseconds."""
+        return self._files.getFileStatus(self._path(self.root)).getModificationTime()
+
+    def is_folder(self, path: str) -> bool:
+        return self.exists(path) and self._files.getFileStatus(self._path(path)).isDirectory()
+
     def glob(self, pattern: str) -> list[str]:
         return sorted(found.getPath().toString() for found in self._files.globStatus(self._path(pattern)) or ())
 
@@ -50,13 +68,11 @@ class Storage:
             raise OSError(f"could not create {path}")
         return False
 
-    def change_suffixes(self, old: str, new: str) -> None:
-        """Give the files that Spark has just written to the root another ending than their format's own."""
-        for found in self._files.listStatus(self._path(self.root)):
-            path = found.getPath()
-            renamed = self._path(path.getParent(), path.getName().removesuffix(old) + new)
-            if path.getName().endswith(old) and not self._files.rename(path, renamed):
-                raise OSError(f"could not rename {path.toString()}")
+    def change_suffixes(self, old: str, new: str, depth: int = 0) -> None:
+        """Give the files that Spark has just written, ``depth`` folders below the root, another type suffix."""
+        for path in self.glob(f"{self.root}/{'*/' * depth}part-*{old}*"):
+            if not self._files.rename(self._path(path), self._path(new.join(path.rsplit(old, 1)))):
+                raise OSError(f"could not rename {path}")
 
     def folder_for_application(self) -> str:
         """Make a new, uniquely named folder under the root that goes away when this application ends."""

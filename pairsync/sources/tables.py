@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from pairsync.functions.text import or_empty
 from pairsync.sources.schemas import INPUT_TABLES
+from pairsync.sources.storage import Storage
 
 # Bounds the work of one micro-batch, and with it the rows that a hot key can send to one task.
 DEFAULT_BATCH_LIMIT = {"maxBytesPerTrigger": str(16 * 2**30)}
@@ -43,6 +44,10 @@ def read_stream(
     spark: SparkSession, data_dir: str, name: str, batch_limit: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Read a table's files as they arrive, with its declared schema."""
-    reader = spark.readStream.schema(INPUT_TABLES[name]).options(**(batch_limit or DEFAULT_BATCH_LIMIT))
-    # The file source skips files much older than the newest it has seen, and takes a single file only as a pattern.
-    return reader.option("maxFileAge", "36500d").parquet(f"{data_dir}/{{{name}.parquet}}")
+    schema, path = INPUT_TABLES[name], f"{data_dir}/{name}.parquet"
+    if not Storage(spark, path).is_folder(path):
+        # The file source takes a single file only as a pattern. Under a pattern, folders would not become columns.
+        path = f"{data_dir}/{{{name}.parquet}}"
+    # By default it skips files much older than the newest that it has seen.
+    reader = spark.readStream.schema(schema).options(**(batch_limit or DEFAULT_BATCH_LIMIT), maxFileAge="36500d")
+    return reader.parquet(path).select(schema.names)

@@ -10,15 +10,16 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from typing import Any
-from uuid import uuid4
+from uuid import NAMESPACE_URL, uuid4, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from pairsync.operators.newest import last_per_key
 from pairsync.sources.schemas import INPUT_TABLES
 from pairsync.sources.scratch import scratch_path
-from pairsync.sources.storage import Storage
+from pairsync.sources.storage import Storage, folder_value
 from pairsync.sources.tables import empty_table, read_table, restore_empty_folders
 
 WRITE = "write"
@@ -62,13 +63,34 @@ class Warehouse:
         """Whether a job has written this table."""
         return name in self.state["tables"]
 
+    def extends_input(self, name: str) -> bool:
+        """Whether the input folder still counts for this table, as it does until a job replaces the whole of it."""
+        return self.state["tables"][name]["extends_input"] if self.has(name) else name in INPUT_TABLES
+
     def read(self, name: str) -> DataFrame:
+        """What jobs have written, and the input's rows but for those whose key or top folder they have written."""
         if not self.has(name):
             return self.read_input(name)
-        written = self.read_since(name, 0)
-        if self.state["tables"][name]["extends_input"]:
-            return self.read_input(name).unionByName(written, allowMissingColumns=True)
-        return written
+        table = self.state["tables"][name]
+        written = self.read_since(name, 0).drop(*table.get("hidden", ()))
+        if not table["extends_input"]:
+            return written
+        given = self.read_input(name)
+        if table["key"]:
+            given = given.join(written, table["key"], "left_anti").select(given.columns)
+        if replaced := sorted({values[0] for values in self.partitions(name)}):
+            given = given.where(~F.col(table["folders"][0]).isin(replaced))
+        return given.unionByName(written, allowMissingColumns=True)
+
+    def partitions(self, name: str) -> list[tuple[str, ...]]:
+        """The values of each partition that ``replace_partitions`` has written, found without reading any."""
+        parts = self.state["tables"].get(name, {}).get("parts", {})
+        return [tuple(map(folder_value, key.split("/"))) for key, part in parts.items() if key != part]
+
+    def edition(self, name: str) -> str:
+        """A text that changes whenever one of an input table's files, given or written, does."""
+        given = Storage(self.spark, f"{self.data_dir}/{name}.parquet").modified_at()
+        return str(uuid5(NAMESPACE_URL, repr((given, sorted(self.read(name).inputFiles())))))
 
     def read_input(self, name: str) -> DataFrame:
         """A table as the input folder has it, whatever jobs have written."""
@@ -140,39 +162,42 @@ class Transaction:
         self.warehouse = warehouse
         self.state = deepcopy(warehouse.state)
 
-    def replace(self, name: str, rows: DataFrame, hidden: Sequence[str] = ()) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, hidden: Sequence[str] = (), folders: Sequence[str] = ()) -> DataFrame:
         """Write a new version of a whole table. ``hidden`` columns are returned but are no part of the table."""
-        part, written = self._write(name, rows)
-        self._register(name, rows.drop(*hidden).schema, {part: part})
+        part, written = self._write(name, rows, folders)
+        self._register(name, rows.schema, {part: part}, folders, hidden=hidden, is_whole=True)
         return written
 
     def append(self, name: str, rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
         """Add rows; the earlier ones are not rewritten. ``folders`` are text columns without nulls."""
         part, written = self._write(name, rows, folders)
-        before = self.state["tables"].get(name, {"parts": {}, "extends_input": name in INPUT_TABLES})
-        parts = {**before["parts"], part: part}
-        self._register(name, rows.schema, parts, folders, extends_input=before["extends_input"])
+        self._register(name, rows.schema, {**self._parts(name), part: part}, folders)
         return written
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add rows, unique by ``key``, that supersede earlier rows with their key when the table is read."""
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], folders: Sequence[str] = ()) -> None:
+        """Add rows, unique by ``key``, that supersede earlier rows with their key. ``folders`` are part of the key."""
         parts = self._parts(name)
         if len(parts) >= MAX_UPSERTS:
-            stored = self.warehouse.read(name).selectExpr("*", f"0 AS {WRITE}")
-            both = stored.unionByName(rows.selectExpr("*", f"1 AS {WRITE}"))
+            stored = self.warehouse.read_since(name, 0).selectExpr("*", f"0 AS {WRITE}")
+            both = stored.unionByName(rows.selectExpr("*", f"1 AS {WRITE}"), allowMissingColumns=True)
             rows, parts = last_per_key(both, key, [WRITE]).select(*rows.columns), {}
-        part, _ = self._write(name, rows)
-        self._register(name, rows.schema, {**parts, part: part}, key=key)
+        part, _ = self._write(name, rows.hint("rebalance", *folders) if folders else rows, folders)
+        self._register(name, rows.schema, {**parts, part: part}, folders, key)
 
     def replace_partitions(
-        self, name: str, rows: DataFrame, partition: Sequence[str], subfolders: Sequence[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        partition: Sequence[str],
+        subfolders: Sequence[str] = (),
+        hidden: Sequence[str] = (),
     ) -> DataFrame:
         """Replace the partitions that ``rows`` has values for, and keep all others."""
         part, written = self._write(name, rows, [*partition, *subfolders])
         top = self.warehouse.path(name, part)
         leaves = self.warehouse.storage.glob("/".join([top, *(f"{column}=*" for column in partition)]))
         fresh = {leaf.removeprefix(f"{top}/"): part + leaf.removeprefix(top) for leaf in leaves}
-        self._register(name, rows.schema, {**self._parts(name), **fresh}, [*partition, *subfolders])
+        self._register(name, rows.schema, {**self._parts(name), **fresh}, [*partition, *subfolders], hidden=hidden)
         return written
 
     def new_folder(self, name: str) -> str:
@@ -216,14 +241,16 @@ class Transaction:
         parts: dict[str, str],
         folders: Sequence[str] = (),
         key: Sequence[str] = (),
-        extends_input: bool = False,
+        hidden: Sequence[str] = (),
+        is_whole: bool = False,
     ) -> None:
         self.state["tables"][name] = {
             "schema": schema.jsonValue(),
             "parts": parts,
             "folders": list(folders),
             "key": list(key),
-            "extends_input": extends_input,
+            "hidden": list(hidden),
+            "extends_input": self.warehouse.extends_input(name) and not is_whole,
         }
 
 

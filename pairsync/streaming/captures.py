@@ -10,24 +10,41 @@ from pairsync.operators.joins import broadcast_if_small, lookup
 from pairsync.refresh import gpc
 from pairsync.sources.warehouse import Transaction
 from pairsync.streaming.runner import StreamRunner
+from pairsync.streaming.store_folders import STORE_FOLDER, in_folders_of, with_store_folder
 
 CURRENT_PRICES = "current_prices"
 PRODUCT_STATES = "product_states"
 
+_MATCHES_BY_STORE = "live_matches_by_store"
+_LISTED = ["match_id", "comp_source_store", "comp_sku"]
 _PRODUCT = ["company_code", "sku"]
 
 
 def start_price_refresh(runner: StreamRunner) -> StreamingQuery:
-    """Keep each live match's price from its listing's newest priced capture in ``CURRENT_PRICES``."""
+    """Keep each live match's price from its listing's newest priced capture in ``CURRENT_PRICES``.
+
+    The live matches are listed by store once, and again only when the files of the matches table change.
+    """
+    warehouse = runner.warehouse
     priced = runner.source("gpc_snapshots").where(~is_marker("list_price"))
     newest = gpc.of_newest(gpc_id="gpc_id", capture_date="capture_date", comp_price="list_price")
 
+    def list_matches() -> None:
+        matches = warehouse.read("product_matches")
+        edition = warehouse.edition("product_matches")
+        if edition != warehouse.mark(_MATCHES_BY_STORE):
+            live = with_store_folder(matches.where(is_live()).select(_LISTED), "comp_source_store")
+            with warehouse.transaction() as transaction:
+                transaction.replace(_MATCHES_BY_STORE, live.hint("rebalance", STORE_FOLDER), folders=[STORE_FOLDER])
+                transaction.set_mark(_MATCHES_BY_STORE, edition)
+
     def handle(listings: DataFrame, transaction: Transaction) -> None:
-        matches = runner.warehouse.read("product_matches").where(is_live())
+        matches = in_folders_of(warehouse.read(_MATCHES_BY_STORE), listings)
         refreshed = lookup(matches, listings, gpc.listing_key(), "inner").select("match_id", "newest.*")
         transaction.upsert(CURRENT_PRICES, refreshed, ["match_id"])
 
-    return runner.start("gpc_prices", priced.groupBy(gpc.LISTING).agg(newest.alias("newest")), handle, "update")
+    changed = priced.groupBy(gpc.LISTING).agg(newest.alias("newest"))
+    return runner.start("gpc_prices", changed, handle, "update", prepare=list_matches)
 
 
 def start_product_states(runner: StreamRunner) -> StreamingQuery:

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pairsync.analytics.prices import crawled_prices
-from pairsync.functions.numbers import PRICE
+from pairsync.functions.numbers import exactly
 from pairsync.operators.joins import lookup
 from pairsync.operators.ordered import with_neighbours
 from pairsync.sources.scratch import materialize
 from pairsync.sources.warehouse import Transaction
 from pairsync.streaming.runner import StreamRunner
+from pairsync.streaming.store_folders import STORE_FOLDER, in_folders_of, with_store_folder
 
 OBSERVATIONS = "price_observations"
 ALERT_SHARE = Decimal("0.1")
@@ -27,18 +28,17 @@ _OBSERVATION = [*_LISTING, "crawled_at"]
 
 def start(runner: StreamRunner) -> StreamingQuery:
     """Keep ``OBSERVATIONS`` current: per listing and crawl time, the lowest price and the observation before."""
-    return runner.start("price_alerts", crawled_prices(runner.source("pricing_feed"), PRICE), _handle)
+    return runner.start("price_alerts", crawled_prices(runner.source("pricing_feed")), _handle)
 
 
 def alerts(observations: DataFrame, share: Decimal = ALERT_SHARE) -> DataFrame:
     """The observations whose price differs from the one before by at least ``share`` of it."""
-    earlier = F.col("previous.price")
-    jumps = observations.where(F.abs(F.col("price") - earlier) >= earlier * F.lit(share))
+    jumps = observations.where(exactly(lambda old, new: F.abs(new - old) >= old * share, "previous.price", "price"))
     return jumps.selectExpr(
         *_OBSERVATION,
         "previous.crawled_at AS previous_at",
-        "double(previous.price) AS old_price",
-        "double(price) AS new_price",
+        "previous.price.value AS old_price",
+        "price.value AS new_price",
     )
 
 
@@ -47,11 +47,12 @@ def _handle(crawls: DataFrame, transaction: Transaction) -> None:
     rows, lowest = crawls, [F.min("price").alias("price")]
     if warehouse.has(OBSERVATIONS):
         touched = materialize(crawls.select(_LISTING).distinct())
-        known = lookup(warehouse.read(OBSERVATIONS), touched, _LISTING, "left_semi")
+        known = lookup(in_folders_of(warehouse.read(OBSERVATIONS), touched), touched, _LISTING, "left_semi")
         stored = known.select(*_OBSERVATION, "price", F.struct("price", "previous").alias("stored"))
         rows = crawls.unionByName(stored, allowMissingColumns=True)
         lowest.append(F.max("stored").alias("stored"))
     linked = with_neighbours(rows.groupBy(_OBSERVATION).agg(*lowest), _LISTING, ["crawled_at"], ["crawled_at", "price"])
     if warehouse.has(OBSERVATIONS):
         linked = linked.where(~F.equal_null("stored", F.struct("price", "previous")))
-    transaction.upsert(OBSERVATIONS, linked.select(*_OBSERVATION, "price", "previous"), _OBSERVATION)
+    changed = with_store_folder(linked.select(*_OBSERVATION, "price", "previous"))
+    transaction.upsert(OBSERVATIONS, changed, [*_OBSERVATION, STORE_FOLDER], folders=[STORE_FOLDER])

@@ -1,16 +1,20 @@
 """Each stream as a query: it handles all files in ``data_dir``, and its result is read from the tables it keeps."""
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pairsync.ingestion import submission
+from pairsync.jobs.queries import RUN_AT
 from pairsync.refresh.drain import STATUSES
 from pairsync.sources.warehouse import Warehouse
-from pairsync.streaming import activity, captures, price_alerts, replies, requests
+from pairsync.streaming import activity, captures, handover, price_alerts, replies, requests
 from pairsync.streaming.runner import StreamRunner
 
+HANDOVER_AT = datetime(2025, 1, 6, tzinfo=UTC)
+
 
 def _after(spark: SparkSession, data_dir: str, start: Callable[[StreamRunner], StreamingQuery]) -> Warehouse:
     warehouse = Warehouse.temporary(spark, data_dir)
@@ -28,6 +32,14 @@ def stream_ingestion_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.ingestion_totals(_after(spark, data_dir, requests.start_ingestion).read(submission.OUTCOMES))
 
 
+def stream_batch_handover(
+    spark: SparkSession, data_dir: str, cutoff: datetime = HANDOVER_AT, run_at: datetime = RUN_AT
+) -> DataFrame:
+    """Stream both queues up to ``cutoff`` and leave the rest to the batch jobs; the outcome per tenant."""
+    warehouse = Warehouse.temporary(spark, data_dir)
+    return handover.account(warehouse, handover.hand_over(warehouse, cutoff, run_at))
+
+
 def stream_gpc_price_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live match's competitor price, kept current from captures that arrive out of order."""
     return _after(spark, data_dir, captures.start_price_refresh).read(captures.CURRENT_PRICES)

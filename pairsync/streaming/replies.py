@@ -5,7 +5,7 @@ its state for ever, with all replies to one suggestion in one task. Here both ar
 reads back only the hours that its own rows can pair with, which Parquet's statistics find without a scan.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -57,13 +57,15 @@ def _handle(events: DataFrame, transaction: Transaction) -> None:
     )
     if warehouse.has(REPLY_OUTCOMES):
         first, last = _with_hour(events, "event_time").agg(F.min("hour"), F.max("hour")).first()
-        nearby = F.col("hour").between(F.lit(first) - 1, F.lit(last) + 1)
         touched = events.select("suggestion_id").distinct()
-        old_suggestions, old_replies = (
-            warehouse.read(name).where(nearby) for name in (SEEN_SUGGESTIONS, SEEN_REPLIES)
-        )
-        suggestions = suggestions.unionByName(old_suggestions.join(touched, "suggestion_id", "left_semi")).distinct()
-        replies = replies.unionByName(old_replies)
+
+        def seen_until(name: str, hour: Column) -> DataFrame:
+            nearby = warehouse.read(name).where(F.col("hour").between(F.lit(first) - 1, hour))
+            return nearby.join(touched, "suggestion_id", "left_semi")
+
+        # Each suggestion that is judged again needs all its replies, and those reach an hour further than it does.
+        suggestions = suggestions.unionByName(seen_until(SEEN_SUGGESTIONS, F.lit(last))).distinct()
+        replies = replies.unionByName(seen_until(SEEN_REPLIES, F.lit(last) + 1))
     transaction.upsert(REPLY_OUTCOMES, reply_outcomes(suggestions, replies), ["suggestion_id"])
 
 

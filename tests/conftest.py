@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pairsync.session import build_session
 
@@ -22,7 +23,20 @@ def spark():
 @pytest.fixture(scope="session")
 def samples():
     """The folder that holds the sample tables at several scales."""
-    return os.environ["TEST_DATA_DIR"]
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR does not name the folder with the samples")
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of every frame that is written during the test, which for a job is all of its work."""
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def noting_plan(writer, rows):
+        plans.append(rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted"))
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", noting_plan)
+    return plans
 
 
 @pytest.fixture

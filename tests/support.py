@@ -20,6 +20,7 @@ from pairsync.sources.warehouse import Warehouse
 
 NOW = datetime(2025, 1, 6, 22, tzinfo=UTC)
 TODAY = NOW.date()
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def arrow_table(name, rows):
@@ -46,6 +47,11 @@ def write_tables(data_dir, **tables):
     return str(data_dir)
 
 
+def write_partitioned(data_dir, name, rows, folders):
+    """A table in a folder per value of some of its columns, as large ones are kept."""
+    pq.write_to_dataset(arrow_table(name, rows), Path(data_dir, f"{name}.parquet"), folders)
+
+
 def new_warehouse(spark, folder, **tables):
     return Warehouse(spark, write_tables(folder / "data", **tables), str(folder / "warehouse"))
 

@@ -6,7 +6,7 @@ import pytest
 
 from pairsync.export.files import AUDIENCES, EXPORT, SEGMENT_EXPORT
 from pairsync.jobs.registry import run_job
-from pairsync.plans.tenants import confirmed_competitors
+from pairsync.plans.tenants import look_up_competitors
 from tests.support import NOW, csv_files, match, new_warehouse, product, rows_of, table, tenant
 
 DAY = "year=2025/month=01/day=06"
@@ -28,7 +28,7 @@ TABLES = {
     "catalog_snapshots": [product("007", segment="../gifts / toys"), product("P2")],
     "product_matches": [
         match(1, base_sku="007", base_custom_attributes='{"colour": "red"}', base_brand="B", base_category="Toys"),
-        match(2),
+        match(2, manager_verified_date=NOW, score=0.5),
         match(3, "plain"),
     ],
 }
@@ -83,6 +83,8 @@ def test_internal_files_add_chosen_columns_once_and_flatten_attributes(exported)
         ("acme", "007", "red"),
         ("acme", "P2", ""),
     }
+    typed = {"active": "true", "score": "0.5", "manager_verified_date": "2025-01-06T22:00:00.000Z"}
+    assert records(lines)[1].items() >= typed.items() and records(lines)[0]["manager_verified_date"] == ""
 
 
 def test_a_rerun_replaces_its_own_day_only(spark, exported):
@@ -107,21 +109,36 @@ def test_exporting_only_segments_leaves_the_full_export_published(exported):
     assert [len(lines) for lines in csv_files(*warehouse.folders(SEGMENT_EXPORT).values()).values()] == [2, 2, 2, 2]
 
 
-def test_bad_settings_fail_only_their_tenant(spark, tmp_path):
-    clashing = tenant("clash", export_config={"external_columns": {"subset": "base_brand"}})
+def test_bad_settings_fail_only_their_tenant_and_any_text_is_a_heading(spark, tmp_path):
+    too_long_for_a_folder = "x" * 300
+    segments = [{"banner": "bad_bad", "segments": [too_long_for_a_folder]}]
+    unwritable = tenant("bad", segment_view=True, base_segments=segments)
+    headings = ["subset", "base_store", "competitor_store", "company_code", 'a "b",\nc']
+    unusual = tenant("odd: one/é", export_config={"external_columns": dict.fromkeys(headings, "base_brand")})
     garbled = tenant("garbled", export_config={"external_columns": ["x"], "additional_columns": 5})
-    matches = [match(1), match(2, "clash"), match(3, "garbled")]
-    warehouse = new_warehouse(spark, tmp_path, tenants=[tenant(), clashing, garbled], product_matches=matches)
+    warehouse = new_warehouse(
+        spark,
+        tmp_path,
+        tenants=[unwritable, unusual, garbled],
+        catalog_snapshots=[product("P2", "bad", segment=too_long_for_a_folder)],
+        product_matches=[match(1, "odd: one/é", base_brand="B"), match(2, "bad"), match(3, "garbled")],
+    )
     result = run_job("match-export", warehouse, NOW)
-    assert (result.status, result.failed_tenants) == ("failed", ("clash",))
-    assert sorted(warehouse.folders(EXPORT)) == [f"company_code={code}/{DAY}" for code in ("acme", "garbled")]
+    assert (result.status, result.failed_tenants) == ("failed", ("bad",))
+    escaped = "odd%3A one%2Fé"
+    assert sorted(warehouse.folders(EXPORT)) == [f"company_code={code}/{DAY}" for code in ("garbled", escaped)]
+    header, row = tenant_files(warehouse, escaped)["audience=external/scope=all/subset=all"]
+    assert (header[-5:], row[-5:]) == (headings, ["B"] * 5)
 
 
-def test_confirmed_competitors_need_an_explicit_mark(spark):
+def test_a_lookup_keeps_confirmed_competitors_and_known_fields(spark):
     banners = [
         {"store_key": key, "display": key.upper(), "is_banner_inactive": mark}
-        for key, mark in (("a", False), ("b", False), ("c", None), ("d", True))
+        for key, mark in (("c", None), ("a", False), ("b", False), ("d", True))
     ]
-    tenants = table(spark, "tenants", [tenant(competitor_banners=banners)])
-    assert rows_of(confirmed_competitors(tenants)) == [("acme", "A"), ("acme", "B")]
-    assert rows_of(confirmed_competitors(tenants, {"display": "B"}, ["source_store"])) == [("acme", "b")]
+    tenants = table(spark, "tenants", [tenant(competitor_banners=banners), tenant("none", competitor_banners=None)])
+    assert rows_of(look_up_competitors(tenants)) == [("acme", 2, "display", "A"), ("acme", 3, "display", "B")]
+    found = look_up_competitors(tenants, {"display": "B"}, ["store_key", "client_specific_store_name", "region"])
+    assert rows_of(found) == [("acme", 3, "client_specific_store_name", None), ("acme", 3, "store_key", "b")]
+    for filters, keys in (({"region": "north"}, []), ({"display": "b"}, []), ({}, ["region"])):
+        assert rows_of(look_up_competitors(tenants, filters, keys)) == []

@@ -3,7 +3,7 @@
 import itertools
 import random
 from datetime import date
-from decimal import Decimal
+from decimal import Decimal, localcontext
 from uuid import NAMESPACE_URL, uuid5
 
 import pyarrow as pa
@@ -62,8 +62,27 @@ def test_number_takes_plain_decimals_only(check):
 
 
 def test_amount_drops_everything_but_digits_and_dots(check):
-    four_fifty = Decimal("4.5")
-    check(numbers.amount, {"$4.50": four_fifty, "-4.5 USD": four_fifty, "1.2.3": None, "call": None, "9" * 50: None})
+    cases = {"$4.50": "4.5", "-04.5 USD": "4.5", "100": "100", "10.": "10", ".50": "0.5", "0.0": "0"}
+    check(numbers.amount, cases | {"9" * 50: "9" * 50} | dict.fromkeys(["1.2.3", "call", ".", None]))
+
+
+def test_products_are_exact_at_any_length(check):
+    draw = random.Random(1)
+
+    def numeral():
+        return ".".join("".join(draw.choices("0123456789", k=draw.choice([1, 3, 12, 30]))) for _ in range(2))
+
+    with localcontext(prec=200):
+        pairs = [(numeral(), numeral()) for _ in range(60)]
+        cases = {pair: f"{(Decimal(pair[0]) * Decimal(pair[1])).normalize():f}" for pair in pairs}
+    cases |= {("0.333333333", "3"): "0.999999999", ("2.5", "400000000000"): "1000000000000", ("0", "5"): "0"}
+    check(lambda *factors: numbers.exact_product(*map(numbers.amount, factors)), cases | {("2", None): None})
+
+
+def test_prices_of_any_length_compare(check):
+    cases = {("0.1", "0.3"): False, ("0.1", "0.3000000000000001"): True, ("5", "9" * 30): True, ("0", "1"): None}
+    cases |= {("0." + "0" * 20 + "1", "0." + "0" * 20 + "4"): True}
+    check(lambda *texts: numbers.exactly(lambda low, high: low * 3 < high, *map(numbers.price, texts)), cases)
 
 
 def test_first_numeral(check):
@@ -80,12 +99,12 @@ def test_cents_or_text(check):
 
 
 # These documents are deliberately broken.
-BROKEN = ['{"a": 1} x', '{"a": 1}]', '{"a": 1}, {}', "{'a': 1}", '{"a": NaN}', '{"a": 1, "a": 2}', "{", "", None]
+BROKEN = ['{"a": 1} x', '{"a": 1}]', '{"a": 1}, {}', "{'a': 1}", '{"a": NaN}', "{", "", None]
 
 
 def test_canonical_json(check):
     cases = {'{"b": [2, 1.0], "a": "1.0"}': '{"a":"1.0","b":[2,1]}', "[1e2, 10.05]": "[100,10.05]", " null ": "null"}
-    check(documents.canonical, cases | dict.fromkeys(BROKEN))
+    check(documents.canonical, cases | dict.fromkeys([*BROKEN, '{"a": 1, "a": 2}']))
 
 
 def test_members_keep_their_order_and_spelling(check):
@@ -96,6 +115,13 @@ def test_members_keep_their_order_and_spelling(check):
     check(as_text, cases | dict.fromkeys([*BROKEN, '[{"a": 1}]', "7", "null"]))
 
 
+def test_of_members_with_the_same_name_the_last_counts(check):
+    repeating = r'{"z": 1, "a": "0", "q\"": "[1]", "n": null, "l": [true], "z": 2}'
+    check(documents.members, {repeating: {"z": "2", "a": "0", 'q"': "[1]", "n": None, "l": "[true]"}})
+    cases = {repeating: r'{"a":"0","l":[true],"n":null,"q\"":"[1]","z":2}', '{"o": {"k": 1, "k": 2}}': '{"o":{"k":2}}'}
+    check(lambda value: F.to_json(documents.parse(value, depth=2)), cases | dict.fromkeys(BROKEN))
+
+
 def test_json_types_are_told_apart(check):
     def member(value):
         return documents.typed_members(value)["a"]

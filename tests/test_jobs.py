@@ -2,6 +2,7 @@
 
 import json
 from datetime import timedelta
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from pairsync.jobs.match_export import EXPORT_LOG
 from pairsync.jobs.registry import run_job
 from pairsync.jobs.review_metrics import METRICS
 from pairsync.jobs.run import JobRun
-from pairsync.queues import read_queue
+from pairsync.plans import tenants
+from pairsync.queues import record_statuses
 from pairsync.sources.schemas import SchemaError
 from pairsync.sources.warehouse import Warehouse
 from tests.support import (
@@ -76,9 +78,9 @@ def test_requests_that_arrive_after_a_run_join_the_queue(spark, tmp_path):
     warehouse = new_warehouse(spark, tmp_path, ingestion_requests=[ingestion_request(1)])
     handled = table(spark, "ingestion_requests", [ingestion_request(1, ingestion_status="completed")])
     with warehouse.transaction() as transaction:
-        transaction.replace("ingestion_requests", handled)
+        record_statuses(transaction, "ingestion_requests", warehouse.read("ingestion_requests"), handled, NOW)
     add_file(warehouse.data_dir, "ingestion_requests", [ingestion_request(2)])
-    queue = read_queue(warehouse.reopened(), "ingestion_requests")
+    queue = warehouse.reopened().read("ingestion_requests")
     assert rows_of(queue, "request_id", "ingestion_status") == [("i1", "completed"), ("i2", "pending")]
 
 
@@ -198,29 +200,36 @@ def test_the_daily_cycle_shares_its_tables_and_resumes_at_the_failed_job(spark,
     assert run_job("daily-cycle", warehouse.reopened(), NOW).version == warehouse.version
 
 
-def test_failing_tenants_are_singled_out():
-    done = []
+@pytest.mark.parametrize("failing", ["cf", "abcd"])
+def test_failing_tenants_are_singled_out_wherever_they_stand(failing):
+    codes, done = list(ascii_lowercase[:24]), []
 
-    def work(codes):
-        if {"c", "f"} & set(codes):
+    def work(group):
+        if set(failing) & set(group):
             raise OSError
-        done.extend(codes)
+        done.extend(group)
 
     job = JobRun(None, NOW)
-    job.for_tenants(list("abcdefg"), work)
-    assert (done, list(job.failed_tenants)) == (list("abdeg"), ["c", "f"])
+    job.for_tenants([codes], work)
+    assert (done, list(job.failed_tenants)) == ([code for code in codes if code not in failing], list(failing))
 
 
-def test_a_failure_common_to_all_tenants_is_not_tried_for_each():
-    attempts = []
+def test_a_missing_shared_table_fails_the_job_and_no_tenant(spark, tmp_path):
+    add_file(tmp_path / "data", "tenants", [tenant(tpvr_level=1), tenant("other", tpvr_level=1)])
+    result = run_job("review-metrics", Warehouse(spark, str(tmp_path / "data"), str(tmp_path / "warehouse")), NOW)
+    assert (result.status, result.failed_tenants) == ("failed", ())
 
-    def work(codes):
-        attempts.append(codes)
-        raise OSError
 
-    with pytest.raises(OSError):
-        JobRun(None, NOW).for_tenants([str(number) for number in range(1000)], work)
-    assert len(attempts) < 20
+def test_more_tenants_than_one_pass_takes_are_worked_through_in_groups(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tenants, "TENANTS_PER_PASS", 2)
+    warehouse = new_warehouse(
+        spark,
+        tmp_path,
+        tenants=[tenant(code, tpvr_level=1, reports_available=["tpvr"]) for code in "abcde"],
+        product_matches=[match(number, code, **AUTO_VERIFIED) for number, code in enumerate("abcde")],
+    )
+    run("review-metrics", warehouse)
+    assert (warehouse.version, warehouse.read(METRICS).count()) == (3, 5)
 
 
 def test_the_command_line_reports_success_and_failure(spark, tmp_path, capsys, monkeypatch):

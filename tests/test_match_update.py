@@ -151,6 +151,28 @@ def test_the_same_outcomes_are_not_audited_twice(spark, tmp_path, drained):
     assert warehouse.read("match_audit").count() == 7
 
 
+def test_blank_feed_values_fall_back_for_deriving_and_the_place_of_an_unknown_key_matters(spark, tmp_path):
+    stored = {"comp_brand": "Own", "base_brandtype": "EB", "comp_size": "2", "comp_pack_size": "3"}
+    keys = ["comp_brand", "comp_size", "comp_pack_size"]
+    tables = TABLES | {
+        "product_matches": [match(number, **stored) for number in (1, 2, 3)],
+        "pricing_feed": [crawl(1, brand="", size="", pack_size=""), crawl(2), crawl(3, brand="Own", pack_size="4")],
+        "update_requests": [
+            *(update_request(number, number, keys, "pricing_parquet") for number in (1, 2, 3)),
+            update_request(4, 1, ["colour", "comp_price"]),
+            update_request(5, 1, ["comp_price", "colour"]),
+        ],
+    }
+    judged = by_key(Drain(new_warehouse(spark, tmp_path, **tables)).outcomes(), "process_id")
+    derived = [{name: value for name, value in judged[at]["written"] if name not in keys} for at in (1, 2, 3)]
+    assert derived == [
+        {"comp_brandtype": "PL", "comp_total_size": "6", "normalized_comp_total_size": "3"},
+        {"comp_brandtype": "EB"},
+        {"comp_brandtype": "PL", "comp_total_size": "1", "normalized_comp_total_size": "4"},
+    ]
+    assert [judged[at]["status"] for at in (4, 5)] == [rules.GPC_ERROR, rules.GPC_INVALID_KEY]
+
+
 def test_a_limited_claim_takes_the_oldest_processes_of_its_type(spark, tmp_path):
     claimed = Drain(new_warehouse(spark, tmp_path, **TABLES), process_type="gpc", max_processes=5).processes
     assert rows_of(claimed, "process_id") == [(1,), (2,), (3,), (4,), (7,)]

@@ -5,10 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.awkward_tables import awkward_tables
-from tests.support import all_queries, assert_matches_sql, write_tables
+from tests.support import UNSCALABLE_STEPS, all_queries, assert_matches_sql, write_tables
 
 STATEMENTS = dict(all_queries())
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.fixture(scope="module")

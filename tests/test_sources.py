@@ -51,17 +51,26 @@ def test_ragged_files_each_have_their_own_heading_first(spark, tmp_path):
         ("one", 2, ["a", "A"], ["x,y", None]),
         ("one", None, ["a", "A"], ["first", "\tz"]),
         ("two", 1, ["b", "c"], ["1", "2"]),
-        ("three", 1, ["d", "e", "f"], ["1", '"', "3"]),
+        ("three", 1, ["d", "e", "f"], ["1\r\n", '"', "\\ é\0"]),
     ]
     frame = spark.createDataFrame(rows, "file string, id int, headings array<string>, cells array<string>")
     write_ragged_csv(frame, f"{tmp_path}/out", ["file"], "id")
     assert csv_files(f"{tmp_path}/out") == {
         "file=one": [["a", "A"], ["first", "\tz"], ["x,y", ""]],
         "file=two": [["b", "c"], ["1", "2"]],
-        "file=three": [["d", "e", "f"], ["1", '"', "3"]],
+        "file=three": [["d", "e", "f"], ["1\r\n", '"', "\\ é\0"]],
     }
 
 
+def test_a_large_set_goes_to_several_files_that_each_have_the_heading(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pairsync.sources.csv_files.ROWS_PER_FILE", 100)
+    rows = spark.range(500).selectExpr("'big' AS file", "id", "array('id') AS headings", "array(string(id)) AS cells")
+    write_ragged_csv(rows, f"{tmp_path}/out", ["file"], "id")
+    files = [path.read_text().split() for path in tmp_path.glob("out/file=big/*.csv")]
+    assert all(lines[0] == "id" and len(lines) <= 100 for lines in files)
+    assert sorted(int(line) for lines in files for line in lines[1:]) == list(range(500))
+
+
 def fake_session(master, **conf):
     return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 
