@@ -97,7 +97,7 @@ def _derived_writes(stored: Column, copies: Column, step: Column) -> Column:
     verdict = derived.classify_brand(
         refreshed("comp_brand"),
         stored["comp_source_store"],
-        F.when(F.map_contains_key(copies, "comp_brand"), step["offered_brand_type"]).otherwise(stored[LISTED_TYPE]),
+        F.when(copies["comp_brand"] != "", step["offered_brand_type"]).otherwise(stored[LISTED_TYPE]),
         stored["base_brandtype"],
         step["copy_brand_type"],
     )

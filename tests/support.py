@@ -47,9 +47,9 @@ def write_tables(data_dir, **tables):
     return str(data_dir)
 
 
-def write_partitioned(data_dir, name, rows, folders):
+def write_partitioned(spark, data_dir, name, rows, folders):
     """A table in a folder per value of some of its columns, as large ones are kept."""
-    pq.write_to_dataset(arrow_table(name, rows), Path(data_dir, f"{name}.parquet"), folders)
+    table(spark, name, rows).coalesce(1).write.partitionBy(folders).parquet(f"{data_dir}/{name}.parquet")
 
 
 def new_warehouse(spark, folder, **tables):

@@ -113,8 +113,9 @@ def test_only_the_folders_of_the_needed_days_are_scanned(spark, tmp_path, writte
     add_file(data, "product_matches", [match(1)])
     add_file(data, "ingestion_requests", [ingestion_request(1)])
     add_file(data, "ingest_replies", [])
-    write_partitioned(data, "catalog_snapshots", [product("P1", capture_date=day) for day in days], ["capture_date"])
-    write_partitioned(data, "match_suggestions", [suggestion(day.day, day) for day in days], ["load_date"])
+    captures = [product("P1", capture_date=day) for day in days]
+    write_partitioned(spark, data, "catalog_snapshots", captures, ["capture_date"])
+    write_partitioned(spark, data, "match_suggestions", [suggestion(day.day, day) for day in days], ["load_date"])
     run(job, Warehouse(spark, str(data), str(tmp_path / "warehouse")))
 
     scans = re.findall(r"\) Scan parquet.*?ReadSchema", "".join(written_plans), re.DOTALL)
