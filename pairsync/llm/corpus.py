@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsync.operators.joins import lookup
+from pairsync.session import setting
 from pairsync.sources.scratch import scratch_path, scratch_scope
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -64,12 +65,9 @@ def store(rows: DataFrame, path: str | None = None, **options: str) -> DataFrame
     JVM next collects garbage. Local disk then has to hold the largest step of an operator, not the sum of its steps.
     """
     spark = rows.sparkSession
-    path, before = path or scratch_path(spark), spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    path = path or scratch_path(spark)
+    with setting(spark, _FREE_SHUFFLE_FILES, "true"):
         rows.write.options(**options).parquet(path)
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -15,6 +15,9 @@ from pairsync.llm.corpus import whole_text
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
+LETTERLESS_WORD = r"\s[^\s\p{L}]++(?!\S)"
+ELLIPSIS_AT_LINE_END = r"[.…](?<=\.\.\.|…)[^\S\n]*+(?:\n|\z)"
+BULLETS = "-*•‣◦"
 
 # Common function words by language.
 STOP_WORDS = {
@@ -121,11 +124,11 @@ def _counts(text: Column) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
             "n_stop_words": F.size(F.filter(words, lambda word: word.isin(stop_words))),
-            "n_letterless_words": F.regexp_count(F.concat(F.lit(" "), text), F.lit(r"\s[^\s\p{L}]++(?!\S)")),
+            "n_letterless_words": F.regexp_count(F.concat(F.lit(" "), text), F.lit(LETTERLESS_WORD)),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_lines": F.size(lines),
-            "n_bullet_lines": F.size(F.filter(lines, lambda line: F.left(F.ltrim(line), F.lit(1)).isin(*"-*•‣◦"))),
-            "n_ellipsis_lines": F.regexp_count(text, F.lit(r"[.…](?<=\.\.\.|…)[^\S\n]*+(?:\n|\z)")),
+            "n_bullet_lines": F.size(F.filter(lines, lambda line: F.left(F.ltrim(line), F.lit(1)).isin(*BULLETS))),
+            "n_ellipsis_lines": F.regexp_count(text, F.lit(ELLIPSIS_AT_LINE_END)),
         }
         return record(**{name: value.cast("long") for name, value in counts.items()})
 

@@ -22,7 +22,7 @@ def segment(text, scores):
 def assert_counts(counted, rows, pieces):
     scores = {bytes([byte]): min(pieces.values()) - 10 for byte in range(256)}
     scores |= {piece.encode(): score for piece, score in pieces.items()}
-    found = sorted(counted.selectExpr("nvl(doc_id, -1)", "n_bytes", "n_tokens", "best_score", "log_likelihood").collect())
+    found = sorted(counted.drop("n_pretokens").fillna(-1, "doc_id").collect())
     wanted = sorted((-1 if row[0] is None else row[0], *segment(row[1], scores)) for row in rows)
     assert np.array(found) == pytest.approx(np.array(wanted), rel=1e-9)
 
