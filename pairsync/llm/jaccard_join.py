@@ -27,6 +27,7 @@ WIDTH = 5
 THRESHOLD = 0.8
 
 _LEADERS_PER_TOKEN = 3
+_LINK = ["node", "other_node"]
 
 
 def near_duplicate_classes(
@@ -46,6 +47,27 @@ def near_duplicate_classes(
     )
 
 
+def similar_pairs(
+    documents: DataFrame, width: int = WIDTH, threshold: float = THRESHOLD
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets, and which documents have each set; odd rows as in ``near_duplicate_classes``.
+
+    The first table has ``set_id``, ``other_set_id`` and ``similarity``, once per pair. The second gives each ``doc_id``
+    its ``set_id``, unless too many of its shingles are its own for any link. As a class of n different texts can have
+    n * (n - 1) / 2 links, this is for looking into a corpus; deduplicating one needs only the classes.
+    """
+    similarity = _checked(width, threshold)
+    profiles = ordered_shingle_sets(documents, width, similarity)
+    sets = store(_distinct_sets(profiles, similarity))
+    entries = _prefix_entries(sets, similarity)
+    met = lookup(entries, _as_other(entries, "token"), ["token"], "inner").where("group <= other_group")
+    group_pairs = met.where(_passes_filters(similarity)).select("group", "other_group").distinct()
+    links = _verify(group_pairs, sets, "group", "group", similarity).where("group < other_group OR node < other_node")
+    pairs = links.select("node", "other_node", _overlap() / (F.col("size") + F.col("other_size") - _overlap()))
+    members = lookup(profiles, sets.select("content", "node"), ["content"]).selectExpr("key.doc_id", "node AS set_id")
+    return pairs.toDF("set_id", "other_set_id", "similarity"), members
+
+
 def drop_near_duplicates(documents: DataFrame, width: int = WIDTH, threshold: float = THRESHOLD) -> DataFrame:
     """One unchanged row of each class: that with the smallest ``doc_id``, nulls last, then by the hash of the text.
 
@@ -64,24 +86,29 @@ def drop_near_duplicates(documents: DataFrame, width: int = WIDTH, threshold: fl
     return kept.select("row.*")
 
 
-def _classify(documents: DataFrame, width: int, threshold: float, segment_bytes: int) -> DataFrame:
-    """Each document's ``key`` and ``size``, the key ``first`` that leads its class, and ``component_size``."""
+def _checked(width: int, threshold: float) -> Fraction:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles have at least one word, and the threshold is above 0 and at most 1")
-    similarity = Fraction(threshold).limit_denominator(10**6)
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _classify(documents: DataFrame, width: int, threshold: float, segment_bytes: int) -> DataFrame:
+    """Each document's ``key`` and ``size``, the key ``first`` that leads its class, and ``component_size``."""
+    similarity = _checked(width, threshold)
     profiles = ordered_shingle_sets(documents, width, similarity, segment_bytes)
-    viable = profiles.where(F.col("content").isNotNull())
-    sets = store(_distinct_sets(viable, similarity))
+    sets = store(_distinct_sets(profiles, similarity))
     placed = _with_components(sets.drop("shared"), _join(sets, similarity))
     classes = placed.groupBy("component").agg(F.min("first").alias("first"), F.sum("copies").alias("component_size"))
     classes = lookup(placed.select("content", "component"), classes, ["component"])
-    linked = lookup(viable, classes, ["content"]).selectExpr("key", "size", "first.key AS first", "component_size")
-    return linked.union(profiles.where(F.col("content").isNull()).selectExpr("key", "size", "key", "1L"))
+    linked = lookup(profiles.where("content IS NOT NULL"), classes, ["content"])
+    alone = profiles.where("content IS NULL").selectExpr("key", "size", "key", "1L")
+    return linked.selectExpr("key", "size", "first.key AS first", "component_size").union(alone)
 
 
 def _distinct_sets(profiles: DataFrame, similarity: Fraction) -> DataFrame:
     """Equal sets take part in the join once, as a ``node`` with the number of their first row."""
-    sets = profiles.groupBy("content", "size").agg(
+    equal = profiles.where("content IS NOT NULL").groupBy("content", "size")
+    sets = equal.agg(
         F.min("row").alias("node"),
         F.first("shared").alias("shared"),
         F.count("*").alias("copies"),
@@ -104,23 +131,28 @@ def _with_components(sets: DataFrame, components: DataFrame) -> DataFrame:
     return placed.withColumn("part", F.struct("group", "component"))
 
 
-def _join(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """The connected components of distinct sets."""
+def _prefix_entries(sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """A row per ``group`` and ``token`` of its prefix, with its number of ``members`` and the first as ``node``."""
     groups = sets.groupBy("group", "size", F.size("shared").alias("n_shared"), _prefix(similarity).alias("prefix"))
     groups = groups.agg(F.count("*").alias("members"), F.min("node").alias("node"))
     entries = groups.select("*", F.posexplode("prefix").alias("position", "token"))
-    entries = store(entries.selectExpr("token", "group", "node", "members", "size", "n_shared - position AS reach"))
+    return store(entries.selectExpr("token", "group", "node", "members", "size", "n_shared - position AS reach"))
+
+
+def _join(sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """The connected components of distinct sets."""
+    entries = _prefix_entries(sets, similarity)
     # There are a few links per set, and the fewer tasks hold them, the fewer passes their components take.
     tasks = _LEADERS_PER_TOKEN * sets.count() // TASK_CAPACITY + 1
 
-    led = _verify(_leader_pairs(entries, similarity), sets, "group", "node", similarity)
+    led = _verify(_leader_pairs(entries, similarity), sets, "group", "node", similarity).select(_LINK)
     components = connected_components(led.repartition(tasks))
 
     placed = _with_components(sets, components)
     remaining = store(_pairs_across_components(entries, placed, similarity))
     if remaining.isEmpty():
         return components
-    links = components.union(_verify(remaining, placed, "part", "part", similarity))
+    links = components.union(_verify(remaining, placed, "part", "part", similarity).select(_LINK))
     return connected_components(links.repartition(tasks))
 
 
@@ -178,5 +210,8 @@ def _verify(pairs: DataFrame, sets: DataFrame, unit: str, other_unit: str, simil
     expanded = lookup(members, pairs.withColumnRenamed(f"other_{other_unit}", "partner"), [unit], "inner")
     others = _as_other(others).withColumn("name", F.col(f"other_{other_unit}"))
     both = lookup(expanded, others, {"name": "partner"}, "inner")
-    overlap = F.size(F.array_intersect("shared", "other_shared"))
-    return both.where(bind(overlap, lambda found: _may_link(similarity, found))).select("node", "other_node")
+    return both.where(bind(_overlap(), lambda overlap: _may_link(similarity, overlap)))
+
+
+def _overlap() -> Column:
+    return F.size(F.array_intersect("shared", "other_shared"))

@@ -1,10 +1,11 @@
 import random
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 
 from pairsync.llm import jaccard_join
-from pairsync.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
+from pairsync.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes, similar_pairs
 from pairsync.llm.queries import near_duplicate_report
 from tests.llm import brute_force
 from tests.llm.support import assert_same_rows, frame, odd_documents, prose, sample_rows, write_corpus
@@ -39,6 +40,17 @@ def test_tangled_classes_in_many_segments_equal_brute_force(spark, width, percen
     assert_same_rows(classes, brute_force.jaccard_classes(rows, width, percent))
 
 
+def test_all_pairs_of_different_sets_equal_brute_force(spark):
+    chance = random.Random(10)
+    texts = [" ".join(chance.sample("abcdefghij", chance.randint(3, 9)) + [f"own{at}"] * (at % 2)) for at in range(300)]
+    pairs, members = similar_pairs(frame(spark, enumerate(texts)), width=1, threshold=0.75)
+    words = {set_id: frozenset(texts[doc_id].split()) for doc_id, set_id in members.collect()}
+    found = [({words[one], words[other]}, similarity) for one, other, similarity in pairs.collect()]
+    every = combinations({frozenset(text.split()) for text in texts}, 2)
+    wanted = [({a, b}, len(a & b) / len(a | b)) for a, b in every if 4 * len(a & b) >= 3 * len(a | b)]
+    assert len(found) == len(wanted) > 100 and all(pair in found for pair in wanted)
+
+
 def test_a_large_class_takes_a_linear_number_of_verifications(spark, monkeypatch):
     verified, verify = [], jaccard_join._verify
 
