@@ -1,5 +1,7 @@
 """Following the captures of the global catalog and of tenants' catalogs, in whatever order they arrive."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,6 +10,7 @@ from pairsync.functions.matches import is_home_store, is_live
 from pairsync.functions.text import is_marker
 from pairsync.operators.joins import broadcast_if_small, lookup
 from pairsync.refresh import gpc
+from pairsync.sources.storage import Storage
 from pairsync.sources.warehouse import Transaction
 from pairsync.streaming.runner import StreamRunner
 from pairsync.streaming.store_folders import STORE_FOLDER, in_folders_of, with_store_folder
@@ -31,7 +34,8 @@ def start_price_refresh(runner: StreamRunner) -> StreamingQuery:
 
     def list_matches() -> None:
         matches = warehouse.read("product_matches")
-        edition = warehouse.edition("product_matches")
+        changed_at = Storage(warehouse.spark, f"{warehouse.data_dir}/product_matches.parquet").modified_at()
+        edition = sha256(repr((changed_at, sorted(matches.inputFiles()))).encode()).hexdigest()
         if edition != warehouse.mark(_MATCHES_BY_STORE):
             live = with_store_folder(matches.where(is_live()).select(_LISTED), "comp_source_store")
             with warehouse.transaction() as transaction:
