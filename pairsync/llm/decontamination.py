@@ -41,7 +41,8 @@ def measure_contamination(
     """Per indexed document ``doc_id``, ``n_words``, ``n_hit``, ``items`` and ``near_items``.
 
     ``n_hit`` counts the words inside exact matches and ``items`` lists whose they are. ``near_items`` have only
-    proximity matches. A null or empty text has no words. Repeated rows each get their result.
+    proximity matches. A null or empty text has no words, and a long one is indexed whole. Repeated rows each get their
+    result, an empty table gives none, an empty benchmark hits nothing, and other columns are ignored.
     """
     before = Window.partitionBy(*_DOCUMENT).orderBy("first_word").rowsBetween(Window.unboundedPreceding, -1)
     counted_until = F.max(F.when(F.col("exact"), F.col("last_word"))).over(before)

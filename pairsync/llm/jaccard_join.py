@@ -39,7 +39,7 @@ def near_duplicate_classes(
     words, or all its words as one if it has fewer; they are compared by hashes of at least 56 bits. Documents link if
     their Jaccard similarity is at least ``threshold``, and ``component_id`` is the smallest ``doc_id`` that links
     lead to, or null if all are null. A text without words, or a null one, links with nothing. Repeated rows with
-    words link with each other.
+    words link with each other. Long texts count whole, an empty table gives no rows, and other columns are ignored.
     """
     classify = partial(_classify, width=width, threshold=threshold, segment_bytes=segment_bytes)
     return store_outcome(documents, classify).select(

@@ -75,8 +75,9 @@ def train_language_model(
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Per document ``doc_id``, the likeliest language ``lang_pred`` and its posterior probability ``score``.
 
-    Only the text is looked at. If it is null or has no letter, or the model knows no language, the result is ``und``
-    with score 0. Of equally likely languages the first by name wins. Repeated rows each get their result.
+    Only the text is looked at, and all of it. If it is null or has no letter, or the model knows no language, the
+    result is ``und`` with score 0. Of equally likely languages the first by name wins. Repeated rows each get their
+    result, and an empty table gives none.
     """
     names = np.array([*model.languages, UNDETERMINED])
     log_priors, max_order, bucket_bits = model.log_priors, model.max_order, model.bucket_bits

@@ -38,7 +38,8 @@ def scan_licenses(
     ``phrases`` lists the ``word`` (from 0) and ``label`` of each place where a base phrase starts. ``matches`` lists
     the ``block`` (from 0), ``label`` and ``containment`` of each pair of a block and a template that reaches the
     threshold; a block may match several. A template of under two words matches nothing. A null or empty text has no
-    words and empty lists. Repeated rows each get their result.
+    words and empty lists, and a long one is scanned whole. Repeated rows each get their result, an empty table gives
+    none, and other columns are ignored.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -66,7 +67,8 @@ def _phrases(words: Column) -> Column:
 
 def _tokens(rows: DataFrame, *keys: str) -> DataFrame:
     words = rows.select(*keys, lower_words(F.col("text")).alias("words"))
-    placed = words.select(*keys, "words", F.posexplode("words").alias("at", "word"))
+    # For a plain explode, Spark would split each text once more to see whether it has words.
+    placed = words.select(*keys, "words", F.posexplode_outer("words").alias("at", "word"))
     return placed.where("at > 0").select(*keys, F.expr("concat(words[at - 1], ' ', word) AS token"))
 
 

@@ -99,7 +99,7 @@ def draw_copies(
 
     A rate below 1 is the probability of one copy; a greater one adds whole copies. The draw is a hash of ``doc_id``,
     the cell, ``n_tokens`` and the seed, so it is the same in every run and for repeated rows. A row without tokens
-    has rate 0. The two columns replace any of the same names.
+    has rate 0. The two columns replace any of the same names. An empty table has no cells and gives no rows.
     """
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", _cell(margins), "n_tokens"), 11) / 2**53
     placed = documents.select(F.struct("*").alias("row"), _cell(margins), chance.alias("chance"))

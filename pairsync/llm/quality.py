@@ -59,8 +59,9 @@ DEFAULT_RULES = (
 def assess_quality(documents: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """Per document ``doc_id``, its counts, the metrics of the ``failed_rules``, ``base_failed`` and ``kept``.
 
-    A null or empty text has no words and so fails. With a null or absent ``lang`` every rule applies. Repeated rows
-    are each judged, and other columns are ignored.
+    A null or empty text has no words and so fails, and a long one is measured whole. A value exactly at a bound
+    passes. With a null or absent ``lang`` every rule applies. Repeated rows are each judged, an empty table gives no
+    rows, and other columns are ignored.
     """
     return documents.select("doc_id", _assessment(documents, rules))
 

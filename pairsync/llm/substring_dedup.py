@@ -40,7 +40,8 @@ def remove_repeats(
 
     A byte of a text's UTF-8 is removed if it lies in ``min_length`` bytes that also start anywhere else, in the same
     document or another. Occurrences may overlap, all of them go, and a cut may fall within a character. A null text
-    is empty. Repeated rows are separate documents, so they repeat each other.
+    is empty, and a long one is searched whole. Repeated rows are separate documents, so they repeat each other. An
+    empty table gives no rows, and other columns are ignored.
     """
     if min_length < 1:
         raise ValueError("min_length must be positive")

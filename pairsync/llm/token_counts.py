@@ -48,7 +48,8 @@ def count_tokens(documents: DataFrame, piece_scores: Mapping[str, float]) -> Dat
 
     ``n_tokens`` and ``best_score`` describe the best segmentation, and of equally good ones the shortest.
     ``log_likelihood`` sums over all segmentations. A space is put before each text, and bytes that no piece covers
-    are a token each. A null or empty text gives zeros. Repeated rows each get their result.
+    are a token each. A null or empty text gives zeros, and a long one is counted whole. Repeated rows each get their
+    result, an empty table gives none, and other columns are ignored.
     """
     vocabulary = documents.sparkSession.sparkContext.broadcast(vars(_Vocabulary.of(piece_scores)))
 

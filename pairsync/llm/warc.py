@@ -96,7 +96,8 @@ def write_warc(pages: DataFrame, path: str, captured_at: datetime | None = None,
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id (nulls last, then by
     URL) is a response, and the others are revisits of it. So are repeats of that very row. A null ``html`` is an
-    empty payload, a null ``url`` is ``about:blank``, and a null id is left out of the record.
+    empty payload, a null ``url`` is ``about:blank``, and a null id is left out of the record. Long pages are written
+    whole, an empty table gives no record, and other columns are ignored.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
