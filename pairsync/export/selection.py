@@ -76,7 +76,8 @@ def exported_matches(matches: DataFrame, settings: DataFrame, catalog: DataFrame
     chosen = exported_pairs(matches, settings, catalog).drop(*PAIR)
     checks = _row_checks()
     plausible = matches.where(checks["not_found"] & checks["deleted"] & checks["match_type"])
-    return plausible.join(chosen, "match_id").join(settings, "company_code")
+    # Hashing the narrow side spares sorting the wide rows.
+    return plausible.join(chosen.hint("shuffle_hash"), "match_id").join(settings, "company_code")
 
 
 def dropped_matches(matches: DataFrame, settings: DataFrame, catalog: DataFrame) -> DataFrame:
