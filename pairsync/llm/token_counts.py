@@ -9,6 +9,8 @@ occurrences. Batches are independent, so nothing is shuffled.
 import os
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
+from math import exp, inf, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,8 @@ DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 _BATCH_BYTES = 2**22
 # How much less a byte that no piece covers scores than the worst piece, as in SentencePiece.
 _FALLBACK_PENALTY = 10
+# With fewer pre-tokens left, the array calls for one level cost more than following each byte by byte.
+_MIN_LEVEL_WIDTH = 8
 
 
 def read_piece_scores(model_path: str | None = None) -> dict[str, float]:
@@ -101,6 +105,11 @@ class _Vocabulary:
         found = np.minimum(np.searchsorted(self.edges, wanted), len(self.edges) - 1)
         return np.where(self.edges[found] == wanted, found + 1, 0)
 
+    @cached_property
+    def steps(self) -> dict[int, tuple[int, float]]:
+        """The state that each edge leads to, and its score."""
+        return dict(zip(self.edges.tolist(), enumerate(self.scores[1:].tolist(), 1)))
+
 
 def _pretokenize(texts: pa.Array, pieces: _Vocabulary) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The pre-tokens of all texts, and how many each has.
@@ -122,14 +131,15 @@ def _score_in_trie(pretokens: pa.Array, pieces: _Vocabulary) -> np.ndarray:
     """Three rows with each pre-token's token count, best score and log-likelihood.
 
     The trie grows a level at a time. A node has a list of *open* pieces: those that began at it or at an ancestor
-    and match the bytes since, each with the forward values of the node where it began.
+    and match the bytes since, each with the forward values of the node where it began. The last few branches can be
+    as long as a text, for instance one of a single repeated letter, and are followed to their ends one by one.
     """
     data, offsets = flat_bytes(pretokens)
     terminals = np.zeros((3, len(pretokens)))
     growing, node_of = np.arange(len(pretokens)), np.zeros(len(pretokens), np.int64)
     open_offsets, open_states, open_values = np.array([0, 1]), np.zeros(1, np.int64), np.zeros((3, 1))
     depth = 0
-    while len(growing):
+    while len(growing) >= _MIN_LEVEL_WIDTH:
         nodes, node_of = np.unique(256 * node_of + data[offsets[growing] + depth], return_inverse=True)
         parents, letters = np.divmod(nodes, 256)
         inherited = np.diff(open_offsets)[parents]
@@ -147,9 +157,32 @@ def _score_in_trie(pretokens: pa.Array, pieces: _Vocabulary) -> np.ndarray:
         ends = offsets[growing] + depth == offsets[growing + 1]
         terminals[:, growing[ends]] = forward[:, node_of[ends]]
         growing, node_of = growing[~ends], node_of[~ends]
+
+    for pretoken, node in zip(growing, node_of):
+        own = slice(open_offsets[node], open_offsets[node + 1])
+        opened = list(zip(open_states[own].tolist(), open_values[:, own].T.tolist()))
+        terminals[:, pretoken] = _follow_branch(data[offsets[pretoken] + depth : offsets[pretoken + 1]], opened, pieces)
     return terminals
 
 
+def _follow_branch(letters: np.ndarray, opened: list[tuple[int, list[float]]], pieces: _Vocabulary) -> list[float]:
+    """The forward values after ``letters``, from a node whose open pieces begin with the empty one."""
+    steps = pieces.steps
+    for letter in letters.tobytes():
+        fewest, winning, summed, going_on = inf, -inf, -inf, []
+        for state, before in opened:
+            state, score = steps.get(256 * state + letter, (0, -inf))
+            if state:
+                going_on.append((state, before))
+            if score > -inf:
+                tokens, best, total = before[0] + 1, before[1] + score, before[2] + score
+                if best > winning or (best == winning and tokens < fewest):
+                    fewest, winning = tokens, best
+                summed = max(summed, total) + log1p(exp(-abs(summed - total)))
+        opened = [(0, [fewest, winning, summed]), *going_on]
+    return opened[0][1]
+
+
 def _forward_values(before: np.ndarray, scores: np.ndarray, owners: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Each node's token count, best score and log-likelihood, from those ``before`` the pieces that end at it."""
     tokens, best, total = before

@@ -39,6 +39,13 @@ def test_ties_go_to_the_fewest_tokens_and_unknown_bytes_count_singly(spark):
     assert_counts(count_tokens(frame(spark, rows), pieces), rows, pieces)
 
 
+def test_long_runs_count_alike_in_wide_and_narrow_parts_of_the_trie(spark):
+    pieces = {"a": -1.0, "b": -2.0, " ": -1.0, "aa": -2.0, "ab": -2.0, "bab": -4.0, "bb": -3.0, "aaaba": -5.0}
+    stem = "".join(random.Random(4).choices("aab", k=3000))
+    rows = [(at, stem[: 100 * at] + "ab"[at % 2] * at) for at in range(30)]
+    assert_counts(count_tokens(frame(spark, rows).coalesce(1), pieces), rows, pieces)
+
+
 def test_ranked_pieces_become_a_distribution():
     scores = read_piece_scores()
     assert np.exp(list(scores.values())).sum() == pytest.approx(1) and scores[" the"] > scores[" theory"]
