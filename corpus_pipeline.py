@@ -4,15 +4,21 @@ Each stage takes the session, the documents that the stage before it kept, and t
 last return the columns that they were given, extra ones included. Each gives an empty table for an empty table.
 """
 
+import argparse
+import json
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pairsync.llm.corpus import store
+from pairsync.llm.corpus import store_once
 from pairsync.llm.decontamination import drop_contaminated
 from pairsync.llm.jaccard_join import drop_near_duplicates
 from pairsync.llm.mixing import draw_copies, rake, with_topic_and_length
 from pairsync.llm.quality import keep_good_documents
 from pairsync.llm.queries import read_corpus_table
 from pairsync.llm.secret_scan import redact_secrets
+from pairsync.session import build_session
+from pairsync.sources.scratch import scratch_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +59,36 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each one's result is stored before the next one reads it."""
+def write_stages(spark: SparkSession, sf_dir: str, output_dir: str) -> Iterator[tuple[str, str]]:
+    """Apply the stages to the table ``documents``, giving each one's name and Parquet folder as soon as it is done.
+
+    Stages that have finished in ``output_dir`` are not run again. So a run that failed resumes where it stopped, and
+    new input needs a new folder.
+    """
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    for name, stage in STAGES:
+        path = store_once(docs, lambda kept: stage(spark, kept, sf_dir), f"{output_dir}/{name}")
+        docs = spark.read.parquet(path)
+        yield name, path
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The last stage's result. It and those before it are stored until the application ends."""
+    *_, (_, path) = write_stages(spark, sf_dir, scratch_path(spark))
+    return spark.read.parquet(path)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Print a line of JSON per stage, with the number of documents that it kept and where they are."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="the folder for the stages' results; name it again to resume")
+    parser.add_argument("--master", help="a Spark master, unless spark-submit sets one")
+    given = parser.parse_args(arguments)
+    spark = build_session(given.master)
+    for name, path in write_stages(spark, given.data, given.output):
+        print(json.dumps({"stage": name, "documents": spark.read.parquet(path).count(), "path": path}), flush=True)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,6 +1,7 @@
 """Identifying documents, joining results back to them, and storing what lies between two steps."""
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 from pairsync.operators.joins import lookup
 from pairsync.session import setting
 from pairsync.sources.scratch import scratch_path, scratch_scope
+from pairsync.sources.storage import Storage
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FINISHED = "/_SUCCESS"
 
 
 def whole_text() -> Column:
@@ -71,8 +74,21 @@ def store(rows: DataFrame, path: str | None = None, **options: str) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def store_outcome(rows: DataFrame, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def store_outcome(rows: DataFrame, steps: Callable[[DataFrame], DataFrame], path: str | None = None) -> DataFrame:
     """Store ``steps(rows)``, and free the tables that the steps stored on the way."""
-    path = scratch_path(rows.sparkSession)
+    path = path or scratch_path(rows.sparkSession)
     with scratch_scope(rows.sparkSession):
         return store(steps(rows), path)
+
+
+def store_once(rows: DataFrame, steps: Callable[[DataFrame], DataFrame], folder: str) -> str:
+    """The path of ``steps(rows)`` below ``folder``. They are run only if no earlier attempt has finished there.
+
+    Each attempt writes to a subfolder of its own, so what a failed one leaves is neither read nor overwritten.
+    """
+    storage = Storage(rows.sparkSession, folder)
+    if finished := storage.glob(f"{storage.root}/*{_FINISHED}"):
+        return finished[0].removesuffix(_FINISHED)
+    path = f"{storage.root}/{uuid4().hex}"
+    store_outcome(rows, steps, path)
+    return path

@@ -1,6 +1,9 @@
 import inspect
+import json
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
+
 import corpus_pipeline
 from pairsync.llm import queries
 from pairsync.llm.corpus import store
@@ -34,6 +37,31 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert 20 < len(mixed) < 60 and rates["books"] > 0.5 > rates["web"]
 
 
+def test_a_second_start_resumes_at_the_stage_that_failed(spark, tmp_path, monkeypatch, capsys):
+    started = []
+
+    def keeping(name, condition):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, stage
+
+    folder = write_corpus(tmp_path / "data", documents=[(at, prose(5, at)) for at in range(10)])
+    arguments, even = ["--data", folder, "--output", str(tmp_path / "output")], keeping("even", "doc_id % 2 = 0")
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda master: spark)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [even, keeping("low", "assert_true(doc_id < 5, 'broken') IS NULL")])
+    with pytest.raises(Exception, match="broken"):
+        corpus_pipeline.main(arguments)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [even, keeping("low", "doc_id < 5")])
+    corpus_pipeline.main(arguments)
+
+    first, again, last = map(json.loads, capsys.readouterr().out.splitlines())
+    assert started == ["even", "low", "low"] and first == again
+    assert (first["documents"], last["documents"]) == (5, 3)
+    assert spark.read.parquet(last["path"]).dtypes == queries.read_corpus_table(spark, folder).dtypes
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     folder = write_corpus(tmp_path)
     reports = [
