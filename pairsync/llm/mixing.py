@@ -87,8 +87,7 @@ def rake(
     stated = (_stated_weight(margin, F.col("cell")[at]) > 0 for at, margin in enumerate(margins) if margin.weights)
     cells = cells.where(all_of(stated)).withColumn("weight", F.col("tokens") * float(budget_share))
     if budget:
-        targets = [_targets(cells, at, margin, budget) for at, margin in enumerate(margins)]
-        cells = _fit(cells, targets, tolerance * budget, max_sweeps)
+        cells = _fit(_with_targets(cells, margins, budget), len(margins), tolerance * budget, max_sweeps)
     return cells.select("cell", "tokens", F.expr("weight / tokens AS rate"))
 
 
@@ -129,27 +128,29 @@ def _stated_weight(margin: Margin, level: Column) -> Column:
     return F.try_element_at(F.map_from_entries(literal_rows(entries, "level: string, weight: double")), level)
 
 
-def _level_sums(cells: DataFrame, at: int, column: str) -> DataFrame:
-    return cells.groupBy(F.col("cell")[at].alias("level")).agg(F.sum(column).alias("sum"))
+def _with_targets(cells: DataFrame, margins: Sequence[Margin], budget: float) -> DataFrame:
+    """Add ``targets``: for each margin, the tokens that all cells with this cell's value should have together."""
+    placed, targets = cells, []
+    for at, margin in enumerate(margins):
+        level, name = F.col("cell")[at], f"share_{at}"
+        share = _stated_weight(margin, F.col("level")) if margin.weights else F.pow("sum", F.lit(margin.exponent))
+        sums = cells.groupBy(level.alias("level")).agg(F.sum("tokens").alias("sum"))
+        shares = sums.select("level", share.alias(name))
+        placed = lookup(placed, shares, {"level": level})
+        targets.append(budget * F.col(name) / F.lit(_total(shares, F.col(name))))
+    return store(placed.select(*cells.columns, F.array(*targets).alias("targets")))
 
 
-def _targets(cells: DataFrame, at: int, margin: Margin, budget: float) -> DataFrame:
-    """The ``target`` number of tokens for each ``level`` of one margin."""
-    share = _stated_weight(margin, F.col("level")) if margin.weights else F.pow("sum", F.lit(margin.exponent))
-    shares = store(_level_sums(cells, at, "tokens").select("level", share.alias("share")))
-    return shares.select("level", (budget * F.col("share") / F.lit(_total(shares, F.col("share")))).alias("target"))
-
-
-def _fit(cells: DataFrame, targets: Sequence[DataFrame], slack: float, max_sweeps: int) -> DataFrame:
+def _fit(cells: DataFrame, n_margins: int, slack: float, max_sweeps: int) -> DataFrame:
     """Scale ``weight`` to each margin in turn. The cells stay distributed, so there may be any number of them."""
     strain = 0.0
     for _ in range(max_sweeps):
         cells = cells.withColumns({"before": F.col("weight"), "strain": F.lit(0.0)})
-        for at, wanted in enumerate(targets):
-            sums = _level_sums(cells, at, "weight").join(wanted, "level")
-            scaled = lookup(cells, sums.selectExpr("level", "target / sum AS factor"), {"level": F.col("cell")[at]})
+        for at in range(n_margins):
+            level = F.col("cell")[at]
+            factors = cells.groupBy(level.alias("level")).agg(F.expr(f"max(targets[{at}]) / sum(weight) AS factor"))
             steps = {"weight": F.expr("weight * factor"), "strain": F.expr("strain + weight * abs(factor - 1)")}
-            cells = store(scaled.withColumns(steps).drop("factor"))
+            cells = store(lookup(cells, factors, {"level": level}).withColumns(steps).drop("factor"))
         moved, strain = (value or 0 for value in cells.selectExpr("sum(abs(weight - before))", "sum(strain)").first())
         if moved <= slack:
             break

@@ -42,6 +42,11 @@ def test_contradicting_margins_end_with_the_last_one_met_and_unlisted_values_lef
     assert "cannot all be met" in caplog.text
 
 
+def test_nothing_is_drawn_if_no_value_has_a_weight(spark):
+    documents, margins = spark.createDataFrame([(1, "a", "x", 100)], SCHEMA), [Margin("source", {"absent": 1})]
+    assert_same_rows(draw_copies(documents, rake(documents, margins), margins).select("rate", "copies"), [(0, 0)])
+
+
 def test_topics_follow_the_keywords(spark):
     texts = ["The COURT read the contract on its server.", "price theory", "nothing special", None]
     described = with_topic_and_length(frame(spark, enumerate(texts))).select("doc_id", "topic", "n_tokens")
