@@ -65,6 +65,7 @@ def test_damage_and_missing_originals_become_rows_with_errors(spark, tmp_path):
         (FIRST[:-8] + b"\0\0\0\0" + FIRST[-4:], "data check"),
         (FIRST[:40], ""),
     ],
+    ids=["no_header", "long_block", "short_block", "block_digest", "payload_digest", "checksum", "cut_member"],
 )
 def test_reading_goes_on_after_a_damaged_record(member, error):
     first, damaged, last = decoded(FIRST + member + LAST)
