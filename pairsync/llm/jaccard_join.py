@@ -68,6 +68,19 @@ def similar_pairs(
     return pairs.toDF("set_id", "other_set_id", "similarity"), members
 
 
+def count_links(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Per document ``doc_id`` and ``n_links``, how many other rows it links with, from the tables of ``similar_pairs``.
+
+    Copies are counted per set, so their pairs are never formed. A text without words, or a null one, has no links.
+    Repeated rows link with each other and each get their count, and empty tables give no rows.
+    """
+    copies = members.dropna(subset="set_id").groupBy("set_id").agg(F.count("*").alias("copies"))
+    directed = pairs.select("set_id", "other_set_id").union(pairs.select("other_set_id", "set_id"))
+    partners = lookup(directed, copies, {"set_id": "other_set_id"}, "inner").select("set_id", "copies")
+    reached = partners.union(copies).groupBy("set_id").agg((F.sum("copies") - 1).alias("n_links"))
+    return lookup(members, reached, ["set_id"]).select("doc_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
 def drop_near_duplicates(documents: DataFrame, width: int = WIDTH, threshold: float = THRESHOLD) -> DataFrame:
     """One unchanged row of each class: that with the smallest ``doc_id``, nulls last, then by the hash of the text.
 

@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 
 from pairsync.llm import jaccard_join
-from pairsync.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes, similar_pairs
+from pairsync.llm.jaccard_join import count_links, drop_near_duplicates, near_duplicate_classes, similar_pairs
 from pairsync.llm.queries import near_duplicate_report
 from tests.llm import brute_force
 from tests.llm.support import assert_same_rows, frame, odd_documents, prose, sample_rows, write_corpus
@@ -51,6 +51,18 @@ def test_all_pairs_of_different_sets_equal_brute_force(spark):
     assert len(found) == len(wanted) > 100 and all(pair in found for pair in wanted)
 
 
+def test_link_counts_equal_brute_force(spark):
+    chance = random.Random(11)
+    texts = [" ".join(chance.sample("abcdefg", chance.randint(3, 7)) + [f"own{at}"] * (at % 2)) for at in range(150)]
+    rows = [*enumerate(texts), *odd_documents()]
+    sets = [frozenset((text or "").split()) for _, text in rows]
+    counts = [sum(4 * len(one & other) >= 3 * len(one | other) for other in sets) - 1 if one else 0 for one in sets]
+    pairs, members = similar_pairs(frame(spark, rows), width=1, threshold=0.75)
+    assert max(counts) > 20
+    assert_same_rows(count_links(pairs, members), [(doc_id, count) for (doc_id, _), count in zip(rows, counts)])
+    assert count_links(pairs.limit(0), members.limit(0)).isEmpty()
+
+
 def test_a_large_class_takes_a_linear_number_of_verifications(spark, monkeypatch):
     verified, verify = [], jaccard_join._verify
 
