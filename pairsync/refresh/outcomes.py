@@ -1,6 +1,7 @@
 """The outcome of each requested listing, and what follows from it for the matches and the queue."""
 
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,17 +21,24 @@ def is_error() -> Column:
     return F.col("status").startswith("Error")
 
 
+@cache
+def _status_and_writes() -> tuple[Column, Column]:
+    """The rules over the columns ``stored`` and ``step``. They are slow to build and the same for every batch."""
+    stored, step = F.col("stored"), F.col("step")
+    return rules.status(stored, step), rules.writes(stored, step)
+
+
 def listing_outcomes(steps: DataFrame) -> DataFrame:
     """Each listing's ``status`` and ``modified``; if modified, the columns ``written`` and their values ``before``.
 
     ``before`` also has the requested columns that were left alone.
     """
-    stored, step = F.col("stored"), F.col("step")
+    status, writes = _status_and_writes()
     shown = F.concat("keys", F.map_keys("written"), F.lit(["comp_brandtype"]))
     return (
-        steps.withColumn("status", rules.status(stored, step))
+        steps.withColumn("status", status)
         .withColumn("modified", F.col("status") == rules.UPDATED)
-        .withColumn("written", F.when(F.col("modified"), rules.writes(stored, step)))
+        .withColumn("written", F.when(F.col("modified"), writes))
         .select(
             WORK,
             *CLAIM_ORDER,
@@ -47,7 +55,7 @@ def listing_outcomes(steps: DataFrame) -> DataFrame:
             "written",
             F.when(
                 F.col("modified"),
-                bind(shown, lambda names: F.map_filter(stored, lambda name, _: F.array_contains(names, name))),
+                bind(shown, lambda names: F.map_filter("stored", lambda name, _: F.array_contains(names, name))),
             ).alias("before"),
         )
     )
