@@ -3,8 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairsync.functions.columns import literal_texts
+from pairsync.llm.bpe import decode_documents, encode_documents
+from pairsync.llm.clustering import cluster_vectors, with_inertia
 from pairsync.llm.corpus import store, type_of
 from pairsync.llm.decontamination import measure_contamination
+from pairsync.llm.importance import Features, resample
 from pairsync.llm.jaccard_join import near_duplicate_classes
 from pairsync.llm.language_id import identify_languages, train_language_model
 from pairsync.llm.license_scan import scan_licenses
@@ -14,6 +18,7 @@ from pairsync.llm.quality import assess_quality
 from pairsync.llm.secret_scan import scan_secrets
 from pairsync.llm.substring_dedup import remove_repeats
 from pairsync.llm.token_counts import count_tokens, read_piece_scores
+from pairsync.llm.vocabularies import ByteLevelBpe
 from pairsync.llm.warc import PAGE_ID_FIELD, read_warc, resolve_revisits, write_warc
 from pairsync.sources.scratch import scratch_path
 
@@ -138,3 +143,26 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens in the default vocabulary."""
     return count_tokens(read_corpus_table(spark, data_dir), read_piece_scores())
+
+
+def cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable vector's cluster among 40 after five rounds, with the inertias and a digest of its centroid."""
+    found = cluster_vectors(read_corpus_table(spark, data_dir, "embeddings"), k=40, dimensions=64, rounds=5, seed=2)
+    centroids = literal_texts(",".join(map(str, centroid)) for centroid in found.centroids)
+    return with_inertia(found.assignments).withColumn("centroid_sha256", F.sha2(F.get(centroids, "cluster"), 256))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each document with the default byte-level vocabulary and decode it again; a digest of either result."""
+    tokenizer = ByteLevelBpe.read()
+    encoded = encode_documents(read_corpus_table(spark, data_dir), tokenizer).select(
+        "doc_id", _count("ids").alias("n_tokens"), F.sha2("packed", 256).alias("ids_sha256"), "ids"
+    )
+    return decode_documents(encoded, tokenizer).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+
+
+def resampling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and its rank if it is among the quarter that is drawn."""
+    documents, target = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    drawn = resample(documents, target, percent=25, min_words=20, seed=7, features=Features(10_000, max_words=2))
+    return drawn.drop("n_words")

@@ -6,7 +6,6 @@ trie, the scores are computed once per node, and the node where a pre-token ends
 occurrences. Batches are independent, so nothing is shuffled.
 """
 
-import os
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
@@ -16,10 +15,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from sentencepiece import SentencePieceProcessor
 
 from pairsync.llm.arrays import bounded_batches, byte_strings, changes, flat_bytes, offsets_of, ranges
 from pairsync.llm.corpus import type_of, whole_text
+from pairsync.llm.vocabularies import vocabulary_path
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 
@@ -36,8 +35,9 @@ def read_piece_scores(model_path: str | None = None) -> dict[str, float]:
     A unigram model states them. A BPE model only ranks its pieces, with whole numbers; they get the probabilities
     of Zipf's law in that order.
     """
-    model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)
-    model = SentencePieceProcessor(model_file=model_path)
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=vocabulary_path(model_path, DEFAULT_MODEL_FILE))
     special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
     ids = [piece for piece in range(len(model)) if not any(test(piece) for test in special)]
     scores = np.array(model.get_score(ids))
