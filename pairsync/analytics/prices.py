@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairsync.functions.columns import record
+from pairsync.functions.columns import bind, record
 from pairsync.functions.matches import is_exact, is_live
-from pairsync.functions.numbers import exactly, positive_number, price
+from pairsync.functions.numbers import mean_price, positive_number, price, rounded_quotient, sign_of_sum
 from pairsync.functions.text import all_filled
 from pairsync.functions.times import epoch_date, utc_date
 from pairsync.operators.asof import as_of_day
@@ -25,7 +25,8 @@ def price_index(matches: DataFrame, current: DataFrame, feed: DataFrame) -> Data
     group = ["company_code", "comp_source_store", "base_category"]
     pairs = matches.where(is_live() & is_exact() & F.col("active")).select(*group, "base_sku", "comp_sku").distinct()
     on_offer = current.where("effective_price > 0")
-    own = on_offer.groupBy("company_code", "sku").agg(F.min("effective_price").alias("ours"))
+    own = on_offer.groupBy("company_code", "sku").agg(F.min("effective_price").cast("string").alias("ours"))
+    own = own.withColumn("ours", price("ours"))
     priced = pricing.with_pricing_row(pairs, feed, price=price("effective_price"))
     both = lookup(priced, own, {"company_code": "company_code", "sku": "base_sku"}, "inner")
     return (
@@ -33,8 +34,8 @@ def price_index(matches: DataFrame, current: DataFrame, feed: DataFrame) -> Data
         .groupBy(group)
         .agg(
             F.count("*").alias("pairs"),
-            F.expr("count_if(coalesce(pricing.price.exact < ours, pricing.price.value < ours)) AS cheaper_pairs"),
-            F.expr("100 * exp(avg(ln(pricing.price.value / double(ours)))) AS price_index"),
+            F.count_if(sign_of_sum((1, "pricing.price"), (-1, "ours")) < 0).alias("cheaper_pairs"),
+            F.expr("100 * exp(avg(ln(pricing.price.value / ours.value))) AS price_index"),
         )
     )
 
@@ -46,9 +47,8 @@ def cheapest_offers(matches: DataFrame, offers: int = OFFERS_PER_PRODUCT) -> Dat
     """
     product, listing = ["company_code", "base_sku", "normalized_comp_uom"], ["comp_source_store", "comp_sku"]
     comparable = is_live() & F.col("active") & F.col("match_type").isin("exact", "equivalent")
-    # Dividing decimals as wide as a price's rounds the exact quotient half up to six places.
-    cost, size = price("comp_price"), price("normalized_comp_total_size")
-    unit_price = exactly(lambda *values: F.round(F.try_divide(*values), 6).cast("double"), cost, size)
+    both = record(cost=price("comp_price"), size=price("normalized_comp_total_size"))
+    unit_price = bind(both, lambda offer: rounded_quotient(offer["cost"], offer["size"], places=6))
     priced = matches.where(comparable & all_filled(*product[1:], *listing)).select(
         *product, *listing, "match_id", unit_price.alias("unit_price")
     )
@@ -84,9 +84,9 @@ def price_outliers(matches: DataFrame) -> DataFrame:
     exact_matches = matches.where(is_live() & is_exact())
     offers = exact_matches.select("match_id", *product, price("comp_price").alias("price")).dropna()
     medians = middle_values(offers.groupBy(*product, "price").count(), product, "price")
-    compared = ("price", "lower_middle", "upper_middle")
-    high = exactly(lambda offer, lower, upper: offer + offer > (lower + upper) * SUSPECT_FACTOR, *compared)
-    low = exactly(lambda offer, lower, upper: (offer + offer) * SUSPECT_FACTOR < lower + upper, *compared)
+    middles = ("lower_middle", "upper_middle")
+    high = sign_of_sum((2, "price"), *((-SUSPECT_FACTOR, middle) for middle in middles)) > 0
+    low = sign_of_sum((2 * SUSPECT_FACTOR, "price"), *((-1, middle) for middle in middles)) < 0
     return (
         lookup(offers, medians.where(F.col("group_size") >= MIN_OFFERS_FOR_MEDIAN), product, "inner")
         .where(high | low)
@@ -94,7 +94,7 @@ def price_outliers(matches: DataFrame) -> DataFrame:
             "match_id",
             *product,
             F.col("price.value").alias("price"),
-            exactly(lambda lower, upper: (lower + upper).cast("double") / 2, *compared[1:]).alias("median_price"),
+            mean_price(*middles).alias("median_price"),
             F.col("group_size").alias("offers"),
             F.when(high, "high").otherwise("low").alias("direction"),
         )

@@ -1,6 +1,8 @@
 """Reading numbers out of free text and writing them back."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,10 +13,6 @@ from pairsync.functions.text import WHITE_SPACE, first_word, trim
 _DIGITS = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _PADDING = f"[{WHITE_SPACE}]*+"
 
-# Leaves spare digits, so that sums and small multiples of prices stay exact.
-_PRICE = "decimal(34,16)"
-_PRICE_DIGITS = r"\+?[0-9]*+(?:\.[0-9]{0,16}+0*+)?"
-
 
 def _read(value: ColumnOrName, pattern: str, data_type: str) -> Column:
     return F.regexp_extract(value, rf"\A{_PADDING}({pattern}){_PADDING}\z", 1).try_cast(data_type)
@@ -31,14 +29,72 @@ def positive_number(value: ColumnOrName, data_type: str = "double") -> Column:
 
 
 def price(text: ColumnOrName) -> Column:
-    """A positive number of any length, else null: its ``value`` as a double and, if a decimal holds it, ``exact``."""
-    value = positive_number(text)
-    return F.when(value.isNotNull(), record(value=value, exact=_read(text, _PRICE_DIGITS, _PRICE)))
+    """A positive number of any length, else null: its ``value`` as a double and its exact ``digits``.
+
+    Prices sort by their exact values, also those that are one and the same double.
+    """
+
+    def described(digits: Column) -> Column:
+        whole_digits = F.length(F.substring_index(digits, ".", 1))
+        return F.when(digits.isNotNull(), record(value=digits.cast("double"), whole_digits=whole_digits, digits=digits))
+
+    return bind(amount(positive_number(text, "string")), described)
+
+
+def sign_of_sum(*terms: tuple[int | Column, ColumnOrName]) -> Column:
+    """The exact sign of a sum of results of ``price``, each times a whole number of up to 16 digits."""
+    factors = [F.lit(factor).cast("long") for factor, _ in terms]
+    texts = [as_column(one)["digits"] for _, one in terms]
+    products = (factor.cast("decimal(16,0)") * _short_decimal(text) for factor, text in zip(factors, texts))
+    return F.coalesce(F.signum(reduce(add, products)).cast("int"), _long_sign(factors, texts))
+
+
+def _short_decimal(digits: Column) -> Column:
+    """Null unless the digits fit a decimal that leaves room for exact multiples and sums."""
+    return F.when(digits.rlike(r"\A[0-9]*+(?:\.[0-9]{0,8})?\z"), digits.try_cast("decimal(16,8)"))
+
+
+def _long_sign(factors: Sequence[Column], texts: Sequence[Column]) -> Column:
+    """Long addition, a column of digits at a time, for prices that are too long for a decimal."""
+
+    def add_column(state: Column, place: Column) -> Column:
+        total = state["carry"]
+        for factor, text in zip(factors, texts):
+            point = F.length(F.substring_index(text, ".", 1))
+            position = point - place + (place < 0).cast("int")
+            digit = F.when(position > 0, F.substr(text, position, F.lit(1)).try_cast("long"))
+            total += factor * F.coalesce(digit, F.lit(0))
+        last_digit = F.pmod(total, 10)
+        carry = F.call_function("div", total - last_digit, F.lit(10))
+        return record(carry=carry, has_digits=state["has_digits"] | (last_digit > 0))
+
+    def sign(state: Column) -> Column:
+        return F.when(state["carry"] < 0, -1).otherwise(((state["carry"] > 0) | state["has_digits"]).cast("int"))
+
+    reach = reduce(add, map(F.length, texts))
+    start = record(carry=F.lit(0).cast("long"), has_digits=F.lit(False))
+    return F.aggregate(F.sequence(-reach, reach), start, add_column, sign)
+
+
+def mean_price(*prices: ColumnOrName) -> Column:
+    """The mean of results of ``price`` as a double. Short prices are added as decimals, so 0.1 and 0.2 give 0.15."""
+    decimals = reduce(add, (_short_decimal(as_column(one)["digits"]) for one in prices))
+    return F.coalesce(decimals.cast("double"), reduce(add, (as_column(one)["value"] for one in prices))) / len(prices)
+
+
+def rounded_quotient(dividend: ColumnOrName, divisor: ColumnOrName, places: int) -> Column:
+    """The exact quotient of two results of ``price``, rounded half up to ``places`` decimals, as a double.
+
+    Doubles tell all but the last place, and an exact comparison settles that. A quotient so large that a double has no
+    such place needs no rounding.
+    """
+    estimate, scale = F.try_divide(as_column(dividend)["value"], as_column(divisor)["value"]), 10**places
 
+    def rounded(units: Column) -> Column:
+        reaches_half = sign_of_sum((2 * scale, dividend), (-2 * units - 1, divisor)) >= 0
+        return (units + reaches_half.cast("int")) / scale
 
-def exactly(formula: Callable[..., Column], *prices: ColumnOrName) -> Column:
-    """A formula over results of ``price``: in decimals, or in doubles if one of them has too many digits for that."""
-    return F.coalesce(*(formula(*(as_column(one)[form] for one in prices)) for form in ("exact", "value")))
+    return F.when(estimate * scale < 2**49, bind(F.floor(estimate * scale), rounded)).otherwise(estimate)
 
 
 def amount(value: ColumnOrName) -> Column:

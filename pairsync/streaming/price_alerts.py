@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pairsync.analytics.prices import crawled_prices
-from pairsync.functions.numbers import exactly
+from pairsync.functions.numbers import sign_of_sum
 from pairsync.operators.joins import lookup
 from pairsync.operators.ordered import with_neighbours
 from pairsync.sources.scratch import materialize
@@ -33,7 +33,9 @@ def start(runner: StreamRunner) -> StreamingQuery:
 
 def alerts(observations: DataFrame, share: Decimal = ALERT_SHARE) -> DataFrame:
     """The observations whose price differs from the one before by at least ``share`` of it."""
-    jumps = observations.where(exactly(lambda old, new: F.abs(new - old) >= old * share, "previous.price", "price"))
+    part, whole = share.as_integer_ratio()
+    rise, fall = (sign_of_sum((whole, "price"), (-whole - change, "previous.price")) for change in (part, -part))
+    jumps = observations.where((rise >= 0) | (fall <= 0))
     return jumps.selectExpr(
         *_OBSERVATION,
         "previous.crawled_at AS previous_at",

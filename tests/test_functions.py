@@ -82,7 +82,27 @@ def test_products_are_exact_at_any_length(check):
 def test_prices_of_any_length_compare(check):
     cases = {("0.1", "0.3"): False, ("0.1", "0.3000000000000001"): True, ("5", "9" * 30): True, ("0", "1"): None}
     cases |= {("0." + "0" * 20 + "1", "0." + "0" * 20 + "4"): True}
-    check(lambda *texts: numbers.exactly(lambda low, high: low * 3 < high, *map(numbers.price, texts)), cases)
+    check(lambda low, high: numbers.sign_of_sum((3, numbers.price(low)), (-1, numbers.price(high))) < 0, cases)
+
+
+def test_the_last_of_very_many_digits_decides_a_comparison_and_a_rounding(check):
+    olds, tiny = ["1.1", "100", "0." + "0" * 30 + "7", "9" * 40 + ".5", "12345678.12345678"], Decimal("1e-45")
+    with localcontext(prec=200):
+        rises = {(old, f"{Decimal(old) * Decimal('1.1') + sign * tiny:f}"): sign for old in olds for sign in (-1, 0, 1)}
+        halves = {
+            (f"{Decimal(size) * Decimal('2.0000015') + sign * tiny:f}", size): 2.000001 if sign < 0 else 2.000002
+            for size in olds
+            for sign in (-1, 0, 1)
+        }
+    rises[("1.1", "1.21000000000000000001")] = 1
+    check(lambda old, new: numbers.sign_of_sum((10, numbers.price(new)), (-11, numbers.price(old))), rises)
+    halves |= {("1", "3"): 0.333333, ("0.3", "0.1"): 3.0, ("1" + "0" * 30, "4"): 2.5e29, ("1", "0"): None}
+    check(lambda *texts: numbers.rounded_quotient(*map(numbers.price, texts), places=6), halves)
+
+
+def test_prices_that_are_the_same_double_sort_by_their_digits(check):
+    cases = {("9." + "9" * 30, "10"): True, ("10", "10." + "0" * 30 + "1"): True, ("010.0", "+10"): False}
+    check(lambda low, high: numbers.price(low) < numbers.price(high), cases)
 
 
 def test_first_numeral(check):
