@@ -17,7 +17,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairsync.functions.columns import bind
+from pairsync.functions.columns import bind, record
 from pairsync.llm.corpus import attach, keyed_rows, store, store_outcome
 from pairsync.llm.shingles import SEGMENT_BYTES, ordered_shingle_sets
 from pairsync.operators.graph import TASK_CAPACITY, connected_components
@@ -60,9 +60,9 @@ def similar_pairs(
     profiles = ordered_shingle_sets(documents, width, similarity)
     sets = store(_distinct_sets(profiles, similarity))
     entries = _prefix_entries(sets, similarity)
-    met = lookup(entries, _as_other(entries, "token"), ["token"], "inner").where("group <= other_group")
-    group_pairs = met.where(_passes_filters(similarity)).select("group", "other_group").distinct()
-    links = _verify(group_pairs, sets, "group", "group", similarity).where("group < other_group OR node < other_node")
+    met = lookup(entries.where(_is_early(similarity)), _as_other(entries, "token"), ["token"], "inner")
+    group_pairs = _passing_groups(met, similarity)
+    links = _verify(group_pairs, sets, "group", "group", similarity).where("group != other_group OR node < other_node")
     pairs = links.select("node", "other_node", _overlap() / (F.col("size") + F.col("other_size") - _overlap()))
     members = lookup(profiles, sets.select("content", "node"), ["content"]).selectExpr("key.doc_id", "node AS set_id")
     return pairs.toDF("set_id", "other_set_id", "similarity"), members
@@ -84,7 +84,8 @@ def count_links(pairs: DataFrame, members: DataFrame) -> DataFrame:
 def drop_near_duplicates(documents: DataFrame, width: int = WIDTH, threshold: float = THRESHOLD) -> DataFrame:
     """One unchanged row of each class: that with the smallest ``doc_id``, nulls last, then by the hash of the text.
 
-    Of rows that agree in both, any one stays. Rows without words are classes of their own, so they all stay.
+    Of rows that agree in both, that whose JSON sorts first stays. Rows without words are classes of their own, so they
+    all stay. Long texts count whole, and an empty table gives no rows.
     """
 
     def verdicts(corpus: DataFrame) -> DataFrame:
@@ -95,7 +96,8 @@ def drop_near_duplicates(documents: DataFrame, width: int = WIDTH, threshold: fl
     kept = attach(rows, judged.where("NOT stays OR count > 1").select("key"), "left_anti")
     repeated = judged.where("stays AND count > 1").select("key")
     if not repeated.isEmpty():
-        kept = kept.union(attach(rows, repeated, "left_semi").dropDuplicates(["key"]))
+        rivals = attach(rows, repeated, "left_semi")
+        kept = kept.union(rivals.groupBy("key").agg(F.min_by("row", F.to_json("row"))))
     return kept.select("row.*")
 
 
@@ -162,9 +164,11 @@ def _join(sets: DataFrame, similarity: Fraction) -> DataFrame:
     components = connected_components(led.repartition(tasks))
 
     placed = _with_components(sets, components)
-    remaining = store(_pairs_across_components(entries, placed, similarity))
-    if remaining.isEmpty():
+    parts = store(placed.select("group", "component", "part").distinct())
+    group_pairs = store(_groups_across_components(entries, parts, similarity))
+    if group_pairs.isEmpty():
         return components
+    remaining = store(_parts_across_components(group_pairs, parts))
     links = components.union(_verify(remaining, placed, "part", "part", similarity).select(_LINK))
     return connected_components(links.repartition(tasks))
 
@@ -203,18 +207,43 @@ def _leader_pairs(entries: DataFrame, similarity: Fraction) -> DataFrame:
     return met.where(_passes_filters(similarity)).select("group", "other_node").distinct()
 
 
-def _pairs_across_components(entries: DataFrame, placed: DataFrame, similarity: Fraction) -> DataFrame:
-    """All pairs of a ``part`` and an ``other_part`` that lie in different components and pass the filters.
+def _is_early(similarity: Fraction) -> Column:
+    """Whether a token lies early enough in a prefix for a link with a set of the same size.
 
-    A token's parts are first summed up per component, so that those of one component do not even meet.
+    In the smaller of two linked sets, the first token that they share does. So two late tokens need not meet, and pages
+    that share only a template, whose shingles are the commonest, never do.
     """
-    parts = lookup(entries, placed.select("group", "component", "part").distinct(), ["group"], "inner")
-    parts = store(parts.select("token", "part", "component", "size", "reach"))
-    sides = parts.groupBy("token", "component").agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
-    facing = lookup(parts, _as_other(sides, "token"), ["token"], "inner").where("component < other_component")
-    facing = facing.where(_passes_filters(similarity)).drop("other_size", "other_reach")
-    met = lookup(facing, _as_other(parts, "token"), ["token", "other_component"], "inner")
-    return met.where(_passes_filters(similarity)).select("part", "other_part").distinct()
+    return F.col("reach") * similarity.denominator >= (2 * F.col("size") - F.col("reach")) * similarity.numerator
+
+
+def _groups_across_components(entries: DataFrame, parts: DataFrame, similarity: Fraction) -> DataFrame:
+    """The pairs of a ``group`` and an ``other_group``, which may be the same, that could link two components.
+
+    Each group is on a *side*: its component or, if it has parts in several, one of its own. A token's groups are first
+    summed up per side, so that those of one component do not even meet.
+    """
+    is_split = F.count("*") > 1
+    side = record(is_split=is_split, name=F.when(is_split, F.col("group")).otherwise(F.min("component")))
+    sided = lookup(entries, parts.groupBy("group").agg(side.alias("side")), ["group"], "inner")
+    sided = store(sided.select("token", "group", "side", "size", "reach"))
+    sides = sided.groupBy("token", "side").agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
+    facing = lookup(sided.where(_is_early(similarity)), _as_other(sides, "token"), ["token"], "inner")
+    facing = facing.where("side != other_side OR side.is_split").where(_passes_filters(similarity))
+    met = lookup(facing.drop("other_size", "other_reach"), _as_other(sided, "token"), ["token", "other_side"], "inner")
+    return _passing_groups(met, similarity)
+
+
+def _passing_groups(met: DataFrame, similarity: Fraction) -> DataFrame:
+    """Each pair of groups that passes the filters at some token, once, with the smaller sets first."""
+    in_order = met.where("size < other_size OR size = other_size AND group <= other_group")
+    return in_order.where(_passes_filters(similarity)).select("group", "other_group").distinct()
+
+
+def _parts_across_components(group_pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """Expand pairs of groups into those of a ``part`` and an ``other_part`` that lie in different components."""
+    pairs = group_pairs.join(parts, "group").join(_as_other(parts), "other_group")
+    across = pairs.where("IF(group = other_group, component < other_component, component != other_component)")
+    return across.select("part", "other_part")
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, unit: str, other_unit: str, similarity: Fraction) -> DataFrame:

@@ -77,6 +77,27 @@ def test_a_large_class_takes_a_linear_number_of_verifications(spark, monkeypatch
     assert sum(verified) < 10 * len(rows)
 
 
+@pytest.mark.parametrize(("width", "threshold", "own_words"), [(3, 0.9, 14), (5, 0.8, 30), (5, 0.8, 14)])
+def test_pages_from_one_template_meet_a_linear_number_of_times(spark, monkeypatch, width, threshold, own_words):
+    met, lookup = [], jaccard_join.lookup
+
+    def counting(*arguments):
+        met.append(lookup(*arguments).count())
+        return lookup(*arguments)
+
+    monkeypatch.setattr(jaccard_join, "lookup", counting)
+    template = prose(200)
+    rows = [(at, " ".join([template, *(f"w{at}x{n}" for n in range(own_words + at % 3))])) for at in range(2000)]
+    classes = near_duplicate_classes(frame(spark, rows), width, threshold)
+    assert classes.select("component_id").distinct().count() == (1 if (width, own_words) == (5, 14) else len(rows))
+    assert sum(met) < 20 * len(rows)
+
+
+def test_of_rows_with_the_same_id_and_text_the_same_one_always_stays(spark):
+    rows = [(1, prose(60), lang) for lang in ("fr", "de", "en")]
+    assert_same_rows(drop_near_duplicates(frame(spark, rows).repartition(3)), [rows[1]])
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose(200)
     leaving = [(None, text), (7, text), (8, f"{text} and more"), odd_documents()[-2]]

@@ -69,6 +69,6 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
         for _, query in inspect.getmembers(queries, inspect.isfunction)
         if list(inspect.signature(query).parameters) == ["spark", "data_dir"]
     ]
-    assert len(reports) == 10
+    assert len(reports) == 13
     with ThreadPoolExecutor(4) as pool:
         assert not any(pool.map(lambda query: query(spark, folder).collect(), [corpus_pipeline.run, *reports]))
