@@ -1,5 +1,7 @@
 """``is_catalog_active``: whether the product of a match under review is still on sale."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,5 +33,5 @@ def flag_changes(rows: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def apply_flag_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    return update_rows(rows, changes.select("match_id", FLAG), "match_id") if FLAG in rows.columns else rows
+def apply_flag_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str] = ("match_id",)) -> DataFrame:
+    return update_rows(rows, changes.select(*keys, FLAG), *keys) if FLAG in rows.columns else rows

@@ -1,10 +1,10 @@
 """Which capture of a catalog is the current one, and which tenants are behind it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairsync.functions.matches import is_home_store
-from pairsync.operators.newest import newest_partitions
+from pairsync.functions.matches import home_store, is_home_store
+from pairsync.operators.newest import in_partitions, newest_partitions, newest_per_owner
 
 ELIGIBLE = "eligible"
 
@@ -14,9 +14,17 @@ def current_catalog(catalog: DataFrame) -> DataFrame:
     return newest_partitions(catalog.where(is_home_store("source_store")), "company_code", ["capture_date"])
 
 
-def latest_captures(catalog: DataFrame) -> DataFrame:
-    """The ``latest_capture_date`` of each tenant's ``source_store``."""
-    return catalog.groupBy("company_code", "source_store").agg(F.max("capture_date").alias("latest_capture_date"))
+def catalog_at(catalog: DataFrame, versions: DataFrame) -> DataFrame:
+    """The home-store rows of the capture that ``versions`` names for each tenant as its ``version_date``."""
+    captures = versions.select("company_code", F.col("version_date").alias("capture_date"))
+    return in_partitions(catalog.where(is_home_store("source_store")), captures)
+
+
+def latest_captures(catalog: DataFrame, tenants: DataFrame, stores: Column) -> DataFrame:
+    """The ``latest_capture_date`` by ``company_code`` and ``source_store``, at least for the tenants' ``stores``."""
+    wanted = tenants.select("company_code", F.explode(stores).alias("source_store"))
+    latest = newest_per_owner(catalog, wanted.columns, ["capture_date"], wanted)
+    return latest.withColumnRenamed("capture_date", "latest_capture_date")
 
 
 def initial_versions(tenants: DataFrame) -> DataFrame:
@@ -29,7 +37,7 @@ def sync_status(tenants: DataFrame, catalog: DataFrame, versions: DataFrame, for
 
     With ``force``, tenants that are in sync are eligible as well.
     """
-    latest = latest_captures(catalog.where(is_home_store("source_store")))
+    latest = latest_captures(catalog.where(is_home_store("source_store")), tenants, F.array(home_store()))
     status = (
         F.when(F.expr("catalog_syncup_process IS NOT TRUE"), "disabled")
         .when(F.isnull("latest_capture_date"), "no_catalog")

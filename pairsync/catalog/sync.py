@@ -15,18 +15,20 @@ from pyspark.sql import functions as F
 
 from pairsync.functions import documents
 from pairsync.functions.barcodes import choose_barcode
-from pairsync.functions.columns import bind, record
+from pairsync.functions.columns import bind, is_among, record
 from pairsync.functions.matches import is_home_store, is_live
 from pairsync.functions.numbers import amount, exact_product, first_numeral, first_numeral_or_word, smallest_amount
 from pairsync.functions.text import differs_ignoring_case, non_empty, trim
-from pairsync.operators.joins import lookup
+from pairsync.operators.joins import lookup, lookup_in_place
 from pairsync.operators.newest import reduce_by_key
+from pairsync.operators.three_way import overwrite
 from pairsync.plans import sync_rules
 from pairsync.plans.sync_rules import JSON, NUMERIC, TEXT, Rule, SyncPlan
 from pairsync.sources.scratch import materialize
 
 CHANGES = "sync_changes"
 
+_PRODUCT = {"company_code": "company_code", "sku": "base_sku"}
 _CHANGE_TYPE = "struct<column_name: string, old_value: string, new_value: string>"
 _COMPARABLE_FORM = {NUMERIC: amount, JSON: documents.canonical}
 
@@ -100,7 +102,7 @@ class CatalogSync:
 
     def __init__(self, plan: SyncPlan, current: DataFrame, reused: bool = False):
         self.plan = plan
-        self._is_tenant = cache(lambda codes: F.col("company_code").isin(sorted(codes)))
+        self._is_tenant = cache(lambda codes: is_among("company_code", codes))
         grouped = defaultdict(dict)
         for rule, codes in plan.rules.items():
             grouped[rule.column_name, rule.comparison][rule] = codes
@@ -111,25 +113,29 @@ class CatalogSync:
     def discrepancies(self, rows: DataFrame, target: Target, carry: Sequence[str] = ("company_code",)) -> DataFrame:
         """One row per match and column that the sync would change, with the match's ``carry`` columns."""
         changes = self._changes_for(rows)
-        joined = self._with_wanted(rows.where(target.scope()), "inner")
+        joined = lookup(rows.where(target.scope()), self._wanted, _PRODUCT, "inner")
         return change_rows(joined, carry, _as_array(list(changes.values())))
 
-    def apply(self, rows: DataFrame, target: Target, note: str) -> DataFrame:
+    def apply(self, rows: DataFrame, target: Target, note: str, place: str | None = None) -> DataFrame:
         """All of ``rows`` after the sync, with each row's changes in the extra column ``CHANGES``.
 
-        The rows that cannot change bypass the join.
+        If the rows are partitioned by the column ``place``, the catalog's values are brought to them.
         """
         changes = self._changes_for(rows)
         names = {column: f"_change_{column}" for column in changes}
-        in_scope, in_catalog = target.scope() & self._is_tenant(self.plan.tenants), F.col("_in_catalog")
-        compared = self._with_wanted(rows.where(in_scope), "left").withColumns(
-            {names[column]: F.when(in_catalog, change) for column, change in changes.items()}
+        in_scope = target.scope() & self._is_tenant(self.plan.tenants)
+        if place:
+            joined = lookup_in_place(rows, self._wanted, _PRODUCT, place, in_scope)
+        else:
+            joined = lookup(rows, self._wanted, _PRODUCT)
+        is_synced = F.col("_in_catalog")
+        compared = joined.withColumn("_in_catalog", is_synced & in_scope).withColumns(
+            {names[column]: F.when(is_synced, change) for column, change in changes.items()}
         )
-        values = {column: F.nvl2(name, f"{name}.new_value", column) for column, name in names.items()}
+        values = {column: F.expr(f"nvl2({name}, {name}.new_value, {column})") for column, name in names.items()}
         values["internal_notes"] = F.nvl2(F.coalesce(F.lit(None), *names.values()), F.lit(note), "internal_notes")
         values[CHANGES] = F.array_compact(_as_array(list(names.values())))
-        untouched = rows.where(~in_scope.eqNullSafe(True)).withColumn(CHANGES, _as_array([]))
-        return compared.withColumns(values).select(untouched.columns).union(untouched)
+        return overwrite(compared, values).select(*rows.columns, CHANGES)
 
     def _for_tenants(self, codes: frozenset[str], value: Column) -> Column:
         return value if codes == self.plan.tenants else F.when(self._is_tenant(codes), value)
@@ -154,9 +160,6 @@ class CatalogSync:
             values[least].append(self._for_tenants(codes, catalog_value(rule)))
         return F.coalesce(*(least(F.coalesce(*options)).cast("string") for least, options in values.items()))
 
-    def _with_wanted(self, rows: DataFrame, how: str) -> DataFrame:
-        return lookup(rows, self._wanted, {"company_code": "company_code", "sku": "base_sku"}, how)
-
     def _changes_for(self, rows: DataFrame) -> dict[str, Column]:
         return {column: change for column, change in self._changes.items() if column in rows.columns}
 

@@ -13,11 +13,13 @@ from datetime import UTC, datetime
 from pairsync.jobs.registry import JOBS, run_job
 from pairsync.jobs.run import SUCCEEDED
 from pairsync.session import build_session
+from pairsync.sources.schemas import INPUT_TABLES
 from pairsync.sources.warehouse import Warehouse
 from pairsync.streaming import activity, captures, price_alerts, replies, requests
 from pairsync.streaming.runner import StreamRunner
 
 STREAMS = {
+    "update-service": requests.start_update_service,
     "update-requests": requests.start_updates,
     "ingestion-requests": requests.start_ingestion,
     "gpc-prices": captures.start_price_refresh,
@@ -42,9 +44,17 @@ def _option(text: str) -> tuple[str, object]:
         return name, value
 
 
+def _input(text: str) -> tuple[str, str]:
+    table, _, path = text.partition("=")
+    if table not in INPUT_TABLES or not path:
+        raise argparse.ArgumentTypeError(f"expected TABLE=PATH with one of {', '.join(INPUT_TABLES)}")
+    return table, path
+
+
 def _parser() -> argparse.ArgumentParser:
     places = argparse.ArgumentParser(add_help=False)
     places.add_argument("--data", required=True, help="the folder with the input tables")
+    places.add_argument("--input", type=_input, action="append", default=[], metavar="TABLE=PATH")
     places.add_argument("--warehouse", required=True, help="the folder that jobs write to")
     places.add_argument("--master", help="a Spark master, unless spark-submit sets one")
 
@@ -66,7 +76,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     given = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s", stream=sys.stderr)
     logging.getLogger("pairsync").setLevel(logging.INFO)
-    warehouse = Warehouse(build_session(given.master), given.data, given.warehouse)
+    warehouse = Warehouse(build_session(given.master), given.data, given.warehouse, **dict(given.input))
     if given.command == "stream":
         STREAMS[given.name](StreamRunner(warehouse, given.interval)).awaitTermination()
         return 0

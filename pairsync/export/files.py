@@ -8,7 +8,7 @@ Below ``company_code=/year=/month=/day=/audience=internal|external`` a tenant's
     scope=all/subset=segment-<name>/*.csv.gz
 
 Each row is turned into a line of text under its own tenant's layout, and headings are only ever data. So all tenants
-share two writes, one plain and one compressed, and any text can be a heading.
+share one write, and any text can be a heading.
 """
 
 from collections.abc import Sequence
@@ -25,7 +25,7 @@ from pairsync.functions.times import DAY_FOLDERS, day_folders
 from pairsync.plans.export_layout import attribute_names, cell_positions, external_layout, internal_layout
 from pairsync.sources.csv_files import csv_cell, csv_line, read_csv, write_csv, write_csv_lines
 from pairsync.sources.scratch import materialize
-from pairsync.sources.storage import folder_name
+from pairsync.sources.storage import folder_fault, folder_name
 from pairsync.sources.warehouse import Warehouse
 
 EXPORT, SEGMENT_EXPORT = "match_export", "match_segment_export"
@@ -54,7 +54,10 @@ def with_layouts(settings: DataFrame, match_columns: Sequence[str]) -> DataFrame
 
 
 def export_lines(matches: DataFrame, settings: DataFrame, catalog: DataFrame, segments_only: bool = False) -> DataFrame:
-    """Each exported match's ``lines`` by audience and the ``subsets`` that they go to. ``settings`` have layouts."""
+    """Each exported match's ``lines`` by audience, the ``subsets`` that they go to, and any ``fault`` that bars that.
+
+    ``settings`` have layouts.
+    """
     read = fields.field_reader(matches, settings)
     rows = exported_matches(matches, settings, catalog).withColumns(fields.flattened_attributes())
     own_cells = F.transform(F.concat(attribute_names(), "external_columns.field"), read)
@@ -69,24 +72,34 @@ def export_lines(matches: DataFrame, settings: DataFrame, catalog: DataFrame, se
     rows = rows.withColumn("subsets", segments if segments_only else F.array_prepend(segments, EVERY_SEGMENT))
     rows = rows.where("size(subsets) > 0") if segments_only else rows
     lines = map_of({audience: line(audience) for audience in AUDIENCES}).alias("lines")
-    return rows.withColumn("cells", cells).select("match_id", *STORE_PAIR, "scanned_rows", "subsets", lines)
+    rows = rows.withColumns({"cells": cells, "fault": _fault()})
+    return rows.select("match_id", *STORE_PAIR, "scanned_rows", "subsets", lines, "fault")
+
+
+def _fault() -> Column:
+    """Why an exported match cannot be written, or null."""
+    stores = (folder_fault(folder, F.col(column)) for folder, column in _STORE_FOLDERS.items())
+    return F.coalesce(*stores, F.array_min(F.transform("subsets", lambda subset: folder_fault("subset", subset))))
 
 
 def write_files(staged: DataFrame, settings: DataFrame, root: str, day: date) -> None:
     """Write the stored result of ``export_lines`` to each tenant's ``tenant_folder`` below ``root``."""
 
-    def in_folders(rows: DataFrame, by_audience: str, text: str, scope: str) -> DataFrame:
+    def in_folders(rows: DataFrame, by_audience: str, text: str) -> DataFrame:
         placed = rows.select("*", F.explode(by_audience).alias("audience", text)).drop(by_audience)
-        return placed.withColumns({**day_folders(day), "scope": F.lit(scope)})
-
-    rows = staged.withColumnsRenamed({column: folder for folder, column in _STORE_FOLDERS.items()})
-    rows = rows.withColumn("subset", F.explode("subsets"))
-    for scope, stores, compression in ((PER_COMPETITOR, _STORE_FOLDERS, "none"), (CONSOLIDATED, (), "gzip")):
-        sizes = rows.groupBy("company_code", "subset", *stores).agg(F.count("*").alias("rows"))
-        headed = sizes.join(settings.select("company_code", "headings"), "company_code")
-        sets = materialize(in_folders(headed, "headings", "heading", scope))
-        folders = ["company_code", *DAY_FOLDERS, "audience", "scope", "subset", *stores]
-        write_csv_lines(in_folders(rows, "lines", "line", scope), sets, root, folders, "match_id", compression)
+        return placed.withColumns(day_folders(day))
+
+    is_consolidated = F.col("scope") == CONSOLIDATED
+    rows = (
+        staged.withColumn("subset", F.explode("subsets"))
+        .withColumn("scope", F.explode(F.lit([PER_COMPETITOR, CONSOLIDATED])))
+        .withColumns({folder: F.when(~is_consolidated, F.col(column)) for folder, column in _STORE_FOLDERS.items()})
+    )
+    sizes = rows.groupBy("company_code", "scope", "subset", *_STORE_FOLDERS).agg(F.count("*").alias("rows"))
+    headed = sizes.join(settings.select("company_code", "headings"), "company_code")
+    sets = materialize(in_folders(headed, "headings", "heading").withColumn("compressed", is_consolidated))
+    folders = ["company_code", *DAY_FOLDERS, "audience", "scope", "subset", *_STORE_FOLDERS]
+    write_csv_lines(in_folders(rows, "lines", "line"), sets, root, folders, "match_id")
 
 
 def _shown_fields() -> dict[str, Column]:

@@ -48,7 +48,7 @@ def _candidate_pairs(matches: DataFrame, settings: DataFrame, catalog: DataFrame
         .groupBy(PAIR)
         .agg(F.min("match_id").alias("match_id"), F.count("*").alias("matches"))
     )
-    latest = broadcast_if_small(latest_captures(catalog))
+    latest = broadcast_if_small(latest_captures(catalog, settings, F.col("base_banners")))
     relevant = lookup(
         on_days_of(catalog, "capture_date", latest.select("latest_capture_date")).where(is_home_store("source_store")),
         latest.drop("source_store"),

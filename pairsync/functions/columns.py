@@ -1,6 +1,7 @@
 """Helpers for building column expressions, maps and literal tables."""
 
 import json
+import re
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from operator import and_, or_
@@ -23,6 +24,19 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
+def sql_literal(value: str | int) -> str:
+    """A text or whole number in Spark's SQL. All but the plainest characters are escaped by their number."""
+    if isinstance(value, int):
+        return f"{value}L"
+    return "'" + re.sub("[^0-9A-Za-z_./=: -]", lambda letter: rf"\U{ord(letter[0]):08X}", value) + "'"
+
+
+def is_among(expression: str, values: Iterable[str | int]) -> Column:
+    """``isin`` for a column's name or other SQL, sent to the JVM in one piece where that sends each value by itself."""
+    listed = ", ".join(map(sql_literal, sorted(values)))
+    return F.expr(f"{expression} IN ({listed})") if listed else F.lit(False)
+
+
 def record(**fields: ColumnOrName) -> Column:
     """A struct with the given field names."""
     return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))

@@ -36,9 +36,13 @@ def is_auto_verified() -> Column:
     return is_verified() & is_empty("tpvr_worker") & is_empty("tpvr_manager")
 
 
+def home_store() -> Column:
+    """The key of the tenant's main store, which is its code twice."""
+    return F.concat_ws("_", "company_code", "company_code")
+
+
 def is_home_store(store: str) -> Column:
-    """Whether a store column holds the tenant's main store, whose key is its code twice."""
-    return F.col(store) == F.concat_ws("_", "company_code", "company_code")
+    return F.col(store) == home_store()
 
 
 def store_short_name(store: ColumnOrName) -> Column:

@@ -1,7 +1,5 @@
 """Merging accepted suggestions into the matches table."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,6 @@ from pairsync.functions.matches import PRODUCT_FOUND
 from pairsync.functions.text import all_filled
 from pairsync.operators.merge import update_rows
 from pairsync.operators.newest import first_per_key, last_per_key
-from pairsync.operators.ordered import row_numbers
 
 _STORES = ["company_code", "base_source_store", "comp_source_store"]
 _PAIR = [*_STORES, "product", "listing"]
@@ -47,18 +44,17 @@ def plan_upsert(suggestions: DataFrame, replies: DataFrame, matches: DataFrame)
     )
 
 
-def new_matches(matches: DataFrame, suggestions: DataFrame, actions: DataFrame, now: datetime) -> DataFrame:
-    """The matches that ``actions`` insert, numbered on from the greatest id in use."""
-    last_id = matches.agg(F.max("match_id")).first()[0] or 0
-    numbered = row_numbers(actions.where("action = 'insert'").select("suggestion_id"), [], ["suggestion_id"])
-    return suggestions.join(numbered, "suggestion_id").select(
-        (F.col("row_number") + last_id).alias("match_id"),
+def new_matches(matches: DataFrame, suggestions: DataFrame, origins: DataFrame) -> DataFrame:
+    """A row with the columns of ``matches`` for each ``match_id``, ``suggestion_id`` and ``inserted_at`` given."""
+    proposed = suggestions.join(origins.select("match_id", "suggestion_id", "inserted_at"), "suggestion_id").select(
+        "match_id",
         *(name for name in suggestions.columns if name in matches.columns),
         F.lit(PRODUCT_FOUND).alias("match_status"),
         F.lit(True).alias("active"),
-        F.unix_seconds(F.lit(now)).alias("match_date"),
+        F.unix_seconds("inserted_at").alias("match_date"),
         F.lit("unverified").alias("customer_review_state"),
     )
+    return matches.limit(0).unionByName(proposed, allowMissingColumns=True).select(matches.columns)
 
 
 def apply_upsert(matches: DataFrame, actions: DataFrame, inserted: DataFrame) -> DataFrame:

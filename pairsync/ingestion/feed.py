@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsync.functions.text import all_filled
+from pairsync.operators.joins import broadcast_if_small, lookup, sieve
 from pairsync.refresh.pricing import DELIVERY
+from pairsync.sources.layout import Layout
 from pairsync.sources.schemas import PRICING_FEED, check_schema
 from pairsync.sources.warehouse import Transaction, Warehouse
 
@@ -16,6 +18,7 @@ DELIVERIES = "pricing_deliveries"
 LOADED, BAD_DATE, BAD_KEY = "loaded", "bad_date", "bad_key"
 
 _FOLDERS = ["client", *DELIVERY]
+_LAYOUT = Layout(["source_store", "sku"])
 
 
 def delivery_date() -> Column:
@@ -33,7 +36,14 @@ def land(feed: DataFrame, transaction: Transaction) -> DataFrame:
         .otherwise(BAD_KEY)
     )
     rows = feed.groupBy(PRICING_FEED.names).agg(F.count("*").alias("copies")).withColumn("outcome", outcome)
-    return transaction.replace_partitions(DELIVERIES, rows.hint("rebalance", *_FOLDERS), _FOLDERS, ["outcome"])
+    by_delivery = rows.hint("rebalance", *_FOLDERS)
+    return transaction.replace_partitions(DELIVERIES, by_delivery, _FOLDERS, ["outcome"], layout=_LAYOUT)
+
+
+def whole_deliveries(feed: DataFrame, rows: DataFrame) -> DataFrame:
+    """All of the feed's rows in the deliveries that ``rows`` belong to."""
+    deliveries = broadcast_if_small(rows.select(_FOLDERS).distinct())
+    return lookup(sieve(deliveries)(feed, _FOLDERS), deliveries, _FOLDERS, "left_semi")
 
 
 def loaded_rows(warehouse: Warehouse) -> DataFrame:

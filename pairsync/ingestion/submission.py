@@ -18,6 +18,7 @@ from pairsync.sources.warehouse import Transaction
 
 QUEUE = "ingestion_requests"
 OUTCOMES = "ingestion_outcomes"
+SUBMITTED = "submitted_suggestions"
 RESULT_REPORT = "ingestion_results"
 
 RESULT_COLUMNS = ("suggestion_id", *DAY, "base_sku", "comp_sku", "comp_source_store")
@@ -35,7 +36,7 @@ def handle_requests(requests: DataFrame, transaction: Transaction, now: datetime
     requested = suggestions.requested_suggestions(gated, warehouse.read("match_suggestions"))
     requested = materialize(requested.select(*RESULT_COLUMNS, "match_type", "model_used"))
     chunked = suggestions.with_chunks(suggestions.with_groups(suggestions.submittable(requested).drop("model_used")))
-    results = materialize(suggestions.with_results(chunked, warehouse.read("ingest_replies")))
+    results = transaction.append(SUBMITTED, suggestions.with_results(chunked, warehouse.read("ingest_replies")))
 
     def write_reports() -> None:
         per_request = lookup(results, gated.where("enabled").select(*DAY, "request_id"), DAY, "inner")

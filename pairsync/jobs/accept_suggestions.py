@@ -1,21 +1,51 @@
 """Turn the suggestions that the decision service accepted into active matches."""
 
+from collections.abc import Callable
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from pairsync.ingestion.acceptance import apply_upsert, new_matches, plan_upsert
 from pairsync.jobs.run import JobRun
 from pairsync.match_tables import MatchTable
+from pairsync.operators.ordered import row_numbers
 from pairsync.sources.scratch import materialize
+from pairsync.sources.warehouse import Transaction
 
+# What the latest run did for each pair.
 ACTIONS = "suggestion_actions"
+# For every match that was ever inserted, the suggestion that it came from and when.
+ORIGINS = "match_origins"
 
 
-def run(job: JobRun) -> None:
-    """Insert new pairs and reactivate dormant ones. What was done for each pair is kept in ``ACTIONS``."""
-    table = MatchTable(job.warehouse)
-    table.take_in_arrivals()
-    suggestions, replies, matches = map(job.warehouse.read, ("match_suggestions", "ingest_replies", "product_matches"))
+def run(job: JobRun, since: date | str | None = None, before: date | str | None = None) -> None:
+    """Insert new pairs and reactivate dormant ones, from all suggestions or from those loaded in a range of days."""
+    MatchTable(job.warehouse).take_in_arrivals()
+    suggestions = job.warehouse.read("match_suggestions")
+    if since:
+        suggestions = suggestions.where(F.col("load_date") >= date.fromisoformat(str(since)))
+    if before:
+        suggestions = suggestions.where(F.col("load_date") < date.fromisoformat(str(before)))
     with job.warehouse.transaction() as transaction:
-        actions = transaction.replace(ACTIONS, plan_upsert(suggestions, replies, matches))
-        inserted = materialize(new_matches(matches, suggestions, actions, job.run_at))
-        revived = actions.where("action = 'reactivate'").select("company_code", "existing_match_id")
-        touched = inserted.select("company_code", "match_id").union(revived)
-        table.update(transaction, touched, lambda rows: apply_upsert(rows, actions, inserted))
+        accept(job, transaction, suggestions)
+
+
+def accept(
+    job: JobRun,
+    transaction: Transaction,
+    suggestions: DataFrame,
+    complete: Callable[[DataFrame], DataFrame] = lambda matches: matches,
+) -> None:
+    """Merge the accepted ones of ``suggestions`` into the matches. ``complete`` may fill the new ones in first."""
+    table = MatchTable(job.warehouse)
+    replies, matches = map(job.warehouse.read, ("ingest_replies", "product_matches"))
+    actions = transaction.replace(ACTIONS, plan_upsert(suggestions, replies, matches))
+    winners = actions.where("action = 'insert'").select("suggestion_id", "company_code")
+    numbered = row_numbers(winners, [], ["suggestion_id"]).withColumn("match_id", F.col("row_number") + table.last_id())
+    origins = numbered.select("match_id", *winners.columns, F.lit(job.run_at).alias("inserted_at"))
+    origins = transaction.append(ORIGINS, origins)
+    inserted = complete(materialize(new_matches(matches, suggestions, origins)))
+    revived = actions.where("action = 'reactivate'").select("company_code", "existing_match_id")
+    touched = origins.select("company_code", "match_id").union(revived)
+    table.update(transaction, touched, lambda rows: apply_upsert(rows, actions, inserted))

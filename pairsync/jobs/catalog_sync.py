@@ -1,6 +1,7 @@
 """Bring the matches and the review queue in step with each tenant's latest catalog.
 
-Only the folders of the tenants that are due are rewritten.
+Only the folders of the tenants that are due are rewritten, each by the task that reads it: the catalog's values are
+shuffled to the matches, and not the other way round.
 
 The job commits three times: the matches, the review queue, and last the reports with the new catalog versions.
 Each table is committed together with its entries in the change log. A run that stops in between leaves its tenants
@@ -16,11 +17,13 @@ from pyspark.sql import functions as F
 
 from pairsync.catalog import reports
 from pairsync.catalog.active_flags import apply_flag_changes, flag_changes
-from pairsync.catalog.current import ELIGIBLE, current_catalog, initial_versions, sync_status
+from pairsync.catalog.current import ELIGIBLE, catalog_at, initial_versions, sync_status
 from pairsync.catalog.sync import CHANGES, REVIEWS, TARGETS, CatalogSync, Target, change_rows, sync_note
 from pairsync.concurrency import run_together
+from pairsync.functions.columns import is_among
+from pairsync.jobs import match_intake
 from pairsync.jobs.run import JobRun
-from pairsync.match_tables import MatchTable
+from pairsync.match_tables import SHARD, MatchTable
 from pairsync.operators.merge import upsert_rows
 from pairsync.plans.sync_rules import plan_sync
 from pairsync.plans.tenants import sync_tenants, tenant_codes, tenant_groups
@@ -42,27 +45,24 @@ def catalog_versions(warehouse: Warehouse) -> DataFrame:
 
 def run(job: JobRun, force: bool = False) -> None:
     """Sync the tenants whose catalog has moved on or, with ``force``, all that have the sync switched on."""
-    tables = [target.table for target in TARGETS]
-    for table in tables:
-        MatchTable(job.warehouse, table).take_in_arrivals()
+    match_intake.run(job)
     enabled = tenant_groups(sync_tenants(job.warehouse.read("tenants")))
-    job.for_tenants(enabled, partial(_sync_tenants, job, force), shared=["catalog_snapshots", *tables])
+    job.for_tenants(enabled, partial(_sync_tenants, job, force))
 
 
 def _sync_tenants(job: JobRun, force: bool, enabled: Sequence[str]) -> None:
     warehouse = job.warehouse
     tenants, catalog = (
-        warehouse.read(name).where(F.col("company_code").isin(enabled)) for name in ("tenants", "catalog_snapshots")
+        warehouse.read(name).where(is_among("company_code", enabled)) for name in ("tenants", "catalog_snapshots")
     )
     status = sync_status(tenants, catalog, catalog_versions(warehouse), force)
     due = materialize(status.where(F.col("status") == ELIGIBLE).select("company_code", "version_date"))
     codes = tenant_codes(due)
     if not codes:
         return
-    chosen = F.col("company_code").isin(codes)
-    current = current_catalog(catalog.where(chosen))
+    current = catalog_at(catalog, due)
     columns = [name for target in TARGETS for name in warehouse.read(target.table).columns]
-    plan = plan_sync(tenants.where(chosen), current.schema, columns)
+    plan = plan_sync(tenants.where(is_among("company_code", codes)), current.schema, columns)
     sync = CatalogSync(plan, current, reused=True)
     for target in TARGETS:
         _sync_table(job, codes, sync, current, target)
@@ -71,16 +71,21 @@ def _sync_tenants(job: JobRun, force: bool, enabled: Sequence[str]) -> None:
 
 
 def _sync_table(job: JobRun, codes: Sequence[str], sync: CatalogSync, current: DataFrame, target: Target) -> None:
-    warehouse = job.warehouse
+    warehouse, table = job.warehouse, MatchTable(job.warehouse, target.table)
     with warehouse.transaction() as transaction:
         began = dict.fromkeys(codes, warehouse.version) | warehouse.mark(_UNREPORTED_SINCE, {})
         transaction.set_mark(_UNREPORTED_SINCE, began)
-        rows = warehouse.read(target.table).where(F.col("company_code").isin(codes))
         if target is REVIEWS:
-            rows = apply_flag_changes(rows, transaction.append(FLAG_LOG, flag_changes(rows, current)))
-        rows = sync.apply(rows, target, sync_note(job.run_at))
-        synced = MatchTable(warehouse, target.table).replace_tenants(transaction, codes, rows, hidden=[CHANGES])
-        changes = change_rows(synced, reports.REPORTED_COLUMNS)
+            reviews = warehouse.read(target.table).where(is_among("company_code", codes))
+            flags = transaction.append(FLAG_LOG, flag_changes(reviews, current))
+
+        def change(rows: DataFrame) -> DataFrame:
+            synced = sync.apply(rows, target, sync_note(job.run_at), place=SHARD)
+            if target is REVIEWS:
+                return apply_flag_changes(synced, table.with_shard(transaction, flags), [SHARD, "match_id"])
+            return synced
+
+        changes = change_rows(table.rewrite_tenants(transaction, codes, change, [CHANGES]), reports.REPORTED_COLUMNS)
         transaction.append(CHANGE_LOG, changes.select(F.lit(target.label).alias("target_table"), "*"))
 
 
@@ -93,7 +98,7 @@ def _finish(job: JobRun, codes: Sequence[str], new_versions: DataFrame) -> None:
 
     def unreported(log: str) -> DataFrame:
         parts = [
-            warehouse.read_since(log, version).where(F.col("company_code").isin(group))
+            warehouse.read_since(log, version).where(is_among("company_code", group))
             for version, group in started_together.items()
         ]
         return reduce(DataFrame.union, parts)

@@ -1,13 +1,20 @@
-"""Land the deliveries that are in the input folder's pricing feed."""
+"""Land the deliveries of the input's pricing feed that have gained files, or all of them if files have gone."""
 
 from pairsync.ingestion import feed
 from pairsync.jobs.run import JobRun
+from pairsync.sources.arrivals import Arrivals
 
 LOAD_LOG = "feed_load_log"
 
 
 def run(job: JobRun) -> None:
     """Replace those deliveries in the landed table, leave all others, and log what became of their rows."""
+    arrivals = Arrivals(job.warehouse, "pricing_feed")
+    if arrivals.is_unchanged:
+        return
+    rows = arrivals.all_rows()
+    if arrivals.only_added:
+        rows = feed.whole_deliveries(rows, arrivals.new_rows())
     with job.warehouse.transaction() as transaction:
-        landed = feed.land(job.warehouse.read("pricing_feed"), transaction)
-        transaction.append(LOAD_LOG, feed.load_summary(landed))
+        transaction.append(LOAD_LOG, feed.load_summary(feed.land(rows, transaction)))
+        arrivals.note_taken_in(transaction)

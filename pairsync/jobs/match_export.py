@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pairsync.concurrency import run_together
 from pairsync.export import files
 from pairsync.export.selection import STORE_PAIR
+from pairsync.functions.columns import is_among
 from pairsync.jobs.run import JobRun
 from pairsync.match_tables import MatchTable
 from pairsync.plans.export_layout import export_settings
@@ -28,26 +29,26 @@ def run(job: JobRun, segments_only: bool = False) -> None:
     MatchTable(warehouse).take_in_arrivals()
     settings = export_settings(warehouse.read("tenants"))
     settings = materialize(files.with_layouts(settings, warehouse.read("product_matches").columns))
-    work = partial(_export_tenants, job, settings, segments_only)
-    job.for_tenants(tenant_groups(settings), work, shared=["catalog_snapshots"])
+    job.for_tenants(tenant_groups(settings), partial(_export_tenants, job, settings, segments_only))
 
 
 def _export_tenants(job: JobRun, settings: DataFrame, segments_only: bool, codes: Sequence[str]) -> None:
-    warehouse, chosen = job.warehouse, F.col("company_code").isin(codes)
+    warehouse, chosen = job.warehouse, is_among("company_code", codes)
     matches, catalog = (warehouse.read(name).where(chosen) for name in ("product_matches", "catalog_snapshots"))
-    staged = materialize(files.export_lines(matches, settings, catalog, segments_only))
+    staged = materialize(files.export_lines(matches, settings.where(chosen), catalog, segments_only))
     report = files.SEGMENT_EXPORT if segments_only else files.EXPORT
-    counts = staged.groupBy(F.lit(report).alias("report"), F.lit(job.run_at).alias("exported_at"), *STORE_PAIR).agg(
-        F.sum("scanned_rows").alias("scanned_rows"), F.count("*").alias("exported_rows")
-    )
     with warehouse.transaction() as transaction:
-        root = transaction.new_folder(report)
+        faulty = job.set_aside(transaction, staged)
+        sound, root = staged.where(~is_among("company_code", faulty)), transaction.new_folder(report)
+        counts = sound.groupBy(F.lit(report).alias("report"), F.lit(job.run_at).alias("exported_at"), *STORE_PAIR).agg(
+            F.sum("scanned_rows").alias("scanned_rows"), F.count("*").alias("exported_rows")
+        )
         _, with_rows = run_together(
             warehouse.spark,
-            lambda: files.write_files(staged, settings, root, job.day),
+            lambda: files.write_files(sound, settings, root, job.day),
             lambda: set(tenant_codes(transaction.append(EXPORT_LOG, counts))),
         )
-        for code in codes:
+        for code in set(codes) - faulty:
             folder = files.tenant_folder(code, job.day)
             if code in with_rows:
                 transaction.publish(report, f"{root}/{folder}", key=folder)

@@ -3,17 +3,19 @@
 The refreshed matches, their audit rows, the reports and the requests' statuses are committed together. That commit
 is the claim: a run that dies leaves its requests pending and has written nothing, and of two runs that take the
 same requests only one can commit.
+
+A run reads what its requests need: the input files that are new since the last run, and of the stored matches,
+snapshots and deliveries the row groups that hold its keys.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pairsync.concurrency import run_together
-from pairsync.ingestion.feed import newest_landed
 from pairsync.jobs.run import JobRun
 from pairsync.match_tables import MatchTable
 from pairsync.refresh import outcomes, reports, requests
 from pairsync.refresh.drain import Drain
-from pairsync.refresh.steps import RefreshTables
 from pairsync.sources.warehouse import Transaction
 
 TIME_LIMIT_SECONDS = 1800
@@ -36,13 +38,11 @@ def run(
     """
     warehouse, now = job.warehouse, job.run_at
     MatchTable(warehouse).take_in_arrivals()
-    tables = RefreshTables.of(warehouse, feed=newest_landed(warehouse)) if landed_feed else None
-    drain = Drain(warehouse, process_type, max_processes, serial, tables=tables)
+    drain = Drain(warehouse, process_type, max_processes, serial)
     if drain.processes.isEmpty():
         return
-    judged = drain.stored_outcomes
-
     with warehouse.transaction() as transaction:
+        judged = drain.with_stored_sources(transaction, landed_feed).stored_outcomes
         run_together(
             warehouse.spark,
             lambda: _write_reports(job, transaction, drain.handled(judged)),
@@ -53,6 +53,6 @@ def run(
 
 
 def _write_reports(job: JobRun, transaction: Transaction, handled: DataFrame) -> None:
-    batched = transaction.append(OUTCOMES, requests.with_batches(handled))
+    batched = transaction.append(OUTCOMES, requests.with_batches(handled).withColumn("judged_at", F.lit(job.run_at)))
     transaction.append(BATCH_SUMMARY, reports.batch_summary(batched))
     reports.write_process_reports(transaction, batched, job.day)

@@ -3,7 +3,7 @@
 The input folder is never changed. The run times default to the end of the sample data, so results are repeatable.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import reduce
 from typing import Any
 
@@ -21,6 +21,7 @@ from pairsync.jobs import accept_suggestions, catalog_sync, feed_load, match_exp
 from pairsync.jobs.queue_recovery import FINDINGS
 from pairsync.jobs.registry import run_job
 from pairsync.jobs.run import STOPPED
+from pairsync.operators.three_way import describe_changes
 from pairsync.plans.refresh_columns import GPC, PRICING
 from pairsync.plans.tenants import sync_tenants
 from pairsync.queues import COMPLETED
@@ -132,6 +133,37 @@ def sync_then_export(spark: SparkSession, data_dir: str, run_at: datetime = RUN_
     return exported.join(refreshed, "match_id", "left").fillna(False)
 
 
+def _with_next_delivery(warehouse: Warehouse, run_at: datetime) -> Warehouse:
+    """The warehouse once ``later_matches`` has taken the place of its input's matches, and has been taken in."""
+    later = warehouse.reopened(product_matches=warehouse.inputs.path("later_matches"))
+    run_job("match-intake", later, run_at).raise_unless_succeeded()
+    return later
+
+
+def _with_exported(rows: DataFrame, warehouse: Warehouse, run_at: datetime) -> DataFrame:
+    in_files = exported_values(warehouse, run_at.date(), []).select("match_id", F.lit(True).alias("exported"))
+    return rows.join(in_files, "match_id", "left").fillna({"exported": False})
+
+
+def match_edits_to_export(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """Sync and update the matches, take in the source's next delivery, and export.
+
+    There is a row per match of either delivery: how the source changed it, what is stored, and if it is ``exported``.
+    """
+    warehouse = _after(spark, data_dir, "catalog-sync", run_at)
+    run_job("match-update", warehouse, run_at).raise_unless_succeeded()
+    later = _with_next_delivery(warehouse, run_at)
+    run_job("match-export", later, run_at).raise_unless_succeeded()
+    changes = describe_changes(warehouse.read_input(MATCHES.table), later.read_input(MATCHES.table), "match_id")
+    stored = changes.join(later.read(MATCHES.table), "match_id", "left").select(
+        "match_id",
+        "change_kind",
+        F.size("edited").alias("edited_columns"),
+        *"company_code active base_sku comp_sku match_type base_title base_size comp_title comp_price".split(),
+    )
+    return _with_exported(stored, later, run_at)
+
+
 def match_update_job(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Drain the update queue and return the final status of every request that was pending."""
     return _after(spark, data_dir, "match-update", run_at).read_or_empty(
@@ -177,6 +209,35 @@ def accepted_suggestions_upsert(spark: SparkSession, data_dir: str, run_at: date
     return _after(spark, data_dir, "accept-suggestions", run_at).read(accept_suggestions.ACTIONS)
 
 
+def match_id_handover(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """Accept the suggestions of earlier days, take in the source's next delivery, and accept the rest.
+
+    There is a row per stored match with its ``origin``: the source, or a suggestion and the run that inserted it.
+    """
+    first = _after(spark, data_dir, "accept-suggestions", run_at - timedelta(days=1), before=run_at.date())
+    warehouse = _with_next_delivery(first, run_at)
+    run_job("accept-suggestions", warehouse, run_at, since=run_at.date()).raise_unless_succeeded()
+    origins = warehouse.read(accept_suggestions.ORIGINS).select(
+        "match_id", "suggestion_id", F.when(F.col("inserted_at") < run_at, 1).otherwise(2).alias("run_no")
+    )
+    matches = warehouse.read(MATCHES.table).join(origins, "match_id", "left")
+    return matches.selectExpr(
+        "IF(run_no IS NULL, 'source', 'suggestion') AS origin",
+        "coalesce(suggestion_id, match_id) AS origin_id",
+        *"match_id run_no company_code base_source_store base_sku comp_source_store comp_sku match_type active".split(),
+    )
+
+
+def new_match_onboarding(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """Submit, accept, fill and export suggestions; each inserted match's main values, and if it is ``exported``."""
+    warehouse = _after(spark, data_dir, "match-onboarding", run_at)
+    origins = warehouse.read_or_empty(accept_suggestions.ORIGINS, "match_id bigint, suggestion_id bigint")
+    return _with_exported(origins.join(warehouse.read(MATCHES.table), "match_id"), warehouse, run_at).select(
+        *"suggestion_id company_code base_sku comp_source_store comp_sku match_type base_title base_upc".split(),
+        *"base_size comp_title comp_brand comp_brandtype comp_price exported".split(),
+    )
+
+
 def pricing_feed_load(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Land the pricing feed, and count per delivery the rows loaded, repeated and quarantined."""
     return _after(spark, data_dir, "feed-load", run_at).read(feed_load.LOAD_LOG)

@@ -13,6 +13,8 @@ from pairsync.jobs import (
     feed_load,
     feed_refresh,
     match_export,
+    match_intake,
+    match_onboarding,
     match_update,
     queue_recovery,
     review_metrics,
@@ -28,6 +30,8 @@ JOBS: dict[str, Callable[..., None]] = {
     "auto-ingestion": auto_ingestion.run,
     "review-metrics": review_metrics.run,
     "accept-suggestions": accept_suggestions.run,
+    "match-onboarding": match_onboarding.run,
+    "match-intake": match_intake.run,
     "feed-load": feed_load.run,
     "feed-refresh": feed_refresh.run,
     "queue-recovery": queue_recovery.run,

@@ -52,7 +52,7 @@ def run(job: JobRun, all_days: bool = False) -> None:
     """Append the run day's rows or, with ``all_days``, those of every day. Rows that are there already are skipped."""
     tenants = job.warehouse.read("tenants").where("tpvr_level >= 1")
     MatchTable(job.warehouse).take_in_arrivals()
-    job.for_tenants(tenant_groups(tenants), partial(_record, job, tenants, all_days), shared=["product_matches"])
+    job.for_tenants(tenant_groups(tenants), partial(_record, job, tenants, all_days))
 
 
 def _record(job: JobRun, tenants: DataFrame, all_days: bool, codes: Sequence[str]) -> None:

@@ -1,21 +1,36 @@
 """What a job is given, and what it reports."""
 
 import logging
+import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
+from urllib.parse import unquote
 
-from pairsync.sources.warehouse import ConcurrentCommit, Warehouse
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pairsync.sources.storage import fits_folder, folder_value
+from pairsync.sources.warehouse import Transaction, Warehouse
 
 log = logging.getLogger("pairsync")
 
 SUCCEEDED, FAILED, STOPPED = "succeeded", "failed", "stopped"
 
+# The rows for whose sake jobs have left a tenant out.
+FAULTS = "match_faults"
+
+_UNREADABLE_FILE = re.compile(r"FAILED_READ_FILE.*?/(company_code=[^/]*)/")
+
 
 class JobStopped(Exception):
     """A job was asked to stop, and did so after committing the step that it names."""
 
 
+class TenantFault(Exception):
+    """Something in one tenant's settings or rows keeps a job from doing its work for that tenant."""
+
+
 class TenantsFailed(Exception):
     """A job finished for all tenants but the ones that it names."""
 
@@ -42,26 +57,44 @@ class JobRun:
         log.error("tenant %s failed: %s", company_code, error)
         self.failed_tenants[company_code] = error
 
-    def for_tenants(
-        self, groups: Iterable[Sequence[str]], work: Callable[[Sequence[str]], None], shared: Sequence[str] = ()
-    ) -> None:
-        """Do ``work`` for each group of tenants in one pass. If that fails, halve it until the culprits stand alone.
+    def set_aside(self, transaction: Transaction, rows: DataFrame) -> set[str]:
+        """Fail the tenants that have a ``fault`` among the stored ``rows`` of a pass, and return their codes.
 
-        The ``shared`` tables are opened first, so that a missing one fails the job once and not for every tenant.
+        Every such row is listed in ``FAULTS``. The pass goes on without these tenants.
+        """
+        faulty = rows.where(F.isnotnull("fault")).select("company_code", "match_id", "fault")
+        found = faulty.groupBy("company_code").agg(F.min("fault"), F.count("*")).collect()
+        if found:
+            transaction.append(FAULTS, faulty.withColumn("run_at", F.lit(self.run_at)))
+        for code, fault, count in found:
+            self.tenant_failed(code, TenantFault(f"{fault} ({count} matches, listed in {FAULTS})"))
+        return {code for code, *_ in found}
+
+    def for_tenants(self, groups: Iterable[Sequence[str]], work: Callable[[Sequence[str]], None]) -> None:
+        """Do ``work`` for each group of tenants in one pass.
+
+        A file that cannot be read ends a pass. If it lies in a tenant's folder, that tenant fails and the pass is run
+        again without it. Any other error is no single tenant's, and fails the job at once.
         """
-        for name in shared:
-            self.warehouse.read(name)
         for group in groups:
-            try:
-                work(group)
-            except Exception as error:
-                if isinstance(error, JobStopped | ConcurrentCommit) or "SPARK_JOB_CANCELLED" in str(error):
-                    raise
-                if len(group) == 1:
-                    self.tenant_failed(group[0], error)
-                    continue
-                log.warning("a pass over %d tenants failed and is split: %s", len(group), type(error).__name__)
-                self.for_tenants([group[: len(group) // 2], group[len(group) // 2 :]], work)
+            for code in group:
+                if not fits_folder("company_code", code):
+                    self.tenant_failed(code, TenantFault("no folder can be named for this code"))
+            while codes := [code for code in group if code not in self.failed_tenants]:
+                try:
+                    work(codes)
+                    break
+                except Exception as error:
+                    if not (owners := _owners_of_unreadable_files(error).intersection(codes)):
+                        raise
+                    for code in sorted(owners):
+                        self.tenant_failed(code, error)
+
+
+def _owners_of_unreadable_files(error: Exception) -> set[str]:
+    """Spark names a file by its path or by its URL, in which the folder's name is escaped once more."""
+    folders = _UNREADABLE_FILE.findall(str(error))
+    return {folder_value(spelling) for folder in folders for spelling in (folder, unquote(folder))}
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,15 @@
 from pairsync.catalog.sql import SYNC_CHANGES
 from pairsync.export.sql import EXPORTED
 from pairsync.functions.sql import VERIFIED, utc
-from pairsync.refresh.sql import MATCHES_REFRESHED_FROM_FEED, judged_listings
+from pairsync.ingestion.sql import SUGGESTION_GROUPS
+from pairsync.refresh.sql import (
+    COMP_BRAND_TYPES,
+    GPC_ATTRIBUTE_CHANGES,
+    MATCHES_REFRESHED_FROM_FEED,
+    UPDATE_MERGED_MATCHES,
+    judged_listings,
+)
+from pairsync.sources.schemas import PRODUCT_MATCHES
 
 MATCH_EXPORT_JOB = f"""WITH {EXPORTED}
 SELECT company_code, base_source_store, comp_source_store, scanned_rows, internal_rows, internal_rows AS external_rows
@@ -86,13 +94,13 @@ WITH winners AS (
     QUALIFY row_number() OVER (
         PARTITION BY company_code, base_source_store, comp_source_store, lower(base_sku), lower(comp_sku)
         ORDER BY load_date DESC, score DESC NULLS LAST, suggestion_id) = 1)
-SELECT suggestion_id, w.company_code,
+SELECT w.suggestion_id, w.company_code,
        CASE WHEN match_id IS NULL THEN 'insert' WHEN active THEN 'unchanged' ELSE 'reactivate' END AS action,
        match_id AS existing_match_id, if(match_id IS NULL, w.match_type, m.match_type) AS match_type
 FROM winners w LEFT JOIN product_matches m ON m.company_code = w.company_code AND m.deleted_date IS NULL
     AND m.base_source_store = w.base_source_store AND m.comp_source_store = w.comp_source_store
     AND lower(m.base_sku) = lower(w.base_sku) AND lower(m.comp_sku) = lower(w.comp_sku)
-QUALIFY row_number() OVER (PARTITION BY suggestion_id ORDER BY active IS TRUE DESC, match_id) = 1"""
+QUALIFY row_number() OVER (PARTITION BY w.suggestion_id ORDER BY active IS TRUE DESC, match_id) = 1"""
 
 PRICING_FEED_LOAD = """
 WITH distinct_rows AS (
@@ -130,3 +138,92 @@ FROM (SELECT 'update' AS queue_name, request_id, process_id, company_code, 1800
       FROM ingestion_requests WHERE ingestion_status = 'processing')"""
 
 LANDED_FEED_REFRESH = MATCHES_REFRESHED_FROM_FEED
+
+
+def _over(statement: str, **tables: str) -> str:
+    """``statement`` as a subquery that reads other tables under the names of the input's."""
+    renamed = ", ".join(f"{name} AS (FROM {other})" for name, other in tables.items())
+    return f"(WITH {renamed} FROM ({statement}))"
+
+
+def _with_cells(matches: str, cells: str, columns: list[str]) -> str:
+    """``matches`` with those of the ``cells`` (match_id, column_name, new_value) written that are in ``columns``."""
+    values = ", ".join(f"if(map_contains(new, '{name}'), new['{name}'], {name}) AS {name}" for name in columns)
+    return f"""SELECT m.* REPLACE ({values}) FROM {matches} m LEFT JOIN (
+        SELECT match_id, map_from_entries(list((column_name, new_value))) AS new FROM {cells} GROUP BY match_id)
+        USING (match_id)"""
+
+
+def _taken_in(name: str, stored: str) -> str:
+    """A cell after an intake, from the ``earlier`` and the ``later`` delivery of its match."""
+    unedited = f"earlier.match_id = later.match_id AND earlier.{name} IS NOT DISTINCT FROM later.{name}"
+    return f"if({unedited}, {stored}, later.{name})"
+
+
+_EXPORTED_IDS = f"WITH {EXPORTED} SELECT match_id FROM exported"
+_EDITS = " + ".join(f"(earlier.{name} IS DISTINCT FROM later.{name})::INT" for name in PRODUCT_MATCHES.names)
+_MATCH_CHANGES = f"(FROM ({CATALOG_SYNC_JOB}) WHERE target_table = 'matches')"
+
+MATCH_EDITS_TO_EXPORT = f"""
+SELECT id AS match_id,
+       CASE WHEN earlier.match_id IS NULL THEN 'added' WHEN later.match_id IS NULL THEN 'removed'
+            WHEN {_EDITS} > 0 THEN 'edited' ELSE 'unchanged' END AS change_kind,
+       if(change_kind = 'edited', {_EDITS}, 0) AS edited_columns,
+       later.company_code, later.active, later.base_sku, later.comp_sku, later.match_type,
+       {_taken_in("base_title", "synced.base_title")} AS base_title,
+       {_taken_in("base_size", "synced.base_size")} AS base_size,
+       {_taken_in("comp_title", "updated.comp_title")} AS comp_title,
+       {_taken_in("comp_price", "updated.comp_price")} AS comp_price,
+       id IN {_over(_EXPORTED_IDS, product_matches="later_matches")} AS exported
+FROM (SELECT match_id AS id FROM product_matches UNION SELECT match_id FROM later_matches)
+LEFT JOIN product_matches earlier ON earlier.match_id = id LEFT JOIN later_matches later ON later.match_id = id
+LEFT JOIN ({_with_cells("product_matches", _MATCH_CHANGES, ["base_title", "base_size"])}) synced ON synced.match_id = id
+LEFT JOIN ({UPDATE_MERGED_MATCHES}) updated ON updated.match_id = id"""
+
+
+def _inserted(actions: str, earlier_inserts: str = "0") -> str:
+    return f"""
+    SELECT 4611686018427387904 + {earlier_inserts} + row_number() OVER (ORDER BY suggestion_id) AS match_id,
+           * EXCLUDE (load_date, suggested_at), 'product_found' AS match_status, true AS active
+    FROM match_suggestions WHERE suggestion_id IN (SELECT suggestion_id FROM {actions} WHERE action = 'insert')"""
+
+
+def _reactivated(row: str, actions: str) -> str:
+    revived = f"SELECT existing_match_id FROM {actions} WHERE action = 'reactivate'"
+    return f"if({row}.match_id IN ({revived}), true, {row}.active)"
+
+
+MATCH_ID_HANDOVER = f"""
+WITH older AS (FROM match_suggestions WHERE load_date < '2025-01-06'),
+newer AS (FROM match_suggestions WHERE load_date >= '2025-01-06'),
+first_actions AS {_over(ACCEPTED_SUGGESTIONS_UPSERT, match_suggestions="older")},
+taken_in AS (
+    SELECT later.* REPLACE ({_taken_in("active", _reactivated("earlier", "first_actions"))} AS active)
+    FROM later_matches later LEFT JOIN product_matches earlier ON earlier.match_id = later.match_id
+    UNION ALL BY NAME SELECT *, 1 AS run_no FROM ({_inserted("first_actions")})),
+second_actions AS {_over(ACCEPTED_SUGGESTIONS_UPSERT, match_suggestions="newer", product_matches="taken_in")}
+SELECT if(run_no IS NULL, 'source', 'suggestion') AS origin, coalesce(suggestion_id, match_id) AS origin_id, match_id,
+       run_no, company_code, base_source_store, base_sku, comp_source_store, comp_sku, match_type, active
+FROM (SELECT * REPLACE ({_reactivated("taken_in", "second_actions")} AS active) FROM taken_in
+      UNION ALL BY NAME
+      SELECT *, 2 AS run_no FROM ({_inserted("second_actions", "(SELECT count(run_no) FROM taken_in)")}))"""
+
+_FORCED_CHANGES = f"WITH {SYNC_CHANGES} FROM forced_changes WHERE target_table = 'matches'"
+_FROM_OWN_CATALOG = _over(_FORCED_CHANGES, product_matches="inserted")
+_FROM_GLOBAL_CATALOG = _over(GPC_ATTRIBUTE_CHANGES, product_matches="inserted")
+
+NEW_MATCH_ONBOARDING = f"""
+WITH sent AS (
+    FROM match_suggestions s WHERE suggestion_id IN (SELECT suggestion_id FROM ({SUGGESTION_GROUPS})) AND EXISTS (
+        SELECT 1 FROM ingestion_requests r JOIN tenants USING (company_code)
+        WHERE ingestion_status = 'pending' AND ml_driven_upc_approval AND r.company_code = s.company_code
+          AND {utc("created_timestamp")}::DATE = s.load_date)),
+actions AS {_over(ACCEPTED_SUGGESTIONS_UPSERT, match_suggestions="sent")},
+old_and_new AS MATERIALIZED (FROM product_matches UNION ALL BY NAME {_inserted("actions")}),
+inserted AS (FROM old_and_new WHERE suggestion_id IS NOT NULL),
+based AS ({_with_cells("inserted", _FROM_OWN_CATALOG, ["base_title", "base_upc", "base_size"])})
+SELECT suggestion_id, company_code, base_sku, comp_source_store, comp_sku, match_type, base_title, base_upc, base_size,
+       comp_title, typed.comp_brand, typed.comp_brandtype, comp_price,
+       match_id IN {_over(_EXPORTED_IDS, product_matches="old_and_new")} AS exported
+FROM ({_with_cells("based", _FROM_GLOBAL_CATALOG, ["comp_title", "comp_price"])})
+JOIN {_over(COMP_BRAND_TYPES, product_matches="inserted")} typed USING (match_id)"""

@@ -1,30 +1,49 @@
-"""The two match tables, of which jobs rewrite only the folders that they change.
+"""The two match tables, which a source delivers to the input folder and which jobs change in the warehouse.
 
-A tenant's matches are read from the input folder until a job first changes one. From then on they lie in the
-warehouse, in a folder per tenant and bucket of ids. The input folder stays the source of new matches and of what
-people do to them, such as reviewing and deleting; jobs take that in before they start.
+A tenant's matches are read from the input until a job first changes one. From then on they lie in the warehouse, in a
+folder per tenant and bucket of ids, sorted by id; jobs rewrite only the folders that they change. Before it starts,
+each job takes in whatever the source has added, edited or removed since (see ``operators.three_way``).
+
+The folders are also the units of a bucketed table. All rows of one have the same ``SHARD``, so a join on that column
+brings its other side to the matches, and a product with a third of all matches is spread as evenly as their ids.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairsync.functions.columns import literal_rows
-from pairsync.operators.merge import update_rows
+from pairsync.concurrency import run_together
+from pairsync.functions.columns import is_among, literal_rows
+from pairsync.operators import three_way
+from pairsync.operators.joins import sieve
+from pairsync.operators.three_way import AS_DELIVERED
+from pairsync.session import setting
+from pairsync.sources.arrivals import Arrivals
+from pairsync.sources.buckets import allowed_buckets, bucketed_folders
+from pairsync.sources.layout import Layout
 from pairsync.sources.scratch import materialize
 from pairsync.sources.warehouse import Transaction, Warehouse
 
 ROWS_PER_BUCKET = 2_000_000
 
-# Jobs write these columns and the copies of both sides' attributes. All others follow the input.
-_WRITTEN_BY_JOBS = ("active", "internal_notes", "is_catalog_active", "updated_manager_verified_date")
-_ATTRIBUTE_PREFIXES = ("base_", "comp_", "normalized_")
+# The source may use any id up to this one. Jobs number the matches that they insert above it.
+LAST_SOURCE_ID = 2**62
+
+SHARD = "shard"
+INTAKE_LOG = "match_intake_log"
 
 _BUCKET = "id_bucket"
 _FOLDERS = ["company_code", _BUCKET]
-_IDENTITY = ["company_code", "match_id"]
+
+# From some matches to the same matches changed. It sets cells through ``three_way.overwrite``, as ``merge`` does.
+Change = Callable[[DataFrame], DataFrame]
+
+
+class MatchIdClash(ValueError):
+    """The source has delivered an id that belongs to a match which a job inserted. Nothing was taken in."""
 
 
 class MatchTable:
@@ -32,26 +51,51 @@ class MatchTable:
 
     def __init__(self, warehouse: Warehouse, name: str = "product_matches"):
         self._warehouse, self._name = warehouse, name
-        self._bucket_counts = f"buckets/{name}"
+        self._bucket_counts, self._task_count, self._intake = f"buckets/{name}", f"tasks/{name}", f"intake/{name}"
 
     def take_in_arrivals(self) -> None:
-        """Commit the matches that the input has gained, reviewed or deleted. No job's write is undone."""
+        """Commit the source's new, edited and removed matches, and list them in ``INTAKE_LOG``.
+
+        A cell that the source has edited takes its new value, even over a job's write; all others stay as stored, and
+        so do the matches that jobs inserted. Only files that have come since the last intake are compared, and the ids
+        of the others are read only if some file has gone. Tenants that are still read from the input need no intake.
+        """
         if not self._stored_tenants():
             return
-        arrivals = materialize(self._arrivals())
-        if not arrivals.isEmpty():
-            with self._warehouse.transaction() as transaction:
-                self.update(transaction, arrivals, partial(self._merged, arrivals))
-
-    def with_arrivals(self) -> DataFrame:
-        """The table as ``take_in_arrivals`` would leave it, without writing anything."""
-        rows = self._warehouse.read(self._name)
-        return self._merged(materialize(self._arrivals()), rows) if self._stored_tenants() else rows
-
-    def update(self, transaction: Transaction, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        arrivals = Arrivals(self._warehouse, self._name)
+        if arrivals.is_unchanged:
+            return
+        held, delivered = self._changed_rows(arrivals)
+        self._refuse_clashes(held)
+        merged = materialize(three_way.merge_delivery(held, delivered, "match_id"))
+        touched = held.select("company_code", "match_id").union(merged.select("company_code", "match_id"))
+
+        def replace(rows: DataFrame) -> DataFrame:
+            untouched = rows.join(touched, "match_id", "left_anti")
+            return untouched.select(rows.columns).union(merged.select(rows.columns))
+
+        with self._warehouse.transaction() as transaction:
+            run_together(
+                self._warehouse.spark,
+                lambda: self.update(transaction, touched, replace),
+                lambda: transaction.append(INTAKE_LOG, self._log_entries(held, delivered, merged)),
+                lambda: arrivals.note_taken_in(transaction),
+            )
+            transaction.set_mark(self._intake, self._warehouse.version)
+
+    def has_taken_in_since(self, version: int) -> bool:
+        return self._warehouse.mark(self._intake, -1) >= version
+
+    def last_id(self) -> int:
+        """The id after which new matches are numbered. Inserted matches are never removed, so none is used twice."""
+        beyond_source = self._warehouse.read(self._name).where(F.col("match_id") > LAST_SOURCE_ID)
+        return beyond_source.agg(F.max("match_id")).first()[0] or LAST_SOURCE_ID
+
+    def update(self, transaction: Transaction, touched: DataFrame, change: Change) -> None:
         """Replace the folders of the ``touched`` matches (``company_code``, ``match_id``) by ``change`` of their rows.
 
-        That is the bucket of each such match, or all of a tenant's matches if they still lie in the input.
+        That is the bucket of each such match, or all of a tenant's matches if they still lie in the input. The change
+        may add and remove touched matches.
         """
         warehouse, stored = self._warehouse, self._stored_tenants()
         if not warehouse.extends_input(self._name):
@@ -61,56 +105,112 @@ class MatchTable:
         folders = touched.select("company_code", _bucket(warehouse.mark(self._bucket_counts, {}))).distinct().collect()
         if not folders:
             return
-        codes = {code for code, _ in folders}
-        rows = warehouse.read_input(self._name).where(F.col("company_code").isin(sorted(codes - stored)))
+        rows = self._moving_in(transaction, {code for code, _ in folders} - stored)
         if wanted := ["/".join(folder) for folder in folders if folder.company_code in stored]:
-            held = warehouse.read_since(self._name, 0).where(F.concat_ws("/", *_FOLDERS).isin(wanted))
+            held = warehouse.read_since(self._name, 0).where(is_among(f"concat_ws('/', {', '.join(_FOLDERS)})", wanted))
             rows = rows.unionByName(held, allowMissingColumns=True).select(rows.columns)
-        self._write(transaction, codes, change(rows))
+        self._write(transaction, self.with_shard(transaction, change(rows)), replaced=folders)
 
-    def replace_tenants(
-        self, transaction: Transaction, codes: Sequence[str], rows: DataFrame, hidden: Sequence[str] = ()
+    def rewrite_tenants(
+        self, transaction: Transaction, codes: Sequence[str], change: Change, hidden: Sequence[str] = ()
     ) -> DataFrame:
-        """Write ``rows`` as all the matches of these tenants, and return them with their ``hidden`` columns."""
-        if self._warehouse.extends_input(self._name):
-            return self._write(transaction, set(codes), rows, hidden)
-        others = self._warehouse.read(self._name).where(~F.col("company_code").isin(codes))
-        return transaction.replace(self._name, rows.unionByName(others, allowMissingColumns=True), hidden)
+        """Replace all matches of these tenants by ``change`` of them, and return them with its ``hidden`` columns.
+
+        The rows come with their ``SHARD``. As long as the change has that among the keys of its joins, rows from the
+        warehouse are not shuffled at all, and those from the input only once.
+        """
+        warehouse = self._warehouse
+        if not warehouse.extends_input(self._name):
+            rows, chosen = warehouse.read(self._name), is_among("company_code", codes)
+            changed = change(self.with_shard(transaction, rows.where(chosen))).drop(SHARD)
+            return transaction.replace(self._name, changed.unionByName(rows.where(~chosen), True), hidden)
+        with (
+            setting(warehouse.spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"),
+            self._by_shard(transaction, set(codes)) as parts,
+        ):
+            return reduce(DataFrame.union, [self._write(transaction, change(rows), hidden) for rows in parts])
+
+    def with_shard(self, transaction: Transaction, rows: DataFrame) -> DataFrame:
+        """Add to rows with ``company_code`` and ``match_id`` the ``SHARD`` of that match."""
+        return rows.withColumn(SHARD, F.xxhash64("company_code", _bucket(transaction.mark(self._bucket_counts, {}))))
 
     def _stored_tenants(self) -> set[str]:
         return {code for code, _ in self._warehouse.partitions(self._name)}
 
+    def _changed_rows(self, arrivals: Arrivals) -> tuple[DataFrame, DataFrame]:
+        """The stored and the delivered rows of the matches that the source has changed, if they concern the warehouse.
+
+        They are paired by id alone, so a match that moves to another tenant takes the jobs' writes along.
+        """
+        stored, new = self._warehouse.read_since(self._name, 0), arrivals.new_rows()
+        earlier = three_way.last_delivery(stored, new.schema)
+        is_stored_tenant = is_among("company_code", self._stored_tenants())
+        ids = three_way.differing_keys(earlier, new.where(is_stored_tenant), "match_id")
+        ids = ids.union(new.where(~is_stored_tenant).select("match_id").join(stored, "match_id", "left_semi"))
+        if not arrivals.only_added:
+            ids = ids.union(earlier.select("match_id").join(arrivals.all_rows(), "match_id", "left_anti"))
+        ids = materialize(ids)
+        thin_out = sieve(ids)
+
+        def fetch(rows: DataFrame) -> DataFrame:
+            return materialize(thin_out(rows, ["match_id"]).join(ids, "match_id", "left_semi"))
+
+        return tuple(run_together(self._warehouse.spark, lambda: fetch(stored), lambda: fetch(new)))
+
+    def _refuse_clashes(self, held: DataFrame) -> None:
+        if examples := [row.match_id for row in held.where(F.isnull(AS_DELIVERED)).select("match_id").take(10)]:
+            raise MatchIdClash(f"the input's {self._name} uses ids of inserted matches, such as {examples}")
+
+    def _log_entries(self, held: DataFrame, delivered: DataFrame, merged: DataFrame) -> DataFrame:
+        """What happened to each changed match. The entry of a removed one is all that remains of it."""
+        changes = three_way.describe_changes(three_way.last_delivery(held, delivered.schema), delivered, "match_id")
+        gone = held.join(merged, "match_id", "left_anti").withColumn("overruled", F.array())
+        columns = ["match_id", "company_code", "overruled"]
+        entries = changes.join(merged.select(columns).union(gone.select(columns)), "match_id")
+        version = F.lit(self._warehouse.version).cast("long")
+        return entries.select(F.lit(self._name).alias("table_name"), version.alias("after_version"), "*")
+
+    def _moving_in(self, transaction: Transaction, codes: set[str]) -> DataFrame:
+        """The input's rows of tenants that are about to be stored, whose numbers of buckets are fixed here.
+
+        Only numbers above 1 are noted. The table's first write also fixes over how many tasks its shards are spread.
+        """
+        spark, arrivals = self._warehouse.spark, Arrivals(self._warehouse, self._name)
+        rows = arrivals.all_rows().where(is_among("company_code", codes))
+        if not codes:
+            return three_way.from_source(rows)
+        sizes = rows.groupBy("company_code").agg(F.ceil(F.count("*") / ROWS_PER_BUCKET).alias("buckets"))
+        noting = [] if self._stored_tenants() else [lambda: arrivals.note_taken_in(transaction)]
+        large, *_ = run_together(spark, sizes.where("buckets > 1").collect, *noting)
+        counts = transaction.mark(self._bucket_counts, {}) | dict(large)
+        tasks = allowed_buckets(spark, max(int(spark.conf.get("spark.sql.shuffle.partitions")), sum(counts.values())))
+        transaction.set_mark(self._bucket_counts, counts)
+        transaction.set_mark(self._task_count, transaction.mark(self._task_count, tasks))
+        return three_way.from_source(rows)
+
+    @contextmanager
+    def _by_shard(self, transaction: Transaction, codes: set[str]) -> Iterator[list[DataFrame]]:
+        """These tenants' matches from the input and from the warehouse, either partitioned by ``SHARD``."""
+        warehouse, new = self._warehouse, codes - self._stored_tenants()
+        given = self.with_shard(transaction, self._moving_in(transaction, new))
+        buckets = transaction.mark(self._task_count), SHARD
+        parts = [given.repartition(*buckets)] if new else []
+        paths = {folder: path for folder, path in warehouse.partitions(self._name).items() if folder[0] in codes}
+        with ExitStack() as listed:
+            if paths:
+                schema = given.withColumn(_BUCKET, F.lit(None).cast("string")).schema
+                held = bucketed_folders(warehouse.spark, warehouse.path(self._name), schema, _FOLDERS, paths, buckets)
+                parts.append(listed.enter_context(held).select(given.columns))
+            yield parts
+
     def _write(
-        self, transaction: Transaction, codes: set[str], rows: DataFrame, hidden: Sequence[str] = ()
+        self, transaction: Transaction, rows: DataFrame, hidden: Sequence[str] = (), replaced: Sequence[tuple] = ()
     ) -> DataFrame:
-        """A tenant's number of buckets is set when it is first written. Only numbers above 1 are noted."""
-        counts, given = self._warehouse.mark(self._bucket_counts, {}), self._warehouse.read_input(self._name)
-        if new := sorted(codes - self._stored_tenants()):
-            sizes = given.where(F.col("company_code").isin(new)).groupBy("company_code").count()
-            large = sizes.where(F.col("count") > ROWS_PER_BUCKET)
-            counts = counts | dict(large.select("company_code", F.ceil(F.col("count") / ROWS_PER_BUCKET)).collect())
-            transaction.set_mark(self._bucket_counts, counts)
-        placed = rows.withColumn(_BUCKET, _bucket(counts)).hint("rebalance", *_FOLDERS)
-        return transaction.replace_partitions(self._name, placed, _FOLDERS, hidden=[_BUCKET, *hidden])
-
-    def _arrivals(self) -> DataFrame:
-        """The input's matches of stored tenants that are new or differ in a followed column, told by a digest."""
-        stored = self._warehouse.read_since(self._name, 0)
-        given = self._warehouse.read_input(self._name).where(F.col("company_code").isin(sorted(self._stored_tenants())))
-        followed = [name for name in _followed_columns(given) if name in stored.columns]
-        digest = F.xxhash64(*followed, *map(F.isnull, followed)).alias("digest")
-        known = stored.select(*_IDENTITY, digest)
-        return given.select(*_IDENTITY, digest).join(known, known.columns, "left_anti").drop("digest")
-
-    def _merged(self, arrivals: DataFrame, rows: DataFrame) -> DataFrame:
-        arrived = self._warehouse.read_input(self._name).join(arrivals, _IDENTITY, "left_semi")
-        followed = update_rows(rows, arrived.select("match_id", *_followed_columns(arrived)), "match_id")
-        return followed.unionByName(arrived.join(rows, _IDENTITY, "left_anti"), allowMissingColumns=True)
-
-
-def _followed_columns(rows: DataFrame) -> list[str]:
-    own = (*_IDENTITY, *_WRITTEN_BY_JOBS)
-    return [name for name in rows.columns if name not in own and not name.startswith(_ATTRIBUTE_PREFIXES)]
+        """Spark leaves the shuffle out if the rows are still partitioned by ``SHARD``."""
+        buckets = transaction.mark(self._task_count), SHARD
+        placed = rows.repartition(*buckets).withColumn(_BUCKET, _bucket(transaction.mark(self._bucket_counts, {})))
+        unseen, layout = [_BUCKET, SHARD, AS_DELIVERED, *hidden], Layout(["match_id"], buckets)
+        return transaction.replace_partitions(self._name, placed, _FOLDERS, (), unseen, layout, replaced)
 
 
 def _bucket(counts: Mapping[str, int]) -> Column:

@@ -2,14 +2,15 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairsync.functions.columns import ColumnOrName, as_column
+from pairsync.functions.columns import ColumnOrName, all_of, as_column, is_among
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 16 * 2**20
 MAX_BROADCAST_HASHES = 1_000_000
+MAX_PUSHED_KEYS = 4_000
 
 # A table's key columns, optionally mapped to the expressions over the other side's rows that they must equal.
 Key = Sequence[str] | Mapping[str, ColumnOrName]
@@ -35,6 +36,18 @@ def lookup(rows: DataFrame, table: DataFrame, on: Key, how: str = "left", nulls_
     return rows.join(table, (F.xxhash64(probe) == F.xxhash64(_KEY)) & (probe == F.col(_KEY)), how).drop(_KEY)
 
 
+def lookup_in_place(rows: DataFrame, table: DataFrame, on: Mapping[str, str], place: str, wanted: Column) -> DataFrame:
+    """A left ``lookup`` that leaves ``rows``, which are partitioned by the column ``place``, where they are.
+
+    Each place asks once for each distinct key of its ``wanted`` rows, and only the answers are shuffled. So a hot key
+    costs one row per place. Other rows get an answer only if they share their place and key with a wanted one.
+    """
+    keys = [place, *on.values()]
+    answers = lookup(rows.where(wanted).select(keys).distinct(), table, on, "inner")
+    hashed_rows, hashed_answers = (side.withColumn(_KEY, F.xxhash64(*keys)) for side in (rows, answers))
+    return hashed_rows.join(hashed_answers, [_KEY, *keys], "left").drop(_KEY)
+
+
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute a summary now and mark it for broadcast if it proves small; otherwise leave it to be shuffled.
 
@@ -47,20 +60,26 @@ def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
 
 
-def sieve(rows: DataFrame, max_rows: int = MAX_BROADCAST_HASHES) -> Callable[[DataFrame, Key], DataFrame]:
+def sieve(
+    rows: DataFrame, max_rows: int = MAX_BROADCAST_HASHES, max_pushed: int = MAX_PUSHED_KEYS
+) -> Callable[[DataFrame, Key], DataFrame]:
     """A function that thins a large table out to the keys that the stored ``rows`` will look up in it.
 
-    While ``rows`` are few, the 64-bit hashes of their keys are broadcast, and the rest of the table is dropped as it
-    is read instead of being aggregated and shuffled for nothing. Otherwise tables pass unchanged. Either way, the
-    later lookup has the same result.
+    The keys of very few ``rows``, which are text or whole numbers, become a literal filter on each key column. The scan
+    then skips other folders, and row groups by their statistics and Bloom filters (see ``sources.layout``). Of more
+    rows, the 64-bit hashes of the keys are broadcast, and the rest of the table is dropped as it is read instead of
+    being aggregated and shuffled for nothing. Beyond that tables pass unchanged. The later lookup has the same result.
     """
-    are_few = rows.count() <= max_rows
+    count = rows.count()
 
     def thin_out(table: DataFrame, on: Key) -> DataFrame:
-        if not are_few:
+        if count > max_rows:
             return table
         probes = _probes(on)
-        typed = (as_column(probe).cast(table.schema[name].dataType) for name, probe in probes.items())
+        typed = [as_column(probe).cast(table.schema[name].dataType).alias(name) for name, probe in probes.items()]
+        if count <= max_pushed:
+            keys = rows.select(typed).dropna().toArrow()
+            return table.where(all_of(is_among(name, keys[name].unique().to_pylist()) for name in probes))
         hashes = F.broadcast(rows.select(F.xxhash64(*typed).alias(_KEY)))
         return table.join(hashes, F.xxhash64(*probes) == F.col(_KEY), "left_semi")
 

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsync.operators.newest import last_per_key
+from pairsync.operators.three_way import overwrite
 
 
-def update_rows(table: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """Set all the columns of ``updates``, which is unique by ``key``, on the rows that it names."""
-    columns = [name for name in updates.columns if name != key]
-    joined = table.join(updates.select(F.col(key).alias("_key"), F.struct(*columns).alias("_new")), _is(key), "left")
-    return joined.withColumns({name: F.nvl2("_new", f"_new.{name}", name) for name in columns}).drop("_key", "_new")
+def update_rows(table: DataFrame, updates: DataFrame, *keys: str) -> DataFrame:
+    """Set all the other columns of ``updates``, which is unique by ``keys``, on the rows that it names."""
+    columns = [name for name in updates.columns if name not in keys]
+    joined = table.join(updates.select(*keys, F.struct(*columns).alias("_new")), list(keys), "left")
+    return overwrite(joined, {name: F.nvl2("_new", f"_new.{name}", name) for name in columns}).select(table.columns)
 
 
 def update_cells(table: DataFrame, updates: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -29,7 +30,7 @@ def update_cells(table: DataFrame, updates: DataFrame, key: str, columns: Sequen
         )
         for name in columns
     }
-    return joined.withColumns(values).drop("_key", "written")
+    return overwrite(joined, values).drop("_key", "written")
 
 
 def last_writes(updates: DataFrame, key: str, order: Sequence[str], applied: DataFrame | None = None) -> DataFrame:

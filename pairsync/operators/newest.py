@@ -5,13 +5,16 @@ arrives as one row per task.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairsync.functions.columns import ColumnOrName, all_of, any_of
-from pairsync.operators.joins import lookup
+from pairsync.functions.columns import ColumnOrName, all_of, any_of, is_among
+from pairsync.operators.joins import lookup, sieve
+from pairsync.sources.scratch import materialize
+from pairsync.sources.storage import folders_of
 
 MAX_LITERAL_OWNERS = 1_000
 MAX_LITERAL_PARTITIONS = 100
@@ -56,24 +59,66 @@ def last_per_key(
     return _pick(F.max_by, rows, keys, order, aggregates)
 
 
+def newest_per_owner(
+    rows: DataFrame, owner: Sequence[str], partition: Sequence[str], wanted: DataFrame | None = None
+) -> DataFrame:
+    """Each ``owner``'s greatest ``partition`` in a table. These columns are text or dates, and hold no nulls.
+
+    If the table lies in folders by partition, their names tell which are the newest, and only those are read. Older
+    ones are searched just for the owners that have no rows there, by a filter that reaches the files' statistics. Where
+    folders do not name the owners too, pass those that are ``wanted``; the others may then be missing from the result.
+    """
+
+    def newest(part: DataFrame) -> DataFrame:
+        present = part.select(*owner, *partition).distinct()
+        return present.groupBy(*owner).agg(F.max(F.struct(*partition)).alias("_newest")).select(*owner, "_newest.*")
+
+    folders = folders_of(rows)
+    named = [column for column in owner if all(column in folder for folder in folders)]
+    is_in_folders = folders and all(column in folder for folder in folders for column in partition)
+    if not is_in_folders or (wanted is None and len(named) < len(owner)):
+        return newest(rows)
+
+    in_order = sorted(tuple(folder[column] for column in (*named, *partition)) for folder in folders)
+    last_folders = {values[: len(named)]: values for values in in_order}
+    found = materialize(newest(rows.where(_has_values([*named, *partition], last_folders.values()))))
+    if wanted is None:
+        wanted = rows.sparkSession.createDataFrame(pa.table(list(map(list, zip(*last_folders))), list(owner)))
+    missing = materialize(lookup(wanted, found, owner, "left_anti"))
+    return found.union(newest(lookup(sieve(missing)(rows, owner), missing, owner, "left_semi")))
+
+
 def newest_partitions(
     rows: DataFrame, owner: str, partition: Sequence[str], max_owners: int = MAX_LITERAL_OWNERS
 ) -> DataFrame:
-    """The rows in each owner's greatest partition. None of these columns may hold nulls.
+    """The rows in each owner's greatest partition, as ``newest_per_owner`` finds it."""
+    return in_partitions(rows, newest_per_owner(rows, [owner], partition), max_owners)
+
 
-    While owners are few, their partitions become a literal filter, so older folders and row groups are never
+def in_partitions(rows: DataFrame, chosen: DataFrame, max_owners: int = MAX_LITERAL_OWNERS) -> DataFrame:
+    """The rows that agree with a row of ``chosen``, which has a column for the owner and then the partition's.
+
+    While owners are few, their partitions become a literal filter, so other folders and row groups are never
     read and nothing is shuffled. Beyond that they are joined.
     """
-    newest = rows.groupBy(owner, *partition).count().groupBy(owner).agg(F.max(F.struct(*partition)).alias("_newest"))
-    found = newest.limit(max_owners + 1).collect()
-    owners = defaultdict(list)
-    for name, values in found:
+    owner, *partition = chosen.columns
+    found, owners = chosen.limit(max_owners + 1).collect(), defaultdict(list)
+    for name, *values in found:
         owners[tuple(values)].append(name)
     if len(found) > max_owners or len(owners) > MAX_LITERAL_PARTITIONS:
-        return lookup(rows, newest.select(owner, "_newest.*"), [owner, *partition], "left_semi")
+        # Each partition column still gets a filter of its own, with as many values as the calendar has.
+        values = chosen.agg(*(F.collect_set(column) for column in partition)).first()
+        on_those_days = rows.where(all_of(F.col(column).isin(listed) for column, listed in zip(partition, values)))
+        return lookup(on_those_days, chosen, chosen.columns, "left_semi")
     return rows.where(
         any_of(
-            F.col(owner).isin(names) & all_of(F.col(column) == value for column, value in zip(partition, values))
+            is_among(owner, names) & all_of(F.col(column) == value for column, value in zip(partition, values))
             for values, names in owners.items()
         )
     )
+
+
+def _has_values(columns: Sequence[str], combinations: Iterable[Sequence[str]]) -> Column:
+    """Whether the columns, as folders name them, have one of these combinations of values."""
+    texts = ", ".join(f"coalesce(string({column}), '')" for column in columns)
+    return is_among(f"concat_ws(char(0), {texts})", map("\0".join, combinations))

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsync.functions.columns import record
-from pairsync.operators.joins import lookup
+from pairsync.operators.joins import lookup, sieve
+from pairsync.sources.layout import Layout
 from pairsync.sources.warehouse import Transaction, Warehouse
 
 PENDING, PROCESSING, COMPLETED, FAILED, SKIPPED = "pending", "processing", "completed", "failed", "skipped"
@@ -29,15 +30,15 @@ def record_statuses(transaction: Transaction, name: str, requests: DataFrame, fo
     columns = [column for column in ("ingestion_status", "status_comments") if column in found.columns]
     changes = found.select("request_id", *columns, F.lit(now).alias("updated_timestamp"))
     changed = requests.drop(*columns, "updated_timestamp").join(changes, "request_id")
-    transaction.upsert(name, changed.select(requests.columns), ["request_id"])
+    transaction.upsert(name, changed.select(requests.columns), ["request_id"], layout=Layout(["request_id"]))
 
 
 def not_yet_handled(warehouse: Warehouse, name: str, requests: DataFrame) -> DataFrame:
-    """Those of ``requests``, fresh from the input folder, to which no job has given another status than pending."""
+    """Those of the stored ``requests``, fresh from the input, to which no job has given a status but pending."""
     if not warehouse.has(name):
         return requests
-    handled = warehouse.read_since(name, 0).where(F.col("ingestion_status") != PENDING)
-    return requests.join(handled, "request_id", "left_anti")
+    recorded = sieve(requests)(warehouse.read_since(name, 0), ["request_id"])
+    return requests.join(recorded.where(F.col("ingestion_status") != PENDING), "request_id", "left_anti")
 
 
 def idle_requests(queue: DataFrame, enqueued: str, unit: str, now: datetime, limit_seconds: int) -> DataFrame:

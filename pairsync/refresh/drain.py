@@ -2,16 +2,21 @@
 
 from datetime import datetime
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairsync.concurrency import run_together
+from pairsync.ingestion.feed import newest_landed
 from pairsync.plans.refresh_columns import GPC, PRICING
 from pairsync.queues import record_statuses
-from pairsync.refresh import outcomes, requests
+from pairsync.refresh import outcomes, requests, snapshots
 from pairsync.refresh.serial import in_claim_order
 from pairsync.refresh.steps import RefreshTables, refresh_steps
+from pairsync.sources.schemas import GPC_SNAPSHOTS, PRICING_FEED
 from pairsync.sources.scratch import materialize
+from pairsync.sources.tables import empty_table
 from pairsync.sources.warehouse import Transaction, Warehouse
 
 QUEUE = "update_requests"
@@ -22,7 +27,7 @@ STATUSES = "update_statuses"
 class Drain:
     """The work that pending requests call for.
 
-    ``pending`` and ``tables`` default to the warehouse's. ``process_type`` and ``max_processes`` limit the claim.
+    ``pending`` and ``matches`` default to the warehouse's. ``process_type`` and ``max_processes`` limit the claim.
     """
 
     def __init__(
@@ -32,7 +37,7 @@ class Drain:
         max_processes: int | None = None,
         serial: bool = False,
         pending: DataFrame | None = None,
-        tables: RefreshTables | None = None,
+        matches: DataFrame | None = None,
     ):
         if process_type not in (None, GPC, PRICING):
             raise ValueError(f"process_type must be {GPC!r} or {PRICING!r}, not {process_type!r}")
@@ -40,7 +45,8 @@ class Drain:
         self._process_type = process_type
         self._max_processes = max_processes
         self._serial = serial
-        self._tables = tables
+        self._sources = (process_type,) if process_type else (GPC, PRICING)
+        self._tables = {"matches": warehouse.read("product_matches") if matches is None else matches}
         if pending is None:
             pending = requests.pending_requests(warehouse.read(QUEUE))
         self.pending = pending
@@ -55,14 +61,36 @@ class Drain:
             found = requests.with_claim_rank(found).where(F.col("claim_rank") <= self._max_processes)
         return materialize(found)
 
+    def with_stored_sources(self, transaction: Transaction, landed_feed: bool = False) -> Self:
+        """Look listings up in the table of newest snapshots and, with ``landed_feed``, in the landed deliveries.
+
+        A source that no claimed process asks for is not opened.
+        """
+        warehouse = self._warehouse
+        valid = self.processes.where(F.col("verdict") == requests.READY)
+        asked = {source for (source,) in valid.select("process_type").distinct().collect()}
+        self._sources = tuple(sorted(asked)) or (GPC,)
+        if PRICING not in asked:
+            self._tables["feed"] = empty_table(warehouse.spark, PRICING_FEED)
+        elif landed_feed:
+            self._tables["feed"] = newest_landed(warehouse)
+
+        def newest() -> DataFrame:
+            return snapshots.keep_current(transaction) if GPC in asked else empty_table(warehouse.spark, GPC_SNAPSHOTS)
+
+        self._tables["snapshots"], _ = run_together(warehouse.spark, newest, lambda: self._stored_listings)
+        return self
+
     def listings(self) -> DataFrame:
-        matches = self._tables.matches if self._tables else self._warehouse.read("product_matches")
-        return requests.listings(self.processes, self.pending, matches)
+        return requests.listings(self.processes, self.pending, self._tables["matches"])
+
+    @cached_property
+    def _stored_listings(self) -> DataFrame:
+        return materialize(self.listings())
 
     def outcomes(self) -> DataFrame:
         """Every listing, judged. Those of unknown process types find no source and are never modified."""
-        sources = (self._process_type,) if self._process_type else (GPC, PRICING)
-        steps = refresh_steps(materialize(self.listings()), self._tables or RefreshTables.of(self._warehouse), sources)
+        steps = refresh_steps(self._stored_listings, RefreshTables.of(self._warehouse, **self._tables), self._sources)
         return outcomes.listing_outcomes(in_claim_order(materialize(steps)) if self._serial else steps)
 
     @cached_property

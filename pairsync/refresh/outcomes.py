@@ -12,7 +12,7 @@ from pairsync.operators.joins import lookup
 from pairsync.operators.merge import last_writes, update_cells
 from pairsync.queues import COMPLETED, FAILED, PROCESSING, ends
 from pairsync.refresh import requests, rules
-from pairsync.refresh.requests import CLAIM_ORDER, LISTING, WORK
+from pairsync.refresh.requests import CLAIM_ORDER, LISTING, REQUEST_ORDER, WORK
 from pairsync.refresh.steps import writable_columns
 from pairsync.sources.warehouse import Transaction
 
@@ -50,6 +50,7 @@ def listing_outcomes(steps: DataFrame) -> DataFrame:
             "match_id",
             *LISTING,
             "active",
+            "gpc_id",
             "status",
             "modified",
             "written",
@@ -66,7 +67,7 @@ def match_writes(outcomes: DataFrame, now: datetime) -> DataFrame:
     stamp = F.create_map(F.lit("updated_manager_verified_date"), F.lit(now.isoformat()))
     written = F.when(F.col("active"), F.map_concat("written", stamp)).otherwise(F.col("written"))
     modified = outcomes.where("modified")
-    return modified.select("company_code", "match_id", *CLAIM_ORDER, "request_id", written.alias("written"))
+    return modified.select("company_code", "match_id", *REQUEST_ORDER, written.alias("written"))
 
 
 def merge_writes(matches: DataFrame, writes: DataFrame, applied: DataFrame | None = None) -> DataFrame:
@@ -74,7 +75,7 @@ def merge_writes(matches: DataFrame, writes: DataFrame, applied: DataFrame | Non
 
     That holds against the writes that were ``applied`` before too, so a request that comes late undoes no newer one.
     """
-    latest = last_writes(writes, "match_id", [*CLAIM_ORDER, "request_id"], applied)
+    latest = last_writes(writes, "match_id", REQUEST_ORDER, applied)
     return update_cells(matches, latest, "match_id", [*writable_columns(matches), "updated_manager_verified_date"])
 
 

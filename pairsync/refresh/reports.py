@@ -14,6 +14,7 @@ from pairsync.functions.times import DAY_FOLDERS, day_folders
 from pairsync.plans.refresh_columns import CUSTOM_ATTRIBUTES, GPC
 from pairsync.refresh.outcomes import is_error
 from pairsync.refresh.requests import BATCH_SIZE
+from pairsync.refresh.rules import DERIVED_COLUMNS
 from pairsync.sources.csv_files import ROWS_PER_FILE, write_ragged_csv
 from pairsync.sources.warehouse import Transaction
 
@@ -125,3 +126,9 @@ def batch_summary(batched: DataFrame) -> DataFrame:
         F.count_if(~F.col("modified")).alias("failed_count"),
         F.count_if(is_error()).alias("error_count"),
     )
+
+
+def changed_copies() -> Column:
+    """The names of the copied columns that a listing's outcome has written, sorted and joined by commas."""
+    copies = F.array_except(F.map_keys("written"), F.lit(list(DERIVED_COLUMNS)))
+    return F.coalesce(F.array_join(F.sort_array(copies), ","), F.lit(""))

@@ -16,7 +16,7 @@ from pairsync.functions.columns import literal_texts, record
 from pairsync.functions.matches import is_found
 from pairsync.functions.text import non_empty, trim
 from pairsync.functions.times import epoch_date
-from pairsync.operators.joins import broadcast_if_small, lookup
+from pairsync.operators.joins import broadcast_if_small, lookup, sieve
 from pairsync.operators.newest import first_per_key
 from pairsync.operators.ordered import row_numbers
 from pairsync.plans.refresh_columns import GPC, PRICING
@@ -28,6 +28,7 @@ UNKNOWN_TENANT, NO_KEYS, UNKNOWN_TYPE, READY = "unknown_tenant", "no_keys", "unk
 # Identifies the requests that are handled as one process.
 WORK = "work_id"
 CLAIM_ORDER = ["oldest_timestamp", "process_id"]
+REQUEST_ORDER = [*CLAIM_ORDER, "request_id"]
 LISTING = ["base_source_store", "base_sku", "comp_source_store", "comp_sku"]
 
 _ARRIVAL = ["ingested_timestamp", "request_id"]
@@ -127,7 +128,9 @@ def listings(found: DataFrame, pending: DataFrame, matches: DataFrame) -> DataFr
     right_time = ~F.col("wanted.dated") | epoch_date("match_date").between(
         F.col("wanted.first_day"), F.col("wanted.last_day")
     )
-    swept = lookup(matches, broadcast_if_small(sweeps), stores, "inner").where(right_state & right_time)
+    sweeps = broadcast_if_small(sweeps)
+    of_swept_tenants = sieve(sweeps)(matches, {"company_code": "_tenant"})
+    swept = lookup(of_swept_tenants, sweeps, stores, "inner").where(right_state & right_time)
     return one_by_one.select(columns).union(swept.select(columns))
 
 

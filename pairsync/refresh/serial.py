@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pairsync.functions.columns import bind, overlay, record
 from pairsync.operators.ordered import row_numbers
 from pairsync.refresh import rules
-from pairsync.refresh.requests import CLAIM_ORDER
+from pairsync.refresh.requests import REQUEST_ORDER
 from pairsync.sources.scratch import materialize
 
 STEPS_PER_RUN = 1_000
@@ -32,7 +32,7 @@ def in_claim_order(steps: DataFrame, steps_per_run: int = STEPS_PER_RUN) -> Data
         lambda left, right: (left["row_number"] - right["row_number"]).cast("int"),
     )
     runs = _replay(
-        row_numbers(steps, ["match_id"], CLAIM_ORDER)
+        row_numbers(steps, ["match_id"], REQUEST_ORDER)
         .groupBy("match_id", F.ceil(F.col("row_number") / steps_per_run).alias("run"))
         .agg(
             by_turn.alias("steps"),

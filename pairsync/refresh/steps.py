@@ -74,6 +74,7 @@ def _with_offers(
             members=F.array(*GPC_MEMBERS.values()),
             readings="extra_details.all_pack_sizes",
             details=F.lit(None).cast("string"),
+            gpc_id="gpc_id",
         )
         offers.append(snapshots.select(F.lit(GPC), F.lit(""), F.lit(""), "source_store", "sku", "snapshot"))
     if PRICING in copies:
@@ -82,6 +83,7 @@ def _with_offers(
             members=F.array(*PRICING_MEMBERS.values()),
             readings=F.lit(None).cast(PACK_SIZES),
             details="extradetails",
+            gpc_id=F.lit(None).cast("long"),
         )
         crawls = pricing.latest_crawls(thin_out(pricing.newest_deliveries(tables.feed), pricing.MATCH_KEY))
         offers.append(crawls.select(F.lit(PRICING), *pricing.MATCH_KEY, offer))
@@ -102,9 +104,9 @@ def _named(values: str, names: Mapping[str, Mapping[str, str]]) -> Column:
 
 
 def refresh_steps(listings: DataFrame, tables: RefreshTables, sources: tuple[str, ...] = (GPC, PRICING)) -> DataFrame:
-    """Give each listing the ``stored`` and ``step`` that ``rules`` work on, and its match's ``active`` flag.
+    """Give each listing the ``stored`` and ``step`` that ``rules`` work on, ``active`` and its snapshot's ``gpc_id``.
 
-    ``listings`` are read several times. A queue is usually tiny beside the tables, which are then only scanned.
+    ``listings`` are read several times. A queue is usually tiny beside the tables, of which little is then read.
     """
     thin_out = sieve(listings)
     copies = {
@@ -113,7 +115,7 @@ def refresh_steps(listings: DataFrame, tables: RefreshTables, sources: tuple[str
     }
     kept = [*writable_columns(tables.matches), *rules.CONTEXT_COLUMNS]
     identity = ["match_id", "company_code", "base_source_store"]
-    matches = thin_out(tables.matches, ["match_id"]).select(*identity, "active", F.array(*kept).alias("_stored"))
+    matches = thin_out(tables.matches, identity).select(*identity, "active", F.array(*kept).alias("_stored"))
     rows = _with_offers(listings, tables, {source: copies[source] for source in sources}, thin_out)
     rows = lookup(rows, matches, identity)
 
@@ -144,7 +146,8 @@ def refresh_steps(listings: DataFrame, tables: RefreshTables, sources: tuple[str
         copy_brand_type="copy_brand_type",
     )
     stored = F.map_from_arrays(literal_texts([*kept, rules.LISTED_TYPE]), F.concat("_stored", F.array("_stored_type")))
-    return rows.select(*listings.columns, "active", stored.alias("stored"), step.alias("step"))
+    snapshot = F.when(~is_empty("comp_sku"), F.col("offer.gpc_id")).alias("gpc_id")
+    return rows.select(*listings.columns, "active", snapshot, stored.alias("stored"), step.alias("step"))
 
 
 def _reading_map(pack_sizes: Column) -> Column:

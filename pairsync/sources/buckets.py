@@ -4,11 +4,16 @@ Spark writes and reads buckets only through a catalog. So the files are listed i
 external table under a name of its own, for just as long as that is needed. Dropping such a table leaves its files.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from pairsync.functions.columns import sql_literal
+from pairsync.sources.storage import NO_VALUE
+from pairsync.sources.tables import restore_empty_folders
 
 
 def allowed_buckets(spark: SparkSession, wanted: int) -> int:
@@ -31,3 +36,31 @@ def store_in_buckets(rows: DataFrame, path: str, column: str, buckets: int, **op
     with table_name(spark) as name:
         rows.write.bucketBy(allowed_buckets(spark, buckets), column).saveAsTable(name, "parquet", path=path, **options)
         return spark.table(name)
+
+
+@contextmanager
+def bucketed_folders(
+    spark: SparkSession,
+    root: str,
+    schema: StructType,
+    folders: Sequence[str],
+    paths: Mapping[tuple[str, ...], str],
+    buckets: tuple[int, str],
+) -> Iterator[DataFrame]:
+    """The rows at ``paths``, by their values of ``folders``, which were all written with these ``buckets``.
+
+    They can be read until the block ends.
+    """
+
+    def partition(values: tuple[str, ...]) -> str:
+        named = ", ".join(f"{column} = {sql_literal(value or NO_VALUE)}" for column, value in zip(folders, values))
+        return f"PARTITION ({named}) LOCATION {sql_literal(paths[values])}"
+
+    count, column = buckets
+    with table_name(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet PARTITIONED BY ({', '.join(folders)})"
+            f" CLUSTERED BY ({column}) INTO {count} BUCKETS LOCATION {sql_literal(root)}"
+        )
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(partition, paths))}")
+        yield restore_empty_folders(spark.table(name), folders)

@@ -8,8 +8,9 @@ from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
 
 from pairsync.functions.columns import ColumnOrName, any_of
 from pairsync.operators.joins import lookup
+from pairsync.sources.named_files import write_named_files
 from pairsync.sources.scratch import materialize
-from pairsync.sources.storage import Storage
+from pairsync.sources.storage import folder_name_of
 from pairsync.sources.tables import restore_empty_folders
 
 # Keeps every file within the 1,048,576 rows of a spreadsheet.
@@ -29,6 +30,8 @@ _WRITING = _DIALECT | {
     # On mounted disks, do not put a hidden checksum file beside each of the files that people receive.
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": True,
+    # Tasks, and not the driver, move their files into place. The folder is published only once all have done so.
+    "mapreduce.fileoutputcommitter.algorithm.version": 2,
 }
 
 
@@ -63,35 +66,32 @@ def csv_line(cells: ColumnOrName) -> Column:
     return F.array_join(F.transform(cells, quoted), ",", "")
 
 
-def write_csv_lines(
-    lines: DataFrame, sets: DataFrame, path: str, folders: Sequence[str], order: str, compression: str = "none"
-) -> None:
-    """Add CSV files with a heading of their own per folder to ``path``, in one write however many headings there are.
+def write_csv_lines(lines: DataFrame, sets: DataFrame, path: str, folders: Sequence[str], order: str) -> None:
+    """Write CSV files with a heading of their own per folder to a new path, in one pass however many there are.
 
-    ``lines`` has each record's ``folders``, ``order`` and ``line``. ``sets`` is a stored table with each folder's
-    ``heading`` and number of ``rows``. A large set is dealt out to several tasks, each of which writes one file.
+    ``lines`` has each record's ``folders``, ``order`` and ``line``; a null folder is left out of the path. ``sets`` is
+    a stored table with each folder's ``heading``, its number of ``rows`` and whether it is ``compressed``. A large set
+    is dealt out to several files, which different tasks write.
     """
-    spark = lines.sparkSession
     # Files are filled by chance, so they aim at half of what they may hold.
     sets = sets.withColumn("_files", F.ceil(2 * F.col("rows") / ROWS_PER_FILE).cast("int"))
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), sets.agg(F.max("_files")).first()[0] or 0)
-    each_file = F.explode(F.sequence(F.lit(0), F.col("_files") - 1)).alias("_file")
-    headings = sets.select(*folders, each_file, F.lit(False).alias("_is_row"), F.col("heading").alias("line"))
-    rows = lookup(lines, sets.where("_files > 1").select(*folders, "_files"), folders, nulls_equal=True).withColumns(
-        {"_file": F.coalesce(F.pmod(F.hash(order), "_files"), F.lit(0)), "_is_row": F.lit(True)}
-    )
-    task = ((F.pmod(F.xxhash64(*folders), F.lit(tasks)) + F.col("_file")) % tasks).cast("int")
-    placed = rows.unionByName(headings, allowMissingColumns=True).repartitionById(tasks, task)
-    ordered = placed.sortWithinPartitions(*folders, "_is_row", order).select(*folders, "line")
-    ordered.write.options(**_WRITING).mode("append").partitionBy(*folders).text(path, compression=compression)
-    Storage(spark, path).change_suffixes(".txt", ".csv", depth=len(folders))
+    file = F.format_string("part-%05d.csv%s", "_file", F.when(F.col("compressed"), ".gz").otherwise(""))
+    name = F.concat_ws("/", *(folder_name_of(folder, F.col(folder)) for folder in folders), file)
+    files = sets.withColumn("_file", F.explode(F.sequence(F.lit(0), F.col("_files") - 1)))
+    headings = files.select(*folders, "_file", name.alias("_name"), F.col("heading").alias("line"))
+    rows = lookup(lines, sets.where("_files > 1").select(*folders, "_files"), folders, nulls_equal=True)
+    rows = rows.select(*folders, F.coalesce(F.pmod(F.hash(order), "_files"), F.lit(0)).alias("_file"), order, "line")
+    which_file = [*folders, "_file"]
+    placed = one_task_per_folder(rows.unionByName(headings, allowMissingColumns=True), which_file)
+    ordered = placed.sortWithinPartitions(F.xxhash64(*which_file), *which_file, F.isnull("_name"), order)
+    write_named_files(ordered.select("_name", F.concat("line", F.lit("\n"))).toDF("name", "content"), path)
 
 
 def write_ragged_csv(rows: DataFrame, path: str, folders: Sequence[str], order: str) -> None:
     """Write stored rows that each bring their ``cells`` and their folder's ``headings`` as arrays."""
     sets = rows.groupBy(*folders, csv_line("headings").alias("heading")).agg(F.count("*").alias("rows"))
     lines = rows.select(*folders, order, csv_line("cells").alias("line"))
-    write_csv_lines(lines, materialize(sets), path, folders, order)
+    write_csv_lines(lines, materialize(sets).withColumn("compressed", F.lit(False)), path, folders, order)
 
 
 def read_csv(

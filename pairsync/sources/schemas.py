@@ -167,6 +167,8 @@ INPUT_TABLES = {
     "brand_master": BRAND_MASTER,
     "catalog_snapshots": CATALOG_SNAPSHOTS,
     "product_matches": PRODUCT_MATCHES,
+    # The source's next delivery of the matches, for the runs that rehearse taking one in.
+    "later_matches": PRODUCT_MATCHES,
     "review_matches": REVIEW_MATCHES,
     "gpc_snapshots": GPC_SNAPSHOTS,
     "pricing_feed": PRICING_FEED,

@@ -6,23 +6,57 @@ from contextlib import contextmanager
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # How Spark names the folder of an empty value, and the characters that it escapes in others.
-_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
+# The longest name of a file or folder on HDFS and on common disks.
+MAX_NAME_BYTES = 255
+
 
 def folder_name(column: str, value: str) -> str:
     """The folder that Spark writes this value of a column to. No slash in the value can lead out of it."""
     escaped = _ESCAPED.sub(lambda letter: f"%{ord(letter[0]):02X}", value)
-    return f"{column}={escaped or _NO_VALUE}"
+    return f"{column}={escaped or NO_VALUE}"
+
+
+def folder_name_of(column: str, value: Column) -> Column:
+    """``folder_name`` as an expression. It is null for a null value."""
+
+    def escaped(letter: Column) -> Column:
+        return F.when(letter.rlike(_ESCAPED.pattern), F.format_string("%%%02X", F.ascii(letter))).otherwise(letter)
+
+    letter_by_letter = F.array_join(F.transform(F.regexp_extract_all(value, F.lit("(?s)."), 0), escaped), "")
+    text = F.when(value == "", NO_VALUE).when(value.rlike(_ESCAPED.pattern), letter_by_letter).otherwise(value)
+    return F.concat(F.lit(f"{column}="), text)
+
+
+def fits_folder(column: str, value: str) -> bool:
+    return len(folder_name(column, value).encode()) <= MAX_NAME_BYTES and "\0" not in value
+
+
+def folder_fault(column: str, value: Column) -> Column:
+    """``fits_folder`` as an expression: why no folder can be named for this value, or null if one can."""
+    too_long = F.octet_length(folder_name_of(column, value)) > MAX_NAME_BYTES
+    reason = F.when(too_long, "is too long").when(value.contains("\0"), "has a NUL character")
+    return F.concat(F.lit(f"the folder name for {column} "), reason)
+
+
+def folders_of(rows: DataFrame) -> list[dict[str, str]]:
+    """The columns and values named by each folder that a table has files in. Spark has already listed them."""
+    listed = rows.sparkSession._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).mkString("\n")
+    folders = {unquote(uri.rpartition("/")[0]) for uri in listed.splitlines()}
+    named = ([name for name in folder.split("/") if "=" in name] for folder in folders)
+    return [{name.partition("=")[0]: folder_value(name) for name in names} for names in named]
 
 
 def folder_value(name: str) -> str:
     """The value in a ``folder_name``."""
     escaped = name.partition("=")[2]
-    return "" if escaped == _NO_VALUE else unquote(escaped)
+    return "" if escaped == NO_VALUE else unquote(escaped)
 
 
 class Storage:

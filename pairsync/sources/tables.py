@@ -1,5 +1,6 @@
 """The input tables: one Parquet file or folder per table, named ``<table>.parquet``."""
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,18 +14,65 @@ from pairsync.sources.storage import Storage
 # Bounds the work of one micro-batch, and with it the rows that a hot key can send to one task.
 DEFAULT_BATCH_LIMIT = {"maxBytesPerTrigger": str(16 * 2**30)}
 
+_GLOB_SIGNS = re.compile(r"[][{}*?\\]")
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with the columns that its files have, typed as declared.
 
-    Extra columns are kept. The declared types stop Spark from reading a folder such as ``feed_month=01`` as the
-    number 1.
-    """
-    path = f"{data_dir}/{name}.parquet"
-    found = spark.read.parquet(path)
-    declared = {field.name: field for field in INPUT_TABLES[name]}
-    schema = StructType([declared.get(field.name, field) for field in found.schema])
-    return found if schema.simpleString() == found.schema.simpleString() else spark.read.schema(schema).parquet(path)
+class Inputs:
+    """The tables of ``data_dir``, or at the ``paths`` given by name, each as it was when first looked at."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, paths: Mapping[str, str] | None = None):
+        self._spark, self._data_dir, self.paths = spark, data_dir, dict(paths or {})
+        self._rows: dict[str, DataFrame] = {}
+        self._files: dict[str, DataFrame] = {}
+
+    def path(self, name: str) -> str:
+        return self.paths.get(name, f"{self._data_dir}/{name}.parquet")
+
+    def read(self, name: str) -> DataFrame:
+        """A table with the columns that its files have, typed as declared. Extra columns are kept."""
+        if name not in self._rows:
+            self._rows[name] = self._typed(name, [self.path(name)])
+        return self._rows[name]
+
+    def files(self, name: str) -> DataFrame:
+        """The ``path``, ``length`` and ``modificationTime`` of a table's files, none of which is opened.
+
+        What ``read`` returns afterwards is at least as new, so no listed file can be missing from it.
+        """
+        if name not in self._files:
+            listed = self._spark.read.load(self.path(name), "binaryFile", recursiveFileLookup=True).drop("content")
+            self._files[name] = listed.coalesce(self._spark.sparkContext.defaultParallelism)
+            self._rows.pop(name, None)
+        return self._files[name]
+
+    def read_files(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's ``files``, with the columns that their folders name."""
+        root = self.path(name)
+        options = {"basePath": root} if Storage(self._spark, root).is_folder(root) else {}
+        return self._typed(name, [_GLOB_SIGNS.sub(r"\\\g<0>", path) for path in paths], **options)
+
+    def stream(self, name: str, batch_limit: Mapping[str, str] | None = None) -> DataFrame:
+        """Read a table's files as they arrive, with its declared schema."""
+        schema, path = INPUT_TABLES[name], self.path(name)
+        if not Storage(self._spark, path).is_folder(path):
+            # The file source takes a single file only as a pattern. Under a pattern, folders would not become columns.
+            folder, _, file = path.rpartition("/")
+            path = f"{folder or '.'}/{{{file}}}"
+        # By default it skips files much older than the newest that it has seen.
+        reader = self._spark.readStream.options(**(batch_limit or DEFAULT_BATCH_LIMIT), maxFileAge="36500d")
+        return reader.schema(schema).parquet(path).select(schema.names)
+
+    def _typed(self, name: str, paths: Sequence[str], **options: str) -> DataFrame:
+        """The declared types stop Spark from reading a folder such as ``feed_month=01`` as the number 1."""
+        reader = self._spark.read.options(**options)
+        found = reader.parquet(*paths)
+        declared = {field.name: field for field in INPUT_TABLES[name]}
+        schema = StructType([declared.get(field.name, field) for field in found.schema])
+        return found if schema.simpleString() == found.schema.simpleString() else reader.schema(schema).parquet(*paths)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return Inputs(spark, data_dir).read(name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -37,17 +85,4 @@ def restore_empty_folders(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
-
-
-def read_stream(
-    spark: SparkSession, data_dir: str, name: str, batch_limit: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Read a table's files as they arrive, with its declared schema."""
-    schema, path = INPUT_TABLES[name], f"{data_dir}/{name}.parquet"
-    if not Storage(spark, path).is_folder(path):
-        # The file source takes a single file only as a pattern. Under a pattern, folders would not become columns.
-        path = f"{data_dir}/{{{name}.parquet}}"
-    # By default it skips files much older than the newest that it has seen.
-    reader = spark.readStream.schema(schema).options(**(batch_limit or DEFAULT_BATCH_LIMIT), maxFileAge="36500d")
-    return reader.parquet(path).select(schema.names)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")

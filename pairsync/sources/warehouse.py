@@ -13,14 +13,17 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from pairsync.functions.columns import is_among
 from pairsync.operators.newest import last_per_key
+from pairsync.sources.layout import Layout
 from pairsync.sources.schemas import INPUT_TABLES
 from pairsync.sources.scratch import scratch_path
-from pairsync.sources.storage import Storage, folder_value
-from pairsync.sources.tables import empty_table, read_table, restore_empty_folders
+from pairsync.sources.storage import Storage, folder_name, folder_value
+from pairsync.sources.tables import Inputs, empty_table, restore_empty_folders
+
+Names = Sequence[str]
 
 WRITE = "write"
 
@@ -33,31 +36,31 @@ class ConcurrentCommit(RuntimeError):
 
 
 class Warehouse:
-    """The state of one deployment at one version. A table that no job has written is read from ``data_dir``."""
+    """The state of one deployment at one version. Its input is in ``data_dir``, or at the ``paths`` given by name."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, root: str, version: int | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, root: str, version: int | None = None, **paths: str):
         self.spark = spark
         self.data_dir = data_dir
         self.storage = Storage(spark, root)
         self.root = self.storage.root
         self.version = self._newest_version(0) if version is None else version
         self.state = self._state_at(self.version)
-        self._inputs: dict[str, DataFrame] = {}
+        self.inputs = Inputs(spark, data_dir, paths)
 
     @classmethod
-    def temporary(cls, spark: SparkSession, data_dir: str) -> "Warehouse":
+    def temporary(cls, spark: SparkSession, data_dir: str, **paths: str) -> "Warehouse":
         """A new warehouse that lasts as long as the application, for runs whose result is read at once."""
-        return cls(spark, data_dir, scratch_path(spark))
+        return cls(spark, data_dir, scratch_path(spark), **paths)
 
-    def reopened(self) -> "Warehouse":
-        """The warehouse as a newly started job would find it."""
-        return Warehouse(self.spark, self.data_dir, self.root)
+    def reopened(self, version: int | None = None, **paths: str) -> "Warehouse":
+        """The warehouse as a newly started job would find it, or at an earlier version or with other input."""
+        return Warehouse(self.spark, self.data_dir, self.root, version, **self.inputs.paths | paths)
 
     def refresh(self) -> None:
         """Move on to what other runs have committed, and to the input files that have arrived, since."""
         self.version = self._newest_version(self.version)
         self.state = self._state_at(self.version)
-        self._inputs.clear()
+        self.inputs = Inputs(self.spark, self.data_dir, self.inputs.paths)
 
     def has(self, name: str) -> bool:
         """Whether a job has written this table."""
@@ -79,19 +82,17 @@ class Warehouse:
         if table["key"]:
             given = given.join(written, table["key"], "left_anti").select(given.columns)
         if replaced := sorted({values[0] for values in self.partitions(name)}):
-            given = given.where(~F.col(table["folders"][0]).isin(replaced))
+            given = given.where(~is_among(table["folders"][0], replaced))
         return given.unionByName(written, allowMissingColumns=True)
 
-    def partitions(self, name: str) -> list[tuple[str, ...]]:
-        """The values of each partition that ``replace_partitions`` has written, found without reading any."""
-        parts = self.state["tables"].get(name, {}).get("parts", {})
-        return [tuple(map(folder_value, key.split("/"))) for key, part in parts.items() if key != part]
+    def partitions(self, name: str) -> dict[tuple[str, ...], str]:
+        """The values and path of each partition that ``replace_partitions`` has written, found without reading any."""
+        parts = self.state["tables"].get(name, {}).get("parts", {}).items()
+        return {tuple(map(folder_value, key.split("/"))): self.path(name, part) for key, part in parts if key != part}
 
     def read_input(self, name: str) -> DataFrame:
         """A table as the input folder has it, whatever jobs have written."""
-        if name not in self._inputs:
-            self._inputs[name] = read_table(self.spark, self.data_dir, name)
-        return self._inputs[name]
+        return self.inputs.read(name)
 
     def read_or_empty(self, name: str, columns: str) -> DataFrame:
         """Some ``columns``, given in DDL, of a table that exists only once its job has had something to do."""
@@ -157,38 +158,47 @@ class Transaction:
         self.warehouse = warehouse
         self.state = deepcopy(warehouse.state)
 
-    def replace(self, name: str, rows: DataFrame, hidden: Sequence[str] = (), folders: Sequence[str] = ()) -> DataFrame:
+    def replace(
+        self, name: str, rows: DataFrame, hidden: Names = (), folders: Names = (), layout: Layout = Layout()
+    ) -> DataFrame:
         """Write a new version of a whole table. ``hidden`` columns are returned but are no part of the table."""
-        part, written = self._write(name, rows, folders)
+        part, written = self._write(name, rows, folders, layout)
         self._register(name, rows.schema, {part: part}, folders, hidden=hidden, is_whole=True)
         return written
 
-    def append(self, name: str, rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, folders: Names = (), layout: Layout = Layout()) -> DataFrame:
         """Add rows; the earlier ones are not rewritten. ``folders`` are text columns without nulls."""
-        part, written = self._write(name, rows, folders)
+        part, written = self._write(name, rows, folders, layout)
         self._register(name, rows.schema, {**self._parts(name), part: part}, folders)
         return written
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], folders: Sequence[str] = ()) -> None:
+    def upsert(
+        self, name: str, rows: DataFrame, key: Names, folders: Names = (), layout: Layout = Layout()
+    ) -> DataFrame:
         """Add rows, unique by ``key``, that supersede earlier rows with their key. ``folders`` are part of the key."""
         parts = self._parts(name)
         if len(parts) >= MAX_UPSERTS:
             stored = self.warehouse.read_since(name, 0).selectExpr("*", f"0 AS {WRITE}")
             both = stored.unionByName(rows.selectExpr("*", f"1 AS {WRITE}"), allowMissingColumns=True)
             rows, parts = last_per_key(both, key, [WRITE]).select(*rows.columns), {}
-        part, _ = self._write(name, rows.hint("rebalance", *folders) if folders else rows, folders)
+        part, written = self._write(name, rows.hint("rebalance", *folders) if folders else rows, folders, layout)
         self._register(name, rows.schema, {**parts, part: part}, folders, key)
+        return written
 
     def replace_partitions(
         self,
         name: str,
         rows: DataFrame,
-        partition: Sequence[str],
-        subfolders: Sequence[str] = (),
-        hidden: Sequence[str] = (),
+        partition: Names,
+        subfolders: Names = (),
+        hidden: Names = (),
+        layout: Layout = Layout(),
+        replaced: Sequence[tuple[str, ...]] = (),
     ) -> DataFrame:
-        """Replace the partitions that ``rows`` has values for, and keep all others."""
-        part, written = self._write(name, rows, [*partition, *subfolders])
+        """Replace the partitions that ``rows`` has values for, and the ``replaced`` ones even if it has none."""
+        part, written = self._write(name, rows, [*partition, *subfolders], layout)
+        for values in replaced:
+            self._parts(name).pop("/".join(map(folder_name, partition, values)), None)
         top = self.warehouse.path(name, part)
         leaves = self.warehouse.storage.glob("/".join([top, *(f"{column}=*" for column in partition)]))
         fresh = {leaf.removeprefix(f"{top}/"): part + leaf.removeprefix(top) for leaf in leaves}
@@ -214,6 +224,9 @@ class Transaction:
         self.publish(name, path)
         return path
 
+    def mark(self, name: str, default: Any = None) -> Any:
+        return self.state["marks"].get(name, default)
+
     def set_mark(self, name: str, value: Any) -> None:
         self.state["marks"][name] = value
 
@@ -223,10 +236,10 @@ class Transaction:
     def _parts(self, name: str) -> dict[str, str]:
         return self.state["tables"].get(name, {}).get("parts", {})
 
-    def _write(self, name: str, rows: DataFrame, folders: Sequence[str] = ()) -> tuple[str, DataFrame]:
+    def _write(self, name: str, rows: DataFrame, folders: Names, layout: Layout) -> tuple[str, DataFrame]:
         part = self._new_part()
         path = self.warehouse.path(name, part)
-        rows.write.partitionBy(*folders).parquet(path)
+        layout.write(rows, path, folders)
         return part, restore_empty_folders(self.warehouse.spark.read.schema(rows.schema).parquet(path), folders)
 
     def _register(
@@ -234,9 +247,9 @@ class Transaction:
         name: str,
         schema: StructType,
         parts: dict[str, str],
-        folders: Sequence[str] = (),
-        key: Sequence[str] = (),
-        hidden: Sequence[str] = (),
+        folders: Names = (),
+        key: Names = (),
+        hidden: Names = (),
         is_whole: bool = False,
     ) -> None:
         self.state["tables"][name] = {

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current as input files arrive.
 
-None of them drops a row for being late, so none uses a watermark. What they must remember for ever is kept in
-warehouse tables, to which a batch adds only the rows that it changes. Spark's state store holds only small
-per-key values.
+None of them drops a row for being late, so none has a watermark on a time in its rows. What they must remember for
+ever is kept in warehouse tables, to which a batch adds only the rows that it changes. Spark's state store holds only
+small per-key values.
 """

@@ -34,7 +34,7 @@ def start_price_refresh(runner: StreamRunner) -> StreamingQuery:
 
     def list_matches() -> None:
         matches = warehouse.read("product_matches")
-        changed_at = Storage(warehouse.spark, f"{warehouse.data_dir}/product_matches.parquet").modified_at()
+        changed_at = Storage(warehouse.spark, warehouse.inputs.path("product_matches")).modified_at()
         edition = sha256(repr((changed_at, sorted(matches.inputFiles()))).encode()).hexdigest()
         if edition != warehouse.mark(_MATCHES_BY_STORE):
             live = with_store_folder(matches.where(is_live()).select(_LISTED), "comp_source_store")

@@ -47,7 +47,7 @@ def account(warehouse: Warehouse, handover_version: int) -> DataFrame:
 
 
 def _request_counts(warehouse: Warehouse, queue: str, log: str, handover_version: int) -> DataFrame:
-    at_handover = Warehouse(warehouse.spark, warehouse.data_dir, warehouse.root, handover_version)
+    at_handover = warehouse.reopened(handover_version)
     facts = (
         at_handover.read(log)
         .select("request_id", F.lit("stream").alias("fact"))

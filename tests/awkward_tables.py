@@ -178,6 +178,19 @@ def _tenant(draw, code):
     }
 
 
+def next_delivery(draw, matches):
+    """The matches with some gone, some new, and some edited in a few or in nearly all columns, the tenant included."""
+
+    def edited(row):
+        other = draw.choice(matches)
+        names = draw.sample(sorted(row.keys() - {"match_id"}), draw.choice([0, 0, 0, 1, 5, 50]))
+        return row | {name: other[name] for name in names}
+
+    last_id = max(row["match_id"] for row in matches)
+    new = [draw.choice(matches) | {"match_id": last_id + number} for number in range(1, 60)]
+    return [edited(row) for row in matches + new if draw.random() < 0.9]
+
+
 def awkward_tables(seed):
     """All input tables as lists of dicts. They keep only the promises about nulls and unique ids."""
     draw = random.Random(seed)
@@ -224,4 +237,5 @@ def awkward_tables(seed):
     for name in ("brand_master", "catalog_snapshots", "pricing_feed", "ingest_replies"):
         tables[name] += tables[name][::7]
     tables["match_audit"] += [row | {"audit_id": f"retry-{row['audit_id']}"} for row in tables["match_audit"][::7]]
+    tables["later_matches"] = next_delivery(draw, tables["product_matches"])
     return tables

@@ -4,6 +4,7 @@ import csv
 import gzip
 import inspect
 import json
+import os
 from collections import Counter
 from datetime import UTC, date, datetime
 from importlib import import_module
@@ -15,6 +16,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from pairsync.jobs.registry import run_job
 from pairsync.sources.schemas import INPUT_TABLES
 from pairsync.sources.warehouse import Warehouse
 
@@ -56,10 +58,37 @@ def new_warehouse(spark, folder, **tables):
     return Warehouse(spark, write_tables(folder / "data", **tables), str(folder / "warehouse"))
 
 
+def delivered(warehouse, folder, matches):
+    """The warehouse with a new delivery of all matches as its input."""
+    place = folder / uuid4().hex
+    add_file(place, "product_matches", matches)
+    return warehouse.reopened(product_matches=f"{place}/product_matches.parquet")
+
+
+def run(name, warehouse, at=NOW, **options):
+    run_job(name, warehouse, at, **options).raise_unless_succeeded()
+
+
 def local_path(uri):
     return Path(uri.removeprefix("file:"))
 
 
+def make_unreadable(files):
+    """Corrupt files on purpose, to show that nothing opens them. Their sizes and times stay."""
+    assert files
+    for path in map(local_path, files):
+        before = path.stat()
+        path.write_bytes(b"x" * before.st_size)
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def rows_scanned(frame):
+    """How many rows the files of a frame without shuffles hand to Spark, once their row groups have been chosen."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(at).metrics().apply("numOutputRows").value() for at in range(leaves.size()))
+
+
 def csv_files(*folders):
     """The records of each CSV file below the folders, header first, by the file's relative folder."""
     found = {}

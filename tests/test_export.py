@@ -6,6 +6,7 @@ import pytest
 
 from pairsync.export.files import AUDIENCES, EXPORT, SEGMENT_EXPORT
 from pairsync.jobs.registry import run_job
+from pairsync.jobs.run import FAULTS
 from pairsync.plans.tenants import look_up_competitors
 from tests.support import NOW, csv_files, match, new_warehouse, product, rows_of, table, tenant
 
@@ -109,7 +110,7 @@ def test_exporting_only_segments_leaves_the_full_export_published(exported):
     assert [len(lines) for lines in csv_files(*warehouse.folders(SEGMENT_EXPORT).values()).values()] == [2, 2, 2, 2]
 
 
-def test_bad_settings_fail_only_their_tenant_and_any_text_is_a_heading(spark, tmp_path):
+def test_bad_settings_fail_only_their_tenant_and_any_text_is_a_heading(spark, tmp_path, written_plans):
     too_long_for_a_folder = "x" * 300
     segments = [{"banner": "bad_bad", "segments": [too_long_for_a_folder]}]
     unwritable = tenant("bad", segment_view=True, base_segments=segments)
@@ -125,6 +126,8 @@ def test_bad_settings_fail_only_their_tenant_and_any_text_is_a_heading(spark, tm
     )
     result = run_job("match-export", warehouse, NOW)
     assert (result.status, result.failed_tenants) == ("failed", ("bad",))
+    assert rows_of(warehouse.read(FAULTS), "match_id", "fault") == [(2, "the folder name for subset is too long")]
+    assert sum("MapInArrow" in plan for plan in written_plans) == 1
     escaped = "odd%3A one%2Fé"
     assert sorted(warehouse.folders(EXPORT)) == [f"company_code={code}/{DAY}" for code in ("garbled", escaped)]
     header, row = tenant_files(warehouse, escaped)["audience=external/scope=all/subset=all"]

@@ -1,5 +1,6 @@
 """Jobs read and rewrite only what they need to, and keep up with their input from one day to the next."""
 
+import random
 import re
 from datetime import timedelta
 
@@ -7,25 +8,39 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairsync import match_tables
+from pairsync.catalog.current import current_catalog, latest_captures
 from pairsync.export.changes import changes_between
 from pairsync.ingestion.feed import DELIVERIES
-from pairsync.jobs.registry import run_job
+from pairsync.jobs.feed_load import LOAD_LOG
+from pairsync.jobs.match_update import OUTCOMES
 from pairsync.match_tables import MatchTable
+from pairsync.operators.joins import sieve
+from pairsync.refresh.pricing import newest_deliveries
+from pairsync.refresh.snapshots import NEWEST_SNAPSHOTS, keep_current
+from pairsync.refresh.sql import GPC_LATEST_SNAPSHOTS
+from pairsync.sources import layout
+from pairsync.sources.tables import read_table
 from pairsync.sources.warehouse import Warehouse
+from tests.awkward_tables import awkward_tables
 from tests.support import (
     NOW,
     TODAY,
     UNSCALABLE_STEPS,
     add_file,
+    assert_matches_sql,
     crawl,
     ingestion_request,
     local_path,
+    make_unreadable,
     match,
     new_warehouse,
     product,
     rows_of,
+    rows_scanned,
+    run,
     snapshot,
     suggestion,
+    table,
     tenant,
     update_request,
     write_partitioned,
@@ -35,10 +50,6 @@ from tests.support import (
 LAST_WEEK = TODAY - timedelta(days=7)
 
 
-def run(name, warehouse, at=NOW, **options):
-    run_job(name, warehouse, at, **options).raise_unless_succeeded()
-
-
 def written_files(warehouse):
     return set(warehouse.read_since("product_matches", 0).inputFiles())
 
@@ -95,10 +106,14 @@ def test_the_next_day_takes_in_new_reviewed_and_deleted_matches(spark, tmp_path)
 def test_a_table_that_was_replaced_as_a_whole_can_still_be_changed(spark, tmp_path):
     warehouse = new_warehouse(spark, tmp_path, product_matches=[match(1), match(2, "other"), match(3)])
     given, stored = warehouse.read("product_matches"), MatchTable(warehouse)
+
+    def scored(value):
+        return lambda rows: rows.withColumn("score", F.lit(value).cast("double"))
+
     steps = (
         lambda transaction: transaction.replace("product_matches", given.where("match_id < 3")),
-        lambda transaction: stored.update(transaction, given, lambda rows: rows.withColumn("score", F.lit(1.0))),
-        lambda transaction: stored.replace_tenants(transaction, ["acme"], given.where("match_id = 1")),
+        lambda transaction: stored.update(transaction, given, scored(1.0)),
+        lambda transaction: stored.rewrite_tenants(transaction, ["acme"], scored(None)),
     )
     for step in steps:
         with warehouse.transaction() as transaction:
@@ -119,8 +134,8 @@ def test_only_the_folders_of_the_needed_days_are_scanned(spark, tmp_path, writte
     run(job, Warehouse(spark, str(data), str(tmp_path / "warehouse")))
 
     scans = re.findall(r"\) Scan parquet.*?ReadSchema", "".join(written_plans), re.DOTALL)
-    (scan,) = [scan for scan in scans if re.search("catalog_snapshots|match_suggestions", scan)]
-    assert re.search(rf"PartitionFilters: .*{column}#\d+ = {TODAY}", scan)
+    scans = [scan for scan in scans if re.search("catalog_snapshots|match_suggestions", scan)]
+    assert scans and all(re.search(rf"PartitionFilters: .*{column}#.* = {TODAY}", scan) for scan in scans)
     assert not [step for step in UNSCALABLE_STEPS for plan in written_plans if step in plan]
 
 
@@ -144,3 +159,133 @@ def test_a_refresh_can_read_just_the_newest_landed_delivery(spark, tmp_path, job
     assert older and warehouse.read("match_audit").count() == 1
     found = rows_of(warehouse.read("product_matches"), "comp_title", "updated_manager_verified_date")
     assert found == [("Newest, as text", NOW)]
+
+
+def test_only_the_deliveries_that_gain_files_are_landed_again(spark, tmp_path):
+    warehouse = new_warehouse(spark, tmp_path, pricing_feed=[crawl(1, feed_day="04"), crawl(2, feed_day="05")])
+    run("feed-load", warehouse)
+    add_file(warehouse.data_dir, "pricing_feed", [crawl(3, feed_day="05"), crawl(4)])
+    for _ in range(2):
+        run("feed-load", warehouse := warehouse.reopened())
+    assert rows_of(warehouse.read_since(LOAD_LOG, 1), "feed_day", "loaded") == [("05", 2), ("06", 1)]
+    assert warehouse.read(DELIVERIES).count() == 4
+
+
+def test_the_newest_snapshots_equal_the_full_aggregate_however_captures_arrive(spark, tmp_path):
+    captures = random.Random(5).sample(awkward_tables(seed=5)["gpc_snapshots"], 150)
+    warehouse = new_warehouse(spark, tmp_path)
+
+    def assert_current(rows):
+        with warehouse.transaction() as transaction:
+            keep_current(transaction)
+        whole = write_tables(tmp_path / f"whole-{warehouse.version}", gpc_snapshots=rows)
+        stored = warehouse.read(NEWEST_SNAPSHOTS).select("sku", "source_store", "gpc_id", "product_title")
+        listings = f"({GPC_LATEST_SNAPSHOTS}) WHERE sku IS NOT NULL AND source_store IS NOT NULL"
+        assert_matches_sql(stored.toArrow(), whole, f"SELECT {', '.join(stored.columns)} FROM {listings}")
+
+    for arrived in (50, 100, 150):
+        add_file(warehouse.data_dir, "gpc_snapshots", captures[arrived - 50 : arrived])
+        warehouse.refresh()
+        assert_current(captures[:arrived])
+        make_unreadable([str(path) for path in tmp_path.glob("data/gpc_snapshots.parquet/*")])
+    warehouse = warehouse.reopened(gpc_snapshots=f"{tmp_path}/whole-1/gpc_snapshots.parquet")
+    assert_current(captures[:50])
+
+
+def test_a_second_update_opens_only_new_captures_and_a_third_writes_nothing(spark, tmp_path, written_plans):
+    warehouse = new_warehouse(
+        spark,
+        tmp_path,
+        tenants=[tenant()],
+        product_matches=[match(number) for number in (1, 2, 3)],
+        gpc_snapshots=[snapshot(number, product_title="First") for number in (1, 2, 3)],
+        update_requests=[update_request(1, 1, ["comp_title"])],
+    )
+    run("match-update", warehouse)
+    make_unreadable([path for name in ("gpc_snapshots", "pricing_feed") for path in warehouse.read(name).inputFiles()])
+    late = snapshot(12, sku="l2", product_title="Late", capture_date=LAST_WEEK)
+    add_file(warehouse.data_dir, "gpc_snapshots", [snapshot(11, sku="l1", product_title="Second"), late])
+    add_file(warehouse.data_dir, "update_requests", [update_request(2, number, ["comp_title"]) for number in (1, 2, 3)])
+    written_plans.clear()
+    for _ in range(2):
+        run("match-update", warehouse := warehouse.reopened())
+
+    assert warehouse.version == 2
+    assert rows_of(warehouse.read_since(OUTCOMES, 1), "match_id", "gpc_id") == [(1, 11), (2, 2), (3, 3)]
+    assert rows_of(warehouse.read("product_matches"), "comp_title") == [("First",), ("First",), ("Second",)]
+    assert all(re.search(rf"PushedFilters: .*In\({key}, ", "".join(written_plans)) for key in ("match_id", "sku"))
+    assert "_digest" not in "".join(written_plans)
+
+
+def test_a_request_of_500_rows_reads_few_row_groups(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_GROUP", 500)
+    numbers, asked = random.Random(7).sample(range(30_000), 30_000), [*range(10_000, 10_250), *range(29_000, 29_250)]
+    warehouse = new_warehouse(
+        spark,
+        tmp_path,
+        tenants=[tenant()],
+        product_matches=list(map(match, numbers)),
+        gpc_snapshots=[snapshot(number, product_title="New") for number in numbers],
+        pricing_feed=list(map(crawl, numbers)),
+        update_requests=[update_request(1, number, ["comp_title"]) for number in asked],
+    )
+    run("feed-load", warehouse)
+    run("match-update", warehouse)
+    thin_out = sieve(warehouse.read_input("update_requests"))
+    keys = {"product_matches": ["match_id"], NEWEST_SNAPSHOTS: {"sku": "comp_sku"}, DELIVERIES: {"sku": "comp_sku"}}
+    for name, key in keys.items():
+        found = thin_out(warehouse.read_since(name, 0), key)
+        assert found.count() == 500 and rows_scanned(found) <= 2_000, name
+
+
+def test_a_second_sync_shuffles_no_match_and_a_first_only_once(spark, tmp_path, monkeypatch, configured, written_plans):
+    monkeypatch.setattr(match_tables, "ROWS_PER_BUCKET", 10)
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    codes = ["acme", "it's ${odd}/é"]
+    matches = [match(number, codes[number % 5 == 0], base_sku=f"P{number % 3}") for number in range(60)]
+
+    def catalog(day):
+        return [product(sku, code, capture_date=day, product_title=str(day)) for sku in ("P0", "P1") for code in codes]
+
+    def wide_shuffles():
+        inputs = re.findall(r"\) Exchange\nInput.*", "".join(written_plans))
+        written_plans.clear()
+        return sum("comp_title" in columns for columns in inputs)
+
+    tables = {"product_matches": matches, "review_matches": matches, "catalog_snapshots": catalog(LAST_WEEK)}
+    run("catalog-sync", warehouse := new_warehouse(spark, tmp_path, tenants=list(map(tenant, codes)), **tables))
+    assert wide_shuffles() == 2
+    add_file(warehouse.data_dir, "catalog_snapshots", catalog(TODAY))
+    run("catalog-sync", warehouse := warehouse.reopened())
+    assert wide_shuffles() == 0 and spark.catalog.listTables() == []
+    wanted = [(number, codes[number % 5 == 0], str(TODAY) if number % 3 < 2 else None) for number in range(60)]
+    for name in ("product_matches", "review_matches"):
+        assert rows_of(warehouse.read(name), "match_id", "company_code", "base_title") == wanted
+
+
+def test_the_newest_folders_are_found_without_opening_older_ones(spark, tmp_path):
+    catalog = [product("P1"), product("P0", capture_date=LAST_WEEK), product("P2", "other", capture_date=LAST_WEEK)]
+    write_partitioned(spark, tmp_path, "catalog_snapshots", catalog, ["company_code", "capture_date"])
+    crawls = [crawl(1), crawl(0, feed_day="05"), crawl(2, client="a/b %41", feed_day="04")]
+    write_partitioned(spark, tmp_path, "pricing_feed", crawls, ["client", "feed_year", "feed_month", "feed_day"])
+    catalog, feed = (read_table(spark, str(tmp_path), name) for name in ("catalog_snapshots", "pricing_feed"))
+    make_unreadable([path for path in catalog.inputFiles() if f"acme/capture_date={LAST_WEEK}" in path])
+    make_unreadable([path for path in feed.inputFiles() if "feed_day=05" in path])
+    assert rows_of(current_catalog(catalog), "sku") == [("P1",), ("P2",)]
+    assert rows_of(newest_deliveries(feed), "sku") == [("l1",), ("l2",)]
+
+
+@pytest.mark.parametrize("folders", [[], ["capture_date"], ["company_code", "capture_date"]])
+def test_a_store_that_is_missing_from_the_newest_folder_is_found_in_an_older_one(spark, tmp_path, folders):
+    rows = [product("P1", source_store="acme_outlet"), product("P2", capture_date=LAST_WEEK)]
+    rows += [product("P3", code, capture_date=LAST_WEEK - timedelta(days=7)) for code in ("acme", "other")]
+    write_partitioned(spark, tmp_path, "catalog_snapshots", rows, folders)
+    catalog = read_table(spark, str(tmp_path), "catalog_snapshots")
+    stores = ["acme_acme", "acme_outlet", "without_catalog", None]
+    tenants = table(spark, "tenants", [tenant(base_banners=stores), tenant("other")])
+    assert rows_of(latest_captures(catalog, tenants, F.col("base_banners"))) == [
+        ("acme", "acme_acme", LAST_WEEK),
+        ("acme", "acme_outlet", TODAY),
+        ("other", "other_other", LAST_WEEK - timedelta(days=7)),
+    ]
+    assert rows_of(current_catalog(catalog), "company_code", "sku") == [("acme", "P2"), ("other", "P3")]

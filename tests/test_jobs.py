@@ -15,6 +15,7 @@ from pairsync.jobs.match_export import EXPORT_LOG
 from pairsync.jobs.registry import run_job
 from pairsync.jobs.review_metrics import METRICS
 from pairsync.jobs.run import JobRun
+from pairsync.match_tables import LAST_SOURCE_ID
 from pairsync.plans import tenants
 from pairsync.queues import record_statuses
 from pairsync.sources.schemas import SchemaError
@@ -30,6 +31,7 @@ from tests.support import (
     new_warehouse,
     product,
     rows_of,
+    run,
     snapshot,
     suggestion,
     table,
@@ -42,10 +44,6 @@ YESTERDAY = NOW - timedelta(days=1)
 AUTO_VERIFIED = {"customer_review_state": "customer_verified", "customer_verified_date": NOW}
 
 
-def run(name, warehouse, **options):
-    run_job(name, warehouse, NOW, **options).raise_unless_succeeded()
-
-
 def test_ingestion_takes_the_oldest_request_first_and_submits_nothing_twice(spark, tmp_path):
     warehouse = new_warehouse(
         spark,
@@ -113,8 +111,8 @@ def test_accepted_suggestions_become_active_matches_once(spark, tmp_path):
             (1, "P1", True),
             (2, "P2", True),
             (30, "P30", False),
-            (31, "P4", True),
-            (32, "P30", True),
+            (LAST_SOURCE_ID + 1, "P4", True),
+            (LAST_SOURCE_ID + 2, "P30", True),
         ]
     assert rows_of(warehouse.read(ACTIONS), "action") == [("unchanged",)] * 4
 
@@ -201,17 +199,32 @@ def test_the_daily_cycle_shares_its_tables_and_resumes_at_the_failed_job(spark,
 
 
 @pytest.mark.parametrize("failing", ["cf", "abcd"])
-def test_failing_tenants_are_singled_out_wherever_they_stand(failing):
-    codes, done = list(ascii_lowercase[:24]), []
+def test_failing_tenants_are_singled_out_wherever_they_stand_at_one_pass_each(failing):
+    codes, done, passes = list(ascii_lowercase[:24]), [], []
 
     def work(group):
-        if set(failing) & set(group):
-            raise OSError
+        passes.append(group)
+        if broken := sorted(set(failing) & set(group)):
+            raise OSError(f"[FAILED_READ_FILE.NO_HINT] made-up error in file:/t/company_code={broken[0]}/part.parquet")
         done.extend(group)
 
     job = JobRun(None, NOW)
     job.for_tenants([codes], work)
     assert (done, list(job.failed_tenants)) == ([code for code in codes if code not in failing], list(failing))
+    assert len(passes) == len(failing) + 1
+
+
+def test_a_shared_fault_fails_once():
+    passes = []
+
+    def work(group):
+        passes.append(group)
+        raise OSError("made-up error: no space left for /reports/company_code=a/part.csv")
+
+    job = JobRun(None, NOW)
+    with pytest.raises(OSError):
+        job.for_tenants([list("abcd"), list("efgh")], work)
+    assert (len(passes), job.failed_tenants) == (1, {})
 
 
 def test_a_missing_shared_table_fails_the_job_and_no_tenant(spark, tmp_path):

@@ -55,6 +55,7 @@ def test_a_sieve_thins_a_table_only_for_few_rows(spark):
     rows, table = spark.range(3).selectExpr("int(id) AS half"), spark.range(10)
     on = {"id": F.col("half") * 2}
     assert rows_of(sieve(rows, max_rows=3)(table, on)) == [(0,), (2,), (4,)]
+    assert rows_of(sieve(rows, max_pushed=2)(table, on)) == [(0,), (2,), (4,)]
     assert sieve(rows, max_rows=2)(table, on) is table
 
 

@@ -1,5 +1,6 @@
 """Input tables, CSV files, scratch space and the warehouse."""
 
+import gzip
 from types import SimpleNamespace
 
 import pytest
@@ -7,9 +8,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from pairsync.functions.columns import is_among
 from pairsync.sources import scratch
 from pairsync.sources.csv_files import read_csv, write_csv, write_ragged_csv
+from pairsync.sources.named_files import write_named_files
 from pairsync.sources.schemas import INPUT_TABLES, SchemaError, check_schema
+from pairsync.sources.storage import fits_folder, folder_fault, folder_name, folder_name_of
 from pairsync.sources.tables import read_table
 from pairsync.sources.warehouse import MAX_UPSERTS, ConcurrentCommit, Warehouse
 from tests.support import crawl, csv_files, local_path, new_warehouse, rows_of, table
@@ -71,6 +75,28 @@ def test_a_large_set_goes_to_several_files_that_each_have_the_heading(spark, tmp
     assert sorted(int(line) for lines in files for line in lines[1:]) == list(range(500))
 
 
+def test_tasks_name_their_files_and_a_second_attempt_finishes_the_first(spark, tmp_path, configured):
+    configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    rows = [("a b/%2F/one.csv", "1"), (None, "é"), (None, "3"), ("empty.csv", ""), ("two.csv.gz", "4"), (None, "5")]
+    chunks, root = spark.createDataFrame(rows, "name string, content string").coalesce(1), tmp_path / "odd: #root%20"
+    write_named_files(chunks.limit(3), str(root))
+    finished = (root / "a b/%2F/one.csv").stat()
+    write_named_files(chunks, str(root))
+    found = {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}
+    assert gzip.decompress(found.pop("two.csv.gz")) == b"45"
+    assert found == {"a b/%2F/one.csv": "1é3".encode(), "empty.csv": b""}
+    assert (root / "a b/%2F/one.csv").stat().st_ino == finished.st_ino
+
+
+def test_folder_names_and_literals_mean_the_same_in_python_and_in_spark(spark):
+    values = ["", "plain", "é😀\\u0041", "${spark.master}", "x" * 300, *(f"a{chr(code)}b" for code in range(128))]
+    value, rows = F.col("value"), spark.createDataFrame([(value,) for value in values], "value string")
+    found = rows.where(is_among("value", values)).select(value, folder_name_of("c", value), folder_fault("c", value))
+    assert {text: (name, fault is None) for text, name, fault in found.collect()} == {
+        text: (folder_name("c", text), fits_folder("c", text)) for text in values
+    }
+
+
 def fake_session(master, **conf):
     return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 
