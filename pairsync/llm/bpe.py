@@ -15,6 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ MAX_PIECES = 2**20
 
 _ID = np.dtype("<u4")
 _WORDS_PER_BATCH = 2**18
+_IDS_PER_BATCH = 2**19
 
 
 def split_into_words(text: Column, tokenizer: ByteLevelBpe) -> Column:
@@ -86,13 +88,16 @@ def decode_documents(encoded: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:
     if len(tokenizer.pieces) > MAX_PIECES:
         raise ValueError(f"a vocabulary may have at most {MAX_PIECES} pieces")
     table = pa.table({"id": pa.array(tokenizer.pieces, pa.int32()), "piece": list(tokenizer.pieces.values())})
-    pieces = F.broadcast(encoded.sparkSession.createDataFrame(table))
+    pieces = encoded.sparkSession.sparkContext.broadcast(table)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in portions(batch["ids"].value_lengths().to_numpy(), _IDS_PER_BATCH):
+                yield pa.record_batch({"row": batch["row"][rows], "text": _spell(batch["ids"][rows], pieces.value)})
+
     others = F.struct("*").withField("text", F.lit(None).cast("string")).dropFields("ids")
-    tokens = encoded.select(others.alias("row"), F.posexplode_outer("ids").alias("position", "id"))
-    # A broadcast join leaves its rows in place, so a document's pieces still follow the first, which has its columns.
-    leading = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row"))
-    spelt = tokens.select(leading.alias("row"), "id").join(pieces, "id", "left").select("row", "piece")
-    decoded = spelt.mapInArrow(_concatenate, StructType([spelt.schema["row"]]).add("text", "string"))
+    tokens = encoded.select(others.alias("row"), F.coalesce("ids", F.array()).alias("ids"))
+    decoded = tokens.mapInArrow(decode, StructType([tokens.schema["row"]]).add("text", "string"))
     return decoded.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
@@ -163,23 +168,12 @@ def _lay_out(segment: pa.Table, encoded: pa.Table) -> pa.Table:
     return pa.Table.from_batches(map(documents, portions(counts, _WORDS_PER_BATCH)))
 
 
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join each run of pieces that begins with a ``row``. The last run of a batch may go on in the next."""
+def _spell(ids: pa.ListArray, pieces: pa.Table) -> pa.Array:
+    """Join lists of ids to the table of pieces, and put each list's pieces together.
 
-    def as_batch(rows: pa.Array, texts: list[bytes]) -> pa.RecordBatch:
-        readable = [text.decode(errors="replace") for text in texts]
-        return pa.record_batch({"row": rows, "text": pa.array(readable, pa.string())})
-
-    open_row, open_text = [], []
-    for batch in batches:
-        data, offsets = flat_bytes(batch["piece"].fill_null(b""))
-        firsts = np.flatnonzero(batch["row"].is_valid())
-        continued, *texts = (part.tobytes() for part in np.split(data, offsets[firsts]))
-        open_text.append(continued)
-        if texts:
-            rows = batch["row"].take(firsts)
-            closed = [b"".join(open_text)] if open_row else []
-            yield as_batch(pa.concat_arrays([*open_row, rows[:-1]]), closed + texts[:-1])
-            open_row, open_text = [rows[-1:]], texts[-1:]
-    if open_row:
-        yield as_batch(open_row[0], [b"".join(open_text)])
+    This is a broadcast hash join on whole batches. It keeps the ids in order, and does without a Spark row for each.
+    """
+    joined = pieces["piece"].take(pc.index_in(ids.flatten(), pieces["id"])).fill_null(b"")
+    data, piece_offsets = flat_bytes(joined.combine_chunks())
+    texts = byte_strings(data, piece_offsets[offsets_of(ids.value_lengths().to_numpy())])
+    return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
