@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pairsync.catalog.sync import REVIEWS, TARGETS
 from pairsync.functions.times import DAY_FOLDERS, day_folders
-from pairsync.sources.csv_files import write_csv
+from pairsync.sources.csv_files import one_task_per_folder, write_csv
 from pairsync.sources.warehouse import Transaction
 
 CHANGE_REPORT, FLAG_REPORT, SUMMARY_REPORT = "catalog_change_report", "catalog_flag_report", "catalog_sync_summary"
@@ -52,4 +52,6 @@ def write_report(transaction: Transaction, name: str, rows: DataFrame, day: date
 
 
 def write_summary(transaction: Transaction, summary: DataFrame, day: date) -> None:
-    write_report(transaction, SUMMARY_REPORT, summary.where("total_changes + deactivated + reactivated > 0"), day)
+    lines = one_task_per_folder(summary.where("total_changes + deactivated + reactivated > 0"), _GROUP)
+    folders = ["company_code", *DAY_FOLDERS, "target_table"]
+    write_csv(lines.withColumns(day_folders(day)), transaction.report_folder(SUMMARY_REPORT), folders)

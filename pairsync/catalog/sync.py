@@ -8,11 +8,12 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import cache, cached_property
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairsync.concurrency import run_together
 from pairsync.functions import documents
 from pairsync.functions.barcodes import choose_barcode
 from pairsync.functions.columns import bind, is_among, record
@@ -108,7 +109,10 @@ class CatalogSync:
             grouped[rule.column_name, rule.comparison][rule] = codes
         self._slots = [_Slot(column, comparison, rules) for (column, comparison), rules in grouped.items()]
         wanted = self._wanted_values(current)
-        self._wanted = materialize(wanted) if reused else wanted
+        # The comparisons are slow to build, so that is done while Spark reduces the catalog.
+        self._wanted, self._changes = run_together(
+            current.sparkSession, lambda: materialize(wanted) if reused else wanted, self._comparisons
+        )
 
     def discrepancies(self, rows: DataFrame, target: Target, carry: Sequence[str] = ("company_code",)) -> DataFrame:
         """One row per match and column that the sync would change, with the match's ``carry`` columns."""
@@ -163,8 +167,7 @@ class CatalogSync:
     def _changes_for(self, rows: DataFrame) -> dict[str, Column]:
         return {column: change for column, change in self._changes.items() if column in rows.columns}
 
-    @cached_property
-    def _changes(self) -> dict[str, Column]:
+    def _comparisons(self) -> dict[str, Column]:
         """Per column, a struct describing the row's change, null if there is none."""
         cases = defaultdict(list)
         for slot in self._slots:

@@ -4,21 +4,22 @@ Only the folders of the tenants that are due are rewritten, each by the task tha
 shuffled to the matches, and not the other way round.
 
 The job commits three times: the matches, the review queue, and last the reports with the new catalog versions.
-Each table is committed together with its entries in the change log. A run that stops in between leaves its tenants
-due; the next run finds nothing more to change in the finished table, and reports from the log.
+The two tables are worked out side by side, and each is committed together with its log of changes. A run that stops in
+between leaves its tenants due; the next finds nothing more to change in a finished table, and reports from the logs.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pairsync.catalog import reports
 from pairsync.catalog.active_flags import apply_flag_changes, flag_changes
 from pairsync.catalog.current import ELIGIBLE, catalog_at, initial_versions, sync_status
-from pairsync.catalog.sync import CHANGES, REVIEWS, TARGETS, CatalogSync, Target, change_rows, sync_note
+from pairsync.catalog.sync import CHANGES, MATCHES, REVIEWS, CatalogSync, Target, change_rows, sync_note
 from pairsync.concurrency import run_together
 from pairsync.functions.columns import is_among
 from pairsync.jobs import match_intake
@@ -26,16 +27,20 @@ from pairsync.jobs.run import JobRun
 from pairsync.match_tables import SHARD, MatchTable
 from pairsync.operators.merge import upsert_rows
 from pairsync.plans.sync_rules import plan_sync
-from pairsync.plans.tenants import sync_tenants, tenant_codes, tenant_groups
-from pairsync.sources.scratch import materialize
-from pairsync.sources.warehouse import Warehouse
+from pairsync.plans.tenants import sync_tenants, tenant_groups
+from pairsync.sources.tables import empty_table
+from pairsync.sources.warehouse import Transaction, Warehouse
 
 VERSIONS = "catalog_versions"
-CHANGE_LOG = "catalog_changes"
+CHANGE_LOGS = {MATCHES: "catalog_match_changes", REVIEWS: "catalog_review_changes"}
 FLAG_LOG = "catalog_flag_changes"
 
 # For each tenant with an unfinished sync, the warehouse version at which that sync began.
 _UNREPORTED_SINCE = "catalog_sync_unreported_since"
+_CHANGE_COLUMNS = (
+    "target_table string, match_id bigint, column_name string, company_code string, base_sku string,"
+    " comp_source_store string, old_value string, new_value string"
+)
 
 
 def catalog_versions(warehouse: Warehouse) -> DataFrame:
@@ -50,43 +55,63 @@ def run(job: JobRun, force: bool = False) -> None:
     job.for_tenants(enabled, partial(_sync_tenants, job, force))
 
 
+def logged_changes(warehouse: Warehouse, since: int = 0) -> DataFrame:
+    """A row per table, match and column that the syncs begun at the version ``since`` or later have changed."""
+    logs = [warehouse.read_since(log, since) for log in CHANGE_LOGS.values() if warehouse.has(log)]
+    return reduce(DataFrame.union, logs) if logs else empty_table(warehouse.spark, StructType.fromDDL(_CHANGE_COLUMNS))
+
+
 def _sync_tenants(job: JobRun, force: bool, enabled: Sequence[str]) -> None:
     warehouse = job.warehouse
     tenants, catalog = (
         warehouse.read(name).where(is_among("company_code", enabled)) for name in ("tenants", "catalog_snapshots")
     )
     status = sync_status(tenants, catalog, catalog_versions(warehouse), force)
-    due = materialize(status.where(F.col("status") == ELIGIBLE).select("company_code", "version_date"))
-    codes = tenant_codes(due)
-    if not codes:
+    found = status.where(F.col("status") == ELIGIBLE).select("company_code", "version_date").toArrow()
+    if not (codes := found["company_code"].to_pylist()):
         return
-    current = catalog_at(catalog, due)
-    columns = [name for target in TARGETS for name in warehouse.read(target.table).columns]
-    plan = plan_sync(tenants.where(is_among("company_code", codes)), current.schema, columns)
-    sync = CatalogSync(plan, current, reused=True)
-    for target in TARGETS:
-        _sync_table(job, codes, sync, current, target)
-        job.step_done(target.table)
+    due, chosen = warehouse.spark.createDataFrame(found), is_among("company_code", codes)
+    current, reviews = catalog_at(catalog, due), warehouse.read(REVIEWS.table).where(chosen)
+    plan = plan_sync(tenants.where(chosen), current.schema, [*warehouse.read(MATCHES.table).columns, *reviews.columns])
+
+    with warehouse.reopened().transaction() as second:
+        sync, flags = run_together(
+            warehouse.spark,
+            lambda: CatalogSync(plan, current, reused=True),
+            lambda: second.append(FLAG_LOG, flag_changes(reviews, current)),
+        )
+        with warehouse.transaction() as first:
+            began = dict.fromkeys(codes, warehouse.version) | warehouse.mark(_UNREPORTED_SINCE, {})
+            first.set_mark(_UNREPORTED_SINCE, began)
+            run_together(
+                warehouse.spark,
+                lambda: _sync_table(first, codes, sync, MATCHES, sync_note(job.run_at)),
+                lambda: _sync_table(second, codes, sync, REVIEWS, sync_note(job.run_at), flags),
+            )
+        job.step_done(MATCHES.table)
+    warehouse.refresh()
+    job.step_done(REVIEWS.table)
     _finish(job, codes, due)
 
 
-def _sync_table(job: JobRun, codes: Sequence[str], sync: CatalogSync, current: DataFrame, target: Target) -> None:
-    warehouse, table = job.warehouse, MatchTable(job.warehouse, target.table)
-    with warehouse.transaction() as transaction:
-        began = dict.fromkeys(codes, warehouse.version) | warehouse.mark(_UNREPORTED_SINCE, {})
-        transaction.set_mark(_UNREPORTED_SINCE, began)
-        if target is REVIEWS:
-            reviews = warehouse.read(target.table).where(is_among("company_code", codes))
-            flags = transaction.append(FLAG_LOG, flag_changes(reviews, current))
-
-        def change(rows: DataFrame) -> DataFrame:
-            synced = sync.apply(rows, target, sync_note(job.run_at), place=SHARD)
-            if target is REVIEWS:
-                return apply_flag_changes(synced, table.with_shard(transaction, flags), [SHARD, "match_id"])
+def _sync_table(
+    transaction: Transaction,
+    codes: Sequence[str],
+    sync: CatalogSync,
+    target: Target,
+    note: str,
+    flags: DataFrame | None = None,
+) -> None:
+    table = MatchTable(transaction.warehouse, target.table)
+
+    def change(rows: DataFrame) -> DataFrame:
+        synced = sync.apply(rows, target, note, place=SHARD)
+        if flags is None:
             return synced
+        return apply_flag_changes(synced, table.with_shard(transaction, flags), [SHARD, "match_id"])
 
-        changes = change_rows(table.rewrite_tenants(transaction, codes, change, [CHANGES]), reports.REPORTED_COLUMNS)
-        transaction.append(CHANGE_LOG, changes.select(F.lit(target.label).alias("target_table"), "*"))
+    changes = change_rows(table.rewrite_tenants(transaction, codes, change, [CHANGES]), reports.REPORTED_COLUMNS)
+    transaction.append(CHANGE_LOGS[target], changes.select(F.lit(target.label).alias("target_table"), "*"))
 
 
 def _finish(job: JobRun, codes: Sequence[str], new_versions: DataFrame) -> None:
@@ -96,14 +121,11 @@ def _finish(job: JobRun, codes: Sequence[str], new_versions: DataFrame) -> None:
     for code in codes:
         started_together[began[code]].append(code)
 
-    def unreported(log: str) -> DataFrame:
-        parts = [
-            warehouse.read_since(log, version).where(is_among("company_code", group))
-            for version, group in started_together.items()
-        ]
+    def unreported(log_since: Callable[[int], DataFrame]) -> DataFrame:
+        parts = (log_since(start).where(is_among("company_code", group)) for start, group in started_together.items())
         return reduce(DataFrame.union, parts)
 
-    changes, flags = unreported(CHANGE_LOG), unreported(FLAG_LOG)
+    changes, flags = unreported(partial(logged_changes, warehouse)), unreported(partial(warehouse.read_since, FLAG_LOG))
     versions = upsert_rows(catalog_versions(warehouse), new_versions, "company_code")
     with warehouse.transaction() as transaction:
         run_together(
@@ -111,6 +133,6 @@ def _finish(job: JobRun, codes: Sequence[str], new_versions: DataFrame) -> None:
             lambda: reports.write_report(transaction, reports.CHANGE_REPORT, changes, job.day),
             lambda: reports.write_report(transaction, reports.FLAG_REPORT, flags, job.day),
             lambda: reports.write_summary(transaction, reports.summarize(new_versions, changes, flags), job.day),
+            lambda: transaction.replace(VERSIONS, versions),
         )
-        transaction.replace(VERSIONS, versions)
         transaction.set_mark(_UNREPORTED_SINCE, {code: began[code] for code in began.keys() - set(codes)})

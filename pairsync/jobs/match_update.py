@@ -54,5 +54,8 @@ def run(
 
 def _write_reports(job: JobRun, transaction: Transaction, handled: DataFrame) -> None:
     batched = transaction.append(OUTCOMES, requests.with_batches(handled).withColumn("judged_at", F.lit(job.run_at)))
-    transaction.append(BATCH_SUMMARY, reports.batch_summary(batched))
-    reports.write_process_reports(transaction, batched, job.day)
+    run_together(
+        job.warehouse.spark,
+        lambda: transaction.append(BATCH_SUMMARY, reports.batch_summary(batched)),
+        lambda: reports.write_process_reports(transaction, batched, job.day),
+    )

@@ -70,17 +70,9 @@ def export_segment_files(spark: SparkSession, data_dir: str, run_at: datetime =
     )
 
 
-def _catalog_changes(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read_or_empty(
-        catalog_sync.CHANGE_LOG,
-        "target_table string, match_id bigint, column_name string, company_code string, base_sku string,"
-        " comp_source_store string, old_value string, new_value string",
-    )
-
-
 def catalog_sync_job(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Run the catalog sync and return its change log: one row per table, match and changed column."""
-    return _catalog_changes(_after(spark, data_dir, "catalog-sync", run_at))
+    return catalog_sync.logged_changes(_after(spark, data_dir, "catalog-sync", run_at))
 
 
 def catalog_sync_restart(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
@@ -124,7 +116,7 @@ def sync_then_export(spark: SparkSession, data_dir: str, run_at: datetime = RUN_
     warehouse = _after(spark, data_dir, "catalog-sync", run_at)
     run_job("match-export", warehouse, run_at).raise_unless_succeeded()
     refreshed = (
-        _catalog_changes(warehouse)
+        catalog_sync.logged_changes(warehouse)
         .where((F.col("target_table") == MATCHES.label) & F.col("column_name").isin(*CUSTOMER_BASE_COLUMNS))
         .selectExpr("match_id", "true AS refreshed")
         .distinct()
@@ -287,7 +279,7 @@ def daily_cycle_run(spark: SparkSession, data_dir: str, run_at: datetime = RUN_A
         warehouse.read("tenants").select("company_code"),
         _per_tenant(exports, exported_matches=F.sum("exported_rows")),
         catalog_sync.catalog_versions(warehouse).withColumnRenamed("version_date", "catalog_version"),
-        _per_tenant(_catalog_changes(warehouse), catalog_changes=F.count("*")),
+        _per_tenant(catalog_sync.logged_changes(warehouse), catalog_changes=F.count("*")),
         _per_tenant(updates, listings_checked=F.count("*"), listings_modified=F.count_if("modified")),
         _per_tenant(
             _ingestion_outcomes(warehouse),

@@ -128,7 +128,7 @@ class MatchTable:
             setting(warehouse.spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"),
             self._by_shard(transaction, set(codes)) as parts,
         ):
-            return reduce(DataFrame.union, [self._write(transaction, change(rows), hidden) for rows in parts])
+            return reduce(DataFrame.unionByName, [self._write(transaction, change(rows), hidden) for rows in parts])
 
     def with_shard(self, transaction: Transaction, rows: DataFrame) -> DataFrame:
         """Add to rows with ``company_code`` and ``match_id`` the ``SHARD`` of that match."""

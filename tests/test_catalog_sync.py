@@ -9,7 +9,7 @@ import pytest
 from pairsync.catalog import reports
 from pairsync.catalog.active_flags import apply_flag_changes, flag_changes
 from pairsync.catalog.families import family_roots
-from pairsync.jobs.catalog_sync import CHANGE_LOG, FLAG_LOG, catalog_versions
+from pairsync.jobs.catalog_sync import CHANGE_LOGS, FLAG_LOG, catalog_versions, logged_changes
 from pairsync.jobs.registry import run_job
 from pairsync.sources.warehouse import Warehouse
 from tests.support import NOW, TODAY, add_file, by_key, csv_files, match, new_warehouse, product, rows_of, table, tenant
@@ -45,7 +45,8 @@ def report_files(warehouse, name):
 
 
 def everything_written(warehouse):
-    tables = [rows_of(warehouse.read(name)) for name in ("product_matches", "review_matches", CHANGE_LOG, FLAG_LOG)]
+    names = ("product_matches", "review_matches", *CHANGE_LOGS.values(), FLAG_LOG)
+    tables = [rows_of(warehouse.read(name)) for name in names]
     files = [
         {folder: sorted(records) for folder, records in report_files(warehouse, name).items()}
         for name in (reports.CHANGE_REPORT, reports.FLAG_REPORT, reports.SUMMARY_REPORT)
@@ -89,7 +90,7 @@ def test_a_second_run_does_nothing_and_a_forced_one_reaches_tenants_in_sync(sync
     warehouse = synced.reopened()
     assert run_job("catalog-sync", warehouse, NOW).version == synced.version
     run_job("catalog-sync", warehouse, NOW, force=True).raise_unless_succeeded()
-    assert rows_of(warehouse.read_since(CHANGE_LOG, synced.version), "match_id", "new_value") == [(4, "New")]
+    assert rows_of(logged_changes(warehouse, synced.version), "match_id", "new_value") == [(4, "New")]
     assert rows_of(warehouse.read_since(FLAG_LOG, synced.version)) == []
 
 
