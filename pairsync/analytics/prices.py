@@ -89,14 +89,15 @@ def price_outliers(matches: DataFrame) -> DataFrame:
     low = sign_of_sum((2 * SUSPECT_FACTOR, "price"), *((-1, middle) for middle in middles)) < 0
     return (
         lookup(offers, medians.where(F.col("group_size") >= MIN_OFFERS_FOR_MEDIAN), product, "inner")
-        .where(high | low)
+        .withColumn("direction", F.when(high, "high").when(low, "low"))
+        .dropna(subset="direction")
         .select(
             "match_id",
             *product,
             F.col("price.value").alias("price"),
             mean_price(*middles).alias("median_price"),
             F.col("group_size").alias("offers"),
-            F.when(high, "high").otherwise("low").alias("direction"),
+            "direction",
         )
     )
 

@@ -221,9 +221,9 @@ WITH sent AS (
 actions AS {_over(ACCEPTED_SUGGESTIONS_UPSERT, match_suggestions="sent")},
 old_and_new AS MATERIALIZED (FROM product_matches UNION ALL BY NAME {_inserted("actions")}),
 inserted AS (FROM old_and_new WHERE suggestion_id IS NOT NULL),
-based AS ({_with_cells("inserted", _FROM_OWN_CATALOG, ["base_title", "base_upc", "base_size"])})
+based AS ({_with_cells("inserted", _FROM_OWN_CATALOG, ["base_title", "base_upc", "base_size", "base_brandtype"])})
 SELECT suggestion_id, company_code, base_sku, comp_source_store, comp_sku, match_type, base_title, base_upc, base_size,
        comp_title, typed.comp_brand, typed.comp_brandtype, comp_price,
        match_id IN {_over(_EXPORTED_IDS, product_matches="old_and_new")} AS exported
 FROM ({_with_cells("based", _FROM_GLOBAL_CATALOG, ["comp_title", "comp_price"])})
-JOIN {_over(COMP_BRAND_TYPES, product_matches="inserted")} typed USING (match_id)"""
+JOIN {_over(COMP_BRAND_TYPES, product_matches="based")} typed USING (match_id)"""
