@@ -21,6 +21,9 @@ from pyspark.sql import DataFrame
 
 from pairsync.sources.storage import Storage
 
+# The schemes of Hadoop's paths that Arrow's file systems can open too.
+ARROW_SCHEMES = ("file", "hdfs", "viewfs", "s3", "s3a", "s3n", "gs", "abfs", "abfss")
+
 _GZIP_LEVEL = 6
 
 
@@ -29,13 +32,15 @@ def arrow_uri(path: str) -> str:
     return quote(re.sub("^s3[an]:", "s3:", path), safe=":/@")
 
 
-def write_named_files(chunks: DataFrame, root: str) -> None:
+def write_named_files(chunks: DataFrame, root: str, compress: bool = True) -> None:
     """Write each partition's ``content`` in order, starting a new file below ``root`` at each row that has a ``name``.
 
-    A name that ends in ``.gz`` is compressed. A file appears only when it is complete, and a task that runs again keeps
-    those that an earlier attempt has finished, so a name must get the same rows in every attempt.
+    With ``compress``, a file whose name ends in ``.gz`` is compressed. A file appears only when it is complete, and a
+    task that runs again keeps those that an earlier attempt has finished, so a name must always get the same rows.
     """
-    uri = arrow_uri(Storage(chunks.sparkSession, root).root)
+    storage = Storage(chunks.sparkSession, root)
+    storage.make_root()
+    uri = arrow_uri(storage.root)
 
     # These are nested so that they travel with the task, and executors need not have this package installed.
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
@@ -59,8 +64,8 @@ def write_named_files(chunks: DataFrame, root: str) -> None:
             draft = f"{folder}/.attempt-{TaskContext.get().taskAttemptId()}"
             files.create_dir(folder)
             with files.open_output_stream(draft) as stream:
-                packed = gzip.GzipFile("", "wb", _GZIP_LEVEL, stream, 0) if name.endswith(".gz") else None
-                with packed or nullcontext(stream) as target:
+                is_packed = compress and name.endswith(".gz")
+                with gzip.GzipFile("", "wb", _GZIP_LEVEL, stream, 0) if is_packed else nullcontext(stream) as target:
                     for _, part in parts:
                         target.write(part)
             files.move(draft, path)

@@ -102,11 +102,8 @@ class Storage:
             raise OSError(f"could not create {path}")
         return False
 
-    def change_suffixes(self, old: str, new: str, depth: int = 0) -> None:
-        """Give the files that Spark has just written, ``depth`` folders below the root, another type suffix."""
-        for path in self.glob(f"{self.root}/{'*/' * depth}part-*{old}*"):
-            if not self._files.rename(self._path(path), self._path(new.join(path.rsplit(old, 1)))):
-                raise OSError(f"could not rename {path}")
+    def make_root(self) -> None:
+        self._files.mkdirs(self._path(self.root))
 
     def folder_for_application(self) -> str:
         """Make a new, uniquely named folder under the root that goes away when this application ends."""
