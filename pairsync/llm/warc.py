@@ -1,16 +1,17 @@
 """Reading and writing web archives (WARC) whose records are gzip members. Each archive is one task's work."""
 
 import base64
-import gzip
 import io
 import re
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import count
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -18,14 +19,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pairsync.llm.corpus import fingerprint, store
 from pairsync.llm.warc_records import decode_records, encode_record, sha1_digest
 from pairsync.operators.joins import lookup
+from pairsync.sources.named_files import ARROW_SCHEMES, arrow_uri, write_named_files
 from pairsync.sources.storage import Storage
 
 PAGE_ID_FIELD = "WARC-Page-ID"
 UNKNOWN_URI = "about:blank"
+MAX_ARCHIVE_BYTES = 10**9
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_BYTES = 2**23
 _ROW_BYTES = 2**11
+_CHUNKS = pa.schema({"name": pa.string(), "content": pa.binary()})
 _RECORDS = pa.schema(
     {
         "path": pa.string(),
@@ -47,12 +51,12 @@ def read_warc(spark: SparkSession, path: str, keep_payload: bool = True, streame
     ``payload_bytes``, ``payload_digest`` and ``error``. Block and payload digests are verified. Damage never fails
     the job: it gives a row with an ``error``, and the records after it are read. An empty file has no records.
 
-    If ``streamed``, tasks read their archives piece by piece through Arrow's file systems; that is the default for
-    mounted folders. Otherwise Spark hands each task its compressed archive, which works on every store that Spark
-    reads but limits an archive to 2 GB.
+    If ``streamed``, tasks read their archives piece by piece through Arrow's file systems; that is the default on
+    disks, HDFS and the cloud stores. Otherwise Spark hands each task its compressed archive, which works on every store
+    that Spark reads but limits an archive to 2 GB.
     """
     if streamed is None:
-        streamed = Storage(spark, path).root.startswith("file:")
+        streamed = Storage(spark, path).root.partition(":")[0] in ARROW_SCHEMES
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -75,7 +79,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """Add to the rows of ``read_warc`` the struct ``original``: the sound record that a revisit refers to.
 
     It has that record's ``fields``, ``payload`` and ``payload_bytes``. A revisit whose original is missing, or has
-    another digest than the revisit declares, gets an ``error``.
+    another digest than the revisit declares, gets an ``error``. Repeated records each stay, and multiply no revisit.
+    An empty table gives no rows.
     """
     records = store(records)
     is_revisit = F.col("fields")["warc-type"] == "revisit"
@@ -91,29 +96,43 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return records.where(~is_revisit.eqNullSafe(True)).unionByName(revisits, allowMissingColumns=True)
 
 
-def write_warc(pages: DataFrame, path: str, captured_at: datetime | None = None, min_revisit_bytes: int = 0) -> None:
+def write_warc(
+    pages: DataFrame,
+    path: str,
+    captured_at: datetime | None = None,
+    min_revisit_bytes: int = 0,
+    max_archive_bytes: int = MAX_ARCHIVE_BYTES,
+) -> None:
     """Write a record per row of ``pages`` (``page_id``, ``url``, ``html``) into archives in the new folder ``path``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id (nulls last, then by
     URL) is a response, and the others are revisits of it. So are repeats of that very row. A null ``html`` is an
     empty payload, a null ``url`` is ``about:blank``, and a null id is left out of the record. Long pages are written
-    whole, an empty table gives no record, and other columns are ignored.
+    whole, an empty table gives no record, and other columns are ignored. An archive exceeds ``max_archive_bytes`` only
+    if a single record does.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, room = (f"part-{TaskContext.get().partitionId():05d}-{number:04d}.warc.gz" for number in count()), 0
         for batch in batches:
             for start in range(0, len(batch), 256):
-                lines = [_as_line(_encode_page(page, date)) for page in batch[start : start + 256].to_pylist()]
-                yield pa.record_batch({"line": pa.array(lines, pa.binary())})
+                chunks = []
+                for page in batch[start : start + 256].to_pylist():
+                    member, name = _encode_page(page, date), None
+                    if len(member) > room:
+                        name, room = next(names), max_archive_bytes
+                    room -= len(member)
+                    chunks.append({"name": name, "content": member})
+                yield pa.RecordBatch.from_pylist(chunks, _CHUNKS)
 
-    lines = _plan_records(pages, min_revisit_bytes).mapInArrow(encode, "line binary")
-    lines.select(F.col("line").cast("string")).write.text(path, compression="none", lineSep="\0")
-    Storage(pages.sparkSession, path).change_suffixes(".txt", ".warc.gz")
+    # The sort makes a task that runs again fill the same archives, in whatever order its input arrives.
+    records = _plan_records(pages, min_revisit_bytes).sortWithinPartitions("content", "page", "copy")
+    write_named_files(records.mapInArrow(encode, from_arrow_schema(_CHUNKS)), path, compress=False)
 
 
 def _open(uri: str) -> io.IOBase:
-    files, path = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=":/@"))
+    files, path = FileSystem.from_uri(arrow_uri(uri))
     return files.open_input_file(path)
 
 
@@ -163,12 +182,3 @@ def _encode_page(row: dict, date: str) -> bytes:
     size = row["size"] if original else len(payload)
     http_header = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n"
     return encode_record(fields, http_header.encode() + (payload or b""))
-
-
-def _as_line(member: bytes) -> bytes:
-    """A gzip member without its final zero byte, which Spark's text writer puts back as the end of the line.
-
-    Spark has no writer for raw bytes, and this way the archives get its commit protocol on any file system. A member
-    ends with the highest byte of its content's size. For 16 MiB and more that is not zero, so an empty member follows.
-    """
-    return (member if member.endswith(b"\0") else member + gzip.compress(b"", mtime=0))[:-1]

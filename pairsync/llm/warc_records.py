@@ -120,6 +120,8 @@ def _decode_record(source: io.BufferedReader, keep_payload: bool) -> dict:
 
     is_http = fields.get("content-type", "").lower().startswith("application/http")
     http_header = _read_header(source, min(int(length), _MAX_HEADER_BYTES)) if is_http else b""
+    if len(http_header) >= _MAX_HEADER_BYTES:
+        raise DamagedRecord("the HTTP header does not end")
     block_digest, payload_digest = _Digest(fields.get("warc-block-digest")), _Digest(fields.get("warc-payload-digest"))
     block_digest.update(http_header)
     payload_bytes = remaining = int(length) - len(http_header)

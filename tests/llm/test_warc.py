@@ -11,7 +11,7 @@ import pytest
 from pairsync.llm.queries import warc_round_trip
 from pairsync.llm.warc import read_warc, resolve_revisits, write_warc
 from pairsync.llm.warc_records import decode_records, encode_record, sha1_digest
-from tests.llm.support import assert_same_rows, frame, sample_rows, write_corpus
+from tests.llm.support import assert_same_rows, frame, prose, sample_rows, write_corpus
 
 FIRST, LAST = (encode_record({"WARC-Type": "resource"}, block) for block in (b"first", b"last"))
 
@@ -46,6 +46,13 @@ def test_archives_are_plain_gzip_and_read_alike_either_way(spark, tmp_path):
         assert_same_rows(found, [(url, hashlib.md5(html.encode()).hexdigest(), None) for url, html in wanted])
 
 
+def test_archives_are_of_bounded_size(spark, tmp_path):
+    write_warc(frame(spark, [(at, "url", prose(60, at)) for at in range(40)], "pages"), str(tmp_path), None, 0, 3000)
+    sizes = [path.stat().st_size for path in tmp_path.iterdir()]
+    assert len(sizes) > 5 and max(sizes) <= 3000
+    assert read_warc(spark, str(tmp_path)).where("error IS NULL").count() == 40
+
+
 def test_damage_and_missing_originals_become_rows_with_errors(spark, tmp_path):
     orphan = encode_record({"WARC-Type": "revisit", "WARC-Refers-To": "<urn:x>", "WARC-Payload-Digest": "sha1:A"}, b"")
     (tmp_path / "crawl.warc.gz").write_bytes(FIRST + b"noise" + orphan)
