@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pairsync.functions.columns import ColumnOrName, bind
 
 _END = "end of document"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -17,31 +18,53 @@ def _framed(text: ColumnOrName, last_entry: str) -> Column:
     return F.concat(F.lit("["), text, F.lit(f",{last_entry}]"))
 
 
+def _framed_members(text: ColumnOrName) -> Column:
+    return F.from_json(_framed(text, f'{{"{_END}":null}}'), "array<map<string,string>>", _STRICT)
+
+
 def parse_unambiguous(text: ColumnOrName) -> Column:
     """The document as a variant; null if it is broken or repeats a member name."""
     framed = F.try_parse_json(_framed(text, f'"{_END}"')).cast("array<variant>")
     return bind(framed, lambda pair: F.when(F.get(pair, 1).cast("string") == _END, F.get(pair, 0)))
 
 
-def parse(text: ColumnOrName, depth: int = 1) -> Column:
+def parse(text: ColumnOrName) -> Column:
     """The document as a variant, or null.
 
-    Spark's variant parser refuses repeated names, so such an object is put together from its ``members``, through
-    ``depth`` levels of objects. A value that still repeats names below that is kept as its JSON text.
+    Spark's variant parser refuses repeated names, so an object that it refuses is first rid of them, at any depth.
+    """
+    is_object = F.map_contains_key(F.get(_framed_members(text), 1), _END)
+    return F.coalesce(parse_unambiguous(text), F.when(is_object, F.try_parse_json(_without_repeats(text))))
+
+
+def _without_repeats(text: ColumnOrName) -> Column:
+    """Valid JSON with only the last member of each name in each object.
+
+    The tokens are read onto a stack with a level per open bracket, each holding its entries' texts, newest first.
     """
 
-    def typed(values: Column, marked: Column) -> Column:
-        def member(name: Column, value: Column) -> Column:
-            nested = parse(value, depth - 1) if depth > 1 else F.try_parse_json(value)
-            parsed = F.when(~marked[F.concat(F.lit("'"), name)].startswith("'"), nested)
-            return F.coalesce(parsed, value.cast("variant"))
+    def last_of_each(entries: Column) -> Column:
+        quoted = F.transform(entries, lambda entry: F.regexp_extract(entry, _STRING, 0))
+        names = F.transform(quoted, lambda name: F.coalesce(F.try_parse_json(name).cast("string"), name))
+        return bind(names, lambda known: F.filter(entries, lambda _, at: F.array_position(known, known[at]) == at + 1))
+
+    def rest(values: Column) -> Column:
+        return F.slice(values, 2, F.size(values))
+
+    def extended(stack: Column, more: Column) -> Column:
+        return F.array_prepend(rest(stack), F.array_prepend(rest(stack[0]), F.concat(stack[0][0], more)))
 
-        return F.to_variant_object(F.transform_values(values, member))
+    def read(stack: Column, token: Column) -> Column:
+        entries = F.array_join(F.reverse(F.when(token == "}", last_of_each(stack[0])).otherwise(stack[0])), ",")
+        return (
+            F.when(token.isin("{", "["), F.array_prepend(extended(stack, token), F.array(F.lit(""))))
+            .when(token.isin("}", "]"), extended(rest(stack), F.concat(entries, token)))
+            .when(token == ",", F.array_prepend(rest(stack), F.array_prepend(stack[0], "")))
+            .otherwise(extended(stack, token))
+        )
 
-    # Members come unquoted, so a second reading with a mark in every string tells the string '0' from the number.
-    readings = F.array(text, F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+")', "\"'$1"))
-    rebuilt = bind(F.transform(readings, members), lambda both: typed(F.get(both, 0), F.get(both, 1)))
-    return F.coalesce(parse_unambiguous(text), rebuilt)
+    tokens = F.regexp_extract_all(text, F.lit(_STRING + r'|[{}\[\],]|[^"{}\[\],]++'), 0)
+    return F.aggregate(tokens, F.expr("CAST(array(array('')) AS array<array<string>>)"), read)[0][0]
 
 
 def canonical(text: ColumnOrName) -> Column:
@@ -62,7 +85,7 @@ def members(text: ColumnOrName) -> Column:
         last = F.transform(distinct, lambda name: F.element_at(values, F.array_position(names, name).cast("int")))
         return F.when(F.size(distinct) < F.size(found), F.map_from_arrays(distinct, last)).otherwise(found)
 
-    pairs = F.from_json(_framed(text, f'{{"{_END}":null}}'), "array<map<string,string>>", _STRICT)
+    pairs = _framed_members(text)
     return bind(pairs, lambda pair: F.when(F.map_contains_key(F.get(pair, 1), _END), last_of_each(F.get(pair, 0))))
 
 

@@ -1,6 +1,7 @@
 """The scalar expressions, on hand-picked values."""
 
 import itertools
+import json
 import random
 from datetime import date
 from decimal import Decimal, localcontext
@@ -139,7 +140,7 @@ def test_of_members_with_the_same_name_the_last_counts(check):
     repeating = r'{"z": 1, "a": "0", "q\"": "[1]", "n": null, "l": [true], "z": 2}'
     check(documents.members, {repeating: {"z": "2", "a": "0", 'q"': "[1]", "n": None, "l": "[true]"}})
     cases = {repeating: r'{"a":"0","l":[true],"n":null,"q\"":"[1]","z":2}', '{"o": {"k": 1, "k": 2}}': '{"o":{"k":2}}'}
-    check(lambda value: F.to_json(documents.parse(value, depth=2)), cases | dict.fromkeys(BROKEN))
+    check(lambda value: F.to_json(documents.parse(value)), cases | dict.fromkeys(BROKEN))
 
 
 def test_json_types_are_told_apart(check):
@@ -189,3 +190,20 @@ def test_overlay_writes_nulls_too(check):
         return overlay(map_of({"kept": old, "set": old}), map_of({"set": new}))
 
     check(changed, {("a", "b"): {"kept": "a", "set": "b"}, ("a", None): {"kept": "a", "set": None}})
+
+
+def test_the_last_repeated_member_counts_at_any_depth(check):
+    draw = random.Random(4)
+
+    def document(depth):
+        if not depth or draw.random() < 0.2:
+            return draw.choice(["1", "null", '"x,{\\"a\\":["', '"0"', "[]", "{ }", "true"])
+        entries = [document(depth - 1) for _ in range(draw.randint(1, 3))]
+        if depth < 6 and draw.random() < 0.3:
+            return f"[{' , '.join(entries)}]"
+        names = ['"a"', '"\\u0061"', '"b,}"', '""']
+        return "{" + ",".join(f" {draw.choice(names)} :{entry}" for entry in entries) + "}"
+
+    texts = [document(6) for _ in range(40)]
+    cases = {text: json.dumps(json.loads(text), sort_keys=True, separators=(",", ":")) for text in texts}
+    check(lambda text: F.to_json(documents.parse(text)), cases | {'{"a": x, "a": 1}': None, '{"a": 1, "a": 2]': None})
