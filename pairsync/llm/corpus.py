@@ -1,6 +1,7 @@
 """Identifying documents, joining results back to them, and storing what lies between two steps."""
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +21,10 @@ def whole_text() -> Column:
 
 
 def lower_words(text: Column) -> Column:
-    """The runs of digits, letters and non-ASCII characters, in lower case."""
-    return F.array_remove(F.split(F.lower(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
+    """The runs of digits, letters and non-ASCII characters, with A-Z lower-cased. ``lower`` is faster for ASCII."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    lowered = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+    return F.array_remove(F.split(lowered, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
 def document_key() -> Column:

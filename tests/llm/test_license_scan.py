@@ -43,3 +43,9 @@ def test_the_filters_lose_no_block(spark):
     scanned = scan_licenses(frame(spark, enumerate(texts)), templates, threshold=0.7)
     assert len(wanted) > 100
     assert_same_rows(scanned.selectExpr("doc_id", "inline(matches)"), wanted)
+
+
+def test_only_ascii_letters_are_lower_cased(spark):
+    documents = frame(spark, [(1, "LICENCE école Libre"), (2, "licence École libre")])
+    found = scan_licenses(documents, {"x": ["licence école libre"]})
+    assert {row.doc_id: len(row.matches) for row in found.collect()} == {1: 1, 2: 0}
