@@ -12,24 +12,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from pairsync.functions.columns import all_of, bind, literal_rows, record
-from pairsync.llm.corpus import lower_words, store, whole_text
+from pairsync.functions.columns import all_of, literal_rows
+from pairsync.llm.corpus import attach, keyed_rows, lower_words, store, whole_text
+from pairsync.llm.topics import N_TOPICS, find_topics
 from pairsync.operators.joins import lookup
 
 log = logging.getLogger(__name__)
 
-GENERAL_TOPIC = "general"
-
-# Words that point to a topic.
-TOPIC_KEYWORDS = {
-    "commerce": "buy cart checkout customer discount order price sale shipping shop",
-    "health": "clinical diagnosis disease doctor medical patient patients symptoms therapy treatment",
-    "legal": "agreement contract copyright court law liability license licensed rights statute",
-    "science": "experiment hypothesis laboratory molecule physics research species theorem theory",
-    "software": "api compiler database function import install runtime server software token",
-}
-
 
 @dataclass(frozen=True)
 class Margin:
@@ -48,24 +39,17 @@ class Margin:
 DEFAULT_MARGINS = (Margin("source", exponent=0.5), Margin("lang", exponent=0.7), Margin("topic", exponent=0.8))
 
 
-def with_topic_and_length(documents: DataFrame, keywords: Mapping[str, str] = TOPIC_KEYWORDS) -> DataFrame:
-    """Set ``n_tokens`` to the number of words, and ``topic`` to the one with most distinct keywords in the text.
+def with_topic_and_length(documents: DataFrame, n_topics: int = N_TOPICS) -> DataFrame:
+    """The documents with a ``topic`` and ``n_tokens``, which are kept as they are if the table has them.
 
-    Of tied topics the first by name wins. A text without keywords, as a null or empty one, is ``general``.
+    Otherwise the topic is that of ``find_topics``, and tokens are words. An ``n_tokens`` that is no number is replaced.
     """
-    lists = {topic: F.lit(listed.split()) for topic, listed in keywords.items()}
-
-    def best_topic(found: Column) -> Column:
-        hits = {topic: F.size(F.array_intersect(found, listed)) for topic, listed in lists.items()}
-        best = F.array_min(F.array(*(record(order=-count, topic=F.lit(topic)) for topic, count in hits.items())))
-        return F.when(F.size(found) > 0, best["topic"]).otherwise(GENERAL_TOPIC)
-
-    def describe(words: Column) -> Column:
-        found = F.array_intersect(words, F.concat(*lists.values()))
-        return record(topic=bind(found, best_topic), n_tokens=F.size(words).cast("long"))
-
-    described = F.inline(F.transform(F.array(lower_words(whole_text())), describe))
-    return _extended(documents.select(F.struct("*").alias("row"), described), "topic", "n_tokens")
+    has_length = "n_tokens" in documents.columns and isinstance(documents.schema["n_tokens"].dataType, NumericType)
+    if "topic" in documents.columns:
+        n_words = F.size(lower_words(whole_text())).cast("long")
+        return documents if has_length else documents.withColumn("n_tokens", n_words)
+    found = store(find_topics(documents, n_topics)).withColumnRenamed("n_words", "n_tokens")
+    return _extended(attach(keyed_rows(documents), found), "topic", *([] if has_length else ["n_tokens"]))
 
 
 def rake(
@@ -78,8 +62,9 @@ def rake(
     """A row per ``cell`` (the array of its margins' values) with its ``tokens`` and the ``rate`` to draw them at.
 
     The mix has ``budget_share`` times the corpus's ``n_tokens``. Cells without tokens or with a weight of 0 are left
-    out. Fitting ends when a sweep moves less than ``tolerance`` of the budget. Where margins contradict each other,
-    the last one is met and a warning is logged.
+    out. Fitting ends when a sweep moves less than ``tolerance`` of the budget, or after ``max_sweeps``. If it has not
+    settled by then, or if margins contradict each other, the last one is met and a warning states the error left.
+    Repeated rows each count, and an empty table has no cells.
     """
     counted = documents.where("n_tokens > 0").groupBy(_cell(margins))
     cells = store(counted.agg(F.sum("n_tokens").alias("tokens")))
@@ -154,6 +139,11 @@ def _fit(cells: DataFrame, n_margins: int, slack: float, max_sweeps: int) -> Dat
         moved, strain = (value or 0 for value in cells.selectExpr("sum(abs(weight - before))", "sum(strain)").first())
         if moved <= slack:
             break
-    if strain > 100 * slack:
+    else:
+        log.warning("Raking has not settled after %d sweeps: the last shifted %.0f tokens.", max_sweeps, strain)
+        return cells
+    if strain > n_margins**2 * slack:
         log.warning("The margins cannot all be met: a sweep still shifts %.0f tokens back and forth.", strain)
+    else:
+        log.info("The margins are met to within %.0f tokens.", strain)
     return cells

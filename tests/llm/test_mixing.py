@@ -1,11 +1,12 @@
 import random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from pairsync.llm.mixing import Margin, draw_copies, rake, with_topic_and_length
+from pairsync.llm.mixing import DEFAULT_MARGINS, Margin, draw_copies, rake, with_topic_and_length
 from pairsync.llm.queries import mixture_report
-from tests.llm.support import assert_native, assert_same_rows, frame, odd_documents, write_corpus
+from tests.llm.support import arrow_table, assert_native, assert_same_rows, frame, odd_documents, prose
 
 SCHEMA = "doc_id long, source string, lang string, n_tokens long"
 
@@ -47,15 +48,48 @@ def test_nothing_is_drawn_if_no_value_has_a_weight(spark):
     assert_same_rows(draw_copies(documents, rake(documents, margins), margins).select("rate", "copies"), [(0, 0)])
 
 
-def test_topics_follow_the_keywords(spark):
-    texts = ["The COURT read the contract on its server.", "price theory", "nothing special", None]
-    described = with_topic_and_length(frame(spark, enumerate(texts))).select("doc_id", "topic", "n_tokens")
-    assert_same_rows(described, [(0, "legal", 8), (1, "commerce", 2), (2, "general", 2), (3, "general", 0)])
+def test_raking_that_is_cut_short_says_so(spark, caplog):
+    documents = spark.createDataFrame([(1, "a", "x", 900), (2, "a", "y", 10), (3, "b", "y", 500)], SCHEMA)
+    rake(documents, [Margin("source", exponent=0), Margin("lang", {"x": 2, "y": 3})], max_sweeps=1)
+    assert "not settled after 1 sweeps" in caplog.text
 
 
-def test_odd_rows_each_get_a_rate(spark, tmp_path):
-    report = mixture_report(spark, write_corpus(tmp_path, documents=odd_documents()))
+def test_topics_are_found_across_languages_and_given_ones_are_kept(spark):
+    chance = random.Random(1)
+
+    def text(number):
+        subject, language = (prose(12, seed).split() for seed in (number % 3, "xy"[number % 2]))
+        return " ".join(chance.choices(subject + language, k=300))
+
+    documents = frame(spark, [(number, text(number), "xy"[number % 2]) for number in range(120)])
+    found = with_topic_and_length(documents.drop("topic")).collect()
+    subjects = {(row.topic, row.doc_id % 3) for row in found}
+    assert len(subjects) == len(dict(subjects)) >= 3 and {row.n_tokens for row in found} == {300}
+    assert len({(row.topic, row.lang) for row in found}) > len(subjects)
+
+    given = documents.selectExpr("doc_id", "text", "'sport' AS topic", "999 AS n_tokens")
+    assert_same_rows(with_topic_and_length(given).select("topic", "n_tokens"), [("sport", 999)] * 120)
+
+
+def test_the_report_equals_plain_raking_to_three_margins(spark, samples):
+    rows = mixture_report(spark, f"{samples}/sf0.01").where("n_tokens > 0").toPandas()
+    weights, budget = rows.n_tokens.astype(float), rows.n_tokens.sum() / 2
+    for _ in range(200):
+        for margin in DEFAULT_MARGINS:
+            levels = rows[margin.column].astype(str)
+            shares = rows.n_tokens.groupby(levels).sum() ** margin.exponent
+            weights *= levels.map(budget * shares / shares.sum() / weights.groupby(levels).sum())
+    assert rows.topic.nunique() == 8
+    assert list(rows.rate) == pytest.approx(list(weights / rows.n_tokens), rel=0.01)
+
+
+@pytest.mark.parametrize("has_topics", [True, False])
+def test_odd_rows_each_get_a_rate(spark, tmp_path, has_topics):
+    pq.write_table(arrow_table("documents", odd_documents(), clashing=has_topics), tmp_path / "documents.parquet")
+    report = mixture_report(spark, str(tmp_path))
     assert_native(report)
     rows = report.collect()
-    assert len(rows) == len(odd_documents())
-    assert [row.rate for row in rows] == pytest.approx([0.5 if row.n_tokens else 0 for row in rows])
+    assert len(rows) == len(odd_documents()) and all((row.rate > 0) == (row.n_tokens > 0) for row in rows)
+    assert sum(row.rate * row.n_tokens for row in rows) == pytest.approx(sum(row.n_tokens for row in rows) / 2)
+    if has_topics:
+        assert [row.rate for row in rows] == pytest.approx([0.5 if row.n_tokens else 0 for row in rows])
