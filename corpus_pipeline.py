@@ -7,13 +7,14 @@ last return the columns that they were given, extra ones included. Each gives an
 import argparse
 import json
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pairsync.llm.corpus import store_once
 from pairsync.llm.decontamination import drop_contaminated
 from pairsync.llm.jaccard_join import drop_near_duplicates
-from pairsync.llm.mixing import draw_copies, rake, with_topic_and_length
+from pairsync.llm.mixing import DEFAULT_MARGINS, Margin, draw_copies, rake, with_topic_and_length
 from pairsync.llm.quality import keep_good_documents
 from pairsync.llm.queries import read_corpus_table
 from pairsync.llm.secret_scan import redact_secrets
@@ -22,32 +23,45 @@ from pairsync.sources.scratch import scratch_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail a quality rule, as null and empty texts do."""
+    """Drop the documents that fail a quality rule, as null and empty texts do.
+
+    A long text is judged whole, and repeated rows get the same verdict.
+    """
     return keep_good_documents(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near duplicates, and one of repeated rows."""
+    """Keep the document with the smallest id of each class of near duplicates, and one of repeated rows.
+
+    Null ids come last. Long texts are compared whole, and texts without words all stay.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have ten consecutive words of a benchmark item. Texts without words stay."""
+    """Drop the documents that have ten consecutive words of a benchmark item. Texts without words stay.
+
+    A long text is searched whole, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets, and the identifiers and endpoints linked to them, by a placeholder. All rows stay."""
+    """Replace secrets, and the identifiers and endpoints linked to them, by a placeholder.
+
+    All rows stay, repeated ones too. A long text is searched whole, and a null or empty one is left as it is.
+    """
     return redact_secrets(docs)
 
 
-def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str, margins: Sequence[Margin] = DEFAULT_MARGINS) -> DataFrame:
     """The documents drawn for the mix, with ``topic``, ``n_tokens``, ``rate`` and how many ``copies`` to train on.
 
-    A null source or language is one of its own, and texts without words are never drawn.
+    The first two are derived only if the documents lack them. A null source, language or topic is one of its own, and
+    texts without words are never drawn. A long text counts with all its tokens, and repeated rows are drawn alike.
     """
     described = with_topic_and_length(docs)
-    return draw_copies(described, rake(described)).where("copies > 0")
+    return draw_copies(described, rake(described, margins), margins).where("copies > 0")
 
 
 STAGES = [
@@ -59,7 +73,9 @@ STAGES = [
 ]
 
 
-def write_stages(spark: SparkSession, sf_dir: str, output_dir: str) -> Iterator[tuple[str, str]]:
+def write_stages(
+    spark: SparkSession, sf_dir: str, output_dir: str, margins: Sequence[Margin] = DEFAULT_MARGINS
+) -> Iterator[tuple[str, str]]:
     """Apply the stages to the table ``documents``, giving each one's name and Parquet folder as soon as it is done.
 
     Stages that have finished in ``output_dir`` are not run again. So a run that failed resumes where it stopped, and
@@ -67,7 +83,8 @@ def write_stages(spark: SparkSession, sf_dir: str, output_dir: str) -> Iterator[
     """
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        path = store_once(docs, lambda kept: stage(spark, kept, sf_dir), f"{output_dir}/{name}")
+        options = {"margins": margins} if stage is mix else {}
+        path = store_once(docs, partial(stage, spark, sf_dir=sf_dir, **options), f"{output_dir}/{name}")
         docs = spark.read.parquet(path)
         yield name, path
 
@@ -84,9 +101,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--data", required=True, help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("--output", required=True, help="the folder for the stages' results; name it again to resume")
     parser.add_argument("--master", help="a Spark master, unless spark-submit sets one")
+    parser.add_argument("--weights", type=json.loads, default={}, help='targets, as {"lang": {"en": 3, "de": 1}}')
     given = parser.parse_args(arguments)
+    margins = [margin for margin in DEFAULT_MARGINS if margin.column not in given.weights]
+    margins += [Margin(column, weights) for column, weights in given.weights.items()]
     spark = build_session(given.master)
-    for name, path in write_stages(spark, given.data, given.output):
+    for name, path in write_stages(spark, given.data, given.output, margins):
         print(json.dumps({"stage": name, "documents": spark.read.parquet(path).count(), "path": path}), flush=True)
 
 
