@@ -37,6 +37,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert 20 < len(mixed) < 60 and rates["books"] > 0.5 > rates["web"]
 
 
+def test_the_sample_runs_through_all_stages_to_the_given_weights(spark, samples, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda master: spark)
+    places = ["--data", f"{samples}/sf0.01", "--output", str(tmp_path)]
+    corpus_pipeline.main([*places, "--weights", '{"lang": {"en": 1, "de": 1}}'])
+    stages = list(map(json.loads, capsys.readouterr().out.splitlines()))
+    counts = [stage["documents"] for stage in stages]
+    assert 1000 > counts[0] > counts[1] > counts[2] == counts[3] > counts[4] > 100
+    tokens = spark.read.parquet(stages[-1]["path"]).selectExpr("lang", "n_tokens * copies AS tokens")
+    by_language = dict(tokens.groupBy("lang").sum().collect())
+    assert by_language.keys() == {"en", "de"} and by_language["en"] == pytest.approx(by_language["de"], rel=0.35)
+
+
 def test_a_second_start_resumes_at_the_stage_that_failed(spark, tmp_path, monkeypatch, capsys):
     started = []
 
