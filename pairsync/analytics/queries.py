@@ -1,11 +1,11 @@
 """Analytical queries over a folder of input tables."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairsync.analytics import audit, prices, quality, sketches
+from pairsync.analytics import audit, freshness, prices, quality, sketches
 from pairsync.catalog.current import current_catalog
 from pairsync.sources.tables import read_table, read_tables
 from pairsync.sources.warehouse import Warehouse
@@ -100,3 +100,8 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_base_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products with so many listings that each has 1% of the pricing feed or more."""
     return sketches.heavy_products(read_table(spark, data_dir, "pricing_feed"))
+
+
+def source_freshness(spark: SparkSession, data_dir: str, today: date = date(2025, 1, 6)) -> DataFrame:
+    """The date and age of the newest catalog of each tenant's stores, and of its newest pricing delivery."""
+    return freshness.newest_dates(*read_tables(spark, data_dir, "tenants", "catalog_snapshots", "pricing_feed"), today)

@@ -206,3 +206,15 @@ SORTED_PRICES = f"""
 SELECT if({is_marker("source_store")}, NULL, {fold("source_store")}) AS source_store,
        if({is_marker("category")}, NULL, {fold("category")}) AS category, list(price ORDER BY price) AS prices
 FROM (SELECT *, {number("effective_price")} AS price FROM pricing_feed) WHERE price > 0 GROUP BY 1, 2"""
+
+SOURCE_FRESHNESS = """
+SELECT *, DATE '2025-01-06' - newest_date AS days_old FROM (
+    SELECT company_code, 'catalog' AS source, source_store, max(capture_date) AS newest_date
+    FROM (SELECT company_code, unnest(list_distinct(base_banners)) AS source_store FROM tenants)
+    LEFT JOIN catalog_snapshots USING (company_code, source_store) GROUP BY ALL
+    UNION ALL
+    SELECT company_code, 'pricing', NULL,
+           CASE WHEN regexp_full_match(folders, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') AND NOT starts_with(folders, '0000')
+                THEN TRY_CAST(folders AS DATE) END
+    FROM tenants LEFT JOIN (SELECT client, array_to_string(max([feed_year, feed_month, feed_day]), '-') AS folders
+                            FROM pricing_feed GROUP BY client) ON client = company_code)"""

@@ -21,6 +21,7 @@ from pairsync.jobs import accept_suggestions, catalog_sync, feed_load, match_exp
 from pairsync.jobs.queue_recovery import FINDINGS
 from pairsync.jobs.registry import run_job
 from pairsync.jobs.run import STOPPED
+from pairsync.match_tables import INTAKE_LOG
 from pairsync.operators.three_way import describe_changes
 from pairsync.plans.refresh_columns import GPC, PRICING
 from pairsync.plans.tenants import sync_tenants
@@ -137,6 +138,18 @@ def _with_exported(rows: DataFrame, warehouse: Warehouse, run_at: datetime) -> D
     return rows.join(in_files, "match_id", "left").fillna({"exported": False})
 
 
+def match_intake_changes(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """Sync, then take in the source's next delivery; what that does to each match of the synced tenants.
+
+    ``edited`` lists the columns that the source has changed, and ``overruled`` those of them that the sync had written.
+    A match that comes over from a tenant that was not synced is new to the warehouse, and counts as added.
+    """
+    warehouse = _with_next_delivery(_after(spark, data_dir, "catalog-sync", run_at), run_at)
+    logged = "match_id bigint, company_code string, change_kind string, edited array<string>, overruled array<string>"
+    lists = {name: F.array_join(F.sort_array(name), ",") for name in ("edited", "overruled")}
+    return warehouse.read_or_empty(INTAKE_LOG, logged).withColumns(lists)
+
+
 def match_edits_to_export(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Sync and update the matches, take in the source's next delivery, and export.
 

@@ -161,14 +161,31 @@ def _taken_in(name: str, stored: str) -> str:
 
 
 _EXPORTED_IDS = f"WITH {EXPORTED} SELECT match_id FROM exported"
-_EDITS = " + ".join(f"(earlier.{name} IS DISTINCT FROM later.{name})::INT" for name in PRODUCT_MATCHES.names)
+_DIFFERS = {name: f"earlier.{name} IS DISTINCT FROM later.{name}" for name in PRODUCT_MATCHES.names}
+_EDITED = "list_distinct([" + ", ".join(f"if({test}, '{name}', NULL)" for name, test in _DIFFERS.items()) + "])"
 _MATCH_CHANGES = f"(FROM ({CATALOG_SYNC_JOB}) WHERE target_table = 'matches')"
 
+MATCH_INTAKE_CHANGES = f"""WITH {SYNC_CHANGES},
+rewritten AS (SELECT company_code FROM status SEMI JOIN product_matches USING (company_code) WHERE status = 'eligible'),
+paired AS (
+    SELECT match_id, coalesce(later.company_code, earlier.company_code) AS company_code,
+           CASE WHEN earlier.match_id IS NULL THEN 'added' WHEN later.match_id IS NULL THEN 'removed' ELSE 'edited' END
+               AS change_kind,
+           if(change_kind = 'edited', {_EDITED}, []) AS names
+    FROM (FROM product_matches WHERE company_code IN (FROM rewritten)) earlier
+    FULL JOIN later_matches later USING (match_id)
+    WHERE earlier.match_id IS NOT NULL OR later.company_code IN (FROM rewritten))
+SELECT match_id, company_code, change_kind, coalesce(array_to_string(list_sort(names), ','), '') AS edited,
+       coalesce(array_to_string(list_sort(list_intersect(names, written)), ','), '') AS overruled
+FROM paired LEFT JOIN (SELECT match_id, list_append(list(column_name), 'internal_notes') AS written FROM changes
+                       WHERE target_table = 'matches' GROUP BY match_id) USING (match_id)
+WHERE change_kind <> 'edited' OR len(names) > 0"""
+
 MATCH_EDITS_TO_EXPORT = f"""
 SELECT id AS match_id,
        CASE WHEN earlier.match_id IS NULL THEN 'added' WHEN later.match_id IS NULL THEN 'removed'
-            WHEN {_EDITS} > 0 THEN 'edited' ELSE 'unchanged' END AS change_kind,
-       if(change_kind = 'edited', {_EDITS}, 0) AS edited_columns,
+            WHEN len({_EDITED}) > 0 THEN 'edited' ELSE 'unchanged' END AS change_kind,
+       if(change_kind = 'edited', len({_EDITED}), 0) AS edited_columns,
        later.company_code, later.active, later.base_sku, later.comp_sku, later.match_type,
        {_taken_in("base_title", "synced.base_title")} AS base_title,
        {_taken_in("base_size", "synced.base_size")} AS base_size,
