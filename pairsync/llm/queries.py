@@ -118,13 +118,18 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substring_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document once all strings of 400 bytes that occur twice are gone."""
-    return remove_repeats(read_corpus_table(spark, data_dir), min_length=400).select(
+    """What is left of each document once all strings of 400 bytes that occur twice are gone.
+
+    ``n_repeated`` also counts the bytes in repeats from 200 bytes on, which is some fifty short words.
+    """
+    repeated = F.aggregate("repeats", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return remove_repeats(read_corpus_table(spark, data_dir), min_length=400, report_length=200).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         _count("spans").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        repeated.alias("n_repeated"),
     )
 
 

@@ -29,35 +29,69 @@ MIN_LENGTH = 400
 MAX_ANCHOR_PIECES = 1024
 
 _SHARD_PIECES = 2**13
-_MIN_SHARDS = 64
 _BATCH_BYTES = 2**21
 
 
 def remove_repeats(
-    documents: DataFrame, min_length: int = MIN_LENGTH, max_anchor_pieces: int = MAX_ANCHOR_PIECES
+    documents: DataFrame,
+    min_length: int = MIN_LENGTH,
+    max_anchor_pieces: int = MAX_ANCHOR_PIECES,
+    report_length: int | None = None,
 ) -> DataFrame:
-    """Per document ``doc_id``, ``n_bytes``, the removed ``spans`` (start, exclusive end) and the ``kept`` bytes.
+    """Per document ``doc_id``, ``n_bytes``, the removed ``spans`` (start, exclusive end), ``kept`` and ``repeats``.
 
     A byte of a text's UTF-8 is removed if it lies in ``min_length`` bytes that also start anywhere else, in the same
-    document or another. Occurrences may overlap, all of them go, and a cut may fall within a character. A null text
-    is empty, and a long one is searched whole. Repeated rows are separate documents, so they repeat each other. An
-    empty table gives no rows, and other columns are ignored.
+    document or another. Occurrences may overlap, all of them go, and a cut may fall within a character. ``repeats``
+    are the spans that would go at the shorter ``report_length``, or else the same. A null text is empty, and a long
+    one is searched whole. Repeated rows are separate documents, so they repeat each other. An empty table gives no
+    rows, and other columns are ignored.
     """
-    if min_length < 1:
-        raise ValueError("min_length must be positive")
-    anchor_lengths = sorted({(min_length + 3) // 4, min_length - min_length // 25, min_length})
-
-    def find_spans(texts: DataFrame) -> DataFrame:
-        long_enough = texts.where(F.length("text") >= min_length).withColumn("copies", F.lit(1).cast("long"))
-        runs = _repeated_windows(long_enough, min_length, anchor_lengths, max_anchor_pieces)
-        covered = record(start="start", end=F.col("start") + F.col("windows") + (min_length - 1))
-        gathered = runs.groupBy("key").agg(F.sort_array(F.collect_set(covered)).alias("runs"))
-        return gathered.select("key", _merged(F.col("runs")).alias("spans"))
+    report_length = min_length if report_length is None else report_length
+    if not 1 <= report_length <= min_length:
+        raise ValueError("lengths must be positive, and report_length at most min_length")
+
+    def repeats(texts: DataFrame) -> DataFrame:
+        return _spans(_repeated_runs(texts, report_length, max_anchor_pieces), report_length)
+
+    def both_spans(texts: DataFrame) -> DataFrame:
+        """Every occurrence of a long repeat lies within a short one, so only those are searched again."""
+        if report_length == min_length:
+            return repeats(texts).withColumn("repeats", F.col("spans"))
+        short = store_outcome(texts, repeats).withColumnRenamed("spans", "repeats")
+        runs = _repeated_runs(store(_stretches(texts, short, min_length)), min_length, max_anchor_pieces)
+        in_documents = runs.selectExpr("key.start + start AS start", "windows", "key.document AS key")
+        return attach(short, _spans(in_documents, min_length))
 
     texts = keyed_texts(documents).withColumn("text", F.col("text").cast("binary"))
-    found = attach(texts, store_outcome(texts, find_spans)).withColumn("spans", F.coalesce("spans", F.array()))
-    kept = _outside(F.col("text"), F.col("spans"))
-    return found.select("key.doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
+    found = attach(texts, store_outcome(texts, both_spans))
+    found = found.withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "repeats")})
+    kept = _outside(F.col("text"), F.col("spans")).alias("kept")
+    return found.select("key.doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", kept, "repeats")
+
+
+def _repeated_runs(texts: DataFrame, window: int, max_pieces: int) -> DataFrame:
+    anchor_lengths = sorted({(window + 3) // 4, window - window // 25, window})
+    long_enough = texts.where(F.length("text") >= window).withColumn("copies", F.lit(1).cast("long"))
+    return _repeated_windows(long_enough, window, anchor_lengths, max_pieces)
+
+
+def _spans(runs: DataFrame, window: int) -> DataFrame:
+    """Per ``key`` the maximal ``spans`` that its runs of windows cover."""
+    covered = record(start="start", end=F.col("start") + F.col("windows") + (window - 1))
+    gathered = runs.groupBy("key").agg(F.sort_array(F.collect_set(covered)).alias("runs"))
+    return gathered.select("key", _merged(F.col("runs")).alias("spans"))
+
+
+def _stretches(texts: DataFrame, found: DataFrame, min_length: int) -> DataFrame:
+    """The ``repeats`` of at least ``min_length`` bytes as texts of their own, keyed by their document and start."""
+
+    def cut_out(span: Column) -> Column:
+        text = F.substring("text", span["start"] + 1, span["end"] - span["start"])
+        return record(key=record(document="key", start=span["start"]), text=text)
+
+    long = F.filter("repeats", lambda span: span["end"] - span["start"] >= min_length).alias("long")
+    wanted = found.select("key", long).where("size(long) > 0")
+    return attach(texts, wanted, "inner").select(F.inline(F.transform("long", cut_out)))
 
 
 def _repeated_windows(texts: DataFrame, window: int, anchor_lengths: Sequence[int], max_pieces: int) -> DataFrame:
@@ -69,7 +103,7 @@ def _repeated_windows(texts: DataFrame, window: int, anchor_lengths: Sequence[in
     occurrences = store_outcome(texts, partial(_contested_pieces, window=window, anchor_length=anchor_length))
     pieces = occurrences.groupBy("anchor", "piece", "text").agg(F.sum("copies").alias("copies"))
     pieces = pieces.withColumnRenamed("piece", "key")
-    shards = max(occurrences.count() // _SHARD_PIECES, _MIN_SHARDS)
+    shards = max(occurrences.count() // _SHARD_PIECES, texts.sparkSession.sparkContext.defaultParallelism)
 
     sizes = occurrences.groupBy("anchor").agg(F.count_distinct("piece").alias("pieces"))
     crowded = store(sizes.where(F.col("pieces") > max_pieces).select("anchor")) if longer else None
@@ -121,8 +155,10 @@ def _sort_shards(pieces: DataFrame, window: int, shards: int) -> DataFrame:
         starts = (suffixes[firsts] - offsets[owners[firsts]]).astype(np.int32)
         return pa.table({"key": shard["key"].take(owners[firsts]), "start": starts, "windows": lengths})
 
-    dealt = pieces.select(F.pmod("anchor", F.lit(shards)).alias("shard"), "key", "text", "copies").groupBy("shard")
-    return dealt.applyInArrow(sort_shard, "key binary, start int, windows int")
+    dealt = pieces.select(F.pmod("anchor", F.lit(shards)).cast("int").alias("shard"), "key", "text", "copies")
+    # Adaptive execution would merge shards by their few bytes, but their cost is in sorting, so each gets a task.
+    by_shard = dealt.repartitionById(shards, "shard").groupBy("shard")
+    return by_shard.applyInArrow(sort_shard, "key binary, start int, windows int")
 
 
 def _merged(runs: Column) -> Column:

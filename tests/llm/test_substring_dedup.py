@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -44,21 +45,24 @@ def test_report_equals_brute_force(spark, samples, tmp_path):
     texts = ["a" * 400, "b" * 401, "é" * 900, f"<{passage[:400]}>", f"[{passage[:400]}]", f"({passage[1:400]})"]
     texts += [f"{prose(90, 1)} | {prose(90, 1)}", f"é{prose(90, 2)}é", f"ũ{prose(90, 2)}è"]
     rows = [*enumerate(texts, 500), *odd_documents(), *sample_rows(samples)]
-    results = brute_force.without_repeats([row[1] for row in rows], 400)
+    results, shorter = (brute_force.without_repeats([row[1] for row in rows], length) for length in (400, 200))
     wanted = [
-        (row[0], size, size - len(kept), len(spans), brute_force.sha256(kept))
-        for row, (size, spans, kept) in zip(rows, results)
+        (row[0], size, size - len(kept), len(spans), brute_force.sha256(kept), size - len(unrepeated))
+        for row, (size, spans, kept), (_, _, unrepeated) in zip(rows, results, shorter)
     ]
     assert_same_rows(repeated_substring_report(spark, write_corpus(tmp_path, documents=rows)), wanted)
 
 
-def test_crowded_anchors_are_split_without_changing_the_result(spark):
+@pytest.mark.parametrize("report_length", [28, 20])
+def test_crowded_anchors_are_split_without_changing_the_result(spark, report_length):
     chance = random.Random(6)
 
     def noise():
         return "".join(chance.choices("ab", k=chance.randint(0, 25)))
 
     texts = [noise() + "a passage that many share"[: chance.randint(12, 25)] + noise() for _ in range(150)]
-    found = remove_repeats(frame(spark, enumerate(texts)), min_length=28, max_anchor_pieces=2).collect()
+    found = remove_repeats(frame(spark, enumerate(texts)), 28, 2, report_length).collect()
     results = [(row.n_bytes, list(map(tuple, row.spans)), row.kept) for row in sorted(found)]
     assert results == list(brute_force.without_repeats(texts, 28))
+    reported = [spans for _, spans, _ in brute_force.without_repeats(texts, report_length)]
+    assert [list(map(tuple, row.repeats)) for row in sorted(found)] == reported
