@@ -12,6 +12,7 @@ folder, and a round starts from them and the centroids alone, so a lost executor
 import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 from math import ceil, inf
 from operator import or_
 
@@ -21,6 +22,7 @@ from pyspark import RDD, Broadcast, StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairsync.llm.arrays import run_offsets
 from pairsync.llm.corpus import store, type_of
 from pairsync.sources.scratch import scratch_path, scratch_scope
 
@@ -146,27 +148,26 @@ def _assigned(tiles: RDD, slices: Sequence[Broadcast]) -> RDD:
 
 def _next_slices(tiles: RDD, slices: Sequence[np.ndarray]) -> list[np.ndarray]:
     """One round. Its shuffle files are freed at the end, so the disks hold only one round's partial distances."""
-    current, k = [tiles.context.broadcast(part) for part in slices], len(slices[0])
+    current = [tiles.context.broadcast(part) for part in slices]
 
-    def cluster_sums(item: tuple) -> tuple[int, np.ndarray]:
-        """Per cluster the sum of each column and, in a last one, the number of rows."""
+    def cluster_sums(item: tuple) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+        """By shard and cluster, the sum of each column and then the number of rows."""
         (_, shard), tile = item
-        counted = _widened(np.column_stack([tile["values"], np.ones(len(tile["values"]), np.int8)]))
-        sums = np.zeros((k, counted.shape[1]), counted.dtype)
-        np.add.at(sums, tile["clusters"], counted)
-        return shard, _integers(sums)
-
-    def new_slice(item: tuple[int, np.ndarray]) -> tuple[int, np.ndarray]:
-        shard, totals = item
-        sums, counts = totals[:, :-1], totals[:, -1:]
-        return shard, _integers(np.where(counts > 0, sums // np.maximum(counts, 1), current[shard].value))
-
-    moved = _assigned(tiles, current).map(cluster_sums).reduceByKey(_add, len(slices)).map(new_slice)
-    by_shard = moved.collectAsMap()
-    moved.cleanShuffleDependencies(blocking=True)
+        order = np.argsort(tile["clusters"], kind="stable")
+        bounds = run_offsets(tile["clusters"][order])
+        sums = np.column_stack([np.add.reduceat(_widened(tile["values"][order]), bounds[:-1]), np.diff(bounds)])
+        return zip(product([shard], tile["clusters"][order[bounds[:-1]]].tolist()), _integers(sums))
+
+    reducers = min(tiles.getNumPartitions(), len(slices) * len(slices[0]))
+    totals = _assigned(tiles, current).flatMap(cluster_sums).reduceByKey(_add, reducers)
+    means = totals.mapValues(lambda sums: sums[:-1] // sums[-1])
+    moved = [part.astype(object) for part in slices]
+    for (shard, cluster), mean in means.collect():
+        moved[shard][cluster] = mean.tolist()
+    means.cleanShuffleDependencies(blocking=True)
     for part in current:
         part.destroy()
-    return [by_shard[shard] for shard in range(len(slices))]
+    return list(map(_integers, moved))
 
 
 def _members(item: tuple) -> Iterator[tuple[list, list, list]]:
