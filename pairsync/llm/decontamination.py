@@ -30,6 +30,7 @@ def find_passages(
     """Runs of words where a document has windows of an item: ``doc_id``, ``item_id``, ``first_word``, ``last_word``.
 
     They are ``exact`` phrase matches, or else proximity matches with up to ``slop`` other words within a window.
+    Repeated documents each get their runs, and an empty index or benchmark gives no rows.
     """
     found = _search(index, benchmark, window, slop, block_bytes).join(indexed_documents(index), _DOCUMENT)
     return found.select("key.doc_id", "item_id", "first_word", "last_word", "exact")

@@ -36,7 +36,10 @@ _MAX_CANDIDATES_AT_ONCE = 2**19
 
 
 def build_index(documents: DataFrame, path: str | None = None, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
-    """Index every word of every document and store the result, at ``path`` if it is to be searched again later."""
+    """Index every word of every document and store the result, at ``path`` if it is to be searched again later.
+
+    Repeated rows are each indexed, and an empty table gives an empty index.
+    """
     listing = f"array<struct<key: {type_of(keyed_texts(documents), 'key')}, n_words: long>>"
 
     def index_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

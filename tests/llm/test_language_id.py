@@ -1,5 +1,6 @@
 import math
 import re
+import zlib
 from collections import Counter
 
 import pytest
@@ -16,6 +17,16 @@ def ngrams(text):
     return [padded[at : at + order] for order in (1, 2, 3) for at in range(len(padded) - order + 1)]
 
 
+def plain_posteriors(text, labelled, n_buckets):
+    joint = {}
+    for language in {lang for *_, lang in labelled}:
+        own = [known for _, known, lang in labelled if lang == language]
+        counts = Counter(gram for known in own for gram in ngrams(known))
+        shares = ((counts[gram] + 0.1) / (counts.total() + 0.1 * n_buckets) for gram in ngrams(text))
+        joint[language] = len(own) * math.prod(shares)
+    return {language: chance / sum(joint.values()) for language, chance in joint.items()}
+
+
 def test_held_out_documents_are_recognised(spark, samples):
     truth = spark.read.parquet(f"{samples}/sf0.01/documents.parquet")
     held_out = language_report(spark, f"{samples}/sf0.01").where("held_out").join(truth, "doc_id")
@@ -28,14 +39,25 @@ def test_posteriors_equal_naive_bayes_over_plain_ngrams(spark):
     assert model.languages == ["en", "fr", "ru"]
     texts = ["t", "É", "hé", "чай", "a 1 b"]
     for doc_id, language, score in identify_languages(frame(spark, enumerate(texts)), model).collect():
-        joint = {}
-        for candidate in model.languages:
-            own = [text for _, text, lang in LABELLED if lang == candidate]
-            counts = Counter(gram for text in own for gram in ngrams(text))
-            shares = ((counts[gram] + 0.1) / (counts.total() + 0.1 * 2**20) for gram in ngrams(texts[doc_id]))
-            joint[candidate] = len(own) * math.prod(shares)
-        assert language == max(joint, key=joint.get)
-        assert score == pytest.approx(joint[language] / sum(joint.values()), rel=1e-4)
+        wanted = plain_posteriors(texts[doc_id], LABELLED, 2**20)
+        assert language == max(wanted, key=wanted.get) and score == pytest.approx(wanted[language], rel=1e-4)
+
+
+def test_the_report_equals_naive_bayes_that_never_saw_the_held_out_rows(spark, tmp_path):
+    rows = [*LABELLED, *((at, text, "fr") for at, text in enumerate(["thé", "chat", "hat", "à", "et"], 5))]
+    learnt_from = [row for row in rows if zlib.crc32(str(row[0]).encode()) % 3 != 1]
+    report = {row.doc_id: row for row in language_report(spark, write_corpus(tmp_path, documents=rows)).collect()}
+    assert 3 < len(learnt_from) < len(rows)
+    for row in rows:
+        found, wanted = report[row[0]], plain_posteriors(row[1], learnt_from, 2**16)
+        assert (found.held_out, found.lang_pred) == (row not in learnt_from, max(wanted, key=wanted.get))
+        assert found.score == pytest.approx(wanted[found.lang_pred], rel=1e-4)
+
+
+def test_of_equally_likely_languages_the_first_by_name_wins(spark):
+    documents = frame(spark, [(1, "same words", "sv"), (2, "same words", "da")])
+    found = identify_languages(documents, train_language_model(documents))
+    assert_same_rows(found, [(1, "da", 0.5), (2, "da", 0.5)])
 
 
 def test_odd_rows_get_a_learned_language_or_und(spark, tmp_path):
