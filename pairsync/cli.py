@@ -52,22 +52,23 @@ def _input(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    places = argparse.ArgumentParser(add_help=False)
-    places.add_argument("--data", required=True, help="the folder with the input tables")
-    places.add_argument("--input", type=_input, action="append", default=[], metavar="TABLE=PATH")
-    places.add_argument("--warehouse", required=True, help="the folder that jobs write to")
-    places.add_argument("--master", help="a Spark master, unless spark-submit sets one")
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--data", required=True, help="the folder with the input tables")
+    common.add_argument("--input", type=_input, action="append", default=[], metavar="TABLE=PATH")
+    common.add_argument("--warehouse", required=True, help="the folder that jobs write to")
+    common.add_argument("--master", help="a Spark master, unless spark-submit sets one")
+    common.add_argument("--option", type=_option, action="append", default=[], metavar="NAME[=VALUE]")
 
     parser = argparse.ArgumentParser(prog="pairsync", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    job = commands.add_parser("run", parents=[places], help="run a job")
+    job = commands.add_parser("run", parents=[common], help="run a job")
     job.add_argument("name", choices=JOBS)
     job.add_argument("--run-at", type=_instant, help="the time of the run, UTC unless stated (default: now)")
     job.add_argument("--time-limit", type=float, default=float("inf"), help="seconds after which no step is begun")
-    job.add_argument("--option", type=_option, action="append", default=[], metavar="NAME[=VALUE]")
-    stream = commands.add_parser("stream", parents=[places], help="run a stream")
+    stream = commands.add_parser("stream", parents=[common], help="run a stream")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="keep running, with a batch this often, such as '1 minute'")
+    stream.add_argument("--remember-for", default=StreamRunner.remember_for, help="how long request ids stay in state")
     return parser
 
 
@@ -78,7 +79,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("pairsync").setLevel(logging.INFO)
     warehouse = Warehouse(build_session(given.master), given.data, given.warehouse, **dict(given.input))
     if given.command == "stream":
-        STREAMS[given.name](StreamRunner(warehouse, given.interval)).awaitTermination()
+        runner = StreamRunner(warehouse, given.interval, remember_for=given.remember_for)
+        STREAMS[given.name](runner, **dict(given.option)).awaitTermination()
         return 0
 
     terminated, deadline = threading.Event(), time.monotonic() + given.time_limit

@@ -238,9 +238,12 @@ def test_a_request_of_500_rows_reads_few_row_groups(spark, tmp_path, monkeypatch
         assert found.count() == 500 and rows_scanned(found) <= 2_000, name
 
 
-def test_a_second_sync_shuffles_no_match_and_a_first_only_once(spark, tmp_path, monkeypatch, configured, written_plans):
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_a_second_sync_shuffles_no_match_and_a_first_only_once(
+    spark, tmp_path, monkeypatch, configured, written_plans, broadcast_limit
+):
     monkeypatch.setattr(match_tables, "ROWS_PER_BUCKET", 10)
-    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configured({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     codes = ["acme", "it's ${odd}/é"]
     matches = [match(number, codes[number % 5 == 0], base_sku=f"P{number % 3}") for number in range(60)]
 

@@ -27,6 +27,7 @@ from tests.support import (
     crawl,
     csv_files,
     ingestion_request,
+    make_unreadable,
     match,
     new_warehouse,
     product,
@@ -259,3 +260,18 @@ def test_the_command_line_reports_success_and_failure(spark, tmp_path, capsys, m
 
     assert cli.main([*command, "--data", f"{tmp_path}/missing"]) == 1
     assert json.loads(capsys.readouterr().out)["status"] == "failed"
+
+
+def test_the_command_line_runs_the_update_service_on_a_table_from_elsewhere(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    asked = [update_request(1, 1, ["comp_title"], "pricing_parquet")]
+    warehouse = new_warehouse(
+        spark, tmp_path, tenants=[tenant()], pricing_feed=[crawl(1, product_title="New")], update_requests=asked
+    )
+    run("feed-load", warehouse)
+    make_unreadable(warehouse.read("pricing_feed").inputFiles())
+    add_file(tmp_path / "today", "product_matches", [match(1, comp_title="Old")])
+    places = ["--data", warehouse.data_dir, "--warehouse", warehouse.root]
+    places += ["--input", f"product_matches={tmp_path}/today/product_matches.parquet"]
+    assert cli.main(["stream", "update-service", *places, "--option", "landed_feed"]) == 0
+    assert rows_of(warehouse.reopened().read("match_changelog"), "old_value", "new_value") == [("Old", "New")]
