@@ -10,14 +10,15 @@ Merges never cross the edge of a word, so each distinct word is encoded once, ho
    positions, which are most of the data, are never shuffled.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,7 +32,7 @@ SEGMENT_BYTES = 2**26
 # Bounds the table of pieces, which is broadcast.
 MAX_PIECES = 2**20
 
-_ID = np.dtype("<u4")
+_ID = np.dtype("<i4")
 _WORDS_PER_BATCH = 2**18
 _IDS_PER_BATCH = 2**19
 
@@ -52,7 +53,11 @@ def split_into_words(text: Column, tokenizer: ByteLevelBpe) -> Column:
 
 
 def encode_documents(
-    documents: DataFrame, tokenizer: ByteLevelBpe, passes: int = 3, segment_bytes: int = SEGMENT_BYTES
+    documents: DataFrame,
+    tokenizer: ByteLevelBpe,
+    and_decode: bool = False,
+    passes: int = 3,
+    segment_bytes: int = SEGMENT_BYTES,
 ) -> DataFrame:
     """Per document ``doc_id``, its token ``ids``, and the same ``packed`` as little-endian 32-bit integers.
 
@@ -60,22 +65,32 @@ def encode_documents(
     out in a text gets its own id. A null or empty text has no ids, and a long text or word is encoded whole. Repeated
     rows each get their result, an empty table gives none, and other columns are ignored.
 
+    ``and_decode`` adds the ``text`` that ``decode_documents`` makes of the ids, within the same Python worker.
     The words are dealt to ``passes`` joins that run one after another, so local disks hold only that share of them.
     """
     if passes < 1:
         raise ValueError("there must be at least one pass")
-    segments = _store_segments(documents, tokenizer, segment_bytes)
+    spark, segments = documents.sparkSession, _store_segments(documents, tokenizer, segment_bytes)
     slots = segments.select("segment", F.posexplode("words").alias("slot", "word"))
-    encoder = documents.sparkSession.sparkContext.broadcast(tokenizer.word_encoder)
+    encoder = spark.sparkContext.broadcast(tokenizer.word_encoder)
 
     def with_ids(share: int) -> DataFrame:
         wanted = slots.where(F.pmod(F.xxhash64("word"), F.lit(passes)) == share)
         table = _word_table(wanted.select("word").distinct(), encoder)
         return store(wanted.join(table.hint("merge"), "word").select("segment", "slot", "packed"), compression="zstd")
 
-    encoded = reduce(DataFrame.union, map(with_ids, range(passes)))
-    both = segments.drop("words").groupBy("segment").cogroup(encoded.groupBy("segment"))
-    return both.applyInArrow(_lay_out, f"doc_id {type_of(documents, 'doc_id')}, ids array<int>, packed binary")
+    pieces = _broadcast_pieces(spark, tokenizer) if and_decode else None
+
+    def lay_out(segment: pa.Table, encoded: pa.Table) -> pa.Table:
+        batches = _lay_out(segment, encoded)
+        if and_decode:
+            batches = (batch.append_column("text", _spell(batch["ids"], pieces.value)) for batch in batches)
+        return pa.Table.from_batches(batches)
+
+    all_slots = reduce(DataFrame.union, map(with_ids, range(passes)))
+    both = segments.drop("words").groupBy("segment").cogroup(all_slots.groupBy("segment"))
+    columns = f"doc_id {type_of(documents, 'doc_id')}, ids array<int>, packed binary"
+    return both.applyInArrow(lay_out, f"{columns}, text string" if and_decode else columns)
 
 
 def decode_documents(encoded: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:
@@ -85,10 +100,7 @@ def decode_documents(encoded: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:
     are spelt out. Null ids are skipped too, and a null or empty list gives ''. Long lists are decoded whole, repeated
     rows each get their text, an empty table gives no rows, and other columns are passed through.
     """
-    if len(tokenizer.pieces) > MAX_PIECES:
-        raise ValueError(f"a vocabulary may have at most {MAX_PIECES} pieces")
-    table = pa.table({"id": pa.array(tokenizer.pieces, pa.int32()), "piece": list(tokenizer.pieces.values())})
-    pieces = encoded.sparkSession.sparkContext.broadcast(table)
+    pieces = _broadcast_pieces(encoded.sparkSession, tokenizer)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,15 +115,17 @@ def decode_documents(encoded: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:
 
 def _store_segments(documents: DataFrame, tokenizer: ByteLevelBpe, segment_bytes: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, rows in enumerate(_gathered(batches, segment_bytes), TaskContext.get().partitionId() << 20):
-            words = pa.chunked_array([lists.flatten() for lists in rows["words"].chunks]).dictionary_encode()
-            words = words.combine_chunks()
-            counts = np.concatenate([lists.value_lengths() for lists in rows["words"].chunks])
-            # Slots are mostly small, so their bytes compress better when grouped by significance.
-            slots = pa.compress(words.indices.to_numpy().astype(_ID).view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd")
-            lists = {"doc_ids": rows["doc_id"].combine_chunks(), "n_words": counts, "words": words.dictionary}
-            columns = {name: list_array(values) for name, values in lists.items()}
-            yield pa.record_batch({"segment": [number], **columns, "slots": [slots.to_pybytes()]})
+        numbers, held, size = count(TaskContext.get().partitionId() << 20), [], 0
+        for batch in batches:
+            if held and size + batch.nbytes > segment_bytes:
+                yield _segment_row(next(numbers), *zip(*held))
+                held, size = [], 0
+            # Only copies are held, which lets the batch and its texts go.
+            doc_ids, words = pa.concat_arrays([batch["doc_id"]]), batch["words"]
+            held.append((doc_ids, words.value_lengths(), words.flatten().dictionary_encode()))
+            size += batch.nbytes
+        if held:
+            yield _segment_row(next(numbers), *zip(*held))
 
     split = documents.select("doc_id", split_into_words(whole_text(), tokenizer).alias("words"))
     id_type = type_of(documents, "doc_id")
@@ -120,17 +134,15 @@ def _store_segments(documents: DataFrame, tokenizer: ByteLevelBpe, segment_bytes
     return store_in_buckets(split.mapInArrow(cut, columns), path, "segment", buckets, compression="zstd")
 
 
-def _gathered(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Table]:
-    """Consecutive batches as tables of at most ``max_bytes``, or of one batch."""
-    held, size = [], 0
-    for batch in batches:
-        if held and size + batch.nbytes > max_bytes:
-            yield pa.Table.from_batches(held)
-            held, size = [], 0
-        held.append(batch)
-        size += batch.nbytes
-    if held:
-        yield pa.Table.from_batches(held)
+def _segment_row(
+    number: int, doc_ids: Sequence[pa.Array], n_words: Sequence[pa.Array], words: Sequence[pa.DictionaryArray]
+) -> pa.RecordBatch:
+    """Slots are mostly small, so their bytes are grouped by significance before they are compressed."""
+    together = pa.chunked_array(words).unify_dictionaries().combine_chunks()
+    planes = together.indices.to_numpy().astype(_ID, copy=False).view(np.uint8).reshape(-1, _ID.itemsize).T
+    lists = {"doc_ids": pa.concat_arrays(doc_ids), "n_words": pa.concat_arrays(n_words), "words": together.dictionary}
+    columns = {name: list_array(values) for name, values in lists.items()}
+    return pa.record_batch({"segment": [number], **columns, "slots": [pa.compress(planes.tobytes(), "zstd", True)]})
 
 
 def _word_table(words: DataFrame, encoder: Broadcast) -> DataFrame:
@@ -143,29 +155,34 @@ def _word_table(words: DataFrame, encoder: Broadcast) -> DataFrame:
         for batch in batches:
             model = model or Tokenizer.from_str(encoder.value)
             ids = [model.encode(word, add_special_tokens=False).ids for word in batch["word"].to_pylist()]
-            lists = pa.array(ids, pa.large_list(pa.uint32()))
+            lists = pa.array(ids, pa.large_list(pa.int32()))
             data, offsets = lists.values.to_numpy().astype(_ID), lists.offsets.to_numpy() * _ID.itemsize
             yield batch.append_column("packed", byte_strings(data, offsets).cast(pa.binary()))
 
     return words.mapInArrow(encode, "word string, packed binary")
 
 
-def _lay_out(segment: pa.Table, encoded: pa.Table) -> pa.Table:
-    """A segment's documents, from its one row and the ids of all its slots."""
+def _lay_out(segment: pa.Table, encoded: pa.Table) -> Iterator[pa.RecordBatch]:
+    """A segment's documents, a few at a time, from its one row and the ids of all its slots."""
     doc_ids, counts = segment["doc_ids"][0].values, segment["n_words"][0].values.to_numpy()
     starts = offsets_of(counts)
     planes = pa.decompress(segment["slots"][0].as_buffer(), int(starts[-1]) * _ID.itemsize, "zstd")
-    slots = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view(_ID).ravel()
+    planes = np.frombuffer(planes, np.uint8).reshape(_ID.itemsize, -1)
     by_slot = encoded.sort_by("slot")["packed"].combine_chunks()
-
-    def documents(rows: slice) -> pa.RecordBatch:
+    for rows in portions(counts, _WORDS_PER_BATCH):
         first_words = starts[rows.start : rows.stop + 1]
-        data, word_offsets = flat_bytes(by_slot.take(slots[first_words[0] : first_words[-1]]))
+        slots = planes[:, first_words[0] : first_words[-1]].T.copy().view(_ID).ravel()
+        data, word_offsets = flat_bytes(by_slot.take(slots))
         offsets = word_offsets[first_words - first_words[0]]
-        ids, packed = list_array(data.view("<i4"), offsets // _ID.itemsize), byte_strings(data, offsets)
-        return pa.record_batch({"doc_id": doc_ids[rows], "ids": ids, "packed": packed.cast(pa.binary())})
+        ids, packed = list_array(data.view(_ID), offsets // _ID.itemsize), byte_strings(data, offsets)
+        yield pa.record_batch({"doc_id": doc_ids[rows], "ids": ids, "packed": packed.cast(pa.binary())})
+
 
-    return pa.Table.from_batches(map(documents, portions(counts, _WORDS_PER_BATCH)))
+def _broadcast_pieces(spark: SparkSession, tokenizer: ByteLevelBpe) -> Broadcast:
+    if len(tokenizer.pieces) > MAX_PIECES:
+        raise ValueError(f"a vocabulary may have at most {MAX_PIECES} pieces")
+    ids, pieces = pa.array(tokenizer.pieces, pa.int32()), list(tokenizer.pieces.values())
+    return spark.sparkContext.broadcast(pa.table({"id": ids, "piece": pieces}))
 
 
 def _spell(ids: pa.ListArray, pieces: pa.Table) -> pa.Array:

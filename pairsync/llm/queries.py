@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsync.functions.columns import literal_texts
-from pairsync.llm.bpe import decode_documents, encode_documents
+from pairsync.llm.bpe import encode_documents
 from pairsync.llm.clustering import cluster_vectors, with_inertia
 from pairsync.llm.corpus import store, type_of
 from pairsync.llm.decontamination import measure_contamination
@@ -159,11 +159,12 @@ def cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document with the default byte-level vocabulary and decode it again; a digest of either result."""
-    tokenizer = ByteLevelBpe.read()
-    encoded = encode_documents(read_corpus_table(spark, data_dir), tokenizer).select(
-        "doc_id", _count("ids").alias("n_tokens"), F.sha2("packed", 256).alias("ids_sha256"), "ids"
+    return encode_documents(read_corpus_table(spark, data_dir), ByteLevelBpe.read(), and_decode=True).select(
+        "doc_id",
+        _count("ids").alias("n_tokens"),
+        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
-    return decode_documents(encoded, tokenizer).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 def resampling_report(spark: SparkSession, data_dir: str) -> DataFrame:
