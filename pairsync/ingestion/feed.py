@@ -12,6 +12,7 @@ from pairsync.operators.joins import broadcast_if_small, lookup, sieve
 from pairsync.refresh.pricing import DELIVERY
 from pairsync.sources.layout import Layout
 from pairsync.sources.schemas import PRICING_FEED, check_schema
+from pairsync.sources.tables import empty_table
 from pairsync.sources.warehouse import Transaction, Warehouse
 
 DELIVERIES = "pricing_deliveries"
@@ -56,9 +57,10 @@ def newest_landed(warehouse: Warehouse) -> DataFrame:
     Folder names compare as text, as in the raw feed. So a delivery with a bad date can be the newest, and its
     quarantined rows then count.
     """
-    newest = {client: (client, *delivery) for client, *delivery in sorted(warehouse.partitions(DELIVERIES))}
-    wanted = F.concat_ws("\0", *_FOLDERS).isin(["\0".join(folder) for folder in newest.values()])
-    return warehouse.read_or_empty(DELIVERIES, PRICING_FEED.toDDL()).where(wanted)
+    newest = {client: path for (client, *_), path in sorted(warehouse.partitions(DELIVERIES).items())}
+    if not newest:
+        return empty_table(warehouse.spark, PRICING_FEED)
+    return warehouse.read_at(DELIVERIES, list(newest.values())).select(PRICING_FEED.names)
 
 
 def quarantined_rows(warehouse: Warehouse) -> DataFrame:

@@ -74,6 +74,7 @@ def _sync_tenants(job: JobRun, force: bool, enabled: Sequence[str]) -> None:
     current, reviews = catalog_at(catalog, due), warehouse.read(REVIEWS.table).where(chosen)
     plan = plan_sync(tenants.where(chosen), current.schema, [*warehouse.read(MATCHES.table).columns, *reviews.columns])
 
+    # The review queue's transaction opens first and commits second, so a stop after the matches abandons it.
     with warehouse.reopened().transaction() as second:
         sync, flags = run_together(
             warehouse.spark,

@@ -106,9 +106,8 @@ class MatchTable:
         if not folders:
             return
         rows = self._moving_in(transaction, {code for code, _ in folders} - stored)
-        if wanted := ["/".join(folder) for folder in folders if folder.company_code in stored]:
-            held = warehouse.read_since(self._name, 0).where(is_among(f"concat_ws('/', {', '.join(_FOLDERS)})", wanted))
-            rows = rows.unionByName(held, allowMissingColumns=True).select(rows.columns)
+        if paths := list(filter(None, map(warehouse.partitions(self._name).get, folders))):
+            rows = rows.unionByName(warehouse.read_at(self._name, paths), allowMissingColumns=True).select(rows.columns)
         self._write(transaction, self.with_shard(transaction, change(rows)), replaced=folders)
 
     def rewrite_tenants(
@@ -143,12 +142,15 @@ class MatchTable:
         They are paired by id alone, so a match that moves to another tenant takes the jobs' writes along.
         """
         stored, new = self._warehouse.read_since(self._name, 0), arrivals.new_rows()
-        earlier = three_way.last_delivery(stored, new.schema)
+        # Files that only continue the source's ids are thus compared with no stored row at all.
+        rivals = stored.where(F.col("match_id").between(*new.agg(F.min("match_id"), F.max("match_id")).first()))
         is_stored_tenant = is_among("company_code", self._stored_tenants())
+        earlier = three_way.last_delivery(rivals, new.schema)
         ids = three_way.differing_keys(earlier, new.where(is_stored_tenant), "match_id")
-        ids = ids.union(new.where(~is_stored_tenant).select("match_id").join(stored, "match_id", "left_semi"))
+        ids = ids.union(new.where(~is_stored_tenant).select("match_id").join(rivals, "match_id", "left_semi"))
         if not arrivals.only_added:
-            ids = ids.union(earlier.select("match_id").join(arrivals.all_rows(), "match_id", "left_anti"))
+            of_source = stored.where(F.isnotnull(AS_DELIVERED)).select("match_id")
+            ids = ids.union(of_source.join(arrivals.all_rows(), "match_id", "left_anti"))
         ids = materialize(ids)
         thin_out = sieve(ids)
 

@@ -101,9 +101,13 @@ class Warehouse:
 
     def read_since(self, name: str, version: int) -> DataFrame:
         """The rows that transactions begun at ``version`` or later have written to a table."""
+        parts = self.state["tables"][name]["parts"].values()
+        return self.read_at(name, [self.path(name, part) for part in parts if _version_of(part) > version])
+
+    def read_at(self, name: str, paths: Names) -> DataFrame:
+        """A table's rows at some of the paths of its ``partitions``. No other folder is even listed."""
         table = self.state["tables"][name]
         schema, key = StructType.fromJson(table["schema"]), table["key"]
-        paths = [self.path(name, part) for part in table["parts"].values() if _version_of(part) > version]
         reader = self.spark.read.schema(StructType(list(schema)).add(WRITE, StringType()))
         rows = reader.option("basePath", self.path(name)).parquet(*paths)
         if key and len(paths) > 1:

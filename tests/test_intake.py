@@ -122,7 +122,7 @@ def test_the_same_delivery_again_undoes_no_later_write_and_revives_nothing(spark
     assert warehouse.read(INTAKE_LOG).count() == 2
 
 
-def test_only_files_that_have_come_are_opened(spark, tmp_path):
+def test_only_files_that_have_come_are_opened(spark, tmp_path, written_plans):
     warehouse = new_warehouse(spark, tmp_path, product_matches=[match(1)])
     write_cells(warehouse, [match(1, comp_title="Written")], ["comp_title"])
     make_unreadable(warehouse.read_input("product_matches").inputFiles())
@@ -132,6 +132,16 @@ def test_only_files_that_have_come_are_opened(spark, tmp_path):
     add_file(warehouse.data_dir, "product_matches", [match(2)])
     run("match-intake", warehouse := warehouse.reopened())
     assert rows_of(warehouse.read_since("product_matches", 0), "match_id", "comp_title") == [(1, "Written"), (2, None)]
+    assert "GreaterThanOrEqual(match_id,2)" in "".join(written_plans)
+
+
+def test_an_empty_delivery_removes_all_but_the_inserted_matches(spark, tmp_path):
+    warehouse = new_warehouse(
+        spark, tmp_path, product_matches=[match(1)], match_suggestions=[suggestion(2)], ingest_replies=approvals(2)
+    )
+    run("accept-suggestions", warehouse)
+    run("match-intake", warehouse := delivered(warehouse, tmp_path, []))
+    assert rows_of(warehouse.read("product_matches"), "match_id") == [(FIRST_OWN_ID,)]
 
 
 def test_a_column_that_the_source_adds_is_taken_in(spark, tmp_path):
