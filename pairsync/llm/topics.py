@@ -4,16 +4,17 @@ A document's *profile* is how its longer words are spread over a few dozen hash
 so that topics are not just languages. Only the centroids, whose size the parameters bound, are collected.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairsync.functions.columns import bind, literal_rows, record
 from pairsync.llm.corpus import document_key, lower_words, store, whole_text
 from pairsync.operators.joins import lookup
 
 N_TOPICS = 8
 
-_BUCKETS = 64
+_PROFILE = [f"bucket_{number}" for number in range(32)]
 _MIN_TERM_BYTES = 4
 # Profiles are whole numbers of this length, so their sums do not depend on the order of the rows.
 _PROFILE_LENGTH = 1000
@@ -22,49 +23,43 @@ _PROFILE_LENGTH = 1000
 def find_topics(documents: DataFrame, n_topics: int = N_TOPICS, rounds: int = 3) -> DataFrame:
     """Per distinct document ``key`` its ``n_words`` and the number of its ``topic``, of tied ones the smallest.
 
-    A text without longer words, as a null or empty one, has no topic. A long text counts whole, and repeated rows each
-    weigh in the means. An empty table gives no rows. Of other columns only ``lang`` is read, if there is one.
+    A text without longer words, as a null or empty one, has no topic. A long text counts whole, and repeated rows count
+    once. An empty table gives no rows. Of other columns only ``lang`` is read, if there is one.
     """
-    language = (F.col("lang") if "lang" in documents.columns else F.lit(None)).cast("string").alias("language")
-    described = F.inline(F.transform(F.array(lower_words(whole_text())), _described))
-    profiles = store(documents.select(document_key(), language, described))
-    with_terms = profiles.where("profile IS NOT NULL")
-    means = with_terms.groupBy("language").agg(_mean_profile().alias("mean"))
-    centred = lookup(profiles, means, ["language"], nulls_equal=True)
-    centred = store(centred.select("key", "n_words", F.expr("zip_with(profile, mean, (x, y) -> x - y) AS profile")))
-
-    points = centred.where("profile IS NOT NULL")
-    centroids = [row.profile for row in points.orderBy(F.xxhash64("key"), "profile").take(n_topics)]
+    profiles, means = store(_profiles(documents)), [F.expr(f"rint(avg({name})) AS {name}") for name in _PROFILE]
+    usual = profiles.groupBy("language").agg(*means).select("language", F.struct(*_PROFILE).alias("usual"))
+    centred = lookup(profiles, usual, ["language"], nulls_equal=True)
+    centred = store(centred.selectExpr("key", "n_words", *(f"{name} - usual.{name} AS {name}" for name in _PROFILE)))
+
+    points = centred.dropna(subset=_PROFILE[0])
+    centroids = points.orderBy(F.xxhash64("key"), *_PROFILE).select(_PROFILE).take(n_topics)
     for _ in range(rounds):
-        moved = dict(points.groupBy(_nearest(centroids)).agg(_mean_profile()).collect())
+        moved = {number: mean for number, *mean in points.groupBy(_nearest(centroids)).agg(*means).collect()}
         centroids = [moved.get(number, centroid) for number, centroid in enumerate(centroids)]
     return centred.groupBy("key", "n_words").agg(F.min(_nearest(centroids)).alias("topic"))
 
 
-def _described(words: Column) -> Column:
-    """Each term becomes one character that names its bucket, as characters are quick to count."""
-
-    def counts(letters: Column) -> Column:
-        buckets = F.sequence(F.lit(0), F.lit(_BUCKETS - 1))
-        return F.transform(buckets, lambda at: F.octet_length(letters) - F.octet_length(F.replace(letters, F.char(at))))
-
-    def of_fixed_length(values: Column) -> Column:
-        length = F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, value: total + F.pow(value, 2)))
-        return bind(length, lambda it: F.when(it > 0, F.transform(values, lambda x: F.rint(x / it * _PROFILE_LENGTH))))
-
-    terms = F.filter(words, lambda word: F.octet_length(word) >= _MIN_TERM_BYTES)
-    letters = F.array_join(F.transform(terms, lambda term: F.char(F.pmod(F.hash(term), F.lit(_BUCKETS)))), "")
-    return record(n_words=F.size(words).cast("long"), profile=bind(bind(letters, counts), of_fixed_length))
-
-
-def _mean_profile() -> Column:
-    return F.expr(f"array({', '.join(f'rint(avg(profile[{at}]))' for at in range(_BUCKETS))})")
-
-
-def _nearest(centroids: list[list[float]]) -> Column:
-    def distance(centroid: Column) -> Column:
-        squares = F.zip_with("profile", centroid["profile"], lambda x, y: (x - y) * (x - y))
-        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-
-    listed = literal_rows(({"profile": centroid} for centroid in centroids), "profile: array<double>")
-    return bind(F.transform(listed, distance), lambda found: F.array_position(found, F.array_min(found)) - 1)
+def _profiles(documents: DataFrame) -> DataFrame:
+    """A document's words are counted in the task that reads it, so only its counts are shuffled."""
+    language = (F.col("lang") if "lang" in documents.columns else F.lit(None)).cast("string").alias("language")
+    split = documents.select(document_key(), language, lower_words(whole_text()).alias("words"))
+    words = split.selectExpr("key.*", "language", "bigint(size(words)) AS n_words", "explode_outer(words) AS word")
+    bucket = F.when(F.octet_length("word") >= _MIN_TERM_BYTES, F.pmod(F.hash("word"), F.lit(len(_PROFILE))))
+    per_document = words.withColumn("bucket", bucket).groupBy("doc_id", "text_hash", "language", "n_words")
+    counts = per_document.agg(*(F.expr(f"count_if(bucket = {at}) AS {name}") for at, name in enumerate(_PROFILE)))
+    length = F.expr(f"sqrt({' + '.join(f'{name} * {name}' for name in _PROFILE)})")
+    scaled = (f"rint(try_divide({_PROFILE_LENGTH} * {name}, length)) AS {name}" for name in _PROFILE)
+    return counts.withColumn("length", length).selectExpr("(doc_id, text_hash) AS key", "language", "n_words", *scaled)
+
+
+def _nearest(centroids: Sequence[Sequence[float]]) -> Column:
+    """The squared distances are compared without the profile's own square, which they all share."""
+
+    def distance(centroid: Sequence[float]) -> str:
+        products = " + ".join(f"{value}D * {name}" for name, value in zip(_PROFILE, centroid))
+        return f"{sum(value * value for value in centroid)}D - 2 * ({products})"
+
+    if not centroids:
+        return F.lit(None).cast("int")
+    ranked = ", ".join(f"({distance(centroid)} AS distance, {at} AS topic)" for at, centroid in enumerate(centroids))
+    return F.expr(f"IF({_PROFILE[0]} IS NULL, NULL, array_min(array({ranked})).topic)")
