@@ -78,13 +78,19 @@ def write_csv_lines(lines: DataFrame, sets: DataFrame, path: str, folders: Seque
     file = F.format_string("part-%05d.csv%s", "_file", F.when(F.col("compressed"), ".gz").otherwise(""))
     name = F.concat_ws("/", *(folder_name_of(folder, F.col(folder)) for folder in folders), file)
     files = sets.withColumn("_file", F.explode(F.sequence(F.lit(0), F.col("_files") - 1)))
-    headings = files.select(*folders, "_file", name.alias("_name"), F.col("heading").alias("line"))
-    rows = lookup(lines, sets.where("_files > 1").select(*folders, "_files"), folders, nulls_equal=True)
-    rows = rows.select(*folders, F.coalesce(F.pmod(F.hash(order), "_files"), F.lit(0)).alias("_file"), order, "line")
+    ends = F.expr("stack(2, -1, heading || '\\n', 1, '') AS (_place, _content)")
+    frames = files.select(*folders, "_file", name.alias("_name"), ends)
+    rows = lookup(lines, sets.where("_files > 1").select(*folders, "_files"), folders, nulls_equal=True).select(
+        *folders,
+        F.coalesce(F.pmod(F.hash(order), "_files"), F.lit(0)).alias("_file"),
+        F.lit(0).alias("_place"),
+        F.concat("line", F.lit("\n")).alias("_content"),
+        order,
+    )
     which_file = [*folders, "_file"]
-    placed = one_task_per_folder(rows.unionByName(headings, allowMissingColumns=True), which_file)
-    ordered = placed.sortWithinPartitions(F.xxhash64(*which_file), *which_file, F.isnull("_name"), order)
-    write_named_files(ordered.select("_name", F.concat("line", F.lit("\n"))).toDF("name", "content"), path)
+    placed = one_task_per_folder(rows.unionByName(frames, allowMissingColumns=True), which_file)
+    ordered = placed.sortWithinPartitions(F.xxhash64(*which_file), *which_file, "_place", order)
+    write_named_files(ordered.selectExpr("_name AS name", "_content AS content"), path)
 
 
 def write_ragged_csv(rows: DataFrame, path: str, folders: Sequence[str], order: str) -> None:

@@ -9,7 +9,7 @@ import gzip
 import re
 from collections.abc import Iterator
 from contextlib import nullcontext
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -33,10 +33,11 @@ def arrow_uri(path: str) -> str:
 
 
 def write_named_files(chunks: DataFrame, root: str, compress: bool = True) -> None:
-    """Write each partition's ``content`` in order, starting a new file below ``root`` at each row that has a ``name``.
+    """Write each partition's ``content`` in order, to files below ``root`` whose first and last row have a ``name``.
 
-    With ``compress``, a file whose name ends in ``.gz`` is compressed. A file appears only when it is complete, and a
-    task that runs again keeps those that an earlier attempt has finished, so a name must always get the same rows.
+    A file appears only once its last row has come, so a task whose input breaks off leaves no short one. A task that
+    runs again keeps the files that an earlier attempt has finished, so a name must always get the same rows. With
+    ``compress``, a file whose name ends in ``.gz`` is compressed.
     """
     storage = Storage(chunks.sparkSession, root)
     storage.make_root()
@@ -44,15 +45,18 @@ def write_named_files(chunks: DataFrame, root: str, compress: bool = True) -> No
 
     # These are nested so that they travel with the task, and executors need not have this package installed.
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
-        name = None
+        name, is_open = None, False
         for batch in batches:
             content = batch["content"].cast(pa.large_binary())
             _, offsets, data = content.buffers()
             offsets = np.frombuffer(offsets, np.int64, len(content) + 1, 8 * content.offset)
             bounds = np.union1d(np.flatnonzero(batch["name"].is_valid()), [0, len(batch)])
-            for first, end in zip(bounds, bounds[1:]):
-                name = batch["name"][first].as_py() or name
+            for first, end in pairwise(bounds):
+                if batch["name"][first].is_valid:
+                    name, is_open = batch["name"][first].as_py(), not is_open
                 yield name, np.frombuffer(data or b"", np.uint8)[offsets[first] : offsets[end]]
+        if is_open:
+            raise EOFError(f"the rows of {name} break off")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, top = FileSystem.from_uri(uri)

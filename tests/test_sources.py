@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from pairsync.functions.columns import is_among
@@ -77,13 +78,17 @@ def test_a_large_set_goes_to_several_files_that_each_have_the_heading(spark, tmp
 
 def test_tasks_name_their_files_and_a_second_attempt_finishes_the_first(spark, tmp_path, configured):
     configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
-    rows = [("a b/%2F/one.csv", "1"), (None, "é"), (None, "3"), ("empty.csv", ""), ("two.csv.gz", "4"), (None, "5")]
+    rows = [("a b/%2F/one.csv", "1"), (None, "é"), ("a b/%2F/one.csv", "3"), *[("empty.csv", "")] * 2]
+    rows += [("two.csv.gz", "4"), (None, "5"), (None, "6"), ("two.csv.gz", "")]
     chunks, root = spark.createDataFrame(rows, "name string, content string").coalesce(1), tmp_path / "odd: #root%20"
-    write_named_files(chunks.limit(3), str(root))
+    with pytest.raises(PythonException, match="break off"):
+        write_named_files(chunks.limit(7), str(root))
     finished = (root / "a b/%2F/one.csv").stat()
+    assert not (root / "two.csv.gz").exists()
+
     write_named_files(chunks, str(root))
-    found = {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}
-    assert gzip.decompress(found.pop("two.csv.gz")) == b"45"
+    found = {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("[!.]*") if path.is_file()}
+    assert gzip.decompress(found.pop("two.csv.gz")) == b"456"
     assert found == {"a b/%2F/one.csv": "1é3".encode(), "empty.csv": b""}
     assert (root / "a b/%2F/one.csv").stat().st_ino == finished.st_ino
 
