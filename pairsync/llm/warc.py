@@ -5,7 +5,7 @@ import io
 import re
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from itertools import count
+from itertools import count, islice
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
 
@@ -28,6 +28,7 @@ MAX_ARCHIVE_BYTES = 10**9
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_BYTES = 2**23
+_BATCH_ROWS = 256
 _ROW_BYTES = 2**11
 _CHUNKS = pa.schema({"name": pa.string(), "content": pa.binary()})
 _RECORDS = pa.schema(
@@ -113,18 +114,24 @@ def write_warc(
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        """Each page's gzip member, and an archive's name before its first and after its last."""
+        names = (f"part-{TaskContext.get().partitionId():05d}-{number:04d}.warc.gz" for number in count())
+        pieces = (batch[at : at + _BATCH_ROWS] for batch in batches for at in range(0, len(batch), _BATCH_ROWS))
+        edge, room = [], 0
+        for member in (_encode_page(page, date) for piece in pieces for page in piece.to_pylist()):
+            if len(member) > room:
+                yield from edge
+                edge, room = [{"name": next(names), "content": b""}], max_archive_bytes
+                yield from edge
+            room -= len(member)
+            yield {"content": member}
+        yield from edge
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, room = (f"part-{TaskContext.get().partitionId():05d}-{number:04d}.warc.gz" for number in count()), 0
-        for batch in batches:
-            for start in range(0, len(batch), 256):
-                chunks = []
-                for page in batch[start : start + 256].to_pylist():
-                    member, name = _encode_page(page, date), None
-                    if len(member) > room:
-                        name, room = next(names), max_archive_bytes
-                    room -= len(member)
-                    chunks.append({"name": name, "content": member})
-                yield pa.RecordBatch.from_pylist(chunks, _CHUNKS)
+        rows = chunks(batches)
+        while held := list(islice(rows, _BATCH_ROWS)):
+            yield pa.RecordBatch.from_pylist(held, _CHUNKS)
 
     # The sort makes a task that runs again fill the same archives, in whatever order its input arrives.
     records = _plan_records(pages, min_revisit_bytes).sortWithinPartitions("content", "page", "copy")
