@@ -142,7 +142,7 @@ def catalog_active_flag_sync(spark: SparkSession, data_dir: str, run_at: datetim
         run_together(
             spark,
             lambda: stored.update(transaction, changes, lambda rows: apply_flag_changes(rows, changes)),
-            lambda: reports.write_report(transaction, reports.FLAG_REPORT, changes, run_at.date()),
+            lambda: reports.write_flags(transaction, changes, run_at.date()),
         )
     return changes
 

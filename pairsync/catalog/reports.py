@@ -44,14 +44,21 @@ def tenant_totals(summary: DataFrame) -> DataFrame:
     )
 
 
-def write_report(transaction: Transaction, name: str, rows: DataFrame, day: date) -> None:
-    """Write CSV in folders by tenant, day and, if the rows have one, target."""
-    group = [column for column in _GROUP if column in rows.columns]
-    dated = rows.hint("rebalance", *group).withColumns(day_folders(day))
-    write_csv(dated, transaction.report_folder(name), [group[0], *DAY_FOLDERS, *group[1:]])
+def write_changes(transaction: Transaction, changes: DataFrame, day: date) -> None:
+    """The logged changes lie by tenant, as their matches do, so they need no shuffle."""
+    _write(transaction, CHANGE_REPORT, changes, day)
+
+
+def write_flags(transaction: Transaction, flag_changes: DataFrame, day: date) -> None:
+    _write(transaction, FLAG_REPORT, flag_changes.hint("rebalance", "company_code"), day)
 
 
 def write_summary(transaction: Transaction, summary: DataFrame, day: date) -> None:
-    lines = one_task_per_folder(summary.where("total_changes + deactivated + reactivated > 0"), _GROUP)
-    folders = ["company_code", *DAY_FOLDERS, "target_table"]
-    write_csv(lines.withColumns(day_folders(day)), transaction.report_folder(SUMMARY_REPORT), folders)
+    lines = summary.where("total_changes + deactivated + reactivated > 0")
+    _write(transaction, SUMMARY_REPORT, one_task_per_folder(lines, _GROUP), day)
+
+
+def _write(transaction: Transaction, report: str, rows: DataFrame, day: date) -> None:
+    """Write CSV in folders by tenant, day and, if the rows have one, target."""
+    tenant, *target = (column for column in _GROUP if column in rows.columns)
+    write_csv(rows.withColumns(day_folders(day)), transaction.report_folder(report), [tenant, *DAY_FOLDERS, *target])

@@ -131,8 +131,8 @@ def _finish(job: JobRun, codes: Sequence[str], new_versions: DataFrame) -> None:
     with warehouse.transaction() as transaction:
         run_together(
             warehouse.spark,
-            lambda: reports.write_report(transaction, reports.CHANGE_REPORT, changes, job.day),
-            lambda: reports.write_report(transaction, reports.FLAG_REPORT, flags, job.day),
+            lambda: reports.write_changes(transaction, changes, job.day),
+            lambda: reports.write_flags(transaction, flags, job.day),
             lambda: reports.write_summary(transaction, reports.summarize(new_versions, changes, flags), job.day),
             lambda: transaction.replace(VERSIONS, versions),
         )
