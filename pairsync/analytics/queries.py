@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairsync.analytics import audit, freshness, prices, quality, sketches
 from pairsync.catalog.current import current_catalog
+from pairsync.deliveries import review_delivery
 from pairsync.sources.tables import read_table, read_tables
 from pairsync.sources.warehouse import Warehouse
 
@@ -25,6 +26,11 @@ def conflicting_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.conflicts(read_table(spark, data_dir, "product_matches"))
 
 
+def match_delivery_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the source's next delivery would add, edit and remove for each tenant, without taking it in."""
+    return review_delivery(*read_tables(spark, data_dir, "product_matches", "later_matches"))
+
+
 def review_match_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the review queue and the matches table have drifted apart."""
     return quality.review_drift(*read_tables(spark, data_dir, "product_matches", "review_matches"))

@@ -218,3 +218,19 @@ SELECT *, DATE '2025-01-06' - newest_date AS days_old FROM (
                 THEN TRY_CAST(folders AS DATE) END
     FROM tenants LEFT JOIN (SELECT client, array_to_string(max([feed_year, feed_month, feed_day]), '-') AS folders
                             FROM pricing_feed GROUP BY client) ON client = company_code)"""
+
+MATCH_DELIVERY_REVIEW = """WITH
+paired AS (
+    SELECT coalesce(later.company_code, earlier.company_code) AS company_code,
+           later.company_code <> earlier.company_code AS has_moved,
+           CASE WHEN earlier.match_id IS NULL THEN 'added' WHEN later.match_id IS NULL THEN 'removed'
+                WHEN earlier IS DISTINCT FROM later THEN 'edited' ELSE 'unchanged' END AS kind
+    FROM product_matches earlier FULL JOIN later_matches later ON earlier.match_id = later.match_id
+    UNION ALL SELECT company_code, false, 'earlier' FROM product_matches
+    UNION ALL SELECT company_code, false, 'later' FROM later_matches)
+SELECT company_code, count(*) FILTER (kind = 'earlier') AS earlier_matches,
+       count(*) FILTER (kind = 'later') AS later_matches, count(*) FILTER (kind = 'added') AS added,
+       count(*) FILTER (kind = 'edited') AS edited, count(*) FILTER (kind = 'removed') AS removed,
+       count(*) FILTER (kind = 'unchanged') AS unchanged, count(*) FILTER (has_moved) AS moved_in,
+       removed / nullif(earlier_matches, 0) AS removed_share
+FROM paired GROUP BY company_code"""

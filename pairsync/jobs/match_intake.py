@@ -5,7 +5,15 @@ from pairsync.jobs.run import JobRun
 from pairsync.match_tables import MatchTable
 
 
-def run(job: JobRun) -> None:
-    """Bring both match tables up to date with the input. What changed is listed in ``match_intake_log``."""
-    for target in TARGETS:
-        MatchTable(job.warehouse, target.table).take_in_arrivals()
+def run(job: JobRun, max_removed_share: float | None = None, force: bool = False) -> None:
+    """Bring both match tables up to date with the input. What changed is listed in ``match_intake_log``.
+
+    A delivery that lacks more than ``max_removed_share`` of a stored tenant's matches is refused. That limit then holds
+    for all jobs and streams until another is given; 1 lifts it. ``force`` takes this one delivery in regardless.
+    """
+    tables = [MatchTable(job.warehouse, target.table) for target in TARGETS]
+    if max_removed_share is not None:
+        for table in tables:
+            table.limit_removals(max_removed_share)
+    for table in tables:
+        table.take_in_arrivals(force)

@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsync.concurrency import run_together
+from pairsync.deliveries import DeliveryRefused, refuse_mass_removal, refuse_repeated_ids
 from pairsync.functions.columns import is_among, literal_rows
 from pairsync.operators import three_way
 from pairsync.operators.joins import sieve
 from pairsync.operators.three_way import AS_DELIVERED
 from pairsync.session import setting
-from pairsync.sources.arrivals import Arrivals
+from pairsync.sources.arrivals import Deliveries
 from pairsync.sources.buckets import allowed_buckets, bucketed_folders
 from pairsync.sources.layout import Layout
 from pairsync.sources.scratch import materialize
@@ -42,7 +43,7 @@ _FOLDERS = ["company_code", _BUCKET]
 Change = Callable[[DataFrame], DataFrame]
 
 
-class MatchIdClash(ValueError):
+class MatchIdClash(DeliveryRefused):
     """The source has delivered an id that belongs to a match which a job inserted. Nothing was taken in."""
 
 
@@ -52,21 +53,35 @@ class MatchTable:
     def __init__(self, warehouse: Warehouse, name: str = "product_matches"):
         self._warehouse, self._name = warehouse, name
         self._bucket_counts, self._task_count, self._intake = f"buckets/{name}", f"tasks/{name}", f"intake/{name}"
+        self._removal_limit = f"max_removed_share/{name}"
 
-    def take_in_arrivals(self) -> None:
+    def limit_removals(self, max_share: float) -> None:
+        """Let every later intake refuse a delivery that lacks more than this share of a stored tenant's matches."""
+        if not 0 <= max_share <= 1:
+            raise ValueError("the share of matches that a delivery may remove must be from 0 to 1")
+        if max_share != self._warehouse.mark(self._removal_limit, 1):
+            with self._warehouse.transaction() as transaction:
+                transaction.set_mark(self._removal_limit, max_share)
+
+    def take_in_arrivals(self, force: bool = False) -> None:
         """Commit the source's new, edited and removed matches, and list them in ``INTAKE_LOG``.
 
         A cell that the source has edited takes its new value, even over a job's write; all others stay as stored, and
         so do the matches that jobs inserted. Only files that have come since the last intake are compared, and the ids
         of the others are read only if some file has gone. Tenants that are still read from the input need no intake.
+
+        ``DeliveryRefused`` is raised if new or edited matches lack ids of their own or, unless ``force`` is set, if
+        more are removed than ``limit_removals`` allows.
         """
         if not self._stored_tenants():
             return
-        arrivals = Arrivals(self._warehouse, self._name)
+        arrivals = Deliveries(self._warehouse, self._name)
         if arrivals.is_unchanged:
             return
         held, delivered = self._changed_rows(arrivals)
-        self._refuse_clashes(held)
+        run_together(self._warehouse.spark, lambda: self._refuse_clashes(held), lambda: refuse_repeated_ids(delivered))
+        if not force and (max_share := self._warehouse.mark(self._removal_limit, 1)) < 1:
+            refuse_mass_removal(held.join(delivered, "match_id", "left_anti"), self._stored_from_source(), max_share)
         merged = materialize(three_way.merge_delivery(held, delivered, "match_id"))
         touched = held.select("company_code", "match_id").union(merged.select("company_code", "match_id"))
 
@@ -136,20 +151,27 @@ class MatchTable:
     def _stored_tenants(self) -> set[str]:
         return {code for code, _ in self._warehouse.partitions(self._name)}
 
-    def _changed_rows(self, arrivals: Arrivals) -> tuple[DataFrame, DataFrame]:
+    def _stored_from_source(self) -> DataFrame:
+        return self._warehouse.read_since(self._name, 0).where(F.isnotnull(AS_DELIVERED))
+
+    def _changed_rows(self, arrivals: Deliveries) -> tuple[DataFrame, DataFrame]:
         """The stored and the delivered rows of the matches that the source has changed, if they concern the warehouse.
 
         They are paired by id alone, so a match that moves to another tenant takes the jobs' writes along.
         """
         stored, new = self._warehouse.read_since(self._name, 0), arrivals.new_rows()
+        extent = "min(match_id)", "max(match_id)", "count_if(match_id IS NULL)"
+        lowest, highest, without_id = new.selectExpr(*extent).first()
+        if without_id:
+            raise DeliveryRefused(f"{without_id} rows of the input's {self._name} have no match_id")
         # Files that only continue the source's ids are thus compared with no stored row at all.
-        rivals = stored.where(F.col("match_id").between(*new.agg(F.min("match_id"), F.max("match_id")).first()))
+        rivals = stored.where(F.col("match_id").between(lowest, highest))
         is_stored_tenant = is_among("company_code", self._stored_tenants())
         earlier = three_way.last_delivery(rivals, new.schema)
         ids = three_way.differing_keys(earlier, new.where(is_stored_tenant), "match_id")
         ids = ids.union(new.where(~is_stored_tenant).select("match_id").join(rivals, "match_id", "left_semi"))
         if not arrivals.only_added:
-            of_source = stored.where(F.isnotnull(AS_DELIVERED)).select("match_id")
+            of_source = self._stored_from_source().select("match_id")
             ids = ids.union(of_source.join(arrivals.all_rows(), "match_id", "left_anti"))
         ids = materialize(ids)
         thin_out = sieve(ids)
@@ -177,7 +199,7 @@ class MatchTable:
 
         Only numbers above 1 are noted. The table's first write also fixes over how many tasks its shards are spread.
         """
-        spark, arrivals = self._warehouse.spark, Arrivals(self._warehouse, self._name)
+        spark, arrivals = self._warehouse.spark, Deliveries(self._warehouse, self._name)
         rows = arrivals.all_rows().where(is_among("company_code", codes))
         if not codes:
             return three_way.from_source(rows)

@@ -5,7 +5,7 @@ rows. No second copy of the table is kept for that. A stored row carries the map
 value of just those cells that jobs have overwritten. It is null in a row that a job made and no source knows of.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,10 +54,15 @@ def last_delivery(stored: DataFrame, schema: StructType) -> DataFrame:
     return delivered.selectExpr(*(f"{restored(field)} AS `{field.name}`" for field in schema))
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """A hash of these cells. Spark's hash skips nulls, so it is also told which cells are null."""
+    cells = ", ".join(f"`{name}`, `{name}` IS NULL" for name in columns)
+    return F.expr(f"xxhash64({cells})")
+
+
 def differing_keys(earlier: DataFrame, later: DataFrame, key: str) -> DataFrame:
     """The keys of the rows of ``later`` that ``earlier`` lacks or has otherwise. Only keys and digests are shuffled."""
-    cells = ", ".join(f"`{name}`, `{name}` IS NULL" for name in later.columns)
-    old, new = (rows.selectExpr(key, f"xxhash64({cells}) AS _digest") for rows in (earlier, later))
+    old, new = (rows.select(key, row_digest(later.columns).alias("_digest")) for rows in (earlier, later))
     return new.join(old, new.columns, "left_anti").select(key)
 
 

@@ -4,6 +4,7 @@ The files taken in are noted in a warehouse table, in the same commit as whateve
 with the input's listing opens no file, so an unchanged table costs next to nothing however large it is.
 """
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from pairsync.sources.warehouse import Transaction, Warehouse
 
+log = logging.getLogger(__name__)
+
 # When more files than this differ, the whole table is taken in again rather than the files named one by one.
 MAX_NAMED_FILES = 100_000
 
@@ -53,3 +56,29 @@ class Arrivals:
         sides = both.groupBy(self._files.columns).agg(F.bool_or("is_new").alias("is_new"), F.count("*").alias("sides"))
         found = sides.where("sides = 1").select("path", "is_new").take(MAX_NAMED_FILES + 1)
         return found if len(found) <= MAX_NAMED_FILES else None
+
+
+class Deliveries(Arrivals):
+    """The news of a table that is delivered whole, each time perhaps to another place.
+
+    A stream or a scheduled job may still name the place of an earlier delivery. Taking that in again would undo the
+    later ones, so the files of superseded deliveries are noted too. If the input has no others, it is redirected to the
+    latest delivery. A place that has been written to since holds a new delivery.
+    """
+
+    def __init__(self, warehouse: Warehouse, table: str):
+        self._place, self._superseded = f"delivered_to/{table}", f"superseded_files_of_{table}"
+        inputs, latest = warehouse.inputs, warehouse.mark(self._place)
+        if warehouse.has(self._superseded) and inputs.path(table) != latest:
+            files = inputs.files(table)
+            if files.join(warehouse.read(self._superseded), files.columns, "left_anti").isEmpty():
+                log.warning("%s is superseded; reading %s from %s", inputs.path(table), table, latest)
+                inputs.redirect(table, latest)
+        super().__init__(warehouse, table)
+
+    def note_taken_in(self, transaction: Transaction) -> None:
+        warehouse, place = self._warehouse, self._warehouse.inputs.path(self._table)
+        if warehouse.has(self._ledger) and warehouse.mark(self._place) != place:
+            transaction.append(self._superseded, warehouse.read(self._ledger))
+        transaction.set_mark(self._place, place)
+        super().note_taken_in(transaction)

@@ -28,6 +28,12 @@ class Inputs:
     def path(self, name: str) -> str:
         return self.paths.get(name, f"{self._data_dir}/{name}.parquet")
 
+    def redirect(self, name: str, path: str) -> None:
+        """From now on, read this table from another place."""
+        self.paths[name] = path
+        self._rows.pop(name, None)
+        self._files.pop(name, None)
+
     def read(self, name: str) -> DataFrame:
         """A table with the columns that its files have, typed as declared. Extra columns are kept."""
         if name not in self._rows:

@@ -4,7 +4,6 @@ import random
 from datetime import UTC, datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from pairsync import match_tables
 from pairsync.export.changes import exported_values
@@ -12,8 +11,7 @@ from pairsync.ingestion.submission import SUBMITTED
 from pairsync.jobs.accept_suggestions import ORIGINS
 from pairsync.jobs.catalog_sync import VERSIONS
 from pairsync.jobs.registry import run_job
-from pairsync.match_tables import INTAKE_LOG, LAST_SOURCE_ID, MatchIdClash, MatchTable
-from pairsync.operators.merge import update_rows
+from pairsync.match_tables import INTAKE_LOG, LAST_SOURCE_ID, MatchIdClash
 from tests.awkward_tables import awkward_tables, next_delivery
 from tests.support import (
     NOW,
@@ -30,22 +28,14 @@ from tests.support import (
     run,
     snapshot,
     suggestion,
-    table,
     tenant,
     update_request,
+    write_cells,
 )
 
 FIRST_OWN_ID = LAST_SOURCE_ID + 1
 
 
-def write_cells(warehouse, rows, columns):
-    """Set these columns of these matches, as a job would."""
-    updates = table(warehouse.spark, "product_matches", rows)
-    with warehouse.transaction() as transaction:
-        cells = updates.select("match_id", *columns)
-        MatchTable(warehouse).update(transaction, updates, lambda stored: update_rows(stored, cells, "match_id"))
-
-
 def approvals(*numbers):
     return [{"suggestion_id": number, "success": True} for number in numbers]
 
