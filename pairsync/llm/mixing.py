@@ -22,6 +22,10 @@ from pairsync.operators.joins import lookup
 log = logging.getLogger(__name__)
 
 
+class RakingUnsettled(RuntimeError):
+    """The weights were still moving after the last sweep allowed, so they are not those of any fit."""
+
+
 @dataclass(frozen=True)
 class Margin:
     """The shares of the tokens that the values of ``column`` should have.
@@ -57,14 +61,14 @@ def rake(
     margins: Sequence[Margin] = DEFAULT_MARGINS,
     budget_share: float = 0.5,
     tolerance: float = 1e-4,
-    max_sweeps: int = 50,
+    max_sweeps: int = 1000,
 ) -> DataFrame:
     """A row per ``cell`` (the array of its margins' values) with its ``tokens`` and the ``rate`` to draw them at.
 
     The mix has ``budget_share`` times the corpus's ``n_tokens``. Cells without tokens or with a weight of 0 are left
-    out. Fitting ends when a sweep moves less than ``tolerance`` of the budget, or after ``max_sweeps``. If it has not
-    settled by then, or if margins contradict each other, the last one is met and a warning states the error left.
-    Repeated rows each count, and an empty table has no cells.
+    out. Fitting ends when a sweep moves less than ``tolerance`` of the budget; if none of ``max_sweeps`` does,
+    ``RakingUnsettled`` is raised. If margins contradict each other, the last one is met and a warning states the error
+    left. Repeated rows each count, and an empty table has no cells.
     """
     counted = documents.where("n_tokens > 0").groupBy(_cell(margins))
     cells = store(counted.agg(F.sum("n_tokens").alias("tokens")))
@@ -140,8 +144,7 @@ def _fit(cells: DataFrame, n_margins: int, slack: float, max_sweeps: int) -> Dat
         if moved <= slack:
             break
     else:
-        log.warning("Raking has not settled after %d sweeps: the last shifted %.0f tokens.", max_sweeps, strain)
-        return cells
+        raise RakingUnsettled(f"raking has not settled after {max_sweeps} sweeps: the last shifted {strain:.0f} tokens")
     if strain > n_margins**2 * slack:
         log.warning("The margins cannot all be met: a sweep still shifts %.0f tokens back and forth.", strain)
     else:

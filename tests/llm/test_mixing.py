@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from pairsync.llm.mixing import DEFAULT_MARGINS, Margin, draw_copies, rake, with_topic_and_length
+from pairsync.llm.mixing import DEFAULT_MARGINS, Margin, RakingUnsettled, draw_copies, rake, with_topic_and_length
 from pairsync.llm.queries import mixture_report
 from tests.llm.support import arrow_table, assert_native, assert_same_rows, frame, odd_documents, prose
 
@@ -48,10 +48,10 @@ def test_nothing_is_drawn_if_no_value_has_a_weight(spark):
     assert_same_rows(draw_copies(documents, rake(documents, margins), margins).select("rate", "copies"), [(0, 0)])
 
 
-def test_raking_that_is_cut_short_says_so(spark, caplog):
+def test_raking_that_is_cut_short_fails(spark):
     documents = spark.createDataFrame([(1, "a", "x", 900), (2, "a", "y", 10), (3, "b", "y", 500)], SCHEMA)
-    rake(documents, [Margin("source", exponent=0), Margin("lang", {"x": 2, "y": 3})], max_sweeps=1)
-    assert "not settled after 1 sweeps" in caplog.text
+    with pytest.raises(RakingUnsettled, match="not settled after 1 sweeps"):
+        rake(documents, [Margin("source", exponent=0), Margin("lang", {"x": 2, "y": 3})], max_sweeps=1)
 
 
 def test_topics_are_found_across_languages_and_given_ones_are_kept(spark):
