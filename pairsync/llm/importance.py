@@ -5,7 +5,8 @@ counted into buckets of features, a document weighs the mean log ratio of its fe
 under Gumbel noise are a sample without replacement. Logarithms are kept in whole thousandths, so sums are exact.
 
 The corpus is read twice and its texts are never shuffled. Within a batch each distinct feature is hashed once, in
-``crc_matrices``. A task sends one count per bucket, however common a word is.
+``crc_matrices``. A task sends one count per bucket, however common a word is. A histogram of the scores tells where
+the draw ends, so only the documents from there up are sorted.
 """
 
 from collections.abc import Iterator
@@ -81,11 +82,13 @@ def resample(
         raise ValueError("percent must be from 0 to 100")
     gains = bucket_gains(count_buckets(documents, features), count_buckets(target, features))
     scored, eligible = store(score_documents(documents, gains, seed, features)), F.col("n_words") >= min_words
-    rivals = scored.where(eligible).withColumns({"shortfall": -F.col("score"), "lacks_id": F.isnull("doc_id")})
-    rank = F.when(F.col("row_number") * 100 <= F.col("group_size") * percent, F.col("row_number"))
+    n_drawn, lowest = _cutoff(scored.where(eligible), percent)
+    contends = eligible & (F.col("score") >= lowest)
+    rivals = scored.where(contends).withColumns({"shortfall": -F.col("score"), "lacks_id": F.isnull("doc_id")})
+    rank = F.when(F.col("row_number") <= n_drawn, F.col("row_number"))
     numbered = row_numbers(rivals, [], ["shortfall", "lacks_id", *scored.columns])
     ranked = numbered.select(*scored.columns, rank.alias("rank"))
-    return ranked.unionByName(scored.where(~eligible), allowMissingColumns=True)
+    return ranked.unionByName(scored.where(~contends), allowMissingColumns=True)
 
 
 def count_buckets(texts: DataFrame, features: Features = Features()) -> np.ndarray:
@@ -133,6 +136,19 @@ def score_documents(
     return documents.select("doc_id", whole_text(), _gumbel_noise(seed).alias("noise")).mapInArrow(weigh, columns)
 
 
+def _cutoff(eligible: DataFrame, percent: int) -> tuple[int, int]:
+    """How many documents are drawn, and the score that they all reach.
+
+    Scores are thousandths of logarithms of 64-bit counts, so fewer than 120,000 distinct ones can be collected.
+    """
+    histogram = eligible.groupBy("score").count().toArrow().sort_by([("score", "descending")])
+    if not histogram.num_rows:
+        return 0, 0
+    reaching = np.cumsum(histogram["count"].to_numpy())
+    n_drawn = int(reaching[-1]) * percent // 100
+    return n_drawn, histogram["score"][np.searchsorted(reaching, n_drawn)].as_py()
+
+
 def _gumbel_noise(seed: int) -> Column:
     """From 32 bits of the SHA-256 of ``<seed>:<doc_id>``. A document without an id draws by its text instead."""
     name = F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), whole_text()))

@@ -78,6 +78,14 @@ def test_tied_scores_go_to_the_smaller_id_with_any_features(spark):
     assert_same_rows(drawn.drop("n_words"), wanted)
 
 
+@pytest.mark.parametrize("percent", [0, 50, 100])
+def test_the_draw_may_end_anywhere_among_repeated_rows(spark, percent):
+    documents, target = [(1, "the same row")] * 9 + [(2, "another row")], [(1, "row")]
+    wanted = plain_report(documents, target, 97, 2, percent=percent, min_words=1, seed=1)
+    drawn = resample(frame(spark, documents), frame(spark, target, "benchmark"), percent, 1, 1, Features(97))
+    assert_same_rows(drawn.drop("n_words"), wanted)
+
+
 def test_documents_like_the_target_are_drawn_far_more_often(spark):
     chance = random.Random(2)
     topics = [prose(80, topic).split() for topic in ("wanted", "other")]
