@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from pairsync.sources.storage import Storage
 from pairsync.sources.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
@@ -69,7 +70,7 @@ class Deliveries(Arrivals):
     def __init__(self, warehouse: Warehouse, table: str):
         self._place, self._superseded = f"delivered_to/{table}", f"superseded_files_of_{table}"
         inputs, latest = warehouse.inputs, warehouse.mark(self._place)
-        if warehouse.has(self._superseded) and inputs.path(table) != latest:
+        if warehouse.has(self._superseded) and _place_of(warehouse, table) != latest:
             files = inputs.files(table)
             if files.join(warehouse.read(self._superseded), files.columns, "left_anti").isEmpty():
                 log.warning("%s is superseded; reading %s from %s", inputs.path(table), table, latest)
@@ -77,8 +78,13 @@ class Deliveries(Arrivals):
         super().__init__(warehouse, table)
 
     def note_taken_in(self, transaction: Transaction) -> None:
-        warehouse, place = self._warehouse, self._warehouse.inputs.path(self._table)
+        warehouse, place = self._warehouse, _place_of(self._warehouse, self._table)
         if warehouse.has(self._ledger) and warehouse.mark(self._place) != place:
             transaction.append(self._superseded, warehouse.read(self._ledger))
         transaction.set_mark(self._place, place)
         super().note_taken_in(transaction)
+
+
+def _place_of(warehouse: Warehouse, table: str) -> str:
+    """An input's path in full, so that it means the same to a job that is started from another folder."""
+    return Storage(warehouse.spark, warehouse.inputs.path(table)).root
