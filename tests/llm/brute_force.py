@@ -32,7 +32,7 @@ def strong_secrets(text):
     assign = r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 8), ("access", "(AKIA[A-Z0-9]+)", 16), ("hex", "([0-9a-f]+)", 32)]
     found = sorted(
-        (match.start(1), rank, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, least) in enumerate(kinds)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
