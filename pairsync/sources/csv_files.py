@@ -79,20 +79,25 @@ def write_csv_lines(lines: DataFrame, sets: DataFrame, path: str, folders: Seque
     name = F.concat_ws("/", *(folder_name_of(folder, F.col(folder)) for folder in folders), file)
     files = sets.withColumn("_file", F.explode(F.sequence(F.lit(0), F.col("_files") - 1)))
     ends = F.expr("stack(2, -1, heading || '\\n', 1, '') AS (_place, _content)")
-    frames = files.select(*folders, "_file", name.alias("_name"), ends)
+    frames = files.select(_file_key(folders, F.col("_file")), name.alias("_name"), ends)
     rows = lookup(lines, sets.where("_files > 1").select(*folders, "_files"), folders, nulls_equal=True).select(
-        *folders,
-        F.coalesce(F.pmod(F.hash(order), "_files"), F.lit(0)).alias("_file"),
+        _file_key(folders, F.coalesce(F.pmod(F.hash(order), "_files"), F.lit(0))),
         F.lit(0).alias("_place"),
         F.concat("line", F.lit("\n")).alias("_content"),
         order,
     )
-    which_file = [*folders, "_file"]
-    placed = one_task_per_folder(rows.unionByName(frames, allowMissingColumns=True), which_file)
-    ordered = placed.sortWithinPartitions(F.xxhash64(*which_file), *which_file, "_place", order)
+    placed = one_task_per_folder(rows.unionByName(frames, allowMissingColumns=True), ["_key"])
+    # The hash is a column because a sort works out its expressions anew for every comparison.
+    ordered = placed.withColumn("_hash", F.xxhash64("_key")).sortWithinPartitions("_hash", "_key", "_place", order)
     write_named_files(ordered.selectExpr("_name AS name", "_content AS content"), path)
 
 
+def _file_key(folders: Sequence[str], number: Column) -> Column:
+    """One text that tells a file from all others. Each folder's value follows its length, so it may be any text."""
+    values = (F.expr(f"coalesce(octet_length(`{name}`) || ':' || `{name}`, '-')") for name in folders)
+    return F.concat(*values, number.cast("string")).alias("_key")
+
+
 def write_ragged_csv(rows: DataFrame, path: str, folders: Sequence[str], order: str) -> None:
     """Write stored rows that each bring their ``cells`` and their folder's ``headings`` as arrays."""
     sets = rows.groupBy(*folders, csv_line("headings").alias("heading")).agg(F.count("*").alias("rows"))

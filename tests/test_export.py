@@ -1,5 +1,6 @@
 """The files that the export job publishes."""
 
+import re
 from datetime import timedelta
 
 import pytest
@@ -8,6 +9,7 @@ from pairsync.export.files import AUDIENCES, EXPORT, SEGMENT_EXPORT
 from pairsync.jobs.registry import run_job
 from pairsync.jobs.run import FAULTS
 from pairsync.plans.tenants import look_up_competitors
+from pairsync.sources.csv_files import write_ragged_csv
 from tests.support import NOW, csv_files, match, new_warehouse, product, rows_of, table, tenant
 
 DAY = "year=2025/month=01/day=06"
@@ -145,3 +147,15 @@ def test_a_lookup_keeps_confirmed_competitors_and_known_fields(spark):
     assert rows_of(found) == [("acme", 3, "client_specific_store_name", None), ("acme", 3, "store_key", "b")]
     for filters, keys in (({"region": "north"}, []), ({"display": "b"}, []), ({}, ["region"])):
         assert rows_of(look_up_competitors(tenants, filters, keys)) == []
+
+
+def test_lines_are_sorted_into_their_files_by_one_ready_made_key(spark, tmp_path, written_plans):
+    places = [("a", "bc"), ("ab", "c"), ("abc", None), (None, "abc"), ("abc", "-")]
+    rows = [(*place, at, ["n"], [f"{number}.{at}"]) for number, place in enumerate(places) for at in (2, 1)]
+    columns = "top string, below string, at int, headings array<string>, cells array<string>"
+    write_ragged_csv(spark.createDataFrame(rows, columns), f"{tmp_path}/out", ["top", "below"], "at")
+    folders = ["top=a/below=bc", "top=ab/below=c", "top=abc", "below=abc", "top=abc/below=-"]
+    wanted = {folder: [["n"], [f"{number}.1"], [f"{number}.2"]] for number, folder in enumerate(folders)}
+    assert csv_files(f"{tmp_path}/out") == wanted
+    (order,) = re.findall(r"Arguments: .*_place#\d+ ASC.*", written_plans[-1])
+    assert "xxhash64" not in order and "below" not in order
