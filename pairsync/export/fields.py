@@ -113,8 +113,8 @@ def _flatten(json_column: str, keys: str) -> Column:
     return F.map_from_arrays(keys, bind(parsed, lambda found: F.transform(keys, lambda key: cell(found[key], key))))
 
 
-def field_reader(matches: DataFrame, settings: DataFrame) -> Callable[[Column], Column]:
-    """A function from a field name in the settings to its value in a row that has ``flattened_attributes``.
+def field_reader(matches: DataFrame, settings: DataFrame) -> Callable[[Column, Column], Column]:
+    """A function from a field name in the settings and a row's ``flattened_attributes``, as a struct, to the value.
 
     The competitor's attributes come before the tenant's own, and those before match columns. Only the text columns
     that some tenant names are read, of which there cannot be more than the table has.
@@ -123,9 +123,9 @@ def field_reader(matches: DataFrame, settings: DataFrame) -> Callable[[Column],
     named = settings.select(F.explode("external_columns.field").alias("name")).where(F.col("name").isin(text_columns))
     used = sorted(row.name for row in named.distinct().collect())
 
-    def read(field: Column) -> Column:
-        value = F.when(F.array_contains("comp_keys", field), F.col("comp_attributes")[field])
-        value = value.when(F.array_contains("base_keys", field), F.col("base_attributes")[field])
+    def read(field: Column, attributes: Column) -> Column:
+        value = F.when(F.array_contains("comp_keys", field), attributes["comp_attributes"][field])
+        value = value.when(F.array_contains("base_keys", field), attributes["base_attributes"][field])
         for name in used:
             value = value.when(field == name, F.col(name))
         return value
@@ -148,13 +148,14 @@ def configured_cells(matches: DataFrame, settings: DataFrame) -> DataFrame:
     """One row per match and extra customer column that its tenant has defined."""
     read = field_reader(matches, settings)
     rows = matches.join(settings.where("size(external_columns) > 0"), "company_code")
-    listed = rows.withColumns(flattened_attributes()).select("*", F.posexplode("external_columns").alias("at", "cell"))
+    attributes = flattened_attributes()
+    listed = rows.withColumns(attributes).select("*", F.posexplode("external_columns").alias("at", "cell"))
     return listed.select(
         "match_id",
         "cell.heading",
         "company_code",
         (F.col("at") + 1).alias("column_position"),
-        read(F.col("cell.field")).alias("cell_value"),
+        read(F.col("cell.field"), F.struct(*attributes)).alias("cell_value"),
     )
 
 

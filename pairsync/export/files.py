@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pairsync.export import fields
 from pairsync.export.selection import STORE_PAIR, exported_matches
-from pairsync.functions.columns import map_of, record
+from pairsync.functions.columns import bind, map_of, record
 from pairsync.functions.text import spreadsheet_code
 from pairsync.functions.times import DAY_FOLDERS, day_folders
 from pairsync.plans.export_layout import attribute_names, cell_positions, external_layout, internal_layout
@@ -59,8 +59,9 @@ def export_lines(matches: DataFrame, settings: DataFrame, catalog: DataFrame, se
     ``settings`` have layouts.
     """
     read = fields.field_reader(matches, settings)
-    rows = exported_matches(matches, settings, catalog).withColumns(fields.flattened_attributes())
-    own_cells = F.transform(F.concat(attribute_names(), "external_columns.field"), read)
+    rows = exported_matches(matches, settings, catalog)
+    own_fields, attributes = F.concat(attribute_names(), "external_columns.field"), fields.flattened_attributes()
+    own_cells = bind(record(**attributes), lambda found: F.transform(own_fields, lambda field: read(field, found)))
     rows = rows.withColumns({**fields.internal_fields(), "shown": record(**_shown_fields()), "own_cells": own_cells})
     stored = [csv_cell(F.col(name), rows.schema[name].dataType) for name in (*matches.columns, "segment")]
     cells = F.concat(F.array(*stored, "shown.*"), "own_cells")

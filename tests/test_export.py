@@ -159,3 +159,13 @@ def test_lines_are_sorted_into_their_files_by_one_ready_made_key(spark, tmp_path
     assert csv_files(f"{tmp_path}/out") == wanted
     (order,) = re.findall(r"Arguments: .*_place#\d+ ASC.*", written_plans[-1])
     assert "xxhash64" not in order and "below" not in order
+
+
+def test_custom_attributes_are_flattened_once_for_all_cells_of_a_row(spark, tmp_path, written_plans):
+    matches = [match(1, base_custom_attributes='{"colour": "teal"}')]
+    warehouse = new_warehouse(spark, tmp_path, tenants=[tenant(export_config=CONFIG)], product_matches=matches)
+    run_job("match-export", warehouse, NOW).raise_unless_succeeded()
+    found = csv_files(*warehouse.folders(EXPORT).values())
+    assert len(found) == 4 and all("teal" in row for _, row in found.values())
+    (plan,) = [plan for plan in written_plans if "map_from_arrays(base_keys" in plan]
+    assert not re.search(r"lambda \w+#\d+\) THEN map_from_arrays\(base_keys", plan)
