@@ -292,3 +292,22 @@ def test_a_store_that_is_missing_from_the_newest_folder_is_found_in_an_older_one
         ("other", "other_other", LAST_WEEK - timedelta(days=7)),
     ]
     assert rows_of(current_catalog(catalog), "company_code", "sku") == [("acme", "P2"), ("other", "P3")]
+
+
+def test_an_update_shuffles_matches_only_when_it_first_stores_them(spark, tmp_path, configured, written_plans):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    warehouse = new_warehouse(
+        spark,
+        tmp_path,
+        tenants=[tenant()],
+        product_matches=list(map(match, range(3))),
+        gpc_snapshots=[snapshot(number, product_title="Theirs") for number in range(3)],
+    )
+    for number, wide_shuffles in enumerate([1, 0]):
+        written_plans.clear()
+        add_file(warehouse.data_dir, "update_requests", [update_request(number, number, ["comp_title"])])
+        run("match-update", warehouse := warehouse.reopened())
+        inputs = re.findall(r"\) Exchange\nInput.*", "".join(written_plans))
+        assert sum("base_title" in columns for columns in inputs) == wide_shuffles
+    found = rows_of(warehouse.read("product_matches"), "match_id", "comp_title")
+    assert found == [(0, "Theirs"), (1, "Theirs"), (2, None)]
