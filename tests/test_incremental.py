@@ -43,6 +43,7 @@ from tests.support import (
     table,
     tenant,
     update_request,
+    write_cells,
     write_partitioned,
     write_tables,
 )
@@ -311,3 +312,24 @@ def test_an_update_shuffles_matches_only_when_it_first_stores_them(spark, tmp_pa
         assert sum("base_title" in columns for columns in inputs) == wide_shuffles
     found = rows_of(warehouse.read("product_matches"), "match_id", "comp_title")
     assert found == [(0, "Theirs"), (1, "Theirs"), (2, None)]
+
+
+def tasks_that_wrote(files):
+    return {re.search(r"/part-(\d+)", path)[1] for path in files}
+
+
+def test_a_tenant_with_most_of_the_matches_is_shared_among_tasks(spark, tmp_path):
+    ids = spark.range(60_000).toDF("match_id")
+    ids.crossJoin(table(spark, "product_matches", [match(0)]).drop("match_id")).write.parquet(f"{tmp_path}/many")
+    warehouse = new_warehouse(spark, tmp_path).reopened(product_matches=f"{tmp_path}/many")
+    write_cells(warehouse, [match(1, comp_title="Written")], ["comp_title"])
+    stored = warehouse.read_since("product_matches", 0)
+    sizes = [size for _, size in stored.groupBy(match_tables.SHARD).count().collect()]
+    assert sum(sizes) == 60_000 and max(sizes) < 15_000 and len(tasks_that_wrote(stored.inputFiles())) > 1
+
+
+def test_many_small_tenants_get_more_tasks_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(match_tables, "ROWS_PER_BUCKET", 10)
+    matches = [match(number, f"shop{number % 20}") for number in range(200)]
+    write_cells(warehouse := new_warehouse(spark, tmp_path, product_matches=matches), matches, ["comp_title"])
+    assert len(tasks_that_wrote(written_files(warehouse))) > int(spark.conf.get("spark.sql.shuffle.partitions"))
