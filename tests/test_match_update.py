@@ -249,3 +249,20 @@ def test_replaying_in_runs_equals_applying_one_request_at_a_time(spark, tmp_path
     steps = materialize(refresh_steps(Drain(warehouse).listings(), RefreshTables.of(warehouse)))
     judged = by_key(outcomes.listing_outcomes(in_claim_order(steps, steps_per_run)), "process_id")
     assert {process_id: dict(row["written"] or []) for process_id, row in judged.items()} == wanted
+
+
+def test_steps_that_fit_one_run_are_shuffled_once(spark, tmp_path, written_plans):
+    warehouse = new_warehouse(
+        spark,
+        tmp_path,
+        tenants=[tenant()],
+        product_matches=[match(1)],
+        gpc_snapshots=[snapshot(1, product_title="Tea")],
+        update_requests=[update_request(number, 1, ["comp_title"]) for number in (3, 1, 2)],
+    )
+    steps = materialize(refresh_steps(Drain(warehouse).listings(), RefreshTables.of(warehouse)))
+    written_plans.clear()
+    judged = outcomes.listing_outcomes(in_claim_order(steps))
+    assert rows_of(judged, "process_id", "modified") == [(1, True), (2, False), (3, False)]
+    inputs = [part.partition("\n")[0] for part in "".join(written_plans).split(") Exchange\n")[1:]]
+    assert sum("step" in columns or "buf#" in columns for columns in inputs) == 1
