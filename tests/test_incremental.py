@@ -333,3 +333,15 @@ def test_many_small_tenants_get_more_tasks_too(spark, tmp_path, monkeypatch):
     matches = [match(number, f"shop{number % 20}") for number in range(200)]
     write_cells(warehouse := new_warehouse(spark, tmp_path, product_matches=matches), matches, ["comp_title"])
     assert len(tasks_that_wrote(written_files(warehouse))) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_large_delivery_lands_in_several_files_after_one_shuffle(spark, tmp_path, monkeypatch, written_plans):
+    monkeypatch.setattr("pairsync.ingestion.feed.ROWS_PER_SLICE", 10)
+    crawls = [*map(crawl, range(40)), *map(crawl, range(20)), crawl(40, client="other")]
+    run("feed-load", warehouse := new_warehouse(spark, tmp_path, pricing_feed=crawls))
+    inputs = re.findall(r"\) Exchange\nInput.*", "".join(written_plans))
+    assert sum("product_title" in columns for columns in inputs) == 1
+    landed = warehouse.read(DELIVERIES)
+    assert rows_of(landed, "sku", "copies") == sorted((f"l{number}", 1 + (number < 20)) for number in range(41))
+    clients = [re.search(r"client=(\w+)", path)[1] for path in landed.inputFiles()]
+    assert 1 < clients.count("acme") <= 6 and clients.count("other") == 1
