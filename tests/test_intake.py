@@ -126,6 +126,17 @@ def test_only_files_that_have_come_are_opened(spark, tmp_path, written_plans):
     assert "GreaterThanOrEqual(match_id,2)" in "".join(written_plans)
 
 
+def test_an_earlier_file_is_not_opened_even_if_it_is_listed_first(spark, tmp_path):
+    warehouse = new_warehouse(spark, tmp_path, product_matches=[match(1)])
+    (earlier,) = tmp_path.glob("data/product_matches.parquet/*")
+    earlier = earlier.rename(earlier.with_name("0.parquet"))
+    write_cells(warehouse, [match(1, comp_title="Written")], ["comp_title"])
+    make_unreadable([str(earlier)])
+    add_file(warehouse.data_dir, "product_matches", [match(2)])
+    run("match-intake", warehouse := warehouse.reopened())
+    assert rows_of(warehouse.read_since("product_matches", 0), "match_id", "comp_title") == [(1, "Written"), (2, None)]
+
+
 def test_an_empty_delivery_removes_all_but_the_inserted_matches(spark, tmp_path):
     warehouse = new_warehouse(
         spark, tmp_path, product_matches=[match(1)], match_suggestions=[suggestion(2)], ingest_replies=approvals(2)
