@@ -345,3 +345,36 @@ def test_a_large_delivery_lands_in_several_files_after_one_shuffle(spark, tmp_pa
     assert rows_of(landed, "sku", "copies") == sorted((f"l{number}", 1 + (number < 20)) for number in range(41))
     clients = [re.search(r"client=(\w+)", path)[1] for path in landed.inputFiles()]
     assert 1 < clients.count("acme") <= 6 and clients.count("other") == 1
+
+
+def rows_per_task(warehouse):
+    task = F.regexp_extract(F.input_file_name(), r"/part-(\d+)", 1).alias("task")
+    tasks = warehouse.read_since("product_matches", 0).select(task)
+    return [size for _, size in tasks.groupBy("task").count().collect()]
+
+
+def test_no_task_gets_a_second_full_bucket_while_another_has_none(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(match_tables, "ROWS_PER_BUCKET", 10)
+    matches = [match(number, f"shop{number // 10}") for number in range(240)]
+    warehouse = new_warehouse(spark, tmp_path, product_matches=matches)
+    write_cells(warehouse, matches[:120], ["comp_title"])
+    assert rows_per_task(warehouse) == [10] * 12
+    for stored_later in (matches[120:180], matches[180:]):
+        write_cells(warehouse := warehouse.reopened(), stored_later, ["comp_title"])
+    assert rows_per_task(warehouse) == [20] * 12
+
+
+def test_tenants_that_were_stored_without_dealt_shards_keep_theirs(spark, tmp_path, monkeypatch, configured):
+    monkeypatch.setattr(match_tables, "ROWS_PER_BUCKET", 10)
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    codes = ["acme", "other"]
+    matches = [match(number, codes[number // 30], base_sku="P1") for number in range(60)]
+    catalog = [product("P1", code, product_title=code) for code in codes]
+    tables = {"tenants": list(map(tenant, codes)), "product_matches": matches, "catalog_snapshots": catalog}
+    warehouse = new_warehouse(spark, tmp_path, **tables)
+    with monkeypatch.context() as earlier:
+        earlier.setattr(MatchTable, "_deal_shards", lambda *_: None)
+        write_cells(warehouse, matches[:1], ["comp_title"])
+    run("catalog-sync", warehouse)
+    found = rows_of(warehouse.read("product_matches"), "match_id", "base_title")
+    assert found == [(number, codes[number // 30]) for number in range(60)]
