@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from pairsync.functions.matches import PRODUCT_FOUND
 from pairsync.functions.text import all_filled
+from pairsync.match_tables import SHARD, MatchTable
 from pairsync.operators.merge import update_rows
 from pairsync.operators.newest import first_per_key, last_per_key
+from pairsync.sources.warehouse import Transaction
 
 _STORES = ["company_code", "base_source_store", "comp_source_store"]
 _PAIR = [*_STORES, "product", "listing"]
@@ -57,7 +59,12 @@ def new_matches(matches: DataFrame, suggestions: DataFrame, origins: DataFrame)
     return matches.limit(0).unionByName(proposed, allowMissingColumns=True).select(matches.columns)
 
 
-def apply_upsert(matches: DataFrame, actions: DataFrame, inserted: DataFrame) -> DataFrame:
-    """``matches`` with the reactivations among ``actions``, and the ``inserted`` ones."""
+def apply_upsert(transaction: Transaction, touched: DataFrame, actions: DataFrame, inserted: DataFrame) -> None:
+    """Store the reactivations among ``actions`` and the ``inserted`` matches, which together are those ``touched``."""
     revived = actions.where("action = 'reactivate'").selectExpr("existing_match_id AS match_id", "true AS active")
-    return update_rows(matches, revived, "match_id").unionByName(inserted, allowMissingColumns=True)
+    MatchTable(transaction.warehouse).update(
+        transaction,
+        touched,
+        lambda rows: rows.unionByName(inserted, allowMissingColumns=True),
+        then=lambda rows: update_rows(rows, revived, "match_id", place=SHARD),
+    )

@@ -48,4 +48,4 @@ def accept(
     inserted = complete(materialize(new_matches(matches, suggestions, origins)))
     revived = actions.where("action = 'reactivate'").select("company_code", "existing_match_id")
     touched = origins.select("company_code", "match_id").union(revived)
-    table.update(transaction, touched, lambda rows: apply_upsert(rows, actions, inserted))
+    apply_upsert(transaction, touched, actions, inserted)

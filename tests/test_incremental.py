@@ -378,3 +378,22 @@ def test_tenants_that_were_stored_without_dealt_shards_keep_theirs(spark, tmp_pa
     run("catalog-sync", warehouse)
     found = rows_of(warehouse.read("product_matches"), "match_id", "base_title")
     assert found == [(number, codes[number // 30]) for number in range(60)]
+
+
+def shuffles_of_matches(plans):
+    return sum("tpvr_worker" in columns for columns in re.findall(r"\) Exchange\nInput.*", "".join(plans)))
+
+
+def test_accepting_suggestions_shuffles_the_matches_once(spark, tmp_path, configured, written_plans):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    warehouse = new_warehouse(
+        spark,
+        tmp_path,
+        product_matches=[match(1, active=False), match(2, active=False)],
+        match_suggestions=[suggestion(1), suggestion(3)],
+        ingest_replies=[{"suggestion_id": number, "success": True} for number in (1, 3)],
+    )
+    run("accept-suggestions", warehouse)
+    assert shuffles_of_matches(written_plans) == 1
+    found = rows_of(warehouse.read("product_matches"), "base_sku", "active")
+    assert found == [("P1", True), ("P2", False), ("P3", True)]
