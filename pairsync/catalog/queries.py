@@ -18,7 +18,7 @@ from pairsync.catalog.current import ELIGIBLE, current_catalog, initial_versions
 from pairsync.catalog.families import family_roots
 from pairsync.catalog.sync import CHANGES, MATCHES, REVIEWS, TARGETS, CatalogSync, sync_note
 from pairsync.concurrency import run_together
-from pairsync.match_tables import MatchTable
+from pairsync.match_tables import SHARD, MatchTable
 from pairsync.operators.joins import broadcast_if_small
 from pairsync.operators.merge import update_rows
 from pairsync.plans.sync_rules import DEFAULT_MAPPING, SyncPlan, plan_sync, tenant_rules, without_overrides
@@ -114,7 +114,8 @@ def multi_upc_resolution(spark: SparkSession, data_dir: str, run_at: datetime =
     note = F.lit(sync_note(run_at)).alias("internal_notes")
     with warehouse.transaction() as transaction:
         updates = changes.select("match_id", F.col("new_value").alias("base_upc"), note)
-        MatchTable(warehouse).update(transaction, changes, lambda rows: update_rows(rows, updates, "match_id"))
+        table = MatchTable(warehouse)
+        table.update_in_place(transaction, changes, lambda rows: update_rows(rows, updates, "match_id", place=SHARD))
     return changes
 
 

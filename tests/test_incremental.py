@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pairsync import match_tables
 from pairsync.catalog.current import current_catalog, latest_captures
+from pairsync.catalog.queries import multi_upc_resolution
 from pairsync.export.changes import changes_between
 from pairsync.ingestion.feed import DELIVERIES
 from pairsync.jobs.feed_load import LOAD_LOG
@@ -397,3 +398,18 @@ def test_accepting_suggestions_shuffles_the_matches_once(spark, tmp_path, config
     assert shuffles_of_matches(written_plans) == 1
     found = rows_of(warehouse.read("product_matches"), "base_sku", "active")
     assert found == [("P1", True), ("P2", False), ("P3", True)]
+
+
+def test_resolving_barcodes_shuffles_the_matches_once(spark, tmp_path, monkeypatch, configured, written_plans):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    warehouse = new_warehouse(
+        spark,
+        tmp_path,
+        tenants=[tenant(multi_upc_resolution_enabled=True)],
+        catalog_snapshots=[product("P1", upc="111, 222"), product("P2")],
+        product_matches=[match(number, base_upc="999") for number in (1, 2, 3)],
+    )
+    monkeypatch.setattr(Warehouse, "temporary", lambda *_: warehouse)
+    multi_upc_resolution(spark, warehouse.data_dir)
+    assert shuffles_of_matches(written_plans) == 1
+    assert rows_of(warehouse.read("product_matches"), "match_id", "base_upc") == [(1, "111"), (2, None), (3, "999")]
