@@ -30,6 +30,7 @@ from tests.support import (
     add_file,
     assert_matches_sql,
     crawl,
+    delivered,
     ingestion_request,
     local_path,
     make_unreadable,
@@ -413,3 +414,14 @@ def test_resolving_barcodes_shuffles_the_matches_once(spark, tmp_path, monkeypat
     multi_upc_resolution(spark, warehouse.data_dir)
     assert shuffles_of_matches(written_plans) == 1
     assert rows_of(warehouse.read("product_matches"), "match_id", "base_upc") == [(1, "111"), (2, None), (3, "999")]
+
+
+def test_an_intake_shuffles_the_buckets_that_it_rewrites_once(spark, tmp_path, configured, written_plans):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    warehouse = new_warehouse(spark, tmp_path, product_matches=[match(1), match(2), match(3)])
+    write_cells(warehouse, [match(1, comp_title="Written")], ["comp_title"])
+    written_plans.clear()
+    run("match-intake", later := delivered(warehouse, tmp_path, [match(1, active=False), match(2), match(4)]))
+    assert shuffles_of_matches(plan for plan in written_plans if "hashpartitioning(shard" in plan) == 1
+    found = rows_of(later.read("product_matches"), "match_id", "comp_title", "active")
+    assert found == [(1, "Written", False), (2, None, True), (4, None, True)]
