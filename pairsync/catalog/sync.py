@@ -179,7 +179,9 @@ class CatalogSync:
         if slot.comparison == TEXT:
             differs = differs_ignoring_case(slot.column, slot.name)
         else:
-            differs = ~F.equal_null(_COMPARABLE_FORM[slot.comparison](slot.column), f"{slot.name}_form")
+            # Identical texts, the common case, are never parsed.
+            same_form = F.equal_null(_COMPARABLE_FORM[slot.comparison](slot.column), f"{slot.name}_form")
+            differs = F.when(F.equal_null(slot.column, slot.name), False).otherwise(~same_form)
         if slot.column == "base_upc" and self.plan.resolve_barcode_lists:
             resolved = bind(choose_barcode(slot.name, "comp_upc", "model_used"), _barcode_change)
             change = F.when(self._is_tenant(self.plan.resolve_barcode_lists), resolved).otherwise(change)

@@ -5,8 +5,9 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from pairsync.catalog import reports
+from pairsync.catalog import reports, sync
 from pairsync.catalog.active_flags import apply_flag_changes, flag_changes
 from pairsync.catalog.families import family_roots
 from pairsync.jobs.catalog_sync import CHANGE_LOGS, FLAG_LOG, catalog_versions, logged_changes
@@ -142,3 +143,17 @@ def test_long_chains_loops_and_missing_parents(spark):
         "grandchild": ("gone", 2, "dangling"),
         "x": ("c5", 1, "dangling"),
     }
+
+
+def test_a_stored_price_that_is_the_wanted_text_is_not_parsed(spark, tmp_path, monkeypatch):
+    def refusing_to_parse(column):
+        is_stored_price = (F.col(column) == "4.50") & (column == "base_price")
+        return F.when(is_stored_price, F.raise_error(F.lit("parsed"))).otherwise(sync.amount(column))
+
+    monkeypatch.setitem(sync._COMPARABLE_FORM, sync.NUMERIC, refusing_to_parse)
+    prices = dict.fromkeys(["effective_price", "reg_price", "list_price"], Decimal("4.50"))
+    matches = [match(at, base_sku="P1", base_price=price) for at, price in enumerate(["4.50", "$4.5", "5", None])]
+    tables = {"tenants": [tenant()], "catalog_snapshots": [product("P1", **prices)], "product_matches": matches}
+    run_job("catalog-sync", warehouse := new_warehouse(spark, tmp_path, **tables), NOW).raise_unless_succeeded()
+    found = rows_of(warehouse.read("product_matches"), "match_id", "base_price")
+    assert found == [(0, "4.50"), (1, "$4.5"), (2, "4.50"), (3, "4.50")]
