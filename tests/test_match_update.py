@@ -5,10 +5,11 @@ import random
 from uuid import UUID
 
 import pytest
+from pyspark.sql import functions as F
 
 from pairsync.jobs.match_update import BATCH_SUMMARY, OUTCOMES
 from pairsync.jobs.registry import run_job
-from pairsync.refresh import outcomes, reports, requests, rules
+from pairsync.refresh import outcomes, reports, requests, rules, serial
 from pairsync.refresh.drain import Drain
 from pairsync.refresh.queries import update_audit_append
 from pairsync.refresh.serial import in_claim_order
@@ -266,3 +267,23 @@ def test_steps_that_fit_one_run_are_shuffled_once(spark, tmp_path, written_plans
     assert rows_of(judged, "process_id", "modified") == [(1, True), (2, False), (3, False)]
     inputs = [part.partition("\n")[0] for part in "".join(written_plans).split(") Exchange\n")[1:]]
     assert sum("step" in columns or "buf#" in columns for columns in inputs) == 1
+
+
+def test_a_step_that_no_other_follows_is_not_replayed(spark, tmp_path, monkeypatch):
+    def effect_of_gpc_only(stored, step, effect=rules.effect):
+        return F.when(step["from_gpc"], effect(stored, step)).otherwise(F.raise_error(F.lit("replayed")))
+
+    monkeypatch.setattr(rules, "effect", effect_of_gpc_only)
+    monkeypatch.setattr(serial, "_replayed_run", serial._replayed_run.__wrapped__)
+    asked = [(1, "gpc"), (1, "pricing_parquet"), (2, "pricing_parquet")]
+    warehouse = new_warehouse(
+        spark,
+        tmp_path,
+        tenants=[tenant()],
+        product_matches=[match(1), match(2)],
+        gpc_snapshots=[snapshot(1, product_title="Tea")],
+        pricing_feed=[crawl(number, product_title="Tea") for number in (1, 2)],
+        update_requests=[update_request(at, of, ["comp_title"], source) for at, (of, source) in enumerate(asked)],
+    )
+    judged = Drain(warehouse, serial=True).outcomes()
+    assert rows_of(judged, "process_id", "modified") == [(0, True), (1, False), (2, True)]
