@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from pairsync.jobs.match_update import BATCH_SUMMARY, OUTCOMES
 from pairsync.jobs.registry import run_job
-from pairsync.refresh import outcomes, reports, requests, rules, serial
+from pairsync.refresh import outcomes, pricing, reports, requests, rules, serial
 from pairsync.refresh.drain import Drain
 from pairsync.refresh.queries import update_audit_append
 from pairsync.refresh.serial import in_claim_order
 from pairsync.refresh.sql import APPENDED_AUDIT_FIELDS
-from pairsync.refresh.steps import RefreshTables, refresh_steps
+from pairsync.refresh.steps import RefreshTables, _requested_readings, refresh_steps
 from pairsync.sources.scratch import materialize
 from tests.support import (
     NOW,
@@ -287,3 +287,23 @@ def test_a_step_that_no_other_follows_is_not_replayed(spark, tmp_path, monkeypat
     )
     judged = Drain(warehouse, serial=True).outcomes()
     assert rows_of(judged, "process_id", "modified") == [(0, True), (1, False), (2, True)]
+
+
+def test_pack_readings_are_parsed_only_for_a_requested_size_or_unit(spark, tmp_path, monkeypatch):
+    def refusing_the_first(details, pack_sizes=pricing.pack_sizes):
+        return F.when(F.col("match_id") == 0, F.raise_error(F.lit("parsed"))).otherwise(pack_sizes(details))
+
+    monkeypatch.setattr(pricing, "pack_sizes", refusing_the_first)
+    monkeypatch.setattr("pairsync.refresh.steps._requested_readings", _requested_readings.__wrapped__)
+    details = json.dumps({"all_pack_sizes": json.dumps({"title": {"size": "24", "uom": "oz"}})})
+    wanted = {"comp_title": "Tea", "comp_size": "24", "comp_uom": "oz"}
+    warehouse = new_warehouse(
+        spark,
+        tmp_path,
+        tenants=[tenant(pack_size_store_family="rival")],
+        product_matches=list(map(match, range(3))),
+        pricing_feed=[crawl(at, product_title="Tea", size="1", uom="g", extradetails=details) for at in range(3)],
+        update_requests=[update_request(at, at, [key], "pricing_parquet") for at, key in enumerate(wanted)],
+    )
+    judged = Drain(warehouse).outcomes()
+    assert rows_of(judged, "match_id", "written") == [(at, [cell]) for at, cell in enumerate(wanted.items())]
