@@ -307,3 +307,12 @@ def test_pack_readings_are_parsed_only_for_a_requested_size_or_unit(spark, tmp_p
     )
     judged = Drain(warehouse).outcomes()
     assert rows_of(judged, "match_id", "written") == [(at, [cell]) for at, cell in enumerate(wanted.items())]
+
+
+def test_audited_texts_are_spelt_alike_with_and_without_custom_attributes(spark, monkeypatch):
+    texts = {"comp_title": 'a "b"\\/\n\x00\x1f\x7f é \N{TEACUP WITHOUT HANDLE}', "comp_size": "1.0", "comp_uom": None}
+    cells = spark.createDataFrame([(texts,)], "cells map<string,string>")
+    (as_variants,) = cells.select(F.to_json(F.transform_values("cells", lambda _, text: text.cast("variant")))).first()
+    monkeypatch.setattr(F, "transform_values", lambda *_: F.raise_error(F.lit("variants")).cast("map<string,string>"))
+    (found,) = cells.select(reports._as_document(F.col("cells"))).first()
+    assert found == as_variants and json.loads(found) == texts
