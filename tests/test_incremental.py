@@ -11,6 +11,7 @@ from pairsync import match_tables
 from pairsync.catalog.current import current_catalog, latest_captures
 from pairsync.catalog.queries import multi_upc_resolution
 from pairsync.export.changes import changes_between
+from pairsync.functions import documents
 from pairsync.ingestion.feed import DELIVERIES
 from pairsync.jobs.feed_load import LOAD_LOG
 from pairsync.jobs.match_update import OUTCOMES
@@ -425,3 +426,18 @@ def test_an_intake_shuffles_the_buckets_that_it_rewrites_once(spark, tmp_path, c
     assert shuffles_of_matches(plan for plan in written_plans if "hashpartitioning(shard" in plan) == 1
     found = rows_of(later.read("product_matches"), "match_id", "comp_title", "active")
     assert found == [(1, "Written", False), (2, None, True), (4, None, True)]
+
+
+def test_a_second_update_builds_no_json_parser_anew(spark, tmp_path, monkeypatch):
+    warehouse = new_warehouse(
+        spark,
+        tmp_path,
+        tenants=[tenant()],
+        product_matches=[match(1), match(2)],
+        gpc_snapshots=[snapshot(number, product_title="Theirs") for number in (1, 2)],
+    )
+    for number in (1, 2):
+        add_file(warehouse.data_dir, "update_requests", [update_request(number, number, ["comp_title"])])
+        run("match-update", warehouse := warehouse.reopened())
+        monkeypatch.delattr(documents, "parse", raising=False)
+    assert rows_of(warehouse.read("match_audit"), "new_value") == [('{"comp_title":"Theirs"}',)] * 2
