@@ -12,6 +12,7 @@ from pairsync.export.selection import STORE_PAIR
 from pairsync.functions.columns import is_among
 from pairsync.jobs.run import JobRun
 from pairsync.match_tables import MatchTable
+from pairsync.operators.shuffles import shuffles_sized_for
 from pairsync.plans.export_layout import export_settings
 from pairsync.plans.tenants import tenant_codes, tenant_groups
 from pairsync.sources.scratch import materialize
@@ -35,7 +36,9 @@ def run(job: JobRun, segments_only: bool = False) -> None:
 def _export_tenants(job: JobRun, settings: DataFrame, segments_only: bool, codes: Sequence[str]) -> None:
     warehouse, chosen = job.warehouse, is_among("company_code", codes)
     matches, catalog = (warehouse.read(name).where(chosen) for name in ("product_matches", "catalog_snapshots"))
-    staged = materialize(files.export_lines(matches, settings.where(chosen), catalog, segments_only))
+    with shuffles_sized_for(matches):
+        # A group has few tenants, and a shuffle by tenant would send all matches of one to the same task.
+        staged = materialize(files.export_lines(matches, F.broadcast(settings.where(chosen)), catalog, segments_only))
     report = files.SEGMENT_EXPORT if segments_only else files.EXPORT
     with warehouse.transaction() as transaction:
         faulty = job.set_aside(transaction, staged)

@@ -12,6 +12,7 @@ from pairsync.jobs import accept_suggestions, auto_ingestion, match_export
 from pairsync.jobs.run import JobRun
 from pairsync.match_tables import MatchTable
 from pairsync.operators.joins import on_days_of
+from pairsync.operators.shuffles import shuffles_sized_for
 from pairsync.refresh import snapshots
 from pairsync.sources.scratch import materialize
 
@@ -38,7 +39,7 @@ def _accept_submitted(job: JobRun) -> None:
     MatchTable(warehouse).take_in_arrivals()
     suggestions = on_days_of(warehouse.read("match_suggestions"), "load_date", approved.select("load_date"))
     tenants, catalog, brand_master = map(warehouse.read, ("tenants", "catalog_snapshots", "brand_master"))
-    with warehouse.transaction() as transaction:
+    with shuffles_sized_for(suggestions, warehouse.read("product_matches")), warehouse.transaction() as transaction:
 
         def complete(matches: DataFrame) -> DataFrame:
             based = materialize(filling.from_own_catalog(matches, tenants, catalog, job.run_at))

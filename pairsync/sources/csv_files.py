@@ -1,13 +1,15 @@
 """CSV in the RFC 4180 dialect, in which tabs, outer spaces, quotes and line breaks survive."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
 
 from pairsync.functions.columns import ColumnOrName, any_of
-from pairsync.operators.joins import lookup
+from pairsync.operators.shuffles import ROWS_PER_TASK, tasks_for
 from pairsync.sources.named_files import write_named_files
 from pairsync.sources.scratch import materialize
 from pairsync.sources.storage import folder_name_of
@@ -15,6 +17,8 @@ from pairsync.sources.tables import restore_empty_folders
 
 # Keeps every file within the 1,048,576 rows of a spreadsheet.
 ROWS_PER_FILE = 1_000_000
+# Files up to this size even out when they fall to tasks by chance.
+_SMALL_FILE_ROWS = ROWS_PER_TASK // 4
 
 _DIALECT = {
     "header": True,
@@ -71,31 +75,55 @@ def write_csv_lines(lines: DataFrame, sets: DataFrame, path: str, folders: Seque
 
     ``lines`` has each record's ``folders``, ``order`` and ``line``; a null folder is left out of the path. ``sets`` is
     a stored table with each folder's ``heading``, its number of ``rows`` and whether it is ``compressed``. A large set
-    is dealt out to several files, which different tasks write.
+    is dealt out to several files. A task sorts and writes one large file or about ``ROWS_PER_TASK`` rows of small ones.
     """
     # Files are filled by chance, so they aim at half of what they may hold.
     sets = sets.withColumn("_files", F.ceil(2 * F.col("rows") / ROWS_PER_FILE).cast("int"))
+    lines, sets = (table.withColumn("_set", _set_key(folders)) for table in (lines, sets))
+    large, shared_tasks = _deal_tasks(sets)
+
+    def addressed(rows: DataFrame, number: Column, *columns: ColumnOrName) -> DataFrame:
+        key = F.concat("_set", number.cast("string"))
+        by_chance = shared_tasks.start + F.pmod(F.hash(key), F.lit(len(shared_tasks)))
+        task = F.coalesce(F.col("_first_task") + number, by_chance)
+        return rows.join(large, "_set", "left").select(key.alias("_key"), task.alias("_task"), *columns)
+
     file = F.format_string("part-%05d.csv%s", "_file", F.when(F.col("compressed"), ".gz").otherwise(""))
     name = F.concat_ws("/", *(folder_name_of(folder, F.col(folder)) for folder in folders), file)
-    files = sets.withColumn("_file", F.explode(F.sequence(F.lit(0), F.col("_files") - 1)))
+    files = sets.withColumn("_file", F.explode(F.sequence(F.lit(0), F.col("_files") - 1))).drop("_files")
     ends = F.expr("stack(2, -1, heading || '\\n', 1, '') AS (_place, _content)")
-    frames = files.select(_file_key(folders, F.col("_file")), name.alias("_name"), ends)
-    rows = lookup(lines, sets.where("_files > 1").select(*folders, "_files"), folders, nulls_equal=True).select(
-        _file_key(folders, F.coalesce(F.pmod(F.hash(order), "_files"), F.lit(0))),
+    frames = addressed(files, F.col("_file"), name.alias("_name"), ends)
+    rows = addressed(
+        lines,
+        F.coalesce(F.pmod(F.hash(order), "_files"), F.lit(0)),
         F.lit(0).alias("_place"),
         F.concat("line", F.lit("\n")).alias("_content"),
         order,
     )
-    placed = one_task_per_folder(rows.unionByName(frames, allowMissingColumns=True), ["_key"])
+    placed = rows.unionByName(frames, allowMissingColumns=True).repartitionById(shared_tasks.stop, "_task")
     # The hash is a column because a sort works out its expressions anew for every comparison.
     ordered = placed.withColumn("_hash", F.xxhash64("_key")).sortWithinPartitions("_hash", "_key", "_place", order)
     write_named_files(ordered.selectExpr("_name AS name", "_content AS content"), path)
 
 
-def _file_key(folders: Sequence[str], number: Column) -> Column:
-    """One text that tells a file from all others. Each folder's value follows its length, so it may be any text."""
-    values = (F.expr(f"coalesce(octet_length(`{name}`) || ':' || `{name}`, '-')") for name in folders)
-    return F.concat(*values, number.cast("string")).alias("_key")
+def _deal_tasks(sets: DataFrame) -> tuple[DataFrame, range]:
+    """The large sets, whose ``_files`` get a task each from ``_first_task`` on, and the tasks that the others share.
+
+    There are fewer large sets than tasks, so they are broadcast. Their tasks take longest, and therefore come first.
+    """
+    is_large = (F.col("rows") > _SMALL_FILE_ROWS) | (F.col("_files") > 1)
+    sizes = sets.groupBy(F.when(is_large, F.col("_set")), "_files").agg(F.sum("rows")).collect()
+    files = {key: count for key, count, _ in sizes if key is not None}
+    *starts, taken = accumulate(files.values(), initial=0)
+    schema = pa.schema({"_set": pa.string(), "_files": pa.int32(), "_first_task": pa.int32()})
+    large = sets.sparkSession.createDataFrame(pa.table([list(files), list(files.values()), starts], schema=schema))
+    shared = tasks_for(sets.sparkSession, sum(rows for key, _, rows in sizes if key is None))
+    return F.broadcast(large), range(taken, taken + shared)
+
+
+def _set_key(folders: Sequence[str]) -> Column:
+    """One text that tells a set from all others. Each folder's value follows its length, so it may be any text."""
+    return F.concat(*(F.expr(f"coalesce(octet_length(`{name}`) || ':' || `{name}`, '-')") for name in folders))
 
 
 def write_ragged_csv(rows: DataFrame, path: str, folders: Sequence[str], order: str) -> None:
