@@ -10,6 +10,7 @@ from pairsync.ingestion.acceptance import apply_upsert, new_matches, plan_upsert
 from pairsync.jobs.run import JobRun
 from pairsync.match_tables import MatchTable
 from pairsync.operators.ordered import row_numbers
+from pairsync.operators.shuffles import shuffles_sized_for
 from pairsync.sources.scratch import materialize
 from pairsync.sources.warehouse import Transaction
 
@@ -22,12 +23,12 @@ ORIGINS = "match_origins"
 def run(job: JobRun, since: date | str | None = None, before: date | str | None = None) -> None:
     """Insert new pairs and reactivate dormant ones, from all suggestions or from those loaded in a range of days."""
     MatchTable(job.warehouse).take_in_arrivals()
-    suggestions = job.warehouse.read("match_suggestions")
+    suggestions, matches = map(job.warehouse.read, ("match_suggestions", "product_matches"))
     if since:
         suggestions = suggestions.where(F.col("load_date") >= date.fromisoformat(str(since)))
     if before:
         suggestions = suggestions.where(F.col("load_date") < date.fromisoformat(str(before)))
-    with job.warehouse.transaction() as transaction:
+    with shuffles_sized_for(suggestions, matches), job.warehouse.transaction() as transaction:
         accept(job, transaction, suggestions)
 
 

@@ -3,12 +3,24 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pairsync.jobs import match_export
+from pairsync import match_tables
+from pairsync.jobs import accept_suggestions, match_export
 from pairsync.refresh.snapshots import keep_current
 from pairsync.sources.csv_files import write_ragged_csv
 from pairsync.sources.named_files import write_named_files
 from pairsync.sources.scratch import materialize
-from tests.support import csv_files, match, new_warehouse, rows_of, run, snapshot, tenant
+from tests.support import (
+    csv_files,
+    delivered,
+    match,
+    new_warehouse,
+    rows_of,
+    run,
+    snapshot,
+    suggestion,
+    tenant,
+    write_cells,
+)
 
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 NUMBERS = range(1, 201)
@@ -76,3 +88,25 @@ def test_a_task_reduces_a_bounded_share_of_the_captures(spark, tmp_path, tiny_ta
         newest = keep_current(transaction)
     assert most_rows_per(newest, F.input_file_name()) <= 25
     assert rows_of(newest, "gpc_id") == [(number,) for number in NUMBERS]
+
+
+def test_an_intake_merges_a_bounded_share_of_the_delivery_in_a_task(spark, tmp_path, monkeypatch, tiny_tasks):
+    warehouse = new_warehouse(spark, tmp_path, product_matches=list(map(match, NUMBERS)))
+    write_cells(warehouse, [match(number, comp_title="Written") for number in NUMBERS], ["comp_title"])
+    largest = largest_tasks(monkeypatch, match_tables, "overruled")
+    warehouse = delivered(warehouse, tmp_path, [match(number, active=False) for number in NUMBERS])
+    run("match-intake", warehouse)
+    assert max(largest) <= 25
+    stored = rows_of(warehouse.read("product_matches"), "match_id", "comp_title", "active")
+    assert stored == [(number, "Written", False) for number in NUMBERS]
+    assert spark.conf.get(INITIAL_PARTITIONS) is None
+
+
+def test_a_task_turns_a_bounded_share_of_the_suggestions_into_matches(spark, tmp_path, monkeypatch, tiny_tasks):
+    replies = [{"suggestion_id": number, "success": True} for number in NUMBERS]
+    warehouse = new_warehouse(spark, tmp_path, match_suggestions=list(map(suggestion, NUMBERS)), ingest_replies=replies)
+    largest = largest_tasks(monkeypatch, accept_suggestions, "match_id")
+    run("accept-suggestions", warehouse)
+    assert max(largest) <= 25
+    stored = rows_of(warehouse.read("product_matches"), "match_id", "base_sku")
+    assert stored == [(match_tables.LAST_SOURCE_ID + number, f"P{number}") for number in NUMBERS]
