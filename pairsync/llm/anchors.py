@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from pairsync.llm.arrays import changes, flat_bytes, run_offsets, scramble
 
@@ -47,21 +48,31 @@ def cut_pieces(texts: pa.Array, window: int, anchor_length: int) -> tuple[np.nda
 
 
 def _anchor_runs(data: np.ndarray, window: int, anchor_length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per tile, the windows at which the anchor moves, with its new position and hash. Ties go to the leftmost."""
+    """Per tile, the windows at which the anchor moves, with its new position and hash. Ties go to the leftmost.
+
+    Anchors are picked by a hash of 32 bits, which is much quicker to take at every byte, and then named by one of 64.
+    """
     positions = np.arange(_TILE_WINDOWS + window, dtype=np.uint64)
-    position_mask = np.uint64(2 ** len(positions).bit_length() - 1)
     for begin in range(0, len(data) - window + 1, _TILE_WINDOWS):
-        tile = data[begin : begin + _TILE_WINDOWS + window - 1].astype(np.uint64)
-        hashes = scramble(_fold_windows(tile, anchor_length, _combine_hashes))
-        tagged = hashes & ~position_mask | positions[: len(hashes)]
+        tile = data[begin : begin + _TILE_WINDOWS + window - 1]
+        hashes = _fold_windows(tile.astype(np.uint32), anchor_length, _combine_hashes)
+        tagged = _combine_hashes(hashes, np.uint32(0)).astype(np.uint64) << 32 | positions[: len(hashes)]
         smallest = _fold_windows(tagged, window - anchor_length + 1, np.minimum)
         starts = np.flatnonzero(changes(smallest))
-        places = (smallest[starts] & position_mask).astype(np.int64)
-        yield begin + starts, begin + places, hashes[places]
+        places = smallest[starts].astype(np.uint32).astype(np.int64)
+        yield begin + starts, begin + places, _wide_hashes(tile, places, anchor_length)
 
 
 def _combine_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return (left ^ left >> 29) * np.uint64(0x9E3779B97F4A7C15) + right
+    return (left ^ left >> 15) * np.uint32(0x9E3779B1) + right
+
+
+def _wide_hashes(data: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of the ``length`` bytes at each place, taken eight bytes at a time."""
+    padded = np.zeros((len(places), -(-length // 8) * 8), np.uint8)
+    padded[:, :length] = sliding_window_view(data, length)[places]
+    words = padded.view("<u8")
+    return scramble(words + scramble(np.arange(1, words.shape[1] + 1, dtype=np.uint64))).sum(axis=1)
 
 
 def _fold_windows(values: np.ndarray, length: int, combine: Callable) -> np.ndarray:

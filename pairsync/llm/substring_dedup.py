@@ -5,22 +5,24 @@ it too. One array over the corpus would need the whole text in every task. Inste
 anchors of their windows (see ``anchors``), which keeps equal windows together and lets a run of suffixes travel as one
 short piece of text. Each task then builds the suffix array of its shard blockwise (see ``suffix_array``).
 
-Three things keep this cheap and even, and none changes the result. Suffixes whose anchor occurs only once in the
-corpus have nothing to tie with, so their text stays where it is. Equal pieces travel once, with a count. And an anchor
-with too many different pieces for one task, as at the edge of a very common passage, is split by longer anchors.
+Four things keep this cheap and even, and none changes the result. Suffixes whose anchor occurs only once in the
+corpus have nothing to tie with, so their text stays where it is. Equal pieces travel once, with a count. An anchor
+whose pieces all have copies leaves the sort nothing to decide. And an anchor with too many different pieces for one
+task, as at the edge of a very common passage, is split by longer anchors.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsync.functions.columns import record
 from pairsync.llm.anchors import cut_pieces
-from pairsync.llm.arrays import bounded_batches, flat_bytes, ranges, run_offsets
+from pairsync.llm.arrays import bounded_batches, flat_bytes, offsets_of, portions, ranges, run_offsets
 from pairsync.llm.corpus import attach, fingerprint, keyed_texts, store, store_outcome, type_of
 from pairsync.llm.suffix_array import share_prefix
 from pairsync.operators.joins import lookup
@@ -51,14 +53,14 @@ def remove_repeats(
         raise ValueError("lengths must be positive, and report_length at most min_length")
 
     def repeats(texts: DataFrame) -> DataFrame:
-        return _spans(_repeated_runs(texts, report_length, max_anchor_pieces), report_length)
+        return _spans(_repeated_runs(texts, report_length, max_anchor_pieces, _contested_pieces), report_length)
 
     def both_spans(texts: DataFrame) -> DataFrame:
         """Every occurrence of a long repeat lies within a short one, so only those are searched again."""
         if report_length == min_length:
             return repeats(texts).withColumn("repeats", F.col("spans"))
         short = store_outcome(texts, repeats).withColumnRenamed("spans", "repeats")
-        runs = _repeated_runs(store(_stretches(texts, short, min_length)), min_length, max_anchor_pieces)
+        runs = _repeated_runs(_stretches(texts, short, min_length), min_length, max_anchor_pieces, _all_pieces)
         in_documents = runs.selectExpr("key.start + start AS start", "windows", "key.document AS key")
         return attach(short, _spans(in_documents, min_length))
 
@@ -69,17 +71,22 @@ def remove_repeats(
     return found.select("key.doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", kept, "repeats")
 
 
-def _repeated_runs(texts: DataFrame, window: int, max_pieces: int) -> DataFrame:
+def _repeated_runs(texts: DataFrame, window: int, max_pieces: int, pieces_of: Callable) -> DataFrame:
     anchor_lengths = sorted({(window + 3) // 4, window - window // 25, window})
     long_enough = texts.where(F.length("text") >= window).withColumn("copies", F.lit(1).cast("long"))
-    return _repeated_windows(long_enough, window, anchor_lengths, max_pieces)
+    return _repeated_windows(long_enough, window, anchor_lengths, max_pieces, pieces_of)
 
 
 def _spans(runs: DataFrame, window: int) -> DataFrame:
     """Per ``key`` the maximal ``spans`` that its runs of windows cover."""
     covered = record(start="start", end=F.col("start") + F.col("windows") + (window - 1))
-    gathered = runs.groupBy("key").agg(F.sort_array(F.collect_set(covered)).alias("runs"))
-    return gathered.select("key", _merged(F.col("runs")).alias("spans"))
+    return _gathered(runs, covered, "runs").select("key", _merged(F.col("runs")).alias("spans"))
+
+
+def _gathered(rows: DataFrame, item: Column, name: str) -> DataFrame:
+    """Per ``key`` its distinct items in order. Spark sorts to collect them, which a leading hash makes cheaper."""
+    groups = rows.groupBy(F.xxhash64("key").alias("key_hash"), "key")
+    return groups.agg(F.sort_array(F.collect_set(item)).alias(name)).drop("key_hash")
 
 
 def _stretches(texts: DataFrame, found: DataFrame, min_length: int) -> DataFrame:
@@ -94,13 +101,15 @@ def _stretches(texts: DataFrame, found: DataFrame, min_length: int) -> DataFrame
     return attach(texts, wanted, "inner").select(F.inline(F.transform("long", cut_out)))
 
 
-def _repeated_windows(texts: DataFrame, window: int, anchor_lengths: Sequence[int], max_pieces: int) -> DataFrame:
+def _repeated_windows(
+    texts: DataFrame, window: int, anchor_lengths: Sequence[int], max_pieces: int, pieces_of: Callable
+) -> DataFrame:
     """The runs (``key``, ``start``, ``windows``) of repeated windows in texts that stand for ``copies`` each.
 
     The last anchor length is the window's own. There an anchor's pieces can differ only in how often it recurs.
     """
     anchor_length, *longer = anchor_lengths
-    occurrences = store_outcome(texts, partial(_contested_pieces, window=window, anchor_length=anchor_length))
+    occurrences = store_outcome(texts, partial(pieces_of, window=window, anchor_length=anchor_length))
     pieces = occurrences.groupBy("anchor", "piece", "text").agg(F.sum("copies").alias("copies"))
     pieces = pieces.withColumnRenamed("piece", "key")
     shards = max(occurrences.count() // _SHARD_PIECES, texts.sparkSession.sparkContext.defaultParallelism)
@@ -112,10 +121,10 @@ def _repeated_windows(texts: DataFrame, window: int, anchor_lengths: Sequence[in
     else:
         runs = store(_sort_shards(pieces.join(crowded, "anchor", "left_anti"), window, shards))
         rest = store(pieces.join(crowded, "anchor", "left_semi").drop("anchor"))
-        runs = runs.unionByName(_repeated_windows(rest, window, longer, max_pieces))
+        runs = runs.unionByName(_repeated_windows(rest, window, longer, max_pieces, _contested_pieces))
 
     runs = runs.select(F.col("key").alias("piece"), F.col("start").alias("offset"), "windows")
-    placed = lookup(occurrences.select("key", "start", "piece"), runs, ["piece"], "inner")
+    placed = lookup(occurrences.select("key", "start", "piece"), runs.hint("shuffle_hash"), ["piece"], "inner")
     return placed.select("key", (F.col("start") + F.col("offset")).alias("start"), "windows")
 
 
@@ -135,27 +144,50 @@ def _contested_pieces(texts: DataFrame, window: int, anchor_length: int) -> Data
     schema = f"key {type_of(texts, 'key')}, anchor long, start int, windows int, places long"
     cuts = store(texts.mapInArrow(cut, schema))
     contested = cuts.groupBy("anchor").agg(F.sum("places").alias("total")).where("total > 1").select("anchor")
-    wanted = lookup(cuts, store(contested), ["anchor"], "left_semi").groupBy("key")
-    wanted = store(wanted.agg(F.sort_array(F.collect_set(F.struct("start", "windows", "anchor"))).alias("cuts")))
+    wanted = lookup(cuts, store(contested).hint("shuffle_hash"), ["anchor"], "left_semi")
+    wanted = store(_gathered(wanted, F.struct("start", "windows", "anchor"), "cuts"))
     fetched = attach(texts, wanted, "inner").select("key", "copies", F.inline(F.transform("cuts", fetch)))
     return fetched.withColumn("piece", fingerprint("text"))
 
 
+def _all_pieces(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
+    """Like ``_contested_pieces`` for texts that are repeats already, where sifting the anchors would drop too few."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches, _BATCH_BYTES):
+            owners, columns = cut_pieces(batch["text"], window, anchor_length)
+            data, offsets = flat_bytes(batch["text"])
+            data, starts, sizes = data.tobytes(), offsets[owners] + columns["start"], columns["windows"] + (window - 1)
+            for rows in portions(sizes, _BATCH_BYTES):
+                pieces = [data[at : at + size] for at, size in zip(starts[rows].tolist(), sizes[rows].tolist())]
+                owned = {name: batch[name].take(owners[rows]) for name in ("key", "copies")}
+                placed = {name: columns[name][rows] for name in ("anchor", "start")}
+                yield pa.record_batch({**owned, **placed, "text": pa.array(pieces, pa.binary())})
+
+    schema = f"key {type_of(texts, 'key')}, copies long, anchor long, start int, text binary"
+    return texts.mapInArrow(cut, schema).withColumn("piece", fingerprint("text"))
+
+
 def _sort_shards(pieces: DataFrame, window: int, shards: int) -> DataFrame:
-    """The runs of repeated windows within distinct pieces, from a suffix array per shard of anchors."""
+    """The runs of repeated windows within distinct pieces, from a suffix array per shard of anchors.
+
+    A piece with copies repeats as a whole. It is sorted only if a piece without any has its anchor and may tie with it.
+    """
 
     def sort_shard(shard: pa.Table) -> pa.Table:
-        text, offsets = flat_bytes(shard["text"].combine_chunks())
-        counts = np.diff(offsets) - window + 1
-        suffixes, owners = ranges(offsets[:-1], counts), np.repeat(np.arange(len(shard)), counts)
-        repeated = share_prefix(text, suffixes, window) | (shard["copies"].to_numpy() > 1)[owners]
+        anchors, copied = shard["anchor"].to_numpy(), shard["copies"].to_numpy() > 1
+        counts = pc.binary_length(shard["text"]).to_numpy() - window + 1
+        owners, repeated = np.repeat(np.arange(len(shard)), counts), np.repeat(copied, counts)
+        if (undecided := np.isin(anchors, anchors[~copied])).any():
+            text, offsets = flat_bytes(shard["text"].filter(undecided).combine_chunks())
+            repeated[undecided[owners]] |= share_prefix(text, ranges(offsets[:-1], counts[undecided]), window)
         bounds = run_offsets(owners, repeated)
         wanted = repeated[bounds[:-1]]
         firsts, lengths = bounds[:-1][wanted], np.diff(bounds)[wanted].astype(np.int32)
-        starts = (suffixes[firsts] - offsets[owners[firsts]]).astype(np.int32)
+        starts = (firsts - offsets_of(counts)[owners[firsts]]).astype(np.int32)
         return pa.table({"key": shard["key"].take(owners[firsts]), "start": starts, "windows": lengths})
 
-    dealt = pieces.select(F.pmod("anchor", F.lit(shards)).cast("int").alias("shard"), "key", "text", "copies")
+    dealt = pieces.withColumn("shard", F.pmod("anchor", F.lit(shards)).cast("int"))
     # Adaptive execution would merge shards by their few bytes, but their cost is in sorting, so each gets a task.
     by_shard = dealt.repartitionById(shards, "shard").groupBy("shard")
     return by_shard.applyInArrow(sort_shard, "key binary, start int, windows int")

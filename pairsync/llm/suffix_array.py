@@ -10,9 +10,10 @@ into buckets by splitters and sorted one bucket at a time, and the whole suffix
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from pairsync.llm.arrays import changes, run_offsets
+from pairsync.llm.arrays import byte_strings, changes, run_offsets
 
 # A perfect difference set: every residue but 0 is the difference of exactly one pair of its members.
 PERIOD = 73
@@ -116,12 +117,12 @@ def share_prefix(text: np.ndarray, suffixes: np.ndarray, length: int) -> np.ndar
     Such suffixes are neighbours in the suffix array, so only neighbours are compared.
     """
     windows, repeated = sliding_window_view(text, length), np.zeros(len(text), bool)
-    previous, step = suffixes[:0], 2**22 // length + 1
+    previous, step = suffixes[:0], 2**19 // length + 1
     for bucket in SuffixSorter(text).sorted_buckets(suffixes):
         ordered, previous = np.concatenate([previous, bucket]), bucket[-1:]
         for start in range(0, len(ordered) - 1, step):
             neighbours = ordered[start : start + step + 1]
-            prefixes = windows[neighbours]
-            equal = (prefixes[1:] == prefixes[:-1]).all(axis=1)
+            prefixes = byte_strings(windows[neighbours].ravel(), np.arange(len(neighbours) + 1) * length)
+            equal = pc.equal(prefixes[1:], prefixes[:-1]).to_numpy(zero_copy_only=False)
             repeated[neighbours[1:][equal]] = repeated[neighbours[:-1][equal]] = True
     return repeated[suffixes]

@@ -6,10 +6,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pairsync.llm import substring_dedup
 from pairsync.llm.anchors import cut_pieces
 from pairsync.llm.queries import repeated_substring_report
 from pairsync.llm.substring_dedup import remove_repeats
-from pairsync.llm.suffix_array import COVER, PERIOD, SuffixSorter
+from pairsync.llm.suffix_array import COVER, PERIOD, SuffixSorter, share_prefix
 from tests.llm import brute_force
 from tests.llm.support import assert_same_rows, frame, odd_documents, prose, sample_rows, write_corpus
 
@@ -66,3 +67,27 @@ def test_crowded_anchors_are_split_without_changing_the_result(spark, report_len
     assert results == list(brute_force.without_repeats(texts, 28))
     reported = [spans for _, spans, _ in brute_force.without_repeats(texts, report_length)]
     assert [list(map(tuple, row.repeats)) for row in sorted(found)] == reported
+
+
+def test_copies_are_sorted_only_where_another_text_may_tie_with_them(spark, monkeypatch):
+    sorted_suffixes = spark.sparkContext.accumulator(0)
+
+    def counting(text, suffixes, length):
+        sorted_suffixes.add(len(suffixes))
+        return share_prefix(text, suffixes, length)
+
+    monkeypatch.setattr(substring_dedup, "share_prefix", counting)
+    original = prose(3000, "original")
+    texts = [original, original, f"<{original[1000:1450]}>"]
+    found = remove_repeats(frame(spark, enumerate(texts)), 400, report_length=200).collect()
+    assert [list(map(tuple, row.spans)) for row in sorted(found)] == [[(0, len(original))]] * 2 + [[(1, 451)]]
+    assert 0 < sorted_suffixes.value < len(original) / 5
+
+
+def test_anchors_are_not_sifted_again_within_the_short_repeats(spark, written_plans):
+    passage = prose(200, "passage")
+    texts = [f"<{passage[:500]}>", f"[{passage[:500]}]", f"({passage[:399]})", f"{{{passage[100:500]}}}"]
+    documents = frame(spark, enumerate(texts))
+    found = remove_repeats(documents, 400, report_length=200).collect()
+    assert [list(map(tuple, row.spans)) for row in sorted(found)] == [[(1, 501)], [(1, 501)], [], [(1, 401)]]
+    assert sum("LeftSemi" in plan for plan in written_plans) == 1
